@@ -1,0 +1,20 @@
+"""An equi-join for keys that may be null or very frequent."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``table`` to ``rows`` on equally named columns, with null matching null.
+
+    Adaptive execution can split a hot key over many tasks only if both sides of the join come
+    straight from a shuffle. With plain equality that is not so when ``table`` was just aggregated
+    by the same key, because Spark reuses its partitioning. Null-safe keys are shuffled afresh, so
+    this join is always either broadcast (after Spark has checked the size) or open to splitting.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
