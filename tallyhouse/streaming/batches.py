@@ -38,7 +38,7 @@ def for_each_batch(writer: DataStreamWriter, apply: Callable[[DataFrame, int], N
 
 def days_in(rows: DataFrame, time: Column) -> list[str]:
     """The sorted days on which ``time`` falls, as names of parts."""
-    return sorted(day for (day,) in rows.select(day_text(time)).dropna().distinct().collect())
+    return sorted(day for (day,) in rows.select(day_text(time).alias("day")).dropna().distinct().collect())
 
 
 def add_unseen(
