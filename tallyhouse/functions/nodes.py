@@ -59,7 +59,8 @@ def hourly_task_id(node_name: Column) -> Column:
 
 def model_name(task_id: Column) -> Column:
     """The model that a task of either schedule builds."""
-    return F.substring_index(F.regexp_replace(task_id, rf"{TASK_SUFFIX}\z", ""), ".", -1)
+    without_suffix = F.left(task_id, F.length(task_id) - len(TASK_SUFFIX))
+    return F.substring_index(F.when(task_id.endswith(TASK_SUFFIX), without_suffix).otherwise(task_id), ".", -1)
 
 
 def has_minimum_period() -> Column:

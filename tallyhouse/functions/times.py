@@ -16,6 +16,8 @@ EPOCH = datetime(1970, 1, 1)
 # The hourly refresh starts at minute 10.
 TICK_OFFSET = timedelta(minutes=10)
 
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC and without a zone. A value that has no zone is taken to be UTC."""
@@ -34,12 +36,12 @@ def micros(span: timedelta) -> int:
 
 def plus_micros(time: Column, amount: Column | int) -> Column:
     """``time`` moved by a whole number of microseconds."""
-    return time + F.expr("INTERVAL '0.000001' SECOND") * amount
+    return time + F.expr(_MICROSECOND) * amount
 
 
 def micros_between(earlier: Column, later: Column) -> Column:
     """The exact distance in microseconds; negative if ``later`` comes first."""
-    return ((later - earlier).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return F.call_function("div", later - earlier, F.expr(_MICROSECOND))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -2,54 +2,77 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.orphans import drop_kind, find_orphans
+from tallyhouse.functions.times import instant, run_key
+from tallyhouse.operators.orphans import RELATION, drop_kind, find_orphans
 from tallyhouse.sources.catalog import drop_relation, list_relations
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
 
 def run_cleanup(
-    entries: DataFrame, managed: DataFrame, dry_run: bool = True, drop_external: bool = False
+    entries: DataFrame,
+    managed: DataFrame,
+    log: StoredTable,
+    run_at: datetime,
+    dry_run: bool = True,
+    drop_external: bool = False,
+    match_case: bool = False,
 ) -> DataFrame:
-    """Log a command for every orphan and, unless this is a dry run, drop it. Returns the orphans.
+    """Write a command for every orphan to ``log`` and, unless this is a dry run, drop the orphans.
 
-    The list is fixed before the first drop. Catalog statements cannot run inside tasks, so the
-    orphans, and only they, are fetched one partition at a time.
+    ``match_case`` is for listings of a catalog in which ``Orders`` and ``orders`` are two relations.
+    Spark's own is not one unless it is configured so, and there the one must not be dropped for the
+    other. Returns the orphans.
     """
-    orphans = materialize(find_orphans(entries, managed, drop_external))
-    count = 0
-    for count, orphan in enumerate(orphans.toLocalIterator(), start=1):
-        logger.info("%s", orphan.command)
-        if not dry_run:
-            drop_relation(
-                entries.sparkSession, orphan.kind, orphan.catalog_name, orphan.schema_name, orphan.relation_name
-            )
-    if count == 0:
-        logger.info("There is nothing to clean up.")
-    else:
-        logger.info("%s %d relations.", "A real run would drop" if dry_run else "Dropped", count)
+    spark = entries.sparkSession
+    if match_case and not dry_run and spark.conf.get("spark.sql.caseSensitive").lower() != "true":
+        raise ValueError("This session ignores case, so it could drop a managed relation in place of an orphan.")
+    orphans = _log_orphans(find_orphans(entries, managed, drop_external, match_case), log, run_at, dry_run)
+    if not dry_run:
+        # Catalog statements cannot run inside tasks, so the orphans are fetched a partition at a time.
+        for orphan in orphans.toLocalIterator():
+            logger.info("%s", orphan.command)
+            drop_relation(spark, orphan.kind, orphan.catalog_name, orphan.schema_name, orphan.relation_name)
     return orphans
 
 
 def clean_schemas(
-    spark: SparkSession,
     schemas: Sequence[str],
     managed: DataFrame,
+    log: StoredTable,
+    run_at: datetime,
     dry_run: bool = True,
     drop_external: bool = False,
 ) -> DataFrame:
     """Clean ``schemas`` of the session's own catalog, and nothing else.
 
-    Returns what they held before, with each relation's ``kind`` and whether a second listing shows
-    it ``dropped``.
+    Returns what they held before, with each relation's ``kind``, the ``command`` if it is an orphan,
+    and whether a second listing shows it ``dropped``.
     """
-    before = list_relations(spark, schemas)
-    run_cleanup(before, managed, dry_run, drop_external)
-    after = list_relations(spark, schemas).drop("relation_type")
-    compared = before.join(after.withColumn("dropped", F.lit(False)), after.columns, "left")
-    return compared.withColumn("kind", drop_kind(drop_external=True)).fillna({"dropped": True})
+    before = list_relations(managed.sparkSession, schemas)
+    orphans = run_cleanup(before, managed, log, run_at, dry_run, drop_external)
+    after = list_relations(managed.sparkSession, schemas).drop("relation_type")
+    return (
+        before.withColumn("kind", drop_kind(drop_external=True))
+        .join(orphans, [*RELATION, "kind"], "left")
+        .join(after.withColumn("dropped", F.lit(False)), after.columns, "left")
+        .fillna({"dropped": True})
+    )
+
+
+def _log_orphans(orphans: DataFrame, log: StoredTable, run_at: datetime, dry_run: bool) -> DataFrame:
+    """Add the commands of ``find_orphans`` to ``log`` as those of one run, and return them as stored."""
+    run = run_key(run_at) + (" dry" if dry_run else "")
+    log.write(orphans.withColumns({"run_at": instant(run_at), "dry_run": F.lit(dry_run)}), run, replacing=[run])
+    logged = log.read([run]).select(*orphans.columns)
+    if count := logged.count():
+        logger.info("%s %d relations.", "A real run would drop" if dry_run else "Dropping", count)
+    else:
+        logger.info("There is nothing to clean up.")
+    return logged

@@ -48,8 +48,8 @@ class RefreshLog:
         return messages.join(self.pulled.read(), "message_id", "left_anti") if self.pulled.exists else messages
 
     def pull(self, routed: DataFrame, last_tick: datetime | None) -> None:
-        """Record the unseen messages as the work of the run up to ``last_tick``, if a tick is due."""
-        self.pulled.append_once(self.unseen(routed), run_key(last_tick or self.pulled_through))
+        """Record routed messages as the work of the run up to ``last_tick``, if a tick is due."""
+        self.pulled.append_once(routed, run_key(last_tick or self.pulled_through))
 
     def work_off(self, decide: Callable[[DataFrame], DataFrame]) -> None:
         """Take every pull that is not yet announced through the remaining steps."""
@@ -98,7 +98,7 @@ def run_hourly_refresh(
     is_due = (tick > instant(log.pulled_through)) & (tick <= instant(through))
     ticks = materialize(open_ticks(dag_runs).where(is_due))
     last_tick = ticks.agg(F.max(tick)).first()[0]
-    log.pull(with_tick(route_messages(messages, nodes), ticks), last_tick)
+    log.pull(with_tick(route_messages(log.unseen(messages), nodes), ticks), last_tick)
     log.work_off(lambda requests: requested_decisions(requests, nodes, task_runs))
     return log.decisions.read()
 
@@ -112,8 +112,8 @@ def run_refresh_cascade(
 ) -> DataFrame:
     """As ``run_hourly_refresh``, but at every scheduled tick, and carried on to dependent nodes."""
     tick = next_tick(F.greatest("publish_time", plus_micros(instant(log.pulled_through), 1)))
-    due = messages.where(tick <= instant(through))
-    last_tick = log.unseen(due).agg(F.max(tick)).first()[0]
+    due = log.unseen(messages.where(tick <= instant(through)))
+    last_tick = due.agg(F.max(tick)).first()[0]
     log.pull(route_messages(due, nodes).withColumn("tick", tick), last_tick)
     log.work_off(lambda requests: cascade_decisions(requests, nodes, task_runs))
     return log.decisions.read()

@@ -1,26 +1,17 @@
 """Load CSV seed files into a typed catalog table."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted
 from tallyhouse.sources.catalog import create_schema, publish_table
-from tallyhouse.sources.seeds import parse_lines, read_lines
+from tallyhouse.sources.seeds import Seed, parse_lines, read_lines
 from tallyhouse.sources.stored import StoredTable
 
 SEED_SCHEMA = "seeds"
 
 
-@dataclass(frozen=True)
-class SeedLoad:
-    """The loaded table and the quarantined lines. Both say which file and line a row came from."""
-
-    table: DataFrame
-    rejected: DataFrame
-
-
 def load_seed_files(
     spark: SparkSession,
     paths: Sequence[str],
@@ -28,22 +19,20 @@ def load_seed_files(
     column_types: Mapping[str, str],
     folder: str,
     delimiter: str = ",",
-) -> SeedLoad:
+) -> Seed:
     """Load the files at ``paths`` as ``load_seed_lines`` does."""
     return load_seed_lines(read_lines(spark, paths), name, column_types, folder, delimiter)
 
 
 def load_seed_lines(
     lines: DataFrame, name: str, column_types: Mapping[str, str], folder: str, delimiter: str = ","
-) -> SeedLoad:
+) -> Seed:
     """Replace the table ``seeds.<name>`` by the good lines, and quarantine the others with a reason."""
     spark = lines.sparkSession
     parsed = parse_lines(lines, column_types, delimiter)
-    is_good = F.col("rejected_for").isNull()
-    rejected = StoredTable(spark, f"{folder}/{name}/rejected").overwrite(
-        parsed.where(~is_good).select(*lines.columns, "rejected_for")
-    )
+    rejected = StoredTable(spark, f"{folder}/{name}/rejected").overwrite(parsed.rejected)
     loaded = StoredTable(spark, f"{folder}/{name}/loaded")
-    loaded.overwrite(parsed.where(is_good).drop("line_text", "rejected_for"))
+    loaded.overwrite(parsed.rows)
     create_schema(spark, SEED_SCHEMA, folder)
-    return SeedLoad(publish_table(spark, SEED_SCHEMA, name, loaded), rejected)
+    publish_table(spark, SEED_SCHEMA, name, loaded)
+    return Seed(spark.table(quoted(SEED_SCHEMA, name)), rejected)

@@ -1,11 +1,11 @@
-"""Build models as views, tables, table functions and snapshots, each after those it reads."""
+"""Build SQL models as views, tables, table functions and snapshots, each after those it reads."""
 
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 from graphlib import TopologicalSorter
@@ -13,7 +13,6 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.functions.times import instant, run_key
@@ -21,6 +20,7 @@ from tallyhouse.jobs.history_table import HistoryTable
 from tallyhouse.jobs.snapshots import Monitor, run_snapshot
 from tallyhouse.operators.levels import SnapshotSpec
 from tallyhouse.operators.messages import Publisher
+from tallyhouse.operators.skew import clustered
 from tallyhouse.sources import catalog
 from tallyhouse.sources.stored import StoredTable
 
@@ -31,40 +31,52 @@ _BUILT_AT = "built_at"
 
 @dataclass(frozen=True)
 class Node(ABC):
-    """Something the warehouse builds. ``inputs`` name the other nodes and the sources that it reads."""
+    """Something the warehouse builds. ``inputs`` name the other nodes that it reads."""
 
     materialized: ClassVar[str]
 
     name: str
-    inputs: Sequence[str]
+    inputs: Sequence[str] = field(default=(), kw_only=True)
 
     @abstractmethod
     def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
         """Make the node usable under its name. Work already stored for ``run_at`` is not repeated."""
 
 
+@dataclass(frozen=True)
+class Source(Node):
+    """The staging view of a catalog table or Parquet path that is filled from outside."""
+
+    materialized: ClassVar[str] = "view"
+
+    source: str
+
+    def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
+        catalog.stage_source(warehouse.spark, self.source, self.name, warehouse.schema)
+
+
 @dataclass(frozen=True)
 class View(Node):
-    """A query over the inputs that stores no rows."""
+    """A query that stores no rows."""
 
     materialized: ClassVar[str] = "view"
 
-    query: Callable[..., DataFrame]
+    sql: str
 
     def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
-        warehouse.register(self.name, self.query(*map(warehouse.read, self.inputs)))
+        catalog.create_view(warehouse.spark, self.name, self.sql, warehouse.schema)
 
 
 @dataclass(frozen=True)
 class Table(Node):
     """A query whose rows replace the earlier build as a whole, and whose refresh is announced.
 
-    With ``owner_filter``, the function ``tf_<name>`` is created in the schema after each build.
+    With ``owner_filter``, the function ``tf_<name>`` is created after each build.
     """
 
     materialized: ClassVar[str] = "table"
 
-    query: Callable[..., DataFrame]
+    sql: str
     cluster_by: Sequence[str] = ()
     owner_filter: bool = False
 
@@ -72,9 +84,8 @@ class Table(Node):
         spark, run = warehouse.spark, run_key(run_at)
         stored = StoredTable(spark, warehouse.path_of(self.name))
         if stored.notes.get(_BUILT_AT) != run:
-            rows = self.query(*map(warehouse.read, self.inputs))
-            stored.overwrite(clustered(rows, self.cluster_by), notes={_BUILT_AT: run})
-        warehouse.register(self.name, catalog.publish_table(spark, warehouse.schema, self.name, stored))
+            stored.overwrite(clustered(spark.sql(self.sql), self.cluster_by), notes={_BUILT_AT: run})
+        catalog.publish_table(spark, warehouse.schema, self.name, stored)
         if self.owner_filter:
             catalog.create_owner_filter(spark, self.name, warehouse.schema)
         warehouse.announce(self.name, run_at)
@@ -82,20 +93,20 @@ class Table(Node):
 
 @dataclass(frozen=True)
 class TableFunction(Node):
-    """A SQL query over the inputs that is called with typed ``arguments`` and stores no rows."""
+    """A query that is called with typed ``arguments`` and stores no rows."""
 
     materialized: ClassVar[str] = "table_function"
 
-    arguments: str
     sql: str
+    arguments: str = ""
 
     def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
-        catalog.create_table_function(warehouse.spark, self.name, self.arguments, self.sql)
+        catalog.create_table_function(warehouse.spark, self.name, self.arguments, self.sql, warehouse.schema)
 
 
 @dataclass(frozen=True)
 class Snapshot(Node):
-    """The versioned control counters of one input."""
+    """The versioned control counters of one input. Its name is a view that lasts for the session."""
 
     materialized: ClassVar[str] = "snapshot"
 
@@ -105,7 +116,20 @@ class Snapshot(Node):
         (monitored,) = self.inputs
         history = HistoryTable(warehouse.spark, warehouse.path_of(self.name))
         run_snapshot(warehouse.read(monitored), Monitor(self.name, self.spec), run_at, history)
-        warehouse.register(self.name, history.read())
+        history.read().createOrReplaceTempView(quoted(self.name))
+
+
+NODE_KINDS = {"source": Source, "view": View, "table": Table, "table_function": TableFunction, "snapshot": Snapshot}
+
+
+def node_from_settings(settings: Mapping) -> Node:
+    """Build a node from parsed JSON with a ``kind`` out of ``NODE_KINDS`` and that class's fields."""
+    fields = dict(settings)
+    if (kind := fields.pop("kind", None)) not in NODE_KINDS:
+        raise ValueError(f"The kind of node {fields.get('name')!r} must be one of {list(NODE_KINDS)}.")
+    if "spec" in fields:
+        fields["spec"] = SnapshotSpec(**fields["spec"])
+    return NODE_KINDS[kind](**fields)
 
 
 class BuildError(RuntimeError):
@@ -118,7 +142,7 @@ class BuildError(RuntimeError):
 
 
 class Warehouse:
-    """A folder for stored nodes and outgoing events, and a catalog schema for the tables."""
+    """A catalog schema for the nodes, and a folder for their rows and the outgoing events."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, publisher: Publisher = Publisher()):
         self.spark = spark
@@ -132,33 +156,36 @@ class Warehouse:
         """Where the node ``name`` keeps its rows."""
         return f"{self._folder}/nodes/{name}"
 
-    def register(self, name: str, rows: DataFrame) -> None:
-        """Make a source or a built node readable by name, in SQL too."""
-        rows.createOrReplaceTempView(quoted(name))
+    def sql(self, query: str, *arguments: object) -> DataFrame:
+        """Run a query over the built nodes, with one of ``arguments`` for each ``?`` in it."""
+        with catalog.using_schema(self.spark, self.schema):
+            return self.spark.sql(query, list(arguments))
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a source or a built node."""
-        return self.spark.table(quoted(name))
+        """The rows of a built node."""
+        return self.sql(f"SELECT * FROM {quoted(name)}")
 
     def announce(self, table: str, run_at: datetime) -> None:
         """Write the one event that says ``table`` was refreshed at ``run_at``."""
         event = self._publisher.events(self.spark.range(1, numPartitions=1), F.lit(table), instant(run_at))
         self.events.append_once(event, f"{run_key(run_at)} {table}")
 
-    def build(self, nodes: Sequence[Node], run_at: datetime, only: Collection[str] | None = None) -> None:
-        """Build ``nodes``, or ``only`` the named ones and those upstream of them.
+    def build(
+        self, nodes: Sequence[Node], run_at: datetime, only: Collection[str] | None = None, upstream: bool = True
+    ) -> None:
+        """Build all ``nodes``, or ``only`` the named ones, with or without those ``upstream`` of them.
 
         A failure stops just the nodes downstream of it and ends in a ``BuildError``. Calling again
         with the same ``run_at`` resumes: finished nodes are neither rebuilt nor announced again.
         """
         failed: dict[str, Exception] = {}
         skipped: list[str] = []
-        for node in _build_order(nodes, only):
+        for node in _build_order(nodes, only, upstream):
             if any(name in failed or name in skipped for name in node.inputs):
                 skipped.append(node.name)
                 continue
             try:
-                with self._labelled(node):
+                with catalog.using_schema(self.spark, self.schema), self._labelled(node):
                     node.build(self, run_at)
             except Exception as error:
                 logger.exception("Building %s failed.", node.name)
@@ -168,12 +195,13 @@ class Warehouse:
 
     def inventory(self, nodes: Sequence[Node]) -> DataFrame:
         """Per built view, table and snapshot: the rows it holds now, and whether it was announced."""
+        announced = {part.partition(" ")[2] for part in self.events.parts}
         counts = [
             self.read(node.name).agg(
                 F.lit(node.name).alias("node_name"),
                 F.lit(node.materialized).alias("materialized"),
                 F.count("*").alias("row_count"),
-                F.lit(any(part.endswith(f" {node.name}") for part in self.events.parts)).alias("announced"),
+                F.lit(node.name in announced).alias("announced"),
             )
             for node in nodes
             if not isinstance(node, TableFunction)
@@ -192,31 +220,15 @@ class Warehouse:
             context.setJobDescription(outer)
 
 
-def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Arrange rows so that each value of ``columns`` lies in few files, which readers can pick out.
-
-    A hash of the row breaks ties, so a very frequent value is spread over several files.
-    """
-    if not columns:
-        return rows
-    hashable = [
-        quoted(column.name)
-        for column in rows.schema
-        if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
-    ]
-    return rows.repartitionByRange(*columns, F.xxhash64(*hashable)).sortWithinPartitions(*columns)
-
-
-def _build_order(nodes: Sequence[Node], only: Collection[str] | None) -> list[Node]:
+def _build_order(nodes: Sequence[Node], only: Collection[str] | None, upstream: bool) -> list[Node]:
     by_name = {node.name: node for node in nodes}
     if len(by_name) < len(nodes):
         raise ValueError("Two nodes have the same name.")
     wanted = set(by_name if only is None else only)
-    if unknown := sorted(wanted - set(by_name)):
+    names = list(TopologicalSorter({node.name: node.inputs for node in nodes}).static_order())
+    if unknown := sorted({*wanted, *names} - set(by_name)):
         raise ValueError(f"There are no nodes named {unknown}.")
-    names = TopologicalSorter({node.name: node.inputs for node in nodes}).static_order()
-    ordered = [by_name[name] for name in names if name in by_name]
-    for node in reversed(ordered):
-        if node.name in wanted:
-            wanted.update(node.inputs)
-    return [node for node in ordered if node.name in wanted]
+    for name in reversed(names):
+        if upstream and name in wanted:
+            wanted.update(by_name[name].inputs)
+    return [by_name[name] for name in names if name in wanted]

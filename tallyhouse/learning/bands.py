@@ -1,17 +1,16 @@
 """A band for each cohort's next row count, in place of one fixed change limit for all.
 
-The forecast continues the cohort's recent daily growth. Medians keep a single faulty run from
-bending it. The width of the band comes from the errors that this same forecast would have made in
-the stored history, among cohorts of the same level, age and length of record.
+The forecast continues the cohort's recent growth. Medians keep a single faulty run from bending it.
+The width of the band comes from the errors that this same forecast would have made in the stored
+history, among cohorts of the same level, age and length of record.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import hours_between
-from tallyhouse.operators.history import COHORT, pending_runs
-from tallyhouse.operators.history_reports import version_order
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.history import COHORT, pending_runs, version_timeline
+from tallyhouse.operators.skew import lookup
 
 # The half-width of a band is a multiple of the usual relative error, held within bounds. The usual
 # error is a middling quantile, because the history holds the very faults that are to be flagged.
@@ -22,24 +21,25 @@ _NARROWEST, _WIDEST, _UNINFORMED = 0.02, 0.5, 0.08
 # A few late rows are no drift, however small the cohort.
 _SPARE_ROWS = 2
 
+# Months fill up at first. From this age on they all behave alike.
+_SETTLED_MONTHS = 2
+
+# The versions that a forecast looks back at, newest first.
+_RECENT = ("_back_1", "_back_2", "_back_3", "_back_4")
+
 _PEERS = ["label", "_months_old", "_record"]
 
 
 def flag_next_runs(history: DataFrame, batches: DataFrame) -> DataFrame:
     """The ``expected`` count and its band for each known cohort in its snapshot's next waiting run."""
-    next_runs = pending_runs(history, batches).groupBy("snapshot_name").agg(F.min("updated_at").alias("updated_at"))
-    upcoming = lookup(batches, next_runs, ["snapshot_name", "updated_at"], "left_semi")
-    versions = (
-        history.select(*COHORT, "label", "event_month", "all_count", "valid_from", F.lit(False).alias("_is_next"))
-        .union(upcoming.select(*COHORT, "label", "event_month", "all_count", "updated_at", F.lit(True)))
-        .distinct()
-    )
-    forecasts = _with_forecast(versions).where(F.col("expected").isNotNull())
-
+    forecasts = _with_forecast(_with_recent_versions(history, _next_runs(history, batches)))
     actual, expected = F.col("all_count"), F.col("expected")
-    # Rounded and capped, the errors take at most 1001 values, so their exact quantile is cheap.
-    error = F.round(F.least(F.abs(actual - expected) / F.greatest(expected, F.lit(1.0)), F.lit(1.0)), 3)
-    usual = forecasts.where(~F.col("_is_next")).groupBy(*_PEERS).agg(F.percentile(error, _USUAL_QUANTILE).alias("_usual"))
+
+    # In thousandths and at most 1, the errors take few values, so their exact quantile is cheap.
+    error = F.rint(F.least(F.abs(actual - expected) / F.greatest(expected, F.lit(1.0)), F.lit(1.0)) * 1000) / 1000
+    past = forecasts.where(~F.col("_is_next"))
+    usual = past.groupBy(*_PEERS).agg(F.percentile(error, _USUAL_QUANTILE).alias("_usual"))
+
     share = F.coalesce(F.col("_usual") * _WIDENING, F.lit(_UNINFORMED))
     margin = expected * F.least(F.greatest(share, F.lit(_NARROWEST)), F.lit(_WIDEST))
     margin = F.greatest(margin, F.least(F.lit(_SPARE_ROWS), expected * _UNINFORMED))
@@ -53,32 +53,38 @@ def flag_next_runs(history: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def _with_forecast(versions: DataFrame) -> DataFrame:
-    """Add to each version the count ``expected`` from the three or four versions before it."""
-    order = version_order()
-    count, start = F.col("all_count").cast("double"), F.col("valid_from")
+def _next_runs(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of each snapshot's first waiting run."""
+    first = pending_runs(history, batches).groupBy("snapshot_name").agg(F.min("updated_at").alias("updated_at"))
+    return lookup(batches, first, ["snapshot_name", "updated_at"], "left_semi")
 
-    def back(value: Column, steps: int) -> Column:
-        return F.lag(value, steps).over(order)
 
-    def projected(steps: int) -> Column:
-        return back(count, steps) + F.col("_trend") * hours_between(back(start, steps), start)
+def _with_recent_versions(history: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """The stored and the upcoming (``_is_next``) versions that have earlier ones, together with those."""
+    shown = [*COHORT, "label", "event_month", "all_count"]
+    versions = history.select(*shown, "valid_from", F.lit(False).alias("_is_next"))
+    versions = versions.union(upcoming.select(*shown, "updated_at", F.lit(True)).distinct())
+    timeline = version_timeline(history)
+    offsets = {name: -steps for steps, name in enumerate(_RECENT, start=1)}
+    with_recent = timeline.with_neighbours(timeline.distinct(versions), ["all_count"], **offsets)
+    return with_recent.where(F.col(_RECENT[0]).isNotNull())
 
-    growth = F.col("_growth")
+
+def _with_forecast(versions: DataFrame) -> DataFrame:
+    """Add the count ``expected`` from the recent versions, and what makes cohorts peers."""
+    start, recent = F.col("valid_from"), [F.col(name) for name in _RECENT]
+    growths = [
+        (later.all_count - earlier.all_count) / hours_between(earlier.valid_from, later.valid_from)
+        for later, earlier in zip(recent, recent[1:])
+    ]
+    projections = [known.all_count + F.col("_trend") * hours_between(known.valid_from, start) for known in recent[:3]]
     months_old = F.floor(F.months_between(start.cast("date"), "event_month"))
-    return (
-        versions.withColumn("_growth", (count - back(count, 1)) / hours_between(back(start, 1), start))
-        .withColumn("_trend", F.coalesce(_median(back(growth, 1), back(growth, 2), back(growth, 3)), F.lit(0.0)))
-        .withColumns(
-            {
-                "expected": F.when(
-                    back(count, 1).isNotNull(),
-                    F.greatest(_median(projected(1), projected(2), projected(3)), F.lit(0.0)),
-                ),
-                "_record": F.least(F.row_number().over(order), F.lit(5)),
-                "_months_old": F.when(months_old.isNotNull(), F.least(months_old, F.lit(2))),
-            }
-        )
+    return versions.withColumn("_trend", F.zeroifnull(_median(*growths))).withColumns(
+        {
+            "expected": F.greatest(_median(*projections), F.lit(0.0)),
+            "_record": sum(known.isNotNull().cast("int") for known in recent),
+            "_months_old": F.when(months_old > _SETTLED_MONTHS, _SETTLED_MONTHS).otherwise(months_old),
+        }
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant, seconds_between
 from tallyhouse.learning.tasks import with_node_kind
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.workspace import materialize
 
 # The guess when there is nothing at all to learn from.

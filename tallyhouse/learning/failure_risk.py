@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
 from tallyhouse.learning.tasks import with_node_kind
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.workspace import materialize
 
 # The failure rate that is assumed without any evidence.

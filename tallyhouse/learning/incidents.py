@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import limit_for_label, reaches_limit, relative_change
 from tallyhouse.functions.times import month_start
-from tallyhouse.operators.history import distinct_versions
-from tallyhouse.operators.history_reports import version_order
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.history import version_timeline
 from tallyhouse.operators.lineage import ancestors
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.workspace import materialize
 
 # A node is suspect once its failures are e**3, or twenty, times likelier with a common cause.
@@ -66,15 +65,10 @@ def drift_failures(history: DataFrame, total_limit: float, level_limit: float) -
     A vanished cohort is a loss. The current and the last month still fill up and are not judged,
     and a count that merely returns to where it stood before a failure is no new one.
     """
-    order = version_order()
+    timeline = version_timeline(history)
+    steps = timeline.with_neighbours(timeline.distinct(history), ["all_count"], _previous=-1, _next=1)
     count, end = F.col("all_count"), F.col("valid_to")
-    steps = distinct_versions(history).withColumns(
-        {
-            "_before": F.lag(count).over(order),
-            "_after": F.when(F.lead("valid_from").over(order) <= end, F.lead(count).over(order)),
-        }
-    )
-    before, after = F.col("_before"), F.col("_after")
+    before, after = F.col("_previous.all_count"), F.when(F.col("_next.valid_from") <= end, F.col("_next.all_count"))
     limit = limit_for_label(F.col("label"), total_limit, level_limit)
     still_filling = F.col("event_month") >= F.add_months(month_start(end), -1)
     drifted = reaches_limit(count, after, limit) & reaches_limit(before, after, limit)

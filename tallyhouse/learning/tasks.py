@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nodes import daily_task_id, is_model
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 
 
 def with_node_kind(task_runs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import defined_change, reaches_limit, relative_change
 from tallyhouse.functions.times import month_start
-from tallyhouse.operators.history import distinct_versions
-from tallyhouse.operators.history_reports import version_order
+from tallyhouse.operators.history import version_timeline
 from tallyhouse.operators.incremental import present_at
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 
 # A quantile estimate is off by at most 1/2000 of the number of values, in rank.
 _QUANTILE_ACCURACY = 2000
 
 
 def version_steps(history: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """Every version but a cohort's first, with ``earlier_<counter>`` from the version before it."""
-    order = version_order()
-    earlier = {f"earlier_{name}": F.lag(name).over(order) for name in ("valid_from", *counters)}
-    return distinct_versions(history).withColumns(earlier).where(F.col("earlier_valid_from").isNotNull())
+    """Every version but a cohort's first, with the ``counters`` of the one before it in ``earlier``."""
+    timeline = version_timeline(history)
+    return timeline.with_neighbours(timeline.distinct(history), counters, earlier=-1).where("earlier IS NOT NULL")
 
 
 def backtest_limits(history: DataFrame, percents: Sequence[int], counter: str = "all_count") -> DataFrame:
@@ -29,7 +27,7 @@ def backtest_limits(history: DataFrame, percents: Sequence[int], counter: str =
     change = F.col("_change")
     per_run = (
         version_steps(history, [counter])
-        .withColumn("_change", relative_change(F.col(f"earlier_{counter}"), F.col(counter)))
+        .withColumn("_change", relative_change(F.col("earlier")[counter], F.col(counter)))
         .groupBy("snapshot_name", "label", "valid_from")
         .agg(
             F.count("*").alias("steps"),
@@ -50,7 +48,7 @@ def backtest_limits(history: DataFrame, percents: Sequence[int], counter: str =
 
 def change_quantiles(history: DataFrame, counters: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Per level and counter, estimates of the named ``quantiles`` of its change from run to run."""
-    changes = [defined_change(F.col(f"earlier_{name}"), F.col(name)).alias(name) for name in counters]
+    changes = [defined_change(F.col("earlier")[name], F.col(name)).alias(name) for name in counters]
     estimates = F.percentile_approx("change", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         version_steps(history, counters)

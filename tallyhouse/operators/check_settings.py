@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import rules
 from tallyhouse.operators.history import pair_identity
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 
 DEFAULT_CHECK_NO = 0
 

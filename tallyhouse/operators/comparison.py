@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from tallyhouse.functions.rules import limit_for_label, reaches_limit
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.control import long_counters
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.levels import SnapshotSpec
+from tallyhouse.operators.skew import gather, lookup
+from tallyhouse.sources.workspace import materialize
 
 # Logical sizes in bytes: of a number, date or timestamp, of a boolean, and of a length prefix.
 _FIXED_BYTES = 8
@@ -118,7 +119,7 @@ def differing_keys(origin: DataFrame, rebuilt: DataFrame, key: Sequence[str], va
     one_sided = (ours == 0) | (theirs == 0)
     rows = origin.select(*key, *values, F.lit(1).alias("origin_rows"), F.lit(0).alias("rebuilt_rows"))
     rows = rows.union(rebuilt.select(*key, *values, F.lit(0), F.lit(1)))
-    variants = rows.groupBy(*key, *values).agg(*both_sides)
+    variants = gather(rows, key).groupBy(*key, *values).agg(*both_sides)
 
     status = (
         F.when(F.sum(theirs) == 0, "only_origin")
@@ -127,9 +128,9 @@ def differing_keys(origin: DataFrame, rebuilt: DataFrame, key: Sequence[str], va
         .when(F.bool_or(ours != theirs), "repeats_differ")
     )
     verdicts = variants.groupBy(*key).agg(status.alias("status"), *both_sides)
-    differing = verdicts.where(F.col("status").isNotNull())
+    differing = materialize(verdicts.where(F.col("status").isNotNull()))
 
-    suspects = lookup(variants, differing.where(F.col("status") == "values_differ"), key, "left_semi")
+    suspects = lookup(rows, differing.where(F.col("status") == "values_differ"), key, "left_semi")
     column_no = F.coalesce(*(F.when(F.grouping(name) == 0, number) for number, name in enumerate(values)))
     names = [F.when(F.bool_or(F.col("_column") == number), name) for number, name in enumerate(values)]
     changes = (

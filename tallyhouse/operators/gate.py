@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, time_slice
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 
 # The ids of the daily and the hourly schedule, and the states of a run that is not over.
 DAILY_DAG = "full_update_dag"

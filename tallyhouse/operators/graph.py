@@ -8,7 +8,7 @@ most those few steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.workspace import materialize
 
 STEPS_PER_CHECKPOINT = 4

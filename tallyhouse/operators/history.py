@@ -1,8 +1,7 @@
 """Versioned (type 2) histories: merging, pruning and reading them.
 
 A version holds from ``valid_from`` to just before ``valid_to``, and is open while that is null. In
-a counter history a cohort is a ``snapshot_name`` and ``row_id``. It gets one version per run, so
-once copies are removed its size depends on the schedule alone, and a window over it is safe.
+a counter history a cohort is a ``snapshot_name`` and ``row_id``, and gets one version per run.
 """
 
 from collections.abc import Sequence
@@ -12,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant, months_before
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.timeline import in_sequence
+from tallyhouse.operators.skew import hot_keys, lookup
+from tallyhouse.operators.timeline import Timeline
 
 COHORT = ("snapshot_name", "row_id")
 
@@ -26,6 +25,11 @@ def distinct_versions(history: DataFrame, key: Sequence[str] = COHORT) -> DataFr
     return history.dropDuplicates([*key, "valid_from"])
 
 
+def version_timeline(history: DataFrame) -> Timeline:
+    """The order of each cohort's versions, from oldest to newest."""
+    return Timeline.measure(history, COHORT, "valid_from")
+
+
 def as_open_versions(state: DataFrame, updated_at: str = "updated_at") -> DataFrame:
     """The rows of ``state`` as versions that start at their change time and have not ended."""
     no_end = F.lit(None).cast(state.schema[updated_at].dataType)
@@ -118,17 +122,8 @@ def state_pairs(history: DataFrame, key: Sequence[str] = COHORT) -> DataFrame:
     vanished key, and a key that was never closed has no pair. A damaged history, with a tie in
     ``valid_to`` or several open versions, gives a pair for each combination.
     """
-    is_open = F.col("valid_to").isNull()
-    state = F.struct(*history.columns)
-    recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("valid_to")))
-    previous = (
-        distinct_versions(history.where(~is_open), key)
-        .withColumn("_recency", recency)
-        .where(F.col("_recency") == 1)
-        .select(*key, state.alias("previous_state"))
-    )
-    current = distinct_versions(history.where(is_open), key).select(*key, state.alias("current_state"))
-    return previous.join(current, list(key), "left")
+    versions, end = _without_masses_of_copies(history, key), F.col("valid_to")
+    return _pair_up(versions.where(end.isNotNull()), versions.where(end.isNull()), key)
 
 
 def pair_identity(pairs: DataFrame) -> list[Column]:
@@ -142,32 +137,28 @@ def pair_identity(pairs: DataFrame) -> list[Column]:
 
 def past_state_pairs(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The ``state_pairs`` of the history as it stood at each of ``moments`` (``checked_at``)."""
-    start, end, checked_at = F.col("valid_from"), F.col("valid_to"), F.col("checked_at")
+    versions, checked_at = _without_masses_of_copies(history, COHORT), F.col("checked_at")
+
+    def closed_by(moment: Column) -> Column:
+        return F.col("valid_to").isNotNull() & (F.col("valid_to") <= moment) & (F.col("valid_from") <= moment)
+
     # Versions that were outdated by the first moment are dropped before rows are repeated per moment.
-    first = instant(min(moments))
-    closed_by_first = F.when((start <= first) & (end <= first), end)
-    relevant = (
-        distinct_versions(history)
-        .withColumn("_outdated", end < F.max(closed_by_first).over(Window.partitionBy(*COHORT)))
-        .where(~F.col("_outdated").eqNullSafe(True))
-        .drop("_outdated")
-    )
-    as_it_stood = (
-        relevant.withColumn("checked_at", _each_of(moments))
-        .where(start <= checked_at)
-        .withColumn("valid_to", F.when(end <= checked_at, end))
-    )
-    return state_pairs(as_it_stood, ["checked_at", *COHORT])
+    settled = closed_by(instant(min(moments)))
+    recent = versions.where(~settled)
+    relevant = _latest_closed(versions.where(settled), COHORT).union(recent)
+    closed = relevant.withColumn("checked_at", _each_of(moments)).where(closed_by(checked_at))
+    still_open = recent.withColumn("checked_at", _each_of(moments)).where(_holds_at(checked_at))
+    no_end = F.lit(None).cast(history.schema["valid_to"].dataType)
+    return _pair_up(closed, still_open.withColumn("valid_to", no_end), ["checked_at", *COHORT])
 
 
 def versions_at(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """Each cohort's version at each of ``moments`` (``as_of``); the newest, where several overlap."""
-    start, end, as_of = F.col("valid_from"), F.col("valid_to"), F.col("as_of")
-    recency = F.row_number().over(Window.partitionBy("as_of", *COHORT).orderBy(start.desc()))
+    recency = F.row_number().over(Window.partitionBy("as_of", *COHORT).orderBy(F.desc("valid_from")))
     # Spark applies the filter on the row number before the shuffle too, which disposes of copies.
     return (
         history.select(_each_of(moments).alias("as_of"), "*")
-        .where((start <= as_of) & (end.isNull() | (end > as_of)))
+        .where(_holds_at(F.col("as_of")))
         .withColumn("_recency", recency)
         .where(F.col("_recency") == 1)
         .drop("_recency")
@@ -181,21 +172,47 @@ def version_loaded_rows(rows: DataFrame, key: Sequence[str], values: Sequence[st
     is deleted only once all of them are. It ends at its deletion or at the key's next load,
     whichever comes first (``closed_by``), but never before it starts.
     """
-    deleted_at, next_at = F.col("deleted_at"), F.col("next_at")
-    loads = rows.groupBy(*key, F.col("loaded_at").alias("valid_from")).agg(
+    deleted_at, replaced_at = F.col("deleted_at"), F.col("_next.loaded_at")
+    timeline = Timeline.measure(rows, key, "loaded_at")
+    loads = timeline.per_instant(
+        rows,
         F.when(F.bool_and(deleted_at.isNotNull()), F.max(deleted_at)).alias("deleted_at"),
         *(F.max(value).alias(value) for value in values),
     )
-    end = F.least(deleted_at, next_at)
-    return in_sequence(loads, key, "valid_from").select(
+    numbered = timeline.with_running(loads, _earlier=(F.sum, F.lit(1)))
+    end = F.least(deleted_at, replaced_at)
+    return timeline.with_neighbours(numbered, [], _next=1).select(
         *key,
-        "valid_from",
-        F.when(end.isNotNull(), F.greatest(end, "valid_from")).alias("valid_to"),
-        F.col("position").cast("int").alias("version_no"),
+        F.col("loaded_at").alias("valid_from"),
+        F.when(end.isNotNull(), F.greatest(end, "loaded_at")).alias("valid_to"),
+        (F.zeroifnull("_earlier") + 1).cast("int").alias("version_no"),
         *values,
-        F.when(end == next_at, "update").when(end.isNotNull(), "delete").alias("closed_by"),
+        F.when(end == replaced_at, "update").when(end.isNotNull(), "delete").alias("closed_by"),
     )
 
 
+def _without_masses_of_copies(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Copies are removed ahead of time, at the price of a shuffle, only if they could swamp a task."""
+    return history if hot_keys(history, key) is None else distinct_versions(history, key)
+
+
+def _latest_closed(closed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spark cuts the ranking off in every task too, so the older versions are never shuffled."""
+    recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("valid_to")))
+    return closed.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+
+
+def _pair_up(closed: DataFrame, still_open: DataFrame, key: Sequence[str]) -> DataFrame:
+    def states(versions: DataFrame, name: str) -> DataFrame:
+        return distinct_versions(versions, key).select(*key, F.struct("*").alias(name))
+
+    previous = states(_latest_closed(closed, key), "previous_state")
+    return previous.join(states(still_open.repartition(*key), "current_state"), list(key), "left")
+
+
+def _holds_at(moment: Column) -> Column:
+    return (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+
+
 def _each_of(moments: Sequence[datetime]) -> Column:
     return F.explode(F.array(*map(instant, sorted(set(moments)))))

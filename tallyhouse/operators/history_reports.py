@@ -2,15 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.history import COHORT, distinct_versions
-
-
-def version_order() -> WindowSpec:
-    """The versions of a cohort from oldest to newest."""
-    return Window.partitionBy(*COHORT).orderBy("valid_from")
+from tallyhouse.operators.history import COHORT, distinct_versions, version_timeline
+from tallyhouse.operators.skew import gather
+from tallyhouse.operators.timeline import Timeline
 
 
 def integrity_audit(history: DataFrame) -> DataFrame:
@@ -19,18 +16,18 @@ def integrity_audit(history: DataFrame) -> DataFrame:
     Damage is a copied row, more than one open version, a version that does not end after its start
     (``backward``), or one that starts while an earlier one still holds (``overlapping``).
     """
-    earlier_open, earlier_end = _earlier_versions()
+    timeline = version_timeline(history)
+    versions = timeline.per_instant(history, F.max("valid_to").alias("valid_to"), F.count("*").alias("_copies"))
+    overlaps = F.col("_earlier_open") | (F.col("_earlier_end") > F.col("valid_from"))
     cohorts = (
-        history.groupBy(*COHORT, "valid_from", "valid_to")
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_overlaps", earlier_open | (earlier_end > F.col("valid_from")))
+        _with_earlier_ends(versions, timeline)
         .groupBy(*COHORT)
         .agg(
             F.count("*").alias("versions"),
             F.sum(F.col("_copies") - 1).alias("extra_copies"),
             F.count_if(F.col("valid_to").isNull()).alias("open_versions"),
             F.count_if(F.col("valid_to") <= F.col("valid_from")).alias("backward"),
-            F.count_if("_overlaps").alias("overlapping"),
+            F.count_if(overlaps).alias("overlapping"),
         )
     )
     return cohorts.where("open_versions > 1 OR extra_copies > 0 OR backward > 0 OR overlapping > 0")
@@ -41,12 +38,12 @@ def cohort_lifecycle(history: DataFrame) -> DataFrame:
 
     ``comebacks`` counts the versions that started after a gap in which none held.
     """
-    earlier_open, earlier_end = _earlier_versions()
+    timeline = version_timeline(history)
+    came_back = ~F.col("_earlier_open") & (F.col("_earlier_end") < F.col("valid_from"))
     vanished = F.bool_and(F.col("valid_to").isNotNull())
     status = F.when(vanished, "vanished").when(F.count("valid_to") == 0, "new").otherwise("active")
     return (
-        distinct_versions(history)
-        .withColumn("_came_back", ~earlier_open & (earlier_end < F.col("valid_from")))
+        _with_earlier_ends(timeline.distinct(history), timeline)
         .groupBy(*COHORT)
         .agg(
             status.alias("status"),
@@ -54,39 +51,25 @@ def cohort_lifecycle(history: DataFrame) -> DataFrame:
             F.min("valid_from").alias("first_seen"),
             F.max("valid_from").alias("last_seen"),
             F.when(vanished, F.max("valid_to")).alias("vanished_at"),
-            F.count_if("_came_back").alias("comebacks"),
+            F.count_if(came_back).alias("comebacks"),
             F.max_by("all_count", "valid_from").alias("last_all_count"),
         )
     )
 
 
 def compact_unchanged(history: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """Join seamlessly consecutive versions with equal counters; ``versions`` says how many.
-
-    A stretch is described by its first and its last version, so only those two are kept and the
-    last looks back at the first.
-    """
-    order = version_order()
-    values, start, end = F.struct(*counters), F.col("valid_from"), F.col("valid_to")
-    continues = F.lag(end).over(order).eqNullSafe(start) & F.lag(values).over(order).eqNullSafe(values)
-    continued = F.lead(start).over(order).eqNullSafe(end) & F.lead(values).over(order).eqNullSafe(values)
-
-    def at_start(column: str) -> Column:
-        return F.when(F.col("_first"), F.col(column)).otherwise(F.lag(column).over(order))
-
+    """Join seamlessly consecutive versions with equal counters; ``versions`` says how many."""
+    timeline = version_timeline(history)
+    steps = timeline.with_neighbours(timeline.distinct(history), ["valid_to", *counters], _previous=-1)
+    continues = F.col("_previous.valid_to").eqNullSafe(F.col("valid_from"))
+    for counter in counters:
+        continues &= F.col("_previous")[counter].eqNullSafe(F.col(counter))
+    own_start = F.when(~continues, F.col("valid_from"))
     return (
-        distinct_versions(history)
-        .withColumns({"_first": ~continues, "_last": ~continued, "_number": F.row_number().over(order)})
-        .where(F.col("_first") | F.col("_last"))
-        .withColumns({"_from": at_start("valid_from"), "_first_number": at_start("_number")})
-        .where("_last")
-        .select(
-            *COHORT,
-            F.col("_from").alias("valid_from"),
-            "valid_to",
-            (F.col("_number") - F.col("_first_number") + 1).cast("long").alias("versions"),
-            *counters,
-        )
+        timeline.with_running(steps, _earlier_start=(F.max, own_start))
+        .groupBy(*COHORT, F.coalesce(own_start, "_earlier_start").alias("_start"), *counters)
+        .agg(F.max_by("valid_to", "valid_from").alias("valid_to"), F.count("*").alias("versions"))
+        .select(*COHORT, F.col("_start").alias("valid_from"), "valid_to", "versions", *counters)
     )
 
 
@@ -100,10 +83,11 @@ def reconcile_levels(history: DataFrame, distinct_counter: str) -> DataFrame:
     def at_level(label: str, counter: str) -> Column:
         return F.when(F.col("label") == label, F.col(counter))
 
+    run = ["snapshot_name", "valid_from"]
     total_distinct, month_distinct = at_level("total", distinct_counter), at_level("month", distinct_counter)
     runs = (
-        distinct_versions(history)
-        .groupBy("snapshot_name", "valid_from")
+        distinct_versions(gather(history, run))
+        .groupBy(*run)
         .agg(
             F.max(at_level("total", "all_count")).alias("total_count"),
             F.count_if(F.col("label") == "month").alias("months"),
@@ -121,7 +105,7 @@ def reconcile_levels(history: DataFrame, distinct_counter: str) -> DataFrame:
     return runs.withColumn("status", status).drop("_possible")
 
 
-def _earlier_versions() -> tuple[Column, Column]:
-    """Whether any earlier version of the cohort is open, and the latest end among the others."""
-    earlier = version_order().rowsBetween(Window.unboundedPreceding, -1)
-    return F.bool_or(F.col("valid_to").isNull()).over(earlier), F.max("valid_to").over(earlier)
+def _with_earlier_ends(versions: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add whether any earlier version of the cohort is open, and the latest end among the others."""
+    end = F.col("valid_to")
+    return timeline.with_running(versions, _earlier_open=(F.max, end.isNull()), _earlier_end=(F.max, end))

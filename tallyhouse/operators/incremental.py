@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.control import count_levels
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.levels import ROW_COUNT, SnapshotSpec, key_name, keyed_rows
+from tallyhouse.operators.skew import lookup
 
 
 def present_at(moment: datetime) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nodes import daily_task_id, is_built, is_model
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.operators.graph import longest_paths, reach, reverse
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.task_runs import broken_models, last_successes, successes
 
 # Models of these kinds hold rows of their own; the others are evaluated when read.

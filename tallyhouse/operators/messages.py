@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nodes import HOURLY_EXCLUDED_TAGS, has_any_tag, is_model
 from tallyhouse.functions.payloads import payload_status, string_member
 from tallyhouse.functions.times import iso_seconds
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.timeline import with_global_position
 
 # The attributes that route a message, the event type of a request, and the payload's table member.
@@ -104,10 +104,9 @@ def is_request() -> Column:
     return names_table & (F.col("status") == "ok")
 
 
-def refresh_requests(messages: DataFrame) -> DataFrame:
-    """The distinct requests: ``message_id``, ``publish_time`` and ``table_name``."""
-    requests = read_deliveries(messages).where(is_request())
-    return requests.select("message_id", "publish_time", "table_name").distinct()
+def delivered_requests(messages: DataFrame) -> DataFrame:
+    """Every delivery of a request: its ``message_id``, ``table_name`` and ``publish_time``."""
+    return read_deliveries(messages).where(is_request()).select("message_id", "table_name", "publish_time")
 
 
 def requestable_models(nodes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nodes import OWNER_FILTER_PREFIX, is_built, relation_name
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 
 # What may be dropped, and as which kind, by the listing it is in and its type there.
 DROP_KINDS = {
@@ -18,7 +18,7 @@ DROP_KINDS = {
 OWNER_FILTER_HOOK = "create_table_function"
 
 _SCHEMA = ["catalog_name", "schema_name"]
-_RELATION = [*_SCHEMA, "relation_name"]
+RELATION = [*_SCHEMA, "relation_name"]
 
 
 def managed_names(nodes: DataFrame) -> DataFrame:
@@ -36,19 +36,21 @@ def drop_kind(drop_external: bool) -> Column:
     return F.coalesce(*kinds)
 
 
-def decide_fates(entries: DataFrame, managed: DataFrame, drop_external: bool) -> DataFrame:
+def decide_fates(entries: DataFrame, managed: DataFrame, drop_external: bool, match_case: bool) -> DataFrame:
     """Add each catalog entry's ``kind`` and ``fate``.
 
     The fate is ``unmanaged_schema`` where nothing is managed, ``kept`` for managed names and their
     owner-filter functions, ``drop`` for the rest if they are of a known kind, and else ``spared``.
     """
-    name = F.col("relation_name")
+    compared = {f"_{part}": F.col(part) if match_case else F.lower(part) for part in RELATION}
+    *schema, name = compared
+    owned = managed.withColumns(compared)
     protected = (
-        managed.select(*_SCHEMA, F.posexplode(F.array(name, _owner_filter(name))).alias("_form", "_name"))
-        .groupBy(*_SCHEMA, F.col("_name").alias("relation_name"))
+        owned.select(*schema, F.posexplode(F.array(name, _owner_filter(F.col(name)))).alias("_form", name))
+        .groupBy(*compared)
         .agg((F.min("_form") == 0).alias("_is_managed"))
     )
-    schemas = managed.select(*_SCHEMA, F.lit(True).alias("_examined")).distinct()
+    schemas = owned.select(*schema, F.lit(True).alias("_examined")).distinct()
     is_owner_filter = F.col("_is_managed").isNotNull() & (F.col("listed_in") == "ROUTINES")
     fate = (
         F.when(F.col("_examined").isNull(), "unmanaged_schema")
@@ -57,23 +59,23 @@ def decide_fates(entries: DataFrame, managed: DataFrame, drop_external: bool) ->
         .otherwise("spared")
     )
     return (
-        lookup(lookup(entries, protected, _RELATION), schemas, _SCHEMA)
+        lookup(lookup(entries.withColumns(compared), protected, list(compared)), schemas, schema)
         .withColumn("kind", drop_kind(drop_external))
         .select(*entries.columns, "kind", fate.alias("fate"))
     )
 
 
-def find_orphans(entries: DataFrame, managed: DataFrame, drop_external: bool) -> DataFrame:
+def find_orphans(entries: DataFrame, managed: DataFrame, drop_external: bool, match_case: bool) -> DataFrame:
     """The entries whose fate is ``drop``, each with the warehouse ``command`` that removes it."""
-    command = F.format_string("DROP %s `%s.%s.%s`;", "kind", *_RELATION)
-    orphans = decide_fates(entries, managed, drop_external).where(F.col("fate") == "drop")
-    return orphans.select(*_RELATION, "kind", command.alias("command"))
+    command = F.format_string("DROP %s `%s.%s.%s`;", "kind", *RELATION)
+    orphans = decide_fates(entries, managed, drop_external, match_case).where(F.col("fate") == "drop")
+    return orphans.select(*RELATION, "kind", command.alias("command"))
 
 
-def cleanup_preview(entries: DataFrame, managed: DataFrame, drop_external: bool = False) -> DataFrame:
+def cleanup_preview(entries: DataFrame, managed: DataFrame, drop_external: bool, match_case: bool) -> DataFrame:
     """Per schema and fate, the number of entries and their known size."""
     return (
-        decide_fates(entries, managed, drop_external)
+        decide_fates(entries, managed, drop_external, match_case)
         .groupBy(*_SCHEMA, "fate")
         .agg(F.count("*").alias("entries"), F.coalesce(F.sum("num_bytes"), F.lit(0)).alias("num_bytes"))
     )
@@ -96,11 +98,11 @@ def unmet_expectations(nodes: DataFrame, entries: DataFrame) -> DataFrame:
         .withColumn("listed_in", F.when(F.col("expected_type") == function, "ROUTINES").otherwise("TABLES"))
     )
     found = entries.select(
-        *_RELATION, "listed_in", F.col("relation_type").alias("found_type"), F.lit(True).alias("_found")
+        *RELATION, "listed_in", F.col("relation_type").alias("found_type"), F.lit(True).alias("_found")
     )
     problem = F.when(F.col("_found"), "wrong_type").otherwise("missing")
     return (
-        lookup(expected, found, [*_RELATION, "listed_in"])
+        lookup(expected, found, [*RELATION, "listed_in"])
         .where(~F.col("found_type").eqNullSafe(F.col("expected_type")))
         .select("unique_id", "relation_name", "expected_type", "found_type", problem.alias("problem"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_hex
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 
 # A line of an owner file starts with the owner's 16 bytes in base64.
 _LISTED_OWNER = r"\A([A-Za-z0-9+/]{22}==),"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_hex
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import lookup
 
 
 def cost_by_label(query_log: DataFrame) -> DataFrame:

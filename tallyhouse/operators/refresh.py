@@ -19,11 +19,11 @@ from tallyhouse.functions.nodes import (
 )
 from tallyhouse.functions.times import HOUR, hours_between, instant, micros, next_tick, plus_micros
 from tallyhouse.operators.graph import reach
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.lineage import dependency_edges
 from tallyhouse.operators.messages import requestable_models
+from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.task_runs import last_successes, successes
-from tallyhouse.operators.timeline import with_last_before
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.workspace import materialize
 
 
@@ -85,8 +85,9 @@ def requested_decisions(requests: DataFrame, nodes: DataFrame, task_runs: DataFr
     asked = lookup(per_table, requestable_models(nodes), "table_name", "inner")
     tasks = asked.withColumn("task_id", hourly_task_id(F.col("table_name")))
     builds = successes(task_runs).select("task_id", F.col("start_date").alias("last_success"))
+    timeline = Timeline.measure(builds, ["task_id"], "tick")
     decision = F.when(is_too_soon(F.col("last_success"), F.col("tick")), "throttled").otherwise("run")
-    return with_last_before(tasks, builds, "task_id", "tick", "last_success").select(
+    return timeline.with_last_before(tasks, builds, "last_success").select(
         "tick", "unique_id", "table_name", "requests", "last_success", *_verdict(decision)
     )
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nodes import has_minimum_period, is_model, is_too_soon, model_name
 from tallyhouse.functions.times import EPOCH, hours_between, instant, iso_seconds, micros_between
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.timeline import in_sequence, with_first_from
+from tallyhouse.operators.messages import is_request, read_deliveries
+from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.timeline import Timeline
 
 
 def start_if(state: str) -> Column:
@@ -93,39 +94,36 @@ def failure_notices(failures: DataFrame, environment: str) -> DataFrame:
 
 def throttle_breaches(task_runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The refreshes that followed the one before, in any schedule, sooner than the model allows."""
-    policies = nodes.where(is_model() & has_minimum_period()).select(
-        "unique_id", "node_name", "min_period_hours"
-    )
-    starts = (
-        lookup(successes(task_runs), policies, "node_name", "inner")
-        .select("unique_id", "min_period_hours", F.col("start_date").alias("started_at"))
-        .distinct()
-    )
-    previous, started = F.col("previous_at"), F.col("started_at")
+    policies = nodes.where(is_model() & has_minimum_period()).select("unique_id", "node_name", "min_period_hours")
+    starts = lookup(successes(task_runs), policies, "node_name", "inner")
+    timeline = Timeline.measure(starts, ["unique_id"], "start_date")
+    previous, started = F.col("_previous.start_date"), F.col("start_date")
     return (
-        in_sequence(starts, ["unique_id"], "started_at")
+        timeline.with_neighbours(timeline.distinct(starts), [], _previous=-1)
         .where(is_too_soon(previous, started))
         .select(
             "unique_id",
-            started,
+            started.alias("started_at"),
             previous.alias("previous_start"),
             hours_between(previous, started).alias("gap_hours"),
         )
     )
 
 
-def request_waits(requests: DataFrame, task_runs: DataFrame) -> DataFrame:
+def request_waits(messages: DataFrame, task_runs: DataFrame) -> DataFrame:
     """Per requested table, how long its requests waited for the next successful build."""
-    builds = successes(task_runs).select(
-        F.col("node_name").alias("table_name"), F.col("start_date").alias("served_at")
-    )
-    asked = requests.groupBy("table_name", "publish_time").agg(F.count("*").alias("requests"))
+    deliveries = read_deliveries(messages)
+    builds = successes(task_runs).withColumnsRenamed({"node_name": "table_name", "start_date": "served_at"})
+    mentions = deliveries.select("table_name").union(builds.select("table_name")).dropna()
+    timeline = Timeline.measure(mentions, ["table_name"], "publish_time")
+    asked = timeline.per_instant(deliveries.where(is_request()), F.count_distinct("message_id").alias("requests"))
+
     published, is_served = F.col("publish_time"), F.col("served_at").isNotNull()
     wait = micros_between(published, F.col("served_at"))
     served = F.sum(F.when(is_served, F.col("requests")).otherwise(0))
     total_wait = F.sum(wait.cast("decimal(19,0)") * F.col("requests")).cast("double")
     return (
-        with_first_from(asked, builds, "table_name", "publish_time", "served_at")
+        timeline.with_first_from(asked, builds, "served_at")
         .groupBy("table_name")
         .agg(
             F.sum("requests").alias("requests"),

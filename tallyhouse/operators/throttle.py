@@ -10,51 +10,41 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nodes import has_minimum_period, is_too_soon
 from tallyhouse.functions.times import HOUR, micros, plus_micros
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.timeline import with_first_from, with_last_before
+from tallyhouse.operators.skew import lookup, max_rows_per_key
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.workspace import materialize
 
-# The most request times of one model that are gathered in one row (800 kB).
-MAX_GATHERED_TIMES = 100_000
-
 # Longer than any two timestamps are apart, yet short enough to be added to one.
 _ENDLESS_HOURS = 1e8
 
+_INSTANT = ["unique_id", "publish_time"]
+
 
-def throttle_requests(requests: DataFrame, max_gathered: int = MAX_GATHERED_TIMES) -> DataFrame:
+def throttle_requests(requests: DataFrame) -> DataFrame:
     """Decide every request in order of ``publish_time``, then ``message_id``.
 
     ``requests`` has one row per model (``unique_id``, ``min_period_hours``) and message. The result
     has the ``decision`` and ``last_run_at``, the time of the last request that ran before.
     """
-    published = F.col("publish_time")
-    times = requests.groupBy("unique_id", "min_period_hours", published).agg(
-        F.min("message_id").alias("_first_message")
-    )
-    runs = materialize(_run_times(times.drop("_first_message"), max_gathered))
-    clocks = with_last_before(times.drop("min_period_hours"), runs, "unique_id", "publish_time", "run_at")
-
-    follows_run = (F.col("message_id") != F.col("_first_message")) & ~is_too_soon(F.col("run_at"), published)
-    last_run_at = F.when(follows_run, published).otherwise(F.col("run_at"))
-    return lookup(requests, clocks, ["unique_id", "publish_time"]).select(
-        "unique_id",
-        "message_id",
-        published,
-        F.when(is_too_soon(last_run_at, published), "throttled").otherwise("run").alias("decision"),
-        last_run_at.alias("last_run_at"),
+    requests, published = materialize(requests), F.col("publish_time")
+    timeline = Timeline.measure(requests, ["unique_id"], "publish_time")
+    times = requests.where(has_minimum_period()).select(*_INSTANT, "min_period_hours")
+    marked = lookup(requests, _run_times(times, timeline).withColumn("_runs", F.lit(True)), _INSTANT)
+
+    ran_at = F.when(F.col("_runs") | ~has_minimum_period(), published)
+    decision = F.when(is_too_soon(F.col("last_run_at"), published), "throttled").otherwise("run")
+    return timeline.with_running(marked, then_by=["message_id"], last_run_at=(F.max, ran_at)).select(
+        "unique_id", "message_id", published, decision.alias("decision"), "last_run_at"
     )
 
 
-def _run_times(times: DataFrame, max_gathered: int) -> DataFrame:
-    """The request times (``run_at``) at which each model runs."""
-    unrestricted = times.where(~has_minimum_period()).select("unique_id", "publish_time")
-    runs = unrestricted.toDF("unique_id", "run_at")
-    restricted = times.where(has_minimum_period())
-    busy = restricted.groupBy("unique_id").count().where(F.col("count") > max_gathered)
-    if not busy.isEmpty():
-        runs = runs.union(_follow_by_doubling(lookup(restricted, busy, "unique_id", "left_semi")))
-        restricted = lookup(restricted, busy, "unique_id", "left_anti")
-    return runs.union(_follow_in_one_pass(restricted))
+def _run_times(times: DataFrame, timeline: Timeline) -> DataFrame:
+    """The request times at which each model runs."""
+    busy = times.groupBy("unique_id").count().where(F.col("count") > max_rows_per_key(times.sparkSession))
+    if busy.isEmpty():
+        return _follow_in_one_pass(times)
+    ordinary_runs = _follow_in_one_pass(lookup(times, busy, "unique_id", "left_anti"))
+    return ordinary_runs.union(_follow_by_doubling(lookup(times, busy, "unique_id", "left_semi"), timeline))
 
 
 def _follow_in_one_pass(times: DataFrame) -> DataFrame:
@@ -66,26 +56,25 @@ def _follow_in_one_pass(times: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("publish_time")).alias("_times")
     )
     chain = F.aggregate("_times", F.array().cast("array<timestamp_ntz>"), extend)
-    return gathered.select("unique_id", F.explode(chain).alias("run_at"))
+    return gathered.select("unique_id", F.explode(chain).alias("publish_time"))
 
 
-def _follow_by_doubling(times: DataFrame) -> DataFrame:
+def _follow_by_doubling(times: DataFrame, timeline: Timeline) -> DataFrame:
     """Point every time at the one that would run next, then double the pointers' reach each pass."""
-    due = times.withColumn("_due", plus_micros(F.col("publish_time"), _period_micros()))
-    candidates = times.withColumnRenamed("publish_time", "_next")
-    pointers = with_first_from(due, candidates, "unique_id", "_due", "_next").select(
-        "unique_id", F.col("publish_time").alias("run_at"), "_next"
+    times = materialize(times.distinct())
+    due = times.select(
+        "unique_id",
+        F.col("publish_time").alias("_from"),
+        plus_micros(F.col("publish_time"), _period_micros()).alias("publish_time"),
     )
-    pointers = materialize(pointers.where(F.col("_next").isNotNull()))
-    runs = times.groupBy("unique_id").agg(F.min("publish_time").alias("run_at"))
-    while True:
-        further = lookup(pointers, runs, ["unique_id", "run_at"], "left_semi").select("unique_id", "_next")
-        if further.isEmpty():
-            return runs
-        runs = materialize(runs.union(further))
-        onward = pointers.toDF("unique_id", "_next", "_beyond")
-        doubled = lookup(pointers, onward, ["unique_id", "_next"], "inner")
-        pointers = materialize(doubled.select("unique_id", "run_at", F.col("_beyond").alias("_next")))
+    linked = timeline.with_first_from(due, times.withColumnRenamed("publish_time", "_next"), "_next")
+    pointers = linked.select("unique_id", F.col("_from").alias("publish_time"), "_next").dropna()
+    runs = times.groupBy("unique_id").agg(F.min("publish_time").alias("publish_time"))
+    while not (pointers := materialize(pointers)).isEmpty():
+        runs = materialize(runs.union(lookup(pointers, runs, _INSTANT, "left_semi").select("unique_id", "_next")))
+        doubled = lookup(pointers, pointers.toDF("unique_id", "_next", "_beyond"), ["unique_id", "_next"], "inner")
+        pointers = doubled.select(*_INSTANT, F.col("_beyond").alias("_next"))
+    return runs
 
 
 def _period_micros() -> Column:

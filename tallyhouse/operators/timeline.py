@@ -1,69 +1,129 @@
-"""Ordering by time when one key may own a large share of all rows.
+"""Windows over each key's rows in time order, safe against hot keys.
 
-A window over such a key would sort all its rows in one task. The operators here cut each key's
-time line into slices, work inside every slice in parallel, and connect the slices through one
-summary row each. The only window over a whole key runs on those summaries, whose number depends on
-the time covered and not on the number of rows.
+A plain window sorts all rows of a key in one task. Here the rows of a hot key are cut into
+one-minute slices that are worked on side by side. The slices are connected through a few rows each,
+whose number depends on the time covered and not on the size of the key. Where no key is hot, which
+is the usual case, every operation is a plain window and consecutive ones share a single shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, time_slice
-from tallyhouse.operators.joins import lookup
+from tallyhouse.functions.times import time_slice
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.sources.workspace import materialize
 
-
-def in_sequence(instants: DataFrame, key: Sequence[str], time: str, width: timedelta = HOUR) -> DataFrame:
-    """Add each row's ``position`` (from 1) among those of its key, ``previous_at`` and ``next_at``.
-
-    ``instants`` has one row per key and non-null time.
-    """
-    sliced = instants.withColumn("_slice", time_slice(F.col(time), width))
-    across = Window.partitionBy(*key).orderBy("_slice")
-    borders = (
-        sliced.groupBy(*key, "_slice")
-        .agg(F.count("*").alias("_size"), F.min(time).alias("_first"), F.max(time).alias("_last"))
-        .select(
-            *key,
-            "_slice",
-            (F.sum("_size").over(across) - F.col("_size")).alias("_offset"),
-            F.lag("_last").over(across).alias("_before"),
-            F.lead("_first").over(across).alias("_after"),
+_SLICE = timedelta(minutes=1)
+
+# An aggregate that can be taken in steps (F.max, F.min or F.sum), and the value to take it of.
+Fold = tuple[Callable[[str], Column], Column]
+
+
+@dataclass(frozen=True, eq=False)
+class Timeline:
+    """The order of the rows of each ``key`` by the non-null timestamp ``time``."""
+
+    key: Sequence[str]
+    time: str
+    is_hot: Column | None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: Sequence[str], time: str) -> "Timeline":
+        """Find the hot keys of ``rows``. The result also serves for whatever is distilled from them."""
+        return cls(key, time, hot_keys(rows, key))
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """One of the rows of each key and time."""
+        if self.is_hot is not None:
+            return rows.dropDuplicates([*self.key, self.time])
+        earlier = F.lag(self.time).over(Window.partitionBy(*self.key).orderBy(self.time))
+        return rows.withColumn("_is_new", ~earlier.eqNullSafe(F.col(self.time))).where("_is_new").drop("_is_new")
+
+    def per_instant(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """The ``aggregates`` of the rows of each key and time."""
+        if self.is_hot is None:
+            rows = rows.repartition(*self.key)
+        return rows.groupBy(*self.key, self.time).agg(*aggregates)
+
+    def with_neighbours(self, rows: DataFrame, columns: Sequence[str], **offsets: int) -> DataFrame:
+        """Add, under each name, the row that many places later (or earlier, if negative).
+
+        It is a struct of the time and ``columns``, and null if the key has no such row. ``rows``
+        must have one row per key and time.
+        """
+        content = F.struct(self.time, *columns)
+        whole_key = Window.partitionBy(*self.key).orderBy(self.time)
+        if self.is_hot is None:
+            return rows.withColumns({name: F.lead(content, n).over(whole_key) for name, n in offsets.items()})
+
+        # Only the rows at either end of a slice can have, or be, a neighbour in another slice.
+        in_slice = Window.partitionBy(*self.key, "_slice").orderBy(self.time)
+        reach = max(map(abs, offsets.values()))
+        at_end = F.lag(self.time, reach).over(in_slice).isNull() | F.lead(self.time, reach).over(in_slice).isNull()
+        found = self._sliced(rows).withColumns(
+            {
+                "_at_border": F.col("_slice").isNotNull() & at_end,
+                **{name: F.lead(content, n).over(in_slice) for name, n in offsets.items()},
+            }
         )
-        .where(F.col("_before").isNotNull() | F.col("_after").isNotNull())
-    )
-    inside = Window.partitionBy(*key, "_slice").orderBy(time)
-    within_slices = sliced.withColumns(
-        {
-            "position": F.row_number().over(inside),
-            "previous_at": F.lag(time).over(inside),
-            "next_at": F.lead(time).over(inside),
-        }
-    )
-    return lookup(within_slices, borders, [*key, "_slice"]).select(
-        *instants.columns,
-        (F.col("position") + F.coalesce("_offset", F.lit(0))).alias("position"),
-        F.coalesce("previous_at", "_before").alias("previous_at"),
-        F.coalesce("next_at", "_after").alias("next_at"),
-    )
-
-
-def with_last_before(
-    rows: DataFrame, marks: DataFrame, key: str, time: str, mark: str, width: timedelta = HOUR
-) -> DataFrame:
-    """Add to each row the greatest ``mark`` of its key that lies strictly before its ``time``."""
-    return _with_nearest(rows, marks, key, time, mark, width, forward=False)
-
-
-def with_first_from(
-    rows: DataFrame, marks: DataFrame, key: str, time: str, mark: str, width: timedelta = HOUR
-) -> DataFrame:
-    """Add to each row the least ``mark`` of its key that lies at or after its ``time``."""
-    return _with_nearest(rows, marks, key, time, mark, width, forward=True)
+        completed = found.where("_at_border").withColumns(
+            {name: F.coalesce(name, F.lead(content, n).over(whole_key)) for name, n in offsets.items()}
+        )
+        return found.where(~F.col("_at_border")).union(completed).drop("_slice", "_at_border")
+
+    def with_running(self, rows: DataFrame, then_by: Sequence[str] = (), **folds: Fold) -> DataFrame:
+        """Add, under each name, a fold over all earlier rows of the key; null for its first row.
+
+        The columns ``then_by`` put rows of equal time in order.
+        """
+        return self._sweep(rows, folds, F.asc, then_by)
+
+    def with_last_before(self, rows: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
+        """Add to each row the greatest timestamp ``mark`` of its key that lies strictly before it."""
+        return self._with_nearest(rows, marks, mark, F.max, F.asc)
+
+    def with_first_from(self, rows: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
+        """Add to each row the least timestamp ``mark`` of its key that lies at or after it."""
+        return self._with_nearest(rows, marks, mark, F.min, F.desc)
+
+    def _with_nearest(
+        self, rows: DataFrame, marks: DataFrame, mark: str, nearest: Callable, direction: Callable
+    ) -> DataFrame:
+        """Interleave rows and marks, a mark just after the rows of its own time, and sweep over both."""
+        marks = marks.select(*self.key, F.col(mark).alias(self.time), F.lit(True).alias("_is_mark"))
+        if self.is_hot is not None:
+            marks = marks.distinct()
+        both = rows.withColumn("_is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+        fold = (nearest, F.when(F.col("_is_mark"), F.col(self.time)))
+        swept = self._sweep(both, {mark: fold}, direction, ["_is_mark"])
+        return swept.where(~F.col("_is_mark")).drop("_is_mark")
+
+    def _sweep(
+        self, rows: DataFrame, folds: Mapping[str, Fold], direction: Callable, then_by: Sequence[str]
+    ) -> DataFrame:
+        def fold_earlier(frame: DataFrame, group: Sequence[str], *order: Column) -> DataFrame:
+            earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+            return frame.withColumns({name: combine(name).over(earlier) for name, (combine, _) in folds.items()})
+
+        values = rows.withColumns({name: value for name, (_, value) in folds.items()})
+        order = [direction(column) for column in (self.time, *then_by)]
+        if self.is_hot is None:
+            return fold_earlier(values, self.key, *order)
+
+        # Each slice is headed by an extra row, without a time, that stands for all slices before it.
+        sliced, per_slice = self._sliced(values), [*self.key, "_slice"]
+        totals = [combine(name).alias(name) for name, (combine, _) in folds.items()]
+        heads = fold_earlier(sliced.where(self.is_hot).groupBy(per_slice).agg(*totals), self.key, direction("_slice"))
+        is_row = F.col(self.time).isNotNull()
+        headed = sliced.unionByName(heads, allowMissingColumns=True)
+        return fold_earlier(headed, per_slice, is_row, *order).where(is_row).drop("_slice")
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slice", F.when(self.is_hot, time_slice(F.col(self.time), _SLICE)))
 
 
 def with_global_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -86,30 +146,3 @@ def with_global_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
     position = F.col("_number") + F.col("_shift")
     return numbered.join(F.broadcast(shifts), "_range").select(*rows.columns, position.alias("position"))
-
-
-def _with_nearest(
-    rows: DataFrame, marks: DataFrame, key: str, time: str, mark: str, width: timedelta, forward: bool
-) -> DataFrame:
-    """Interleave rows and marks, and sweep from the side on which the mark is sought."""
-    timeline = (
-        rows.withColumn("_is_row", F.lit(True))
-        .unionByName(marks.select(key, F.col(mark).alias(time), mark), allowMissingColumns=True)
-        .withColumn("_slice", time_slice(F.col(time), width))
-    )
-    sweep, nearest = (F.desc, F.min) if forward else (F.asc, F.max)
-    # A mark at a row's own time is swept before that row only when looking forward.
-    tie = F.asc_nulls_first("_is_row") if forward else F.asc_nulls_last("_is_row")
-
-    across = Window.partitionBy(key).orderBy(sweep("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(key, "_slice")
-        .agg(nearest(mark).alias(mark))
-        .select(key, "_slice", nearest(mark).over(across).alias("_carried"))
-    )
-    inside = Window.partitionBy(key, "_slice").orderBy(sweep(time), tie)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_slices = timeline.withColumn(mark, nearest(mark).over(so_far)).where("_is_row")
-    return lookup(within_slices, carried, [key, "_slice"]).select(
-        *rows.columns, F.coalesce(mark, "_carried").alias(mark)
-    )

@@ -7,20 +7,23 @@ from tallyhouse.jobs.comparison import run_comparison
 from tallyhouse.operators import comparison, orphans
 from tallyhouse.operators.levels import SnapshotSpec
 from tallyhouse.operators.sketches import estimate_overlap
-from tallyhouse.plans.settings import BOOKED_MONTH, MONTH_AND_TOTAL, MONTH_LIMIT, TOTAL_LIMIT, live_events
+from tallyhouse.plans.settings import BOOKED_MONTH, MONTH_AND_TOTAL, MONTH_LIMIT, NOW, TOTAL_LIMIT, live_events
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_as_stored, read_table, read_tables
+from tallyhouse.sources.workspace import new_folder
 
 
 def orphan_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drop commands of a dry run of the weekly cleanup, external tables included."""
     entries, nodes = read_tables(spark, data_dir, "catalog_entries", "manifest_nodes")
-    return run_cleanup(entries, orphans.managed_names(nodes), dry_run=True, drop_external=True)
+    managed, log = orphans.managed_names(nodes), StoredTable(spark, new_folder(spark, "cleanup-log"))
+    return run_cleanup(entries, managed, log, NOW, dry_run=True, drop_external=True, match_case=True)
 
 
 def cleanup_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per schema, what a cleanup that spares external tables would keep and free."""
     entries, nodes = read_tables(spark, data_dir, "catalog_entries", "manifest_nodes")
-    return orphans.cleanup_preview(entries, orphans.managed_names(nodes))
+    return orphans.cleanup_preview(entries, orphans.managed_names(nodes), drop_external=False, match_case=True)
 
 
 def missing_relations(spark: SparkSession, data_dir: str) -> DataFrame:

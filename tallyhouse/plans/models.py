@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_hex
-from tallyhouse.functions.times import month_start
-from tallyhouse.jobs.seeds import SeedLoad, load_seed_lines
-from tallyhouse.jobs.warehouse import Snapshot, Table, TableFunction, View, Warehouse
+from tallyhouse.jobs.seeds import load_seed_lines
+from tallyhouse.jobs.warehouse import Node, Snapshot, Source, Table, TableFunction, View, Warehouse
 from tallyhouse.operators import owners, query_log
 from tallyhouse.plans.settings import MONTH_AND_TOTAL, NOW, live_events
 from tallyhouse.sources.catalog import create_owner_filter, stage_source
+from tallyhouse.sources.seeds import Seed
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.workspace import new_folder
 
@@ -23,45 +23,46 @@ OWNER_COLUMNS = {
     "active_since": "date",
 }
 
-EVENTS_BETWEEN = TableFunction(
-    "member_events_between",
-    inputs=["member_events"],
-    arguments="start_date DATE, end_date DATE",
-    sql="""
-        SELECT date(event_date) AS event_day, event_type, count(*) AS row_count,
-               count(DISTINCT member_id) AS members, sum(amount_cents) AS amount_cents
-        FROM member_events
-        WHERE deleted_at IS NULL AND date(event_date) >= start_date AND date(event_date) <= end_date
-        GROUP BY date(event_date), event_type""",
-)
+LIVE_EVENTS = "SELECT * FROM staged_events WHERE deleted_at IS NULL"
 
+CLIENT_MONTHS = """
+    SELECT client_id, trunc(date(event_month), 'month') AS event_month, count(*) AS row_count
+    FROM live_events GROUP BY ALL"""
 
-def _live(events: DataFrame) -> DataFrame:
-    return events.where(F.col("deleted_at").isNull())
+ACTIVE_CLIENTS = "SELECT DISTINCT client_id FROM client_months WHERE client_id IS NOT NULL"
 
+DAILY_FIGURES = """
+    SELECT date(event_date) AS event_day, event_type, count(*) AS row_count,
+           count(DISTINCT member_id) AS members, sum(amount_cents) AS amount_cents
+    FROM staged_events
+    WHERE deleted_at IS NULL AND date(event_date) >= start_date AND date(event_date) <= end_date
+    GROUP BY date(event_date), event_type"""
 
-def _client_months(events: DataFrame) -> DataFrame:
-    month = month_start(F.col("event_month")).alias("event_month")
-    return events.groupBy("client_id", month).agg(F.count("*").alias("row_count"))
+EVENT_NODES = (
+    Table("live_events", LIVE_EVENTS, inputs=["staged_events"]),
+    Table("client_months", CLIENT_MONTHS, inputs=["live_events"]),
+    View("active_clients", ACTIVE_CLIENTS, inputs=["client_months"]),
+    Snapshot("live_events_ctl_snapshot", MONTH_AND_TOTAL, inputs=["live_events"]),
+)
 
+CLIENT_EVENTS = Table(
+    "client_events", LIVE_EVENTS, cluster_by=["client_id"], owner_filter=True, inputs=["staged_events"]
+)
 
-EVENT_NODES = (
-    View("staged_events", ["member_events"], lambda source: source),
-    Table("live_events", ["staged_events"], _live),
-    Table("client_months", ["live_events"], _client_months),
-    View("active_clients", ["client_months"], lambda months: months.select("client_id").dropna().distinct()),
-    Snapshot("live_events_ctl_snapshot", ["live_events"], MONTH_AND_TOTAL),
+EVENTS_BETWEEN = TableFunction(
+    "member_events_between", DAILY_FIGURES, arguments="start_date DATE, end_date DATE", inputs=["staged_events"]
 )
 
 
 def staged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``legacy_events``, read through its staging view."""
-    return stage_source(spark, table_path(data_dir, "legacy_events"), "stg_legacy_events")
+    stage_source(spark, table_path(data_dir, "legacy_events"), "stg_legacy_events")
+    return spark.table("stg_legacy_events")
 
 
 def owner_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``seeds.owners``, loaded from the hand-kept owner files."""
-    return _load_owners(spark, data_dir).table
+    return _load_owners(spark, data_dir).rows
 
 
 def rejected_owner_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +72,14 @@ def rejected_owner_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def built_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build five nodes from the source to a snapshot, and report each one's rows and announcement."""
-    warehouse = _new_warehouse(spark, data_dir)
-    warehouse.build(EVENT_NODES, NOW)
-    return warehouse.inventory(EVENT_NODES)
+    nodes = [_staged_events(data_dir), *EVENT_NODES]
+    return _built(spark, *nodes).inventory(nodes)
 
 
 def clustered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the live events as a table clustered by client, and summarise what was stored."""
-    warehouse = _new_warehouse(spark, data_dir)
-    model = Table("client_events", ["member_events"], _live, cluster_by=["client_id"], owner_filter=True)
-    warehouse.build([model], NOW)
-    per_client = warehouse.read(model.name).groupBy("client_id")
-    return per_client.agg(
+    stored = _built(spark, _staged_events(data_dir), CLIENT_EVENTS).read(CLIENT_EVENTS.name)
+    return stored.groupBy("client_id").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("data_owner_id").alias("owners"),
         F.sum("amount_cents").alias("amount_cents"),
@@ -93,8 +90,8 @@ def clustered_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_function_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily figures as a table function over a range of dates, and call it for 2024."""
-    _new_warehouse(spark, data_dir).build([EVENTS_BETWEEN], NOW)
-    return spark.sql(f"SELECT * FROM {EVENTS_BETWEEN.name}(?, ?)", [date(2024, 1, 1), date(2024, 12, 31)])
+    warehouse = _built(spark, _staged_events(data_dir), EVENTS_BETWEEN)
+    return warehouse.sql("SELECT * FROM member_events_between(?, ?)", date(2024, 1, 1), date(2024, 12, 31))
 
 
 def owner_filter_call(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +104,9 @@ def owner_filter_call(spark: SparkSession, data_dir: str) -> DataFrame:
         None,
     ]
     stage_source(spark, table_path(data_dir, "member_events"), "member_events")
-    function = create_owner_filter(spark, "member_events")
+    create_owner_filter(spark, "member_events")
     shown = ["client_id", "member_id", "event_type", "event_date", "amount_cents", "deleted_at"]
-    return spark.sql(f"SELECT * FROM {function}(?)", [F.lit(owner_ids)]).select(
+    return spark.sql("SELECT * FROM tf_member_events(array(?, ?, ?, ?, ?))", owner_ids).select(
         "event_id", lower_hex(F.col("data_owner_id")).alias("owner_hex"), *shown
     )
 
@@ -145,12 +142,17 @@ def cost_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_log.cost_by_label(read_table(spark, data_dir, "query_log"))
 
 
-def _new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    stage_source(spark, table_path(data_dir, "member_events"), "member_events")
-    return Warehouse(spark, new_folder(spark, "warehouse"), schema="models")
+def _staged_events(data_dir: str) -> Source:
+    return Source("staged_events", table_path(data_dir, "member_events"))
+
+
+def _built(spark: SparkSession, *nodes: Node) -> Warehouse:
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), schema="models")
+    warehouse.build(nodes, NOW)
+    return warehouse
 
 
-def _load_owners(spark: SparkSession, data_dir: str) -> SeedLoad:
+def _load_owners(spark: SparkSession, data_dir: str) -> Seed:
     lines = read_table(spark, data_dir, "owner_csv_lines")
     return load_seed_lines(lines, "owners", OWNER_COLUMNS, new_folder(spark, "seeds"))
 

@@ -65,8 +65,7 @@ def gate_by_tick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each table's requests waited for the next successful build."""
-    deliveries, runs = read_tables(spark, data_dir, "refresh_messages", "task_runs")
-    return task_runs.request_waits(messages.refresh_requests(deliveries), runs)
+    return task_runs.request_waits(*read_tables(spark, data_dir, "refresh_messages", "task_runs"))
 
 
 def throttle_breaches(spark: SparkSession, data_dir: str) -> DataFrame:

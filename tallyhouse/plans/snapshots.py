@@ -13,14 +13,7 @@ from tallyhouse.operators.control import control_snapshot, count_levels, count_t
 from tallyhouse.operators.incremental import present_at
 from tallyhouse.operators.levels import SnapshotSpec
 from tallyhouse.operators.sketches import estimate_levels, monthly_summaries, rolling_estimates
-from tallyhouse.plans.settings import (
-    BOOKED_MONTH,
-    MEMBER_EVENTS_MONITOR,
-    MONTH_AND_TOTAL,
-    NOW,
-    TODAY,
-    live_events,
-)
+from tallyhouse.plans.settings import BOOKED_MONTH, MEMBER_EVENTS_MONITOR, MONTH_AND_TOTAL, NOW, TODAY, live_events
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_as_stored, read_table
 from tallyhouse.sources.workspace import new_folder

@@ -1,7 +1,12 @@
-"""Names in the session's catalog: staging views, tables, table functions, and a listing of them."""
+"""Names in the session's catalog: views, tables, table functions, and a listing of them.
+
+A view or function that is given a ``schema`` is kept in the catalog. Without one it lasts for the
+session.
+"""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +21,49 @@ _LISTED_TYPES = {"MANAGED": "BASE TABLE", "EXTERNAL": "EXTERNAL", "VIEW": "VIEW"
 # The word that Spark's DROP statement needs for each kind of relation.
 _DROP_WORDS = {"TABLE": "TABLE", "EXTERNAL TABLE": "TABLE", "VIEW": "VIEW", "TABLE FUNCTION": "FUNCTION"}
 
-# How DESCRIBE FUNCTION marks a table function, before and after the session has loaded it.
+# Where SHOW TABLE EXTENDED gives the type, and how DESCRIBE FUNCTION marks a table function before
+# and after the session has loaded it.
+_TABLE_TYPE = re.compile(r"^Type: (\w+)", re.MULTILINE)
 _TABLE_FUNCTION_MARK = re.compile(r'"sqlFunction\.isTableFunc":"true"|^Type:\s+TABLE')
 
 _LISTING_COLUMNS = ("catalog_name", "schema_name", "relation_name", "listed_in", "relation_type")
 
 
-def stage_source(spark: SparkSession, source: str, view_name: str) -> DataFrame:
-    """Register a view that lists the present columns of ``source`` in lower case, and return it.
+def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
+    """Create ``schema`` unless it exists, at ``location`` or else in Spark's warehouse folder."""
+    place = "" if location is None else f"LOCATION {string_literal(location)}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} {place}")
+
+
+@contextmanager
+def using_schema(spark: SparkSession, schema: str) -> Iterator[None]:
+    """Look plain names up in ``schema``. Spark calls a stored table function by its plain name only."""
+    outer = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(quoted(schema))
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(outer)
 
-    ``source`` is a catalog table or, if it holds a slash, a Parquet path. The view is kept as SQL
-    text, so each read sees the source's current rows, but none of the columns it gains later.
-    """
-    relation = quoted("parquet", source) if "/" in source else source
-    names = spark.sql(f"SELECT * FROM {relation}").columns
-    columns = ", ".join(f"{quoted(name)} AS {quoted(name.lower())}" for name in names)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(view_name)} AS SELECT {columns} FROM {relation}")
-    return spark.table(quoted(view_name))
 
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of ``source``, which is a catalog table or, if it holds a slash, a Parquet path."""
+    return spark.sql(f"SELECT * FROM {_relation(source)}")
 
-def create_schema(spark: SparkSession, schema: str, location: str) -> None:
-    """Create ``schema`` at ``location`` unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {string_literal(location)}")
 
+def create_view(spark: SparkSession, name: str, query: str, schema: str | None = None) -> None:
+    """Create or replace a view. It is kept as SQL text, so each read sees the current rows."""
+    spark.sql(f"CREATE OR REPLACE {_definition('VIEW', name, schema)} AS {query}")
 
-def publish_table(spark: SparkSession, schema: str, name: str, stored: StoredTable) -> DataFrame:
+
+def stage_source(spark: SparkSession, source: str, name: str, schema: str | None = None) -> None:
+    """Create a view that lists the columns of ``source`` in lower case, and none that it gains later."""
+    names = read_source(spark, source).columns
+    columns = ", ".join(f"{quoted(column)} AS {quoted(column.lower())}" for column in names)
+    create_view(spark, name, f"SELECT {columns} FROM {_relation(source)}", schema)
+
+
+def publish_table(spark: SparkSession, schema: str, name: str, stored: StoredTable) -> None:
     """Point the catalog table ``schema.name`` at a table that was stored in one piece.
 
     The catalog table is external, so no step here touches a file. Readers switch to the new rows in
@@ -53,10 +76,9 @@ def publish_table(spark: SparkSession, schema: str, name: str, stored: StoredTab
             raise ValueError(f"{schema}.{name} exists, and is not an external table that could be replaced.")
         if spark.table(table).dtypes == rows.dtypes:
             spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-            return spark.table(table)
+            return
         spark.sql(f"DROP TABLE {table}")
     spark.sql(f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet LOCATION {location}")
-    return spark.table(table)
 
 
 def create_table_function(
@@ -64,39 +86,31 @@ def create_table_function(
 ) -> None:
     """Create or replace a SQL table function with typed ``arguments``, like ``day date, n int``.
 
-    It stores no rows. Spark inlines ``query`` into each call, so arguments reach the scan as
-    filters. Without ``schema`` it lasts for the session; with one it is kept in the catalog, and
-    Spark then lets a session call it after ``USE schema``.
+    It stores no rows. Spark inlines ``query`` into each call, so arguments reach the scan as filters.
     """
-    function = f"TEMPORARY FUNCTION {quoted(name)}" if schema is None else f"FUNCTION {quoted(schema, name)}"
-    spark.sql(f"CREATE OR REPLACE {function}({arguments}) RETURNS TABLE RETURN {query}")
+    spark.sql(f"CREATE OR REPLACE {_definition('FUNCTION', name, schema)}({arguments}) RETURNS TABLE RETURN {query}")
 
 
-def create_owner_filter(spark: SparkSession, table: str, schema: str | None = None) -> str:
-    """Create ``tf_<table>(owner_ids)``, which shows only the rows of those owners; return its name.
+def create_owner_filter(spark: SparkSession, table: str, schema: str | None = None) -> None:
+    """Create ``tf_<table>(owner_ids)``, which shows only the rows of those owners.
 
     Owners are given as lower-case hex. Nulls and other spellings match nothing.
     """
-    name = OWNER_FILTER_PREFIX + table
     relation = quoted(table) if schema is None else quoted(schema, table)
     query = f"SELECT * FROM {relation} WHERE array_contains(owner_ids, lower(hex(data_owner_id)))"
-    create_table_function(spark, name, "owner_ids ARRAY<STRING>", query, schema)
-    return name
+    create_table_function(spark, OWNER_FILTER_PREFIX + table, "owner_ids ARRAY<STRING>", query, schema)
 
 
 def list_relations(spark: SparkSession, schemas: Sequence[str]) -> DataFrame:
     """The tables, views and functions that ``schemas`` hold now, shaped like ``catalog_entries``."""
     catalog = spark.catalog.currentCatalog()
-    entries = []
-    for schema in schemas:
-        tables = [table for table in spark.catalog.listTables(quoted(schema)) if not table.isTemporary]
-        for table in tables:
-            entries.append((catalog, schema, table.name, "TABLES", _LISTED_TYPES.get(table.tableType)))
-        for name in _function_names(spark, catalog, schema):
-            entries.append((catalog, schema, name, "ROUTINES", _function_type(spark, schema, name)))
+    entries = [
+        dict(zip(_LISTING_COLUMNS, (catalog, schema, *entry)))
+        for schema in schemas
+        for entry in (*_tables_in(spark, schema), *_functions_in(spark, catalog, schema))
+    ]
     arrow_schema = pa.schema((column, pa.string()) for column in _LISTING_COLUMNS)
-    records = [dict(zip(_LISTING_COLUMNS, entry)) for entry in entries]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    return spark.createDataFrame(pa.Table.from_pylist(entries, arrow_schema))
 
 
 def drop_relation(spark: SparkSession, kind: str, catalog: str, schema: str, name: str) -> None:
@@ -104,14 +118,26 @@ def drop_relation(spark: SparkSession, kind: str, catalog: str, schema: str, nam
     spark.sql(f"DROP {_DROP_WORDS[kind]} IF EXISTS {quoted(catalog, schema, name)}")
 
 
-def _function_names(spark: SparkSession, catalog: str, schema: str) -> list[str]:
-    """Spark lists temporary functions with every schema; only the schema's own have its prefix."""
-    prefix = f"{catalog}.{schema}.".lower()
-    listed = (row.function for row in spark.sql(f"SHOW USER FUNCTIONS IN {quoted(schema)}").collect())
-    return [name[len(prefix) :] for name in listed if name.lower().startswith(prefix)]
+def _relation(source: str) -> str:
+    return quoted("parquet", source) if "/" in source else source
+
+
+def _definition(kind: str, name: str, schema: str | None) -> str:
+    return f"TEMPORARY {kind} {quoted(name)}" if schema is None else f"{kind} {quoted(schema, name)}"
+
 
+def _tables_in(spark: SparkSession, schema: str) -> Iterator[tuple]:
+    for table in spark.sql(f"SHOW TABLE EXTENDED IN {quoted(schema)} LIKE '*'").collect():
+        if not table.isTemporary:
+            yield table.tableName, "TABLES", _LISTED_TYPES.get(_TABLE_TYPE.search(table.information)[1])
 
-def _function_type(spark: SparkSession, schema: str, name: str) -> str:
-    description = spark.sql(f"DESCRIBE FUNCTION {quoted(schema, name)}").collect()
-    is_table_function = any(_TABLE_FUNCTION_MARK.search(row.function_desc) for row in description)
-    return "TABLE FUNCTION" if is_table_function else "FUNCTION"
+
+def _functions_in(spark: SparkSession, catalog: str, schema: str) -> Iterator[tuple]:
+    """Spark lists temporary functions with every schema; only the schema's own have its prefix."""
+    prefix = f"{catalog}.{schema}.".lower()
+    for (listed,) in spark.sql(f"SHOW USER FUNCTIONS IN {quoted(schema)}").collect():
+        if listed.lower().startswith(prefix):
+            name = listed[len(prefix) :]
+            description = spark.sql(f"DESCRIBE FUNCTION {quoted(schema, name)}").collect()
+            returns_table = any(_TABLE_FUNCTION_MARK.search(line) for (line,) in description)
+            yield name, "ROUTINES", "TABLE FUNCTION" if returns_table else "FUNCTION"

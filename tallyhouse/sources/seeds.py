@@ -5,11 +5,12 @@ let typing mistakes into the warehouse. Here each line is one record, and nothin
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.workspace import materialize
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -25,6 +26,20 @@ VALUE_FORMS = {
 }
 
 
+@dataclass(frozen=True)
+class Seed:
+    """What came of some lines. Every row says which ``file_name`` and ``line_no`` it stems from.
+
+    Attributes:
+        rows: The good lines as typed columns.
+        rejected: The others, with their ``line_text``. ``rejected_for`` is ``bad_quotes``,
+            ``wrong_field_count`` or ``bad_value: <column>``.
+    """
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of text files as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
@@ -41,17 +56,15 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     through_block = F.sum("count").over(Window.partitionBy("file_name").orderBy("_block"))
     shifts = lines.groupBy(*block).count().withColumn("_shift", through_block - F.col("count"))
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("_read_order"))
-    return lookup(lines.withColumn("_in_block", in_block), shifts, block).select(
-        "file_name", (F.col("_shift") + F.col("_in_block")).alias("line_no"), "line_text"
-    )
+    numbered = lines.withColumn("_in_block", in_block).join(shifts, block)
+    return numbered.select("file_name", (F.col("_shift") + F.col("_in_block")).alias("line_no"), "line_text")
 
 
-def parse_lines(lines: DataFrame, column_types: Mapping[str, str], delimiter: str = ",") -> DataFrame:
-    """Add the typed columns to every line but headers and empty lines, and its ``rejected_for``.
+def parse_lines(lines: DataFrame, column_types: Mapping[str, str], delimiter: str = ",") -> Seed:
+    """Turn every line but headers and empty lines into a typed row or a rejected line.
 
     ``column_types`` names all fields in order. A field may be wrapped in double quotes, with two
-    standing for one inside, and an empty field is null. ``rejected_for`` is null for a good line,
-    else ``bad_quotes``, ``wrong_field_count`` or ``bad_value: <column>``.
+    standing for one inside, and an empty field is null.
     """
     if len(delimiter) != 1 or delimiter == '"':
         raise ValueError("The delimiter must be one character, and not a double quote.")
@@ -72,7 +85,10 @@ def parse_lines(lines: DataFrame, column_types: Mapping[str, str], delimiter: st
         value = _typed(text, type_name)
         reason = reason.when(text.isNotNull() & value.isNull(), f"bad_value: {name}")
         values.append(value.alias(name))
-    return records.select(*lines.columns, *values, reason.alias("rejected_for"))
+    # Stored before it is split, or Spark would copy the whole parse into both filters, once per use.
+    parsed = materialize(records.select("file_name", "line_no", "line_text", *values, reason.alias("rejected_for")))
+    is_good = F.col("rejected_for").isNull()
+    return Seed(parsed.where(is_good).drop("line_text", "rejected_for"), parsed.where(~is_good).drop(*column_types))
 
 
 def _unquoted(field: Column) -> Column:

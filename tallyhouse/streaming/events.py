@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.nodes import is_model, is_table, model_name
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.messages import Publisher
+from tallyhouse.operators.skew import lookup
 from tallyhouse.streaming.batches import checkpointed
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import day_text, micros, plus_micros, time_slice
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.messages import is_request, of_requestable_models, read_deliveries
+from tallyhouse.operators.messages import delivered_requests, of_requestable_models
+from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.task_runs import successes
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.batches import add_unseen, checkpointed, days_in, for_each_batch
@@ -55,7 +55,7 @@ def start_overdue_stream(
     alarm should read the rows whose deadline has passed. The table ``builds`` remembers results for
     the requests that are still to come.
     """
-    requests = read_deliveries(messages).where(is_request()).select("message_id", "table_name", "publish_time")
+    requests = delivered_requests(messages)
     results = successes(task_runs).select(
         F.col("node_name").alias("table_name"), F.col("start_date").alias("started_at")
     )

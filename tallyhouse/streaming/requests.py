@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import day_text, next_tick
-from tallyhouse.operators.messages import (
-    is_request,
-    of_requestable_models,
-    read_deliveries,
-    unreadable_messages,
-)
+from tallyhouse.operators.messages import is_request, of_requestable_models, read_deliveries, unreadable_messages
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.batches import add_unseen, checkpointed, days_in, for_each_batch
 

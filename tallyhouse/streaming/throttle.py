@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import day_text
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.messages import is_request, read_deliveries, requestable_models
+from tallyhouse.operators.messages import delivered_requests, requestable_models
+from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.throttle import throttle_requests
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.batches import checkpointed, days_in, for_each_batch
 
 _REQUEST = ["unique_id", "message_id", "publish_time"]
@@ -30,8 +29,7 @@ def start_throttle_stream(
     def apply(batch: DataFrame, _: int) -> None:
         _decide(lookup(batch, requestable_models(nodes), "table_name", "inner"), folder)
 
-    requests = read_deliveries(messages).where(is_request()).select("message_id", "publish_time", "table_name")
-    return for_each_batch(checkpointed(requests, folder, every), apply)
+    return for_each_batch(checkpointed(delivered_requests(messages), folder, every), apply)
 
 
 def _decide(arrived: DataFrame, folder: str) -> None:
@@ -47,7 +45,7 @@ def _decide(arrived: DataFrame, folder: str) -> None:
     settled_clocks = clocks.read_or_empty(new).where(day < first_day)
     known = decisions.read_or_empty(new, days)
     replayed = new.union(known.select(*_REQUEST)).union(_last_requests(settled_clocks)).distinct()
-    decided = throttle_requests(materialize(lookup(replayed, models, "unique_id", "inner")))
+    decided = throttle_requests(lookup(replayed, models, "unique_id", "inner"))
     unaffected = lookup(known, models, "unique_id", "left_anti")
     decisions.write(
         decided.where(day >= first_day).unionByName(unaffected, allowMissingColumns=True), day, replacing=days
