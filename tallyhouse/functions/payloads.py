@@ -1,4 +1,7 @@
-"""Strict reading of UTF-8 JSON payloads. No payload can raise an error."""
+"""Strict reading of UTF-8 JSON payloads. No payload can raise an error.
+
+One limit of Spark's parser cannot be lifted: a member name of over 50,000 characters is bad JSON.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "maxNestingDepth": _NO_LIMIT,
     "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
 }
 
 

@@ -37,7 +37,7 @@ def predict_durations(task_runs: DataFrame, nodes: DataFrame, trained_until: dat
     is_training = F.col("start_date") < instant(trained_until)
     per_task = timed.groupBy("task_id", "dag_id").agg(
         F.count_if(is_training).alias("runs"),
-        F.sum(F.when(is_training, F.log(seconds / DEFAULT_SECONDS).cast(_EXACT))).alias("log_sum"),
+        F.sum(F.when(is_training, F.log(seconds / DEFAULT_SECONDS)).otherwise(0).cast(_EXACT)).alias("log_sum"),
     )
     fitted = _fit_effects(with_node_kind(per_task, nodes))
     return lookup(timed.where(~is_training), fitted, ["task_id", "dag_id"]).select(

@@ -16,14 +16,10 @@ HOURLY_DAG = "pubsub_dag"
 ACTIVE_STATES = ("running", "queued")
 
 
-def latest_runs(dag_runs: DataFrame) -> DataFrame:
-    """Each schedule's run with the greatest logical date, and whether it is still ``active``.
-
-    While that of the daily schedule is, the gate is shut.
-    """
-    latest = F.max(F.struct("execution_date", "run_id", "state")).alias("latest")
-    runs = dag_runs.groupBy("dag_id").agg(latest).select("dag_id", "latest.*")
-    return runs.withColumn("active", F.col("state").isin(*ACTIVE_STATES))
+def full_refresh_is_active(dag_runs: DataFrame) -> bool:
+    """Whether the full refresh with the greatest logical date is queued or running right now."""
+    (state,) = dag_runs.where(F.col("dag_id") == DAILY_DAG).agg(F.max_by("state", "execution_date")).first()
+    return state in ACTIVE_STATES
 
 
 def gate_at_ticks(dag_runs: DataFrame) -> DataFrame:

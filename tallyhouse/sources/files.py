@@ -7,12 +7,16 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any file system that the session's Hadoop configuration knows."""
+    """A folder on any file system that the session's Hadoop configuration knows.
+
+    ``path`` is made absolute, since the catalog would read a relative one against another folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(given).toString()
 
     def names_in(self, child: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
