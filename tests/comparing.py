@@ -37,6 +37,17 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_rows(result, expected):
+    """``result`` holds exactly the tuples in ``expected``."""
+    assert_same_rows(result.collect(), expected)
+
+
+def executed_plan(result):
+    """Run ``result`` and return the physical plan that Spark settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(result, sql, data_dir):
     """``result`` has the columns, types and rows that ``sql`` gives."""
     columns, rows = run_sql(sql, data_dir)

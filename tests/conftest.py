@@ -1,28 +1,70 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators.skew import KEY_ROWS_SETTING
 from tallyhouse.session import get_session
+from tests.awkward import AwkwardRows, write_export
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """One session for all tests. Its time zone is not UTC, to show that no result depends on it."""
-    folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(params=["ordinary keys", "hot keys"])
+def either_spark(request, spark):
+    """The session, and then one in which a key with more than three rows already counts as hot."""
+    if request.param == "ordinary keys":
+        return spark
+    session = spark.newSession()
+    session.conf.set(KEY_ROWS_SETTING, 3)
+    return session
+
+
+@pytest.fixture
+def schema_name():
+    """The name of a catalog schema that no other test uses."""
+    return f"test_{uuid.uuid4().hex}"
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    """A realistic export."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """An export that is large enough for sketches to estimate and for models to learn."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def awkward_tables():
+    """The rows of an export of corner cases, by table."""
+    return AwkwardRows(1).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, awkward_tables, tmp_path_factory):
+    """The export of corner cases."""
+    return write_export(tmp_path_factory.mktemp("awkward"), awkward_tables)
+
+
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def empty_dir(spark, awkward_tables, tmp_path_factory):
+    """An export whose tables have no rows."""
+    return write_export(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables, []))
