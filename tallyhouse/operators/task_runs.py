@@ -114,7 +114,7 @@ def request_waits(messages: DataFrame, task_runs: DataFrame) -> DataFrame:
     """Per requested table, how long its requests waited for the next successful build."""
     deliveries = read_deliveries(messages)
     builds = successes(task_runs).withColumnsRenamed({"node_name": "table_name", "start_date": "served_at"})
-    mentions = deliveries.select("table_name").union(builds.select("table_name")).dropna()
+    mentions = deliveries.select("table_name", "publish_time").union(builds.select("table_name", "served_at")).dropna()
     timeline = Timeline.measure(mentions, ["table_name"], "publish_time")
     asked = timeline.per_instant(deliveries.where(is_request()), F.count_distinct("message_id").alias("requests"))
 

@@ -1,23 +1,23 @@
 """Windows over each key's rows in time order, safe against hot keys.
 
-A plain window sorts all rows of a key in one task. Here the rows of a hot key are cut into
-one-minute slices that are worked on side by side. The slices are connected through a few rows each,
-whose number depends on the time covered and not on the size of the key. Where no key is hot, which
-is the usual case, every operation is a plain window and consecutive ones share a single shuffle.
+A plain window sorts all rows of a key in one task. Here the rows of hot keys are cut, at quantiles
+of their times, into slices that are worked on side by side and connected through a few rows each.
+Where no key is hot, which is the usual case, every operation is a plain window and consecutive ones
+share a single shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import time_slice
+from tallyhouse.functions.times import EPOCH, instant, micros_between
 from tallyhouse.operators.skew import hot_keys
 from tallyhouse.sources.workspace import materialize
 
-_SLICE = timedelta(minutes=1)
+_SLICES_PER_TASK = 8
 
 # An aggregate that can be taken in steps (F.max, F.min or F.sum), and the value to take it of.
 Fold = tuple[Callable[[str], Column], Column]
@@ -29,12 +29,18 @@ class Timeline:
 
     key: Sequence[str]
     time: str
-    is_hot: Column | None
+    is_hot: Column | None = None
+    slicer: Bucketizer | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], time: str) -> "Timeline":
         """Find the hot keys of ``rows``. The result also serves for whatever is distilled from them."""
-        return cls(key, time, hot_keys(rows, key))
+        is_hot = hot_keys(rows, key)
+        if is_hot is None:
+            return cls(key, time)
+        slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cuts = QuantileDiscretizer(numBuckets=slices, relativeError=0.5 / slices, inputCol="_at", outputCol="_slice")
+        return cls(key, time, is_hot, cuts.fit(rows.where(is_hot).select(_as_number(time).alias("_at"))))
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """One of the rows of each key and time."""
@@ -123,7 +129,8 @@ class Timeline:
         return fold_earlier(headed, per_slice, is_row, *order).where(is_row).drop("_slice")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", F.when(self.is_hot, time_slice(F.col(self.time), _SLICE)))
+        """Add the ``_slice`` of each row of a hot key. Other rows get null, which is one slice."""
+        return self.slicer.transform(rows.withColumn("_at", F.when(self.is_hot, _as_number(self.time)))).drop("_at")
 
 
 def with_global_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -146,3 +153,7 @@ def with_global_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
     position = F.col("_number") + F.col("_shift")
     return numbered.join(F.broadcast(shifts), "_range").select(*rows.columns, position.alias("position"))
+
+
+def _as_number(time: str) -> Column:
+    return micros_between(instant(EPOCH), F.col(time)).cast("double")
