@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,10 @@ from tallyhouse.jobs.checks import CheckResult, run_checks, run_configured_check
 from tallyhouse.jobs.cleanup import clean_schemas
 from tallyhouse.jobs.comparison import run_comparison
 from tallyhouse.jobs.history_table import HistoryTable
-from tallyhouse.jobs.refresh import RefreshLog, run_daily_refresh, run_hourly_refresh, run_refresh_cascade
+from tallyhouse.jobs.refresh import RefreshJob
 from tallyhouse.jobs.seeds import load_seed_files
 from tallyhouse.jobs.snapshots import Monitor, run_snapshot_and_checks
-from tallyhouse.jobs.warehouse import Warehouse, node_from_settings
+from tallyhouse.jobs.warehouse import Node, Warehouse, node_from_settings
 from tallyhouse.operators.gate import full_refresh_is_active
 from tallyhouse.operators.history import RETENTION_MONTHS
 from tallyhouse.operators.lineage import select_build
@@ -72,16 +73,21 @@ def merge(spark: SparkSession, options: Options) -> None:
 
 def refresh(spark: SparkSession, options: Options) -> None:
     """Decide which nodes to refresh, log the decisions and announce the refreshed tables."""
-    log = RefreshLog(spark, f"{options.store}/{options.schedule}", Publisher(options.environment))
+    rebuild = None
+    if options.project is not None:
+        warehouse, project_nodes = _open_project(spark, options)
+        rebuild = partial(warehouse.rebuild, project_nodes)
+    job = RefreshJob(spark, f"{options.store}/{options.schedule}", Publisher(options.environment), rebuild)
+
     nodes, task_runs = read_tables(spark, options.data, "manifest_nodes", "task_runs")
     if options.schedule == "daily":
-        run_daily_refresh(nodes, task_runs, options.at, log)
+        job.run_daily(nodes, task_runs, options.at)
         return
     messages, dag_runs = read_tables(spark, options.data, "refresh_messages", "dag_runs")
     if options.schedule == "hourly":
-        run_hourly_refresh(messages, nodes, dag_runs, task_runs, log, options.at)
+        job.run_hourly(messages, nodes, dag_runs, task_runs, options.at)
     elif options.ignore_full_refresh or not full_refresh_is_active(dag_runs):
-        run_refresh_cascade(messages, nodes, task_runs, log, options.at)
+        job.run_cascade(messages, nodes, task_runs, options.at)
     else:
         logger.info("A full refresh is under way, so the messages stay where they are.")
 
@@ -94,8 +100,7 @@ def select(spark: SparkSession, options: Options) -> None:
 
 def build(spark: SparkSession, options: Options) -> None:
     """Build the nodes of a project file in dependency order."""
-    warehouse = Warehouse(spark, options.store, options.project["schema"], Publisher(options.environment))
-    nodes = [node_from_settings(settings) for settings in options.project["nodes"]]
+    warehouse, nodes = _open_project(spark, options)
     warehouse.build(nodes, options.at, options.only, options.upstream)
 
 
@@ -180,6 +185,7 @@ def parse_options(argv: Sequence[str] | None) -> Options:
 
     add = command(refresh, "--data", "--store", "--at", "--environment")
     add("schedule", choices=["daily", "hourly", "cascade"])
+    add("--project", type=_json_file, help="rebuild the chosen nodes of this project, built in the same store")
     add("--ignore-full-refresh", action="store_true", help="cascade even while a full refresh is under way")
 
     add = command(select, "--data", "--upstream", "--output")
@@ -235,6 +241,11 @@ def _monitor(path: str) -> Monitor:
         raise argparse.ArgumentTypeError(f"{path}: {error!r}") from error
 
 
+def _open_project(spark: SparkSession, options: Options) -> tuple[Warehouse, list[Node]]:
+    nodes = [node_from_settings(settings) for settings in options.project["nodes"]]
+    return Warehouse(spark, options.store, options.project["schema"], Publisher(options.environment)), nodes
+
+
 def _verdict(result: CheckResult) -> int:
     if result.passed:
         return 0

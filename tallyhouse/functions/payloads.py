@@ -1,6 +1,6 @@
 """Strict reading of UTF-8 JSON payloads. No payload can raise an error.
 
-One limit of Spark's parser cannot be lifted: a member name of over 50,000 characters is bad JSON.
+One limit of Spark's parser cannot be lifted: it refuses member names of over 50,000 characters.
 """
 
 from pyspark.sql import Column
@@ -15,6 +15,11 @@ _STRICT_JSON = {
     "maxStringLen": _NO_LIMIT,
 }
 
+# The usual payload, a flat object of plain strings and integers, is recognised without a parser.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|0|-?[1-9][0-9]*+|true|false|null)"
+_PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+)?\}}\z"
+
 
 def _parses_between(opening: str, text: Column, closing: str) -> Column:
     document = F.concat(F.lit('{"value":' + opening), text, F.lit(closing + ',"complete":true}'))
@@ -28,7 +33,7 @@ def is_json(text: Column) -> Column:
     refuses repeated keys. So the text is parsed once as a member of an object and once as an
     element of an array: nothing but blanks can follow a value in both places.
     """
-    return _parses_between("", text, "") & _parses_between("[", text, "]")
+    return text.rlike(_PLAIN_OBJECT) | (_parses_between("", text, "") & _parses_between("[", text, "]"))
 
 
 def payload_status(payload: Column) -> Column:

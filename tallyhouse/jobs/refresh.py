@@ -2,7 +2,6 @@
 
 Every step commits one part, named after the run, to its own table, and reads what the step before
 it has stored. A retry skips the parts that exist, so nothing is lost, logged or announced twice.
-Each schedule needs a folder of its own.
 """
 
 from collections.abc import Callable
@@ -18,9 +17,15 @@ from tallyhouse.operators.refresh import cascade_decisions, full_refresh_decisio
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import materialize
 
+# Gets the decisions to run, each with its ``table_name``, and the time of the run.
+Rebuild = Callable[[DataFrame, datetime], None]
 
-class RefreshLog:
-    """The tables that a refresh schedule keeps in its folder.
+
+class RefreshJob:
+    """One refresh schedule, and the tables that it keeps in a folder of its own.
+
+    ``rebuild`` is called between logging a run and announcing it. If it fails, nothing is announced
+    and a retry calls it again. Without it, builds are left to someone else and taken to succeed.
 
     Attributes:
         decisions: The run log.
@@ -30,28 +35,76 @@ class RefreshLog:
         refused: The requests for unknown or excluded tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, publisher: Publisher = Publisher()):
+    def __init__(
+        self, spark: SparkSession, folder: str, publisher: Publisher = Publisher(), rebuild: Rebuild | None = None
+    ):
         self._publisher = publisher
+        self._rebuild = rebuild
         self.decisions = StoredTable(spark, f"{folder}/decisions")
         self.events = StoredTable(spark, f"{folder}/events")
         self.pulled = StoredTable(spark, f"{folder}/pulled")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.refused = StoredTable(spark, f"{folder}/refused")
 
+    def run_daily(self, nodes: DataFrame, task_runs: DataFrame, run_at: datetime) -> DataFrame:
+        """Decide about every node at ``run_at`` and return the logged decisions."""
+        run = run_key(run_at)
+        if run not in self.decisions.parts:
+            decisions = full_refresh_decisions(nodes, task_runs, run_at)
+            self.decisions.write(decisions.withColumn("tick", instant(run_at)), run)
+        if run not in self.events.parts:
+            self._carry_out(run)
+        return self.decisions.read([run])
+
+    def run_hourly(
+        self,
+        messages: DataFrame,
+        nodes: DataFrame,
+        dag_runs: DataFrame,
+        task_runs: DataFrame,
+        through: datetime = datetime.max,
+    ) -> DataFrame:
+        """Refresh the requested models at all open ticks that are not done yet, up to ``through``.
+
+        That may be one tick or a backlog. Messages wait while a full refresh is under way, and one
+        that turns up after its tick was done goes to the next. Returns all decisions logged so far.
+        """
+        tick = F.col("tick")
+        is_due = (tick > instant(self._pulled_through)) & (tick <= instant(through))
+        ticks = materialize(open_ticks(dag_runs).where(is_due))
+        self._pull(with_tick(route_messages(self._unseen(messages), nodes), ticks), ticks)
+        self._work_off(lambda requests: requested_decisions(requests, nodes, task_runs))
+        return self.decisions.read()
+
+    def run_cascade(
+        self, messages: DataFrame, nodes: DataFrame, task_runs: DataFrame, through: datetime = datetime.max
+    ) -> DataFrame:
+        """As ``run_hourly``, but at every scheduled tick, and carried on to dependent nodes."""
+        tick = next_tick(F.greatest("publish_time", plus_micros(instant(self._pulled_through), 1)))
+        due = self._unseen(messages.where(tick <= instant(through)))
+        self._pull(route_messages(due, nodes).withColumn("tick", tick), due.select(tick.alias("tick")))
+        self._work_off(lambda requests: cascade_decisions(requests, nodes, task_runs))
+        return self.decisions.read()
+
     @property
-    def pulled_through(self) -> datetime:
+    def _pulled_through(self) -> datetime:
         """The last tick for which messages have been pulled."""
         return datetime.fromisoformat(self.pulled.parts[-1]) if self.pulled.exists else datetime.min
 
-    def unseen(self, messages: DataFrame) -> DataFrame:
-        """The messages that no earlier run has taken."""
-        return messages.join(self.pulled.read(), "message_id", "left_anti") if self.pulled.exists else messages
+    def _unseen(self, messages: DataFrame) -> DataFrame:
+        """The messages that no earlier run has taken. Runs from before the oldest of them are not read."""
+        if not self.pulled.exists:
+            return messages
+        oldest = messages.agg(F.min("publish_time")).first()[0] or datetime.max
+        taken = self.pulled.read({run for run in self.pulled.parts if run >= run_key(oldest)})
+        return messages.join(taken, "message_id", "left_anti")
 
-    def pull(self, routed: DataFrame, last_tick: datetime | None) -> None:
-        """Record routed messages as the work of the run up to ``last_tick``, if a tick is due."""
-        self.pulled.append_once(routed, run_key(last_tick or self.pulled_through))
+    def _pull(self, routed: DataFrame, ticks: DataFrame) -> None:
+        """Record routed messages as the work of one run, which is named after the last of ``ticks``."""
+        last_tick = ticks.agg(F.max("tick")).first()[0] or self._pulled_through
+        self.pulled.append_once(routed, run_key(last_tick))
 
-    def work_off(self, decide: Callable[[DataFrame], DataFrame]) -> None:
+    def _work_off(self, decide: Callable[[DataFrame], DataFrame]) -> None:
         """Take every pull that is not yet announced through the remaining steps."""
         outcome = F.col("outcome")
         for run in sorted(set(self.pulled.parts) - set(self.events.parts)):
@@ -62,58 +115,11 @@ class RefreshLog:
             self.refused.append_once(report, run)
             if run not in self.decisions.parts:
                 self.decisions.write(decide(messages.where(outcome == "accepted")), run)
-            self.announce(run)
-
-    def announce(self, run: str) -> None:
-        """Write the events for the logged decisions of ``run``."""
-        announced = self.decisions.read([run]).where("announced")
-        events = self._publisher.events(announced, F.col("table_name"), F.col("tick"), ["unique_id"])
-        self.events.append_once(events, run)
-
-
-def run_daily_refresh(nodes: DataFrame, task_runs: DataFrame, run_at: datetime, log: RefreshLog) -> DataFrame:
-    """Decide about every node at ``run_at`` and return the logged decisions."""
-    run = run_key(run_at)
-    if run not in log.decisions.parts:
-        decisions = full_refresh_decisions(nodes, task_runs, run_at)
-        log.decisions.write(decisions.withColumn("tick", instant(run_at)), run)
-    log.announce(run)
-    return log.decisions.read([run])
-
-
-def run_hourly_refresh(
-    messages: DataFrame,
-    nodes: DataFrame,
-    dag_runs: DataFrame,
-    task_runs: DataFrame,
-    log: RefreshLog,
-    through: datetime = datetime.max,
-) -> DataFrame:
-    """Refresh the requested models at all open ticks that are not done yet, up to ``through``.
-
-    That may be one tick or a backlog. Messages wait while a full refresh is under way, and one that
-    turns up after its tick was done goes to the next. Returns all decisions logged so far.
-    """
-    tick = F.col("tick")
-    is_due = (tick > instant(log.pulled_through)) & (tick <= instant(through))
-    ticks = materialize(open_ticks(dag_runs).where(is_due))
-    last_tick = ticks.agg(F.max(tick)).first()[0]
-    log.pull(with_tick(route_messages(log.unseen(messages), nodes), ticks), last_tick)
-    log.work_off(lambda requests: requested_decisions(requests, nodes, task_runs))
-    return log.decisions.read()
-
-
-def run_refresh_cascade(
-    messages: DataFrame,
-    nodes: DataFrame,
-    task_runs: DataFrame,
-    log: RefreshLog,
-    through: datetime = datetime.max,
-) -> DataFrame:
-    """As ``run_hourly_refresh``, but at every scheduled tick, and carried on to dependent nodes."""
-    tick = next_tick(F.greatest("publish_time", plus_micros(instant(log.pulled_through), 1)))
-    due = log.unseen(messages.where(tick <= instant(through)))
-    last_tick = due.agg(F.max(tick)).first()[0]
-    log.pull(route_messages(due, nodes).withColumn("tick", tick), last_tick)
-    log.work_off(lambda requests: cascade_decisions(requests, nodes, task_runs))
-    return log.decisions.read()
+            self._carry_out(run)
+
+    def _carry_out(self, run: str) -> None:
+        decisions = self.decisions.read([run])
+        if self._rebuild is not None:
+            self._rebuild(decisions.where(F.col("decision") == "run"), datetime.fromisoformat(run))
+        events = self._publisher.events(decisions.where("announced"), F.col("table_name"), F.col("tick"), ["unique_id"])
+        self.events.write(events, run)

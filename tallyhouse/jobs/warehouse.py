@@ -193,6 +193,11 @@ class Warehouse:
         if failed:
             raise BuildError(failed, skipped) from next(iter(failed.values()))
 
+    def rebuild(self, nodes: Sequence[Node], decisions: DataFrame, run_at: datetime) -> None:
+        """Build just those of ``nodes`` whose name is a ``table_name`` in ``decisions``."""
+        chosen = decisions.select("table_name").where(F.col("table_name").isin([node.name for node in nodes]))
+        self.build(nodes, run_at, only=[name for (name,) in chosen.distinct().collect()], upstream=False)
+
     def inventory(self, nodes: Sequence[Node]) -> DataFrame:
         """Per built view, table and snapshot: the rows it holds now, and whether it was announced."""
         announced = {part.partition(" ")[2] for part in self.events.parts}

@@ -65,9 +65,7 @@ def nightly_backfill(
     )
     per_night = with_zero_total(per_night, spec, _night=F.explode(F.sequence(F.lit(0), F.lit(nights - 1))))
     run_at = F.date_add(F.lit(first_day), "_night").cast("timestamp_ntz")
-    return sum_counters(per_night, spec, "_night").select(
-        run_at.alias("run_at"), *spec.cohort_columns, *spec.counters
-    )
+    return sum_counters(per_night, spec, "_night").select(run_at.alias("run_at"), *spec.cohort_columns, *spec.counters)
 
 
 def _with_night_masks(

@@ -1,45 +1,17 @@
 """An origin table against its rebuilt version, from a quick verdict down to the differing keys."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.functions.rules import limit_for_label, reaches_limit
-from tallyhouse.functions.text import quoted
+from tallyhouse.functions.sizes import row_bytes
 from tallyhouse.operators.control import long_counters
 from tallyhouse.operators.levels import SnapshotSpec
-from tallyhouse.operators.skew import gather, lookup
+from tallyhouse.operators.skew import broadcast_if_small, gather, lookup
 from tallyhouse.sources.workspace import materialize
 
-# Logical sizes in bytes: of a number, date or timestamp, of a boolean, and of a length prefix.
-_FIXED_BYTES = 8
-_BOOLEAN_BYTES = 1
-_PREFIX_BYTES = 2
-
-
-def logical_bytes(value: Column, data_type: T.DataType) -> Column:
-    """The size of a value regardless of file layout and compression. A null takes no room."""
-    match data_type:
-        case T.StringType() | T.BinaryType():
-            size = F.octet_length(value) + _PREFIX_BYTES
-        case T.BooleanType():
-            size = F.lit(_BOOLEAN_BYTES)
-        case T.StructType():
-            size = sum((logical_bytes(value[part.name], part.dataType) for part in data_type), F.lit(0))
-        case T.ArrayType():
-            sizes = F.transform(value, lambda element: logical_bytes(element, data_type.elementType))
-            size = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, element: total + element)
-        case T.MapType():
-            size = logical_bytes(F.map_keys(value), T.ArrayType(data_type.keyType))
-            size += logical_bytes(F.map_values(value), T.ArrayType(data_type.valueType))
-        case _:
-            size = F.lit(_FIXED_BYTES)
-    return F.when(value.isNotNull(), size).otherwise(0).cast("long")
-
 
 def compare_tables(origin: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """One row each for ``rows``, ``bytes`` and ``columns``: both values, their ``diff`` and ``ok``.
@@ -48,8 +20,7 @@ def compare_tables(origin: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """
 
     def sizes(table: DataFrame, side: str) -> DataFrame:
-        columns = [logical_bytes(F.col(quoted(column.name)), column.dataType) for column in table.schema]
-        return table.select(_balanced_sum(columns).alias(side))
+        return table.select(row_bytes(table.schema).alias(side))
 
     def metric(name: str, ours: Column, theirs: Column, missing: list[str] | None = None) -> Column:
         return F.struct(
@@ -112,45 +83,47 @@ def differing_keys(origin: DataFrame, rebuilt: DataFrame, key: Sequence[str], va
 
     ``status`` is ``only_origin``, ``only_rebuilt``, ``values_differ`` or ``repeats_differ``. Where
     values differ, ``changed_columns`` lists the columns in which one side has a value of its own.
-    A key may have any number of rows: they are tallied, never gathered or paired.
+    A key may have any number of rows: they are tallied, never collected or paired.
     """
     ours, theirs = F.col("origin_rows"), F.col("rebuilt_rows")
-    both_sides = [F.sum(ours).alias("origin_rows"), F.sum(theirs).alias("rebuilt_rows")]
-    one_sided = (ours == 0) | (theirs == 0)
     rows = origin.select(*key, *values, F.lit(1).alias("origin_rows"), F.lit(0).alias("rebuilt_rows"))
     rows = rows.union(rebuilt.select(*key, *values, F.lit(0), F.lit(1)))
-    variants = gather(rows, key).groupBy(*key, *values).agg(*both_sides)
+    variants = gather(rows, key).groupBy(*key, *values).agg(*_rows_per_side())
 
     status = (
         F.when(F.sum(theirs) == 0, "only_origin")
         .when(F.sum(ours) == 0, "only_rebuilt")
-        .when(F.bool_or(one_sided), "values_differ")
+        .when(F.bool_or(_is_one_sided()), "values_differ")
         .when(F.bool_or(ours != theirs), "repeats_differ")
     )
-    verdicts = variants.groupBy(*key).agg(status.alias("status"), *both_sides)
+    verdicts = variants.groupBy(*key).agg(status.alias("status"), *_rows_per_side())
     differing = materialize(verdicts.where(F.col("status").isNotNull()))
 
-    suspects = lookup(rows, differing.where(F.col("status") == "values_differ"), key, "left_semi")
+    edited = broadcast_if_small(differing.where(F.col("status") == "values_differ").select(*key))
+    changes = _changed_columns(lookup(rows, edited, key, "left_semi"), key, values)
+    return lookup(differing, changes, key).withColumn("changed_columns", F.coalesce("changed_columns", F.array()))
+
+
+def _changed_columns(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the columns that hold some value on one side only."""
     column_no = F.coalesce(*(F.when(F.grouping(name) == 0, number) for number, name in enumerate(values)))
     names = [F.when(F.bool_or(F.col("_column") == number), name) for number, name in enumerate(values)]
-    changes = (
-        suspects.groupingSets([[*key, name] for name in values], *key, *values)
-        .agg(column_no.alias("_column"), *both_sides)
-        .where(one_sided)
+    return (
+        rows.groupingSets([[*key, name] for name in values], *key, *values)
+        .agg(column_no.alias("_column"), *_rows_per_side())
+        .where(_is_one_sided())
         .groupBy(*key)
         .agg(F.array_compact(F.array(*names)).alias("changed_columns"))
     )
-    listed = F.coalesce("changed_columns", F.array())
-    return lookup(differing, changes, key).withColumn("changed_columns", listed)
 
 
-def _total(column: str) -> Column:
-    return F.coalesce(F.sum(column), F.lit(0))
+def _rows_per_side() -> list[Column]:
+    return [F.sum(side).alias(side) for side in ("origin_rows", "rebuilt_rows")]
+
+
+def _is_one_sided() -> Column:
+    return (F.col("origin_rows") == 0) | (F.col("rebuilt_rows") == 0)
 
 
-def _balanced_sum(terms: Sequence[Column]) -> Column:
-    """Add in halves: a chain of hundreds of additions would overflow the analyser's stack."""
-    if len(terms) <= 2:
-        return reduce(operator.add, terms)
-    middle = len(terms) // 2
-    return _balanced_sum(terms[:middle]) + _balanced_sum(terms[middle:])
+def _total(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))

@@ -39,9 +39,7 @@ def control_snapshot(rows: DataFrame, spec: SnapshotSpec, run_at: datetime) -> D
     ``spec`` can read the run time as ``snapshot_time``, which makes runs repeatable.
     """
     counted = count_levels(rows.withColumn("snapshot_time", instant(run_at)), spec)
-    texts = [
-        F.when(F.col("label") == label, cohort_json(set(columns))) for label, columns in spec.levels.items()
-    ]
+    texts = [F.when(F.col("label") == label, cohort_json(set(columns))) for label, columns in spec.levels.items()]
     return counted.withColumn("row_cohort", F.coalesce(*texts)).select(
         instant(run_at).alias("updated_at"),
         *spec.grouping_columns,

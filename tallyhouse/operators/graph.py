@@ -35,9 +35,9 @@ def reach(starts: DataFrame, edges: DataFrame, dead_ends: DataFrame | None = Non
         moved = moved.withColumns({"node": F.col("target"), "distance": F.col("distance") + 1})
         return moved.drop("target").distinct()
 
-    reached = frontier = materialize(starts.distinct().withColumn("distance", F.lit(0)))
+    reached = frontier = starts.distinct().withColumn("distance", F.lit(0))
     depth = 0
-    while not frontier.isEmpty():
+    while depth == 0 or not frontier.isEmpty():
         for _ in range(STEPS_PER_CHECKPOINT):
             frontier = step(frontier)
             reached = reached.unionByName(frontier)
@@ -76,7 +76,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "node", F.lit(0).alias("depth"), F.col("cost").alias("total_cost"), F.col("source").alias("via")
     )
     depth = 0
-    while not settled.where(F.col("depth") == depth).isEmpty():
+    while depth == 0 or not settled.where(F.col("depth") == depth).isEmpty():
         for _ in range(STEPS_PER_CHECKPOINT):
             settled = step(settled)
         depth += STEPS_PER_CHECKPOINT

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.control import count_levels
 from tallyhouse.operators.levels import ROW_COUNT, SnapshotSpec, key_name, keyed_rows
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import broadcast_if_small, lookup
+from tallyhouse.sources.workspace import materialize
 
 
 def present_at(moment: datetime) -> Column:
@@ -37,15 +38,14 @@ def recount_touched(
     keyed = keyed_rows(rows, spec)
     before, now = present_at(counted_at), present_at(run_at)
     # Spelled out as two cases so that Parquet can skip the row groups in which nothing happened.
-    touched = keyed.where((before & ~now) | (now & ~before)).select(*keys).distinct()
-    recounted = count_present(lookup(keyed, touched, keys, "left_semi"), spec, run_at)
+    touched = materialize(keyed.where((before & ~now) | (now & ~before)).select(*keys).distinct())
+    sieve = broadcast_if_small(touched)
+    recounted = count_present(lookup(keyed, sieve, keys, "left_semi"), spec, run_at)
+    known = lookup(counters.select(*cohort, F.lit(True).alias("_known")), sieve.toDF(*cohort), cohort, "left_semi")
 
-    known = counters.select(*cohort, F.lit(True).alias("_known"))
     changes = lookup(lookup(touched.toDF(*cohort), recounted, cohort), known, cohort)
     action = F.when(F.col(ROW_COUNT).isNull(), "delete").when(F.col("_known"), "update").otherwise("insert")
-    return changes.select(*cohort, action.alias("action"), *spec.counters).fillna(
-        0, [ROW_COUNT, *spec.distinct]
-    )
+    return changes.select(*cohort, action.alias("action"), *spec.counters).fillna(0, [ROW_COUNT, *spec.distinct])
 
 
 def apply_changes(counters: DataFrame, changes: DataFrame, spec: SnapshotSpec) -> DataFrame:

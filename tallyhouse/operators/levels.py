@@ -99,9 +99,7 @@ def group_by_levels(
     grouped = keyed.groupingSets(sets, *all_keys) if all_keys else keyed.groupBy()
     results = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     cohort = [F.col(key_name(column)).alias(column) for column in spec.grouping_columns]
-    return grouped.agg(_level_label(spec).alias("label"), *results).select(
-        *per, "label", *cohort, *aggregates
-    )
+    return grouped.agg(_level_label(spec).alias("label"), *results).select(*per, "label", *cohort, *aggregates)
 
 
 def with_zero_total(partials: DataFrame, spec: SnapshotSpec, **columns: Column) -> DataFrame:

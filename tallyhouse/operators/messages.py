@@ -112,9 +112,7 @@ def delivered_requests(messages: DataFrame) -> DataFrame:
 def requestable_models(nodes: DataFrame) -> DataFrame:
     """The models that messages may refresh, with the ``table_name`` under which they are asked for."""
     allowed = nodes.where(is_model() & ~has_any_tag(HOURLY_EXCLUDED_TAGS))
-    return allowed.select(
-        "unique_id", F.col("node_name").alias("table_name"), "materialized", "min_period_hours"
-    )
+    return allowed.select("unique_id", F.col("node_name").alias("table_name"), "materialized", "min_period_hours")
 
 
 def of_requestable_models(requests: DataFrame, nodes: DataFrame) -> DataFrame:

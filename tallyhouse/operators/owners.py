@@ -19,9 +19,7 @@ def rows_of_owners(rows: DataFrame, owners: DataFrame) -> DataFrame:
 def listed_owners(lines: DataFrame) -> DataFrame:
     """The ``data_owner_id`` of every line that starts with one, whatever the state of its other fields."""
     encoded = F.regexp_extract("line_text", _LISTED_OWNER, 1)
-    return lines.where((F.col("line_no") > 1) & (encoded != "")).select(
-        F.unbase64(encoded).alias("data_owner_id")
-    )
+    return lines.where((F.col("line_no") > 1) & (encoded != "")).select(F.unbase64(encoded).alias("data_owner_id"))
 
 
 def owner_coverage(rows: DataFrame, owners: DataFrame) -> DataFrame:

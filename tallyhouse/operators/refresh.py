@@ -21,7 +21,7 @@ from tallyhouse.functions.times import HOUR, hours_between, instant, micros, nex
 from tallyhouse.operators.graph import reach
 from tallyhouse.operators.lineage import dependency_edges
 from tallyhouse.operators.messages import requestable_models
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import broadcast_if_small, lookup
 from tallyhouse.operators.task_runs import last_successes, successes
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.workspace import materialize
@@ -99,13 +99,9 @@ def cascade_decisions(requests: DataFrame, nodes: DataFrame, task_runs: DataFram
     are those of ``times.next_tick``. All of them are followed at once.
     """
     eligible = nodes.where(is_built() & ~has_any_tag(HOURLY_EXCLUDED_TAGS))
-    asked = lookup(
-        requests.select("tick", "table_name").distinct(), requestable_models(nodes), "table_name", "inner"
-    )
-    throttled = materialize(_throttled_ticks(requests, nodes, task_runs))
-    reached = reach(
-        asked.select("tick", F.col("unique_id").alias("node")), dependency_edges(eligible), throttled
-    )
+    asked = lookup(requests.select("tick", "table_name").distinct(), requestable_models(nodes), "table_name", "inner")
+    throttled = broadcast_if_small(materialize(_throttled_ticks(requests, nodes, task_runs)))
+    reached = reach(asked.select("tick", F.col("unique_id").alias("node")), dependency_edges(eligible), throttled)
     marked = lookup(reached, throttled.withColumn("_throttled", F.lit(True)), ["tick", "node"])
     described = eligible.select("unique_id", F.col("node_name").alias("table_name"), "materialized")
     decision = F.when(F.col("_throttled"), "throttled").otherwise("run")

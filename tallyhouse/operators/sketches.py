@@ -45,9 +45,7 @@ def monthly_summaries(rows: DataFrame, time: str, counted: Sequence[str]) -> Dat
     )
 
 
-def rolling_estimates(
-    summaries: DataFrame, time: str, counted: Sequence[str], spans: Sequence[int]
-) -> DataFrame:
+def rolling_estimates(summaries: DataFrame, time: str, counted: Sequence[str], spans: Sequence[int]) -> DataFrame:
     """Counters over the last ``span_months`` calendar months up to each summarised month."""
     return (
         summaries.withColumn("span_months", F.explode(F.lit(sorted(set(spans)))))

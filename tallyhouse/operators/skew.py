@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sizes import row_bytes
+
 # A key with more rows than this is hot, and is not left to a single task.
 KEY_ROWS_SETTING = "spark.tallyhouse.maxRowsPerKey"
 DEFAULT_KEY_ROWS = 100_000
 
 _BUCKETS = 2**14
 
+# The most that is broadcast on purpose, and what a row takes in memory beyond its values.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 48
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on equally named columns, with null matching null.
@@ -26,6 +32,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a materialized result, and mark it for a broadcast join if it is small enough.
+
+    Left to itself, Spark learns the size only after it has shuffled the large side of the join.
+    """
+    (size,) = stored.agg(F.sum(row_bytes(stored.schema) + _ROW_OVERHEAD_BYTES)).first()
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+
+
 def max_rows_per_key(spark: SparkSession) -> int:
     """The size above which a key counts as hot."""
     return int(spark.conf.get(KEY_ROWS_SETTING, str(DEFAULT_KEY_ROWS)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.history_table import HistoryTable
 from tallyhouse.operators import history, history_reports
 from tallyhouse.operators.history import COHORT
+from tallyhouse.operators.incremental import present_at
 from tallyhouse.plans.settings import NOW, TODAY
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import COUNTERS, read_table
@@ -29,6 +30,19 @@ def source_row_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredTable(spark, new_folder(spark, "event-history")).overwrite(versions)
 
 
+def changed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of every event after two looks at the table, in January and at the end of April.
+
+    Only an event that was loaded again in between gets a new version, and one that left is closed.
+    """
+    rows, table = read_table(spark, data_dir, "member_events"), HistoryTable(spark, new_folder(spark, "history"))
+    for run_at in (datetime(2025, 1, 1), datetime(2025, 4, 30)):
+        present = rows.where(present_at(run_at)).groupBy("event_id")
+        state = present.agg(F.max("loaded_at").alias("updated_at"), F.max("amount_cents").alias("amount_cents"))
+        table.merge_state(state, ["event_id"], run_at)
+    return table.read().select("event_id", "valid_from", "valid_to", "amount_cents")
+
+
 def pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history without the versions closed more than two months ago."""
     table = HistoryTable(spark, new_folder(spark, "history"))

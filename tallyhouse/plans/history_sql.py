@@ -1,6 +1,6 @@
 """The results of ``plans.history`` in DuckDB SQL."""
 
-from tallyhouse.plans.shared_sql import FIVE_COUNTERS, PAIRS, VERSIONS
+from tallyhouse.plans.shared_sql import FIVE_COUNTERS, PAIRS, VERSIONS, present
 
 _EARLIER_VERSIONS = """
     FROM versions e WHERE e.snapshot_name = v.snapshot_name AND e.row_id = v.row_id AND e.valid_from < v.valid_from"""
@@ -34,6 +34,20 @@ SELECT event_id, loaded_at AS valid_from,
             WHEN replaced IS NOT NULL THEN 'update' END AS closed_by
 FROM loads"""
 
+_EVENT_STATE = "SELECT event_id, max(loaded_at) AS valid_from, max(amount_cents) AS amount_cents FROM member_events"
+
+CHANGED_EVENTS = f"""
+WITH january AS ({_EVENT_STATE} WHERE {present("TIMESTAMP '2025-01-01'")} GROUP BY event_id),
+april AS ({_EVENT_STATE} WHERE {present("TIMESTAMP '2025-04-30'")} GROUP BY event_id)
+SELECT event_id, j.valid_from,
+       CASE WHEN a.valid_from IS NULL THEN TIMESTAMP '2025-04-30'
+            WHEN a.valid_from > j.valid_from THEN a.valid_from END AS valid_to,
+       j.amount_cents
+FROM january j LEFT JOIN april a USING (event_id)
+UNION ALL
+SELECT event_id, a.valid_from, NULL, a.amount_cents
+FROM april a LEFT JOIN january j USING (event_id) WHERE j.valid_from IS NULL OR a.valid_from > j.valid_from"""
+
 PRUNED = """
 SELECT snapshot_name, row_id, valid_from, valid_to, label, all_count
 FROM counter_history WHERE valid_to IS NULL OR valid_to >= DATE '2025-02-28'"""

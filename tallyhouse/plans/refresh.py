@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.messages import run_decode
-from tallyhouse.jobs.refresh import RefreshLog, run_daily_refresh, run_hourly_refresh, run_refresh_cascade
+from tallyhouse.jobs.refresh import RefreshJob
 from tallyhouse.operators import gate, messages, refresh, task_runs
 from tallyhouse.plans.settings import NOW
 from tallyhouse.sources.tables import read_table, read_tables
@@ -13,20 +13,20 @@ from tallyhouse.sources.workspace import new_folder
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged decisions of a full refresh that starts now."""
     nodes, runs = read_tables(spark, data_dir, "manifest_nodes", "task_runs")
-    decisions = run_daily_refresh(nodes, runs, NOW, RefreshLog(spark, new_folder(spark, "daily-refresh")))
+    decisions = RefreshJob(spark, new_folder(spark, "daily-refresh")).run_daily(nodes, runs, NOW)
     return decisions.select("unique_id", "decision", "last_success", "announced")
 
 
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged decisions of the hourly refresh, for the whole backlog of ticks."""
     inputs = read_tables(spark, data_dir, "refresh_messages", "manifest_nodes", "dag_runs", "task_runs")
-    return run_hourly_refresh(*inputs, RefreshLog(spark, new_folder(spark, "hourly-refresh"))).drop("table_name")
+    return RefreshJob(spark, new_folder(spark, "hourly-refresh")).run_hourly(*inputs).drop("table_name")
 
 
 def hourly_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged decisions when each hour's requests are carried on to dependent nodes."""
     inputs = read_tables(spark, data_dir, "refresh_messages", "manifest_nodes", "task_runs")
-    decisions = run_refresh_cascade(*inputs, RefreshLog(spark, new_folder(spark, "refresh-cascade")))
+    decisions = RefreshJob(spark, new_folder(spark, "refresh-cascade")).run_cascade(*inputs)
     return decisions.select("tick", "unique_id", "distance", "decision")
 
 

@@ -155,9 +155,7 @@ def scheduled_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for month, day in ((1, 1), (2, 1), (3, 1), (4, 1), (4, 30)):
         run_at = datetime(2025, month, day)
         run_snapshot(rows.where(present_at(run_at)), MEMBER_EVENTS_MONITOR, run_at, history)
-    return history.read().select(
-        "label", "event_month", "valid_from", "valid_to", *MONTH_AND_TOTAL.counters, "row_id"
-    )
+    return history.read().select("label", "event_month", "valid_from", "valid_to", *MONTH_AND_TOTAL.counters, "row_id")
 
 
 def build_and_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # No result depends on these settings; they only keep large runs fast.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per cohort. Spark's default starts sorting the input at 128 cohorts.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Exact streaming counters remember every value they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

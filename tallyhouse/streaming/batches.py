@@ -41,9 +41,7 @@ def days_in(rows: DataFrame, time: Column) -> list[str]:
     return sorted(day for (day,) in rows.select(day_text(time).alias("day")).dropna().distinct().collect())
 
 
-def add_unseen(
-    table: StoredTable, rows: DataFrame, key: Sequence[str], time: Column, days: Collection[str]
-) -> None:
+def add_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str], time: Column, days: Collection[str]) -> None:
     """Add the rows, all from ``days``, whose key is not stored yet. Copies share their time."""
     unseen = rows.dropDuplicates(list(key))
     if table.exists:

@@ -1,6 +1,9 @@
 """Exact control counters of a table, kept current while rows stream into it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,14 +13,15 @@ from tallyhouse.streaming.batches import checkpointed
 
 _LAST_BATCH = "last_batch"
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
-def start_counter_stream(
-    rows: DataFrame, spec: SnapshotSpec, folder: str, every: str | None = None
-) -> StreamingQuery:
+def start_counter_stream(rows: DataFrame, spec: SnapshotSpec, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``counters`` in ``folder`` equal to a batch count of all rows streamed so far.
 
     The state store has an entry for every distinct value of every cohort, which exact counts cannot
-    do without; use RocksDB for it. A batch touches only the entries of its own values.
+    do without. A batch touches only the entries of its own values.
     """
 
     def apply(updates: DataFrame, batch_id: int) -> None:
@@ -34,7 +38,20 @@ def start_counter_stream(
         table.overwrite(counters, notes={_LAST_BATCH: str(batch_id)})
 
     writer = checkpointed(_counter_updates(rows, spec), folder, every)
-    return writer.outputMode("update").foreachBatch(apply).start()
+    with _state_on_disk(rows.sparkSession):
+        return writer.outputMode("update").foreachBatch(apply).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in here use RocksDB, not the heap, unless the session names a store of its own."""
+    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
+    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_STATE_STORE_SETTING)
 
 
 def _counter_updates(rows: DataFrame, spec: SnapshotSpec) -> DataFrame:

@@ -1,5 +1,7 @@
 """A versioned history, and drift alerts, from counter runs that arrive late, twice or in pieces."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ _RUN = ["snapshot_name", "updated_at"]
 
 def start_history_stream(counter_rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``history`` in ``folder`` as if all runs had been merged in time order."""
-    return for_each_batch(checkpointed(counter_rows, folder, every), lambda batch, _: _merge(batch, folder))
+    return for_each_batch(checkpointed(counter_rows, folder, every), partial(_merge, folder))
 
 
 def start_alert_stream(
@@ -29,8 +31,8 @@ def start_alert_stream(
     previous, current = F.col("previous_count"), F.col("current_count")
     limit = limit_for_label(F.col("label"), total_limit, level_limit)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        days = _merge(batch, folder)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = _merge(folder, batch, batch_id)
         history = StoredTable(batch.sparkSession, f"{folder}/history")
         closed = history.read(days).where(F.col("valid_to").isNotNull())
         before = closed.withColumnsRenamed(
@@ -51,16 +53,16 @@ def start_alert_stream(
     return for_each_batch(checkpointed(needed, folder, every), apply)
 
 
-def _merge(batch: DataFrame, folder: str) -> list[str]:
+def _merge(folder: str, batch: DataFrame, batch_id: int) -> list[str]:
     """Merge a batch into the history and return the days that were rewritten.
 
     Those are the days of the batch's runs and of the runs just before them, whose end may move. The
-    table ``runs``, with one row per run, finds them without a look at the versions.
+    table ``runs``, which logs the runs of every batch, finds them without a look at the versions.
     """
     runs = StoredTable(batch.sparkSession, f"{folder}/runs")
     history = StoredTable(batch.sparkSession, f"{folder}/history")
-    arrived = batch.select(*_RUN).distinct()
-    periods = run_periods(runs.overwrite(arrived.union(runs.read_or_empty(arrived)).distinct()))
+    arrived = runs.append_once(batch.select(*_RUN).distinct(), f"batch {batch_id}")
+    periods = run_periods(runs.read())
 
     borders = periods.select(
         "snapshot_name",

@@ -42,7 +42,7 @@ def _decide(arrived: DataFrame, folder: str) -> None:
 
     models = arrived.select("unique_id", "min_period_hours").distinct()
     new = arrived.select(*_REQUEST)
-    settled_clocks = clocks.read_or_empty(new).where(day < first_day)
+    settled_clocks = clocks.read_or_empty(new, set(clocks.parts) - days)
     known = decisions.read_or_empty(new, days)
     replayed = new.union(known.select(*_REQUEST)).union(_last_requests(settled_clocks)).distinct()
     decided = throttle_requests(lookup(replayed, models, "unique_id", "inner"))
@@ -52,7 +52,7 @@ def _decide(arrived: DataFrame, folder: str) -> None:
     )
 
     runs = decisions.read(days).where(F.col("decision") == "run").withColumn("_day", day)
-    clocks.overwrite(settled_clocks.union(_last_requests(runs, "_day")))
+    clocks.write(_last_requests(runs, "_day"), day, replacing=days)
 
 
 def _last_requests(requests: DataFrame, *per: str) -> DataFrame:

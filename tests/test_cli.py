@@ -82,6 +82,11 @@ def test_seed_stage_and_compare(run, spark, tmp_path):
     assert run("compare seeds.plans {data}/member_events.parquet") == 1
 
 
+def test_stream_keeps_its_tables_in_the_store(run, stored):
+    assert run("stream running_counters --data {data} --store {store}") == 0
+    assert stored("counters").where("label = 'total'").count() == 1
+
+
 def test_select_and_report_print_their_rows(run, capsys):
     run("select \"array_contains(tags, 'reporting')\" --data {data} --no-upstream")
     assert "|target" in capsys.readouterr().out

@@ -25,7 +25,8 @@ TRICKY_PAYLOADS = [
     *(b'{"table_name": null}', b'{"table_name": ["a"]}', b'[{"table_name": "a"}]', b'{"table\\u005fname": "a"}'),
     *(b'{"table_name": "a", "table_name": 1}', b'{"table_name": {"x": 1, "x": 2}, "table_name": "b"}'),
     *(b'{"table_name": ""}', b'{"table_name": "null"}', b'{"table_name": "7"}', b'{"table_name": 1e999}'),
-    b'{"note": "' + b"v" * 1_000_000 + b'", "table_name": "long"}',
+    *(b'{"a": 01}', b'{"a": 1,}', b'{"a": -}', b'{"a": "\n"}', b'{"a": "\\"}', b'{"a": 1}\x85', b'{"a": True}'),
+    b'{"' + b"k" * 100_000 + b'": "' + b"v" * 1_000_000 + b'", "table_name": "long"}',
 ]
 
 
@@ -55,7 +56,7 @@ def test_payloads_are_read_as_a_strict_json_parser_reads_them(spark):
 
 @pytest.mark.xfail(reason="Spark has no option for the longest member name that it parses.", strict=True)
 def test_a_member_name_may_have_any_length(spark):
-    message = request(1, "t", april(1), b'{"' + b"k" * 100_000 + b'": 1}')
+    message = request(1, "t", april(1), b'{"' + b"k" * 100_000 + b'": [1]}')
     assert read_deliveries(frame(spark, "refresh_messages", [message])).first().status == "ok"
 
 

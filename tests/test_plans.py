@@ -42,6 +42,7 @@ SQL_OF_PLANS = {
     "history": {
         history.merged_runs: history_sql.MERGED_RUNS,
         history.source_row_versions: history_sql.SOURCE_ROW_VERSIONS,
+        history.changed_events: history_sql.CHANGED_EVENTS,
         history.pruned: history_sql.PRUNED,
         history.latest_pairs: history_sql.LATEST_PAIRS,
         history.points_in_time: history_sql.POINTS_IN_TIME,

@@ -2,12 +2,15 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
-from tallyhouse.jobs.refresh import RefreshLog, run_daily_refresh, run_hourly_refresh, run_refresh_cascade
+from tallyhouse.jobs.refresh import RefreshJob
+from tallyhouse.jobs.warehouse import BuildError, Table, Warehouse
 from tallyhouse.operators.gate import full_refresh_is_active
 from tallyhouse.operators.throttle import throttle_requests
+from tallyhouse.sources.catalog import list_relations
 from tests.building import april, frame, node, request, task_run
 from tests.comparing import assert_rows
 from tests.stopping import retried_through_stops
@@ -49,36 +52,52 @@ def dag_runs(spark):
 
 
 def announced(spark, folder):
-    return RefreshLog(spark, folder).events.read().select("unique_id", "publish_time")
+    return RefreshJob(spark, folder).events.read().select("unique_id", "publish_time")
 
 
 def test_the_daily_refresh_logs_and_announces_once_despite_stops(spark, nodes, task_runs, tmp_path):
     def refresh():
-        return run_daily_refresh(nodes, task_runs, april(1, 6), RefreshLog(spark, tmp_path))
+        return RefreshJob(spark, tmp_path).run_daily(nodes, task_runs, april(1, 6))
 
     retried_through_stops(refresh)
     refresh()
-    assert dict(RefreshLog(spark, tmp_path).decisions.read().select("unique_id", "decision").collect()) == {
+    assert dict(RefreshJob(spark, tmp_path).decisions.read().select("unique_id", "decision").collect()) == {
         "sales": "run",
         "summary": "run",
         "stock": "throttled",
         "reorders": "upstream_skipped",
         "manual": "excluded",
     }
-    assert RefreshLog(spark, tmp_path).decisions.read().count() == 5
+    assert RefreshJob(spark, tmp_path).decisions.read().count() == 5
     assert_rows(announced(spark, tmp_path), [("sales", april(1, 6))])
 
 
+def test_tables_are_announced_only_once_their_rebuild_has_succeeded(spark, nodes, task_runs, tmp_path, schema_name):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), schema_name)
+
+    def refresh(query):
+        rebuild = partial(warehouse.rebuild, [Table(name, query) for name in ("sales", "stock")])
+        RefreshJob(spark, tmp_path, rebuild=rebuild).run_daily(nodes, task_runs, april(1, 6))
+
+    with pytest.raises(BuildError):
+        refresh("SELECT * FROM no_such_table")
+    assert not RefreshJob(spark, tmp_path).events.exists
+
+    refresh("SELECT 1 AS n")
+    assert_rows(announced(spark, tmp_path), [("sales", april(1, 6))])
+    assert_rows(list_relations(spark, [schema_name]).select("relation_name"), [("sales",)])
+
+
 def test_the_hourly_refresh_accounts_for_every_message_despite_stops(spark, nodes, dag_runs, task_runs, tmp_path):
     inputs = frame(spark, "refresh_messages", MESSAGES), nodes, dag_runs, task_runs
-    decisions = retried_through_stops(lambda: run_hourly_refresh(*inputs, RefreshLog(spark, tmp_path)))
+    decisions = retried_through_stops(lambda: RefreshJob(spark, tmp_path).run_hourly(*inputs))
     assert_rows(
         decisions.select("tick", "unique_id", "requests", "decision"),
         [(april(1, 1, 10), "sales", 1, "run"), (april(1, 3, 10), "stock", 2, "throttled")],
     )
-    log = RefreshLog(spark, tmp_path)
-    assert_rows(log.quarantine.read().select("message_id"), [(2,)])
-    refused = log.refused.read().select("table_name", "outcome")
+    job = RefreshJob(spark, tmp_path)
+    assert_rows(job.quarantine.read().select("message_id"), [(2,)])
+    refused = job.refused.read().select("table_name", "outcome")
     assert_rows(refused, [("nothing", "unknown_table"), ("manual", "excluded")])
     assert_rows(announced(spark, tmp_path), [("sales", april(1, 1, 10))])
 
@@ -86,19 +105,19 @@ def test_the_hourly_refresh_accounts_for_every_message_despite_stops(spark, node
 def test_a_message_that_misses_its_tick_goes_to_the_next_open_one(spark, nodes, dag_runs, task_runs, tmp_path):
     def refresh(messages, through):
         delivered = frame(spark, "refresh_messages", messages)
-        run_hourly_refresh(delivered, nodes, dag_runs, task_runs, RefreshLog(spark, tmp_path), through)
+        RefreshJob(spark, tmp_path).run_hourly(delivered, nodes, dag_runs, task_runs, through)
 
     refresh(MESSAGES, through=april(1, 1, 10))
     for hour in (2, 4):
         refresh([*MESSAGES, request(7, "sales", april(1))], through=april(1, hour, 10))
     assert_rows(announced(spark, tmp_path), [("sales", april(1, 1, 10)), ("sales", april(1, 3, 10))])
-    assert RefreshLog(spark, tmp_path).pulled.read().count() == 7
+    assert RefreshJob(spark, tmp_path).pulled.read().count() == 7
 
 
 def test_the_cascade_goes_on_where_it_stopped(spark, nodes, task_runs, tmp_path):
     inputs = frame(spark, "refresh_messages", MESSAGES), nodes, task_runs
-    run_refresh_cascade(*inputs, RefreshLog(spark, tmp_path), through=april(1, 2))
-    decisions = retried_through_stops(lambda: run_refresh_cascade(*inputs, RefreshLog(spark, tmp_path)))
+    RefreshJob(spark, tmp_path).run_cascade(*inputs, through=april(1, 2))
+    decisions = retried_through_stops(lambda: RefreshJob(spark, tmp_path).run_cascade(*inputs))
     assert_rows(
         decisions.select("tick", "unique_id", "distance", "decision"),
         [

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant, plus_micros
-from tallyhouse.operators.skew import KEY_ROWS_SETTING, clustered, gather, hot_keys, lookup
+from tallyhouse.operators.skew import KEY_ROWS_SETTING, broadcast_if_small, clustered, gather, hot_keys, lookup
 from tallyhouse.operators.timeline import Timeline, with_global_position
 from tests.building import april, frame
 from tests.comparing import assert_rows, executed_plan
@@ -119,3 +119,12 @@ def test_spark_splits_a_hot_key_in_a_lookup_of_a_fresh_aggregate(lopsided):
     settings.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     settings.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     assert "skew=true" in executed_plan(lookup(lopsided, lopsided.groupBy("key").count(), "key"))
+
+
+@pytest.mark.parametrize("keys, is_broadcast", [(10, True), (1000, False)])
+def test_only_what_is_measured_to_be_small_is_broadcast(lopsided, keys, is_broadcast):
+    lopsided.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    wanted = broadcast_if_small(lopsided.sparkSession.range(keys), max_bytes=10_000)
+    found = lookup(lopsided, wanted, "id", "left_semi")
+    assert ("BroadcastHashJoin" in executed_plan(found)) is is_broadcast
+    assert found.count() == keys
