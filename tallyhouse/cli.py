@@ -55,8 +55,9 @@ def snapshot(spark: SparkSession, options: Options) -> int:
 
 
 def check(spark: SparkSession, options: Options) -> int:
-    """Check the counter history with a monitor's checks, or else with those in check_rules."""
-    history, today = read_table(spark, options.data, "counter_history"), options.at.date()
+    """Check all snapshots with a monitor's checks, or else with their own from check_rules."""
+    stored, today = HistoryTable(spark, f"{options.store}/history"), options.at.date()
+    history = stored.read() if stored.exists else read_table(spark, options.data, "counter_history")
     if options.monitor is None:
         settings = read_table(spark, options.data, "check_rules")
         return _verdict(run_configured_checks(history, settings, COUNTERS, today, options.store))
@@ -65,8 +66,10 @@ def check(spark: SparkSession, options: Options) -> int:
 
 
 def merge(spark: SparkSession, options: Options) -> None:
-    """Merge the waiting counter runs into a stored history, and prune it."""
+    """Merge the waiting counter runs into the stored history, which starts as counter_history, and prune it."""
     history = HistoryTable(spark, f"{options.store}/history")
+    if not history.exists:
+        history.replace(read_table(spark, options.data, "counter_history").distinct())
     history.merge_runs(read_table(spark, options.data, "counter_batches"))
     history.prune(options.at.date(), options.keep_months)
 
@@ -107,8 +110,8 @@ def build(spark: SparkSession, options: Options) -> None:
 def seed(spark: SparkSession, options: Options) -> None:
     """Load CSV files into a typed table of the schema seeds."""
     column_types = dict(column.split(":") for column in options.columns)
-    loaded = load_seed_files(spark, options.files, options.name, column_types, options.store, options.delimiter)
-    logger.info("Loaded %d lines and rejected %d.", loaded.rows.count(), loaded.rejected.count())
+    rows = load_seed_files(spark, options.files, options.name, column_types, options.store, options.delimiter)
+    logger.info("Loaded %d lines and rejected %d.", rows.loaded.count(), rows.rejected.count())
 
 
 def stage(spark: SparkSession, options: Options) -> None:

@@ -44,5 +44,9 @@ def payload_status(payload: Column) -> Column:
 
 def string_member(payload: Column, name: str) -> Column:
     """The top-level member ``name`` of a valid payload if it is a string; the last, if repeated."""
-    member = F.from_json(payload.cast("string"), f"`{name}` variant", _STRICT_JSON)[name]
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    text = payload.cast("string")
+    after_name = F.ltrim(F.substring_index(text, f'"{name}":', -1))
+    cut_out = F.when(after_name.startswith('"'), F.split_part(after_name, F.lit('"'), F.lit(2)))
+    member = F.from_json(text, f"`{name}` variant", _STRICT_JSON)[name]
+    parsed = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.when(text.rlike(_PLAIN_OBJECT), cut_out).otherwise(parsed)

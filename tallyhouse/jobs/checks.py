@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import as_utc, day_text
 from tallyhouse.operators.check_settings import apply_rules, resolve_rules
 from tallyhouse.operators.checks import Check, failed_rules, violations
-from tallyhouse.operators.history import pair_identity, past_state_pairs, state_pairs
+from tallyhouse.operators.history import past_state_pairs, state_pairs
 from tallyhouse.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -69,10 +69,7 @@ def run_nightly_checks(
     history: DataFrame, checks: Sequence[Check], moments: Sequence[datetime], store: StoredTable
 ) -> CheckResult:
     """Check the history as it stood at each of ``moments``, in one pass, and store the failures by day."""
-    pairs = past_state_pairs(history, moments)
-    failures = failed_rules(pairs, checks, today=F.col("checked_at").cast("date")).select(
-        "check_name", *pair_identity(pairs), "counter", "rule", "previous_value", "current_value"
-    )
+    failures = failed_rules(past_state_pairs(history, moments), checks, today=F.col("checked_at").cast("date"))
     days = sorted({as_utc(moment).date().isoformat() for moment in moments})
     store.write(failures, day_text(F.col("checked_at")), replacing=days)
     return _result(store, days)

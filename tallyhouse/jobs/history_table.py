@@ -24,6 +24,11 @@ class HistoryTable:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path)
 
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._table.exists
+
     def read(self) -> DataFrame:
         """All stored versions."""
         return self._table.read()

@@ -6,33 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.sources.catalog import create_schema, publish_table
-from tallyhouse.sources.seeds import Seed, parse_lines, read_lines
+from tallyhouse.sources.seeds import SeedRows, parse_lines, read_lines
 from tallyhouse.sources.stored import StoredTable
 
 SEED_SCHEMA = "seeds"
 
 
-def load_seed_files(
-    spark: SparkSession,
-    paths: Sequence[str],
+def load_seed(
+    lines: DataFrame,
     name: str,
     column_types: Mapping[str, str],
     folder: str,
     delimiter: str = ",",
-) -> Seed:
-    """Load the files at ``paths`` as ``load_seed_lines`` does."""
-    return load_seed_lines(read_lines(spark, paths), name, column_types, folder, delimiter)
-
-
-def load_seed_lines(
-    lines: DataFrame, name: str, column_types: Mapping[str, str], folder: str, delimiter: str = ","
-) -> Seed:
-    """Replace the table ``seeds.<name>`` by the good lines, and quarantine the others with a reason."""
+    schema: str = SEED_SCHEMA,
+) -> SeedRows:
+    """Replace the table ``schema.name`` by the good lines, and quarantine the others with a reason."""
     spark = lines.sparkSession
     parsed = parse_lines(lines, column_types, delimiter)
     rejected = StoredTable(spark, f"{folder}/{name}/rejected").overwrite(parsed.rejected)
     loaded = StoredTable(spark, f"{folder}/{name}/loaded")
-    loaded.overwrite(parsed.rows)
-    create_schema(spark, SEED_SCHEMA, folder)
-    publish_table(spark, SEED_SCHEMA, name, loaded)
-    return Seed(spark.table(quoted(SEED_SCHEMA, name)), rejected)
+    loaded.overwrite(parsed.loaded)
+    create_schema(spark, schema, folder)
+    publish_table(spark, schema, name, loaded)
+    return SeedRows(spark.table(quoted(schema, name)), rejected)
+
+
+def load_seed_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    name: str,
+    column_types: Mapping[str, str],
+    folder: str,
+    delimiter: str = ",",
+) -> SeedRows:
+    """``load_seed`` for the files at ``paths``."""
+    return load_seed(read_lines(spark, paths), name, column_types, folder, delimiter)

@@ -12,7 +12,7 @@ from tallyhouse.jobs.checks import CheckResult, store_failures
 from tallyhouse.jobs.history_table import HistoryTable
 from tallyhouse.operators.checks import Check, failed_rules
 from tallyhouse.operators.control import control_snapshot
-from tallyhouse.operators.history import COHORT, RETENTION_MONTHS, pair_identity, state_pairs
+from tallyhouse.operators.history import COHORT, RETENTION_MONTHS, state_pairs
 from tallyhouse.operators.incremental import apply_changes, count_present, recount_touched
 from tallyhouse.operators.levels import SnapshotSpec
 from tallyhouse.sources.stored import StoredTable
@@ -51,23 +51,21 @@ def run_snapshot(rows: DataFrame, monitor: Monitor, run_at: datetime, history: H
     history.prune(as_utc(run_at).date(), monitor.retention_months)
 
 
-def run_snapshot_and_checks(rows: DataFrame, monitor: Monitor, run_at: datetime, folder: str) -> CheckResult:
-    """``run_snapshot`` into the table ``history`` in ``folder``, then check what is stored there.
+def check_snapshot(history: HistoryTable, monitor: Monitor, run_at: datetime, store: StoredTable) -> CheckResult:
+    """Run the monitor's checks, and ``store`` one row per cohort, counter and failed rule.
 
-    The table ``failures`` gets one row per cohort, counter and failed rule. A first run has nothing
-    to compare with, and passes.
+    A first run has nothing to compare with, and passes.
     """
-    spark, today = rows.sparkSession, as_utc(run_at).date()
-    history = HistoryTable(spark, f"{folder}/history")
-    run_snapshot(rows, monitor, run_at, history)
-
-    pairs = state_pairs(history.read())
+    pairs, today = state_pairs(history.read()), as_utc(run_at).date()
     checks = [check.with_default(monitor.default_check) for check in monitor.checks]
-    cohort = [F.col("previous_state")[column].alias(column) for column in monitor.spec.cohort_columns]
-    failures = failed_rules(pairs, checks, F.lit(today)).select(
-        "check_name", *pair_identity(pairs), *cohort, "counter", "rule", "previous_value", "current_value"
-    )
-    return store_failures(failures, StoredTable(spark, f"{folder}/failures"), today)
+    return store_failures(failed_rules(pairs, checks, F.lit(today), monitor.spec.cohort_columns), store, today)
+
+
+def run_snapshot_and_checks(rows: DataFrame, monitor: Monitor, run_at: datetime, folder: str) -> CheckResult:
+    """Snapshot, merge, prune and check in one go, with the tables ``history`` and ``failures`` in ``folder``."""
+    history = HistoryTable(rows.sparkSession, f"{folder}/history")
+    run_snapshot(rows, monitor, run_at, history)
+    return check_snapshot(history, monitor, run_at, StoredTable(rows.sparkSession, f"{folder}/failures"))
 
 
 def run_incremental_count(rows: DataFrame, spec: SnapshotSpec, run_at: datetime, folder: str) -> None:

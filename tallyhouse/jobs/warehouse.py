@@ -1,4 +1,4 @@
-"""Build SQL models as views, tables, table functions and snapshots, each after those it reads."""
+"""Build the nodes of a project, each after those it reads, and announce the refreshed tables."""
 
 import json
 import logging
@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.functions.times import instant, run_key
-from tallyhouse.jobs.history_table import HistoryTable
-from tallyhouse.jobs.snapshots import Monitor, run_snapshot
-from tallyhouse.operators.levels import SnapshotSpec
 from tallyhouse.operators.messages import Publisher
-from tallyhouse.operators.skew import clustered
 from tallyhouse.sources import catalog
 from tallyhouse.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
-_BUILT_AT = "built_at"
-
 
 @dataclass(frozen=True)
 class Node(ABC):
@@ -43,95 +37,6 @@ class Node(ABC):
         """Make the node usable under its name. Work already stored for ``run_at`` is not repeated."""
 
 
-@dataclass(frozen=True)
-class Source(Node):
-    """The staging view of a catalog table or Parquet path that is filled from outside."""
-
-    materialized: ClassVar[str] = "view"
-
-    source: str
-
-    def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
-        catalog.stage_source(warehouse.spark, self.source, self.name, warehouse.schema)
-
-
-@dataclass(frozen=True)
-class View(Node):
-    """A query that stores no rows."""
-
-    materialized: ClassVar[str] = "view"
-
-    sql: str
-
-    def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
-        catalog.create_view(warehouse.spark, self.name, self.sql, warehouse.schema)
-
-
-@dataclass(frozen=True)
-class Table(Node):
-    """A query whose rows replace the earlier build as a whole, and whose refresh is announced.
-
-    With ``owner_filter``, the function ``tf_<name>`` is created after each build.
-    """
-
-    materialized: ClassVar[str] = "table"
-
-    sql: str
-    cluster_by: Sequence[str] = ()
-    owner_filter: bool = False
-
-    def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
-        spark, run = warehouse.spark, run_key(run_at)
-        stored = StoredTable(spark, warehouse.path_of(self.name))
-        if stored.notes.get(_BUILT_AT) != run:
-            stored.overwrite(clustered(spark.sql(self.sql), self.cluster_by), notes={_BUILT_AT: run})
-        catalog.publish_table(spark, warehouse.schema, self.name, stored)
-        if self.owner_filter:
-            catalog.create_owner_filter(spark, self.name, warehouse.schema)
-        warehouse.announce(self.name, run_at)
-
-
-@dataclass(frozen=True)
-class TableFunction(Node):
-    """A query that is called with typed ``arguments`` and stores no rows."""
-
-    materialized: ClassVar[str] = "table_function"
-
-    sql: str
-    arguments: str = ""
-
-    def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
-        catalog.create_table_function(warehouse.spark, self.name, self.arguments, self.sql, warehouse.schema)
-
-
-@dataclass(frozen=True)
-class Snapshot(Node):
-    """The versioned control counters of one input. Its name is a view that lasts for the session."""
-
-    materialized: ClassVar[str] = "snapshot"
-
-    spec: SnapshotSpec
-
-    def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
-        (monitored,) = self.inputs
-        history = HistoryTable(warehouse.spark, warehouse.path_of(self.name))
-        run_snapshot(warehouse.read(monitored), Monitor(self.name, self.spec), run_at, history)
-        history.read().createOrReplaceTempView(quoted(self.name))
-
-
-NODE_KINDS = {"source": Source, "view": View, "table": Table, "table_function": TableFunction, "snapshot": Snapshot}
-
-
-def node_from_settings(settings: Mapping) -> Node:
-    """Build a node from parsed JSON with a ``kind`` out of ``NODE_KINDS`` and that class's fields."""
-    fields = dict(settings)
-    if (kind := fields.pop("kind", None)) not in NODE_KINDS:
-        raise ValueError(f"The kind of node {fields.get('name')!r} must be one of {list(NODE_KINDS)}.")
-    if "spec" in fields:
-        fields["spec"] = SnapshotSpec(**fields["spec"])
-    return NODE_KINDS[kind](**fields)
-
-
 class BuildError(RuntimeError):
     """Some nodes failed. All that do not depend on them were built nonetheless."""
 
@@ -148,13 +53,13 @@ class Warehouse:
         self.spark = spark
         self.schema = schema
         self.events = StoredTable(spark, f"{folder}/events")
-        self._folder = folder
+        self.node_folder = f"{folder}/nodes"
         self._publisher = publisher
-        catalog.create_schema(spark, schema, f"{folder}/nodes")
+        catalog.create_schema(spark, schema, self.node_folder)
 
     def path_of(self, name: str) -> str:
         """Where the node ``name`` keeps its rows."""
-        return f"{self._folder}/nodes/{name}"
+        return f"{self.node_folder}/{name}"
 
     def sql(self, query: str, *arguments: object) -> DataFrame:
         """Run a query over the built nodes, with one of ``arguments`` for each ``?`` in it."""
@@ -199,7 +104,7 @@ class Warehouse:
         self.build(nodes, run_at, only=[name for (name,) in chosen.distinct().collect()], upstream=False)
 
     def inventory(self, nodes: Sequence[Node]) -> DataFrame:
-        """Per built view, table and snapshot: the rows it holds now, and whether it was announced."""
+        """Per built node that has rows: how many it has now, and whether it was announced."""
         announced = {part.partition(" ")[2] for part in self.events.parts}
         counts = [
             self.read(node.name).agg(
@@ -209,7 +114,7 @@ class Warehouse:
                 F.lit(node.name in announced).alias("announced"),
             )
             for node in nodes
-            if not isinstance(node, TableFunction)
+            if node.materialized != "table_function"
         ]
         return reduce(DataFrame.union, counts)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import hours_between
 from tallyhouse.operators.history import COHORT, pending_runs, version_timeline
 from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.workspace import materialize
 
 # The half-width of a band is a multiple of the usual relative error, held within bounds. The usual
 # error is a middling quantile, because the history holds the very faults that are to be flagged.
@@ -33,23 +34,17 @@ _PEERS = ["label", "_months_old", "_record"]
 def flag_next_runs(history: DataFrame, batches: DataFrame) -> DataFrame:
     """The ``expected`` count and its band for each known cohort in its snapshot's next waiting run."""
     forecasts = _with_forecast(_with_recent_versions(history, _next_runs(history, batches)))
-    actual, expected = F.col("all_count"), F.col("expected")
-
-    # In thousandths and at most 1, the errors take few values, so their exact quantile is cheap.
-    error = F.rint(F.least(F.abs(actual - expected) / F.greatest(expected, F.lit(1.0)), F.lit(1.0)) * 1000) / 1000
-    past = forecasts.where(~F.col("_is_next"))
-    usual = past.groupBy(*_PEERS).agg(F.percentile(error, _USUAL_QUANTILE).alias("_usual"))
-
+    expected = F.col("expected")
     share = F.coalesce(F.col("_usual") * _WIDENING, F.lit(_UNINFORMED))
     margin = expected * F.least(F.greatest(share, F.lit(_NARROWEST)), F.lit(_WIDEST))
     margin = F.greatest(margin, F.least(F.lit(_SPARE_ROWS), expected * _UNINFORMED))
-    return lookup(forecasts.where("_is_next"), usual, _PEERS).select(
+    return _upcoming_with_usual_error(forecasts.withColumnRenamed("all_count", "actual")).select(
         *COHORT,
-        actual.alias("actual"),
+        "actual",
         expected,
         (expected - margin).alias("low"),
         (expected + margin).alias("high"),
-        (~actual.between(expected - margin, expected + margin)).alias("flagged"),
+        (~F.col("actual").between(expected - margin, expected + margin)).alias("flagged"),
     )
 
 
@@ -88,6 +83,20 @@ def _with_forecast(versions: DataFrame) -> DataFrame:
     )
 
 
+def _upcoming_with_usual_error(forecasts: DataFrame) -> DataFrame:
+    """The forecasts for the next run, each with the ``_usual`` error of its peers' past forecasts.
+
+    In thousandths and at most 1, the past errors take few values, so only their tally is kept.
+    """
+    actual, expected, is_next = F.col("actual"), F.col("expected"), F.col("_is_next")
+    error = F.least(F.abs(actual - expected) / F.greatest(expected, F.lit(1.0)), F.lit(1.0))
+    past_error = F.when(~is_next, F.rint(error * 1000) / 1000).alias("_error")
+    upcoming = F.when(is_next, F.struct(*COHORT, actual, expected)).alias("_upcoming")
+    tally = materialize(forecasts.groupBy(*_PEERS, past_error, upcoming).count())
+    usual = tally.groupBy(*_PEERS).agg(F.percentile("_error", _USUAL_QUANTILE, F.col("count")).alias("_usual"))
+    return lookup(tally.where("_upcoming IS NOT NULL").select(*_PEERS, "_upcoming.*"), usual, _PEERS)
+
+
 def _median(newest: Column, middle: Column, oldest: Column) -> Column:
     """The median of three values; the newest while there are fewer."""
     median = F.greatest(F.least(newest, middle), F.least(F.greatest(newest, middle), oldest))

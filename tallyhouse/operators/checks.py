@@ -104,10 +104,13 @@ class Check:
         return found
 
 
-def failed_rules(pairs: DataFrame, checks: Sequence[Check], today: Column) -> DataFrame:
+def failed_rules(
+    pairs: DataFrame, checks: Sequence[Check], today: Column, described_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per pair, ``check_name``, ``counter`` and failed ``rule``.
 
-    The columns of ``pairs`` are kept, and ``previous_value`` and ``current_value`` are added.
+    It has the ``pair_identity``, the previous state's columns ``described_by``, and the counter's
+    ``previous_value`` and ``current_value``.
     """
     _require_counters(pairs, checks)
 
@@ -127,7 +130,8 @@ def failed_rules(pairs: DataFrame, checks: Sequence[Check], today: Column) -> Da
             for rule in check.rules()
         ]
     no_value = F.lit(None).cast("long")
-    return _report(pairs, today, pairs.columns, findings, finding("", "", "", no_value, no_value))
+    kept = [*pair_identity(pairs), *(F.col("previous_state")[name].alias(name) for name in described_by)]
+    return _report(pairs, today, kept, findings, finding("", "", "", no_value, no_value))
 
 
 def violations(pairs: DataFrame, checks: Sequence[Check], today: Column) -> DataFrame:
@@ -150,12 +154,13 @@ def violations(pairs: DataFrame, checks: Sequence[Check], today: Column) -> Data
     for check in checks:
         in_force = check.rules()
         findings.append(F.when(check.covers() & _any_failed(in_force), finding(check.title, in_force)))
-    shown = [*pair_identity(pairs), "check_name", "previous_state.label", "previous_state.row_cohort"]
+    cohort = [*pair_identity(pairs), "previous_state.label", "previous_state.row_cohort"]
+    values, order = [], [*pairs.select(cohort).columns, "check_name"]
     for counter in counters:
-        previous, current = _values(counter)
-        shown += [previous.alias(f"previous_{counter}"), current.alias(f"current_{counter}")]
-        shown.append(f"failed_checks_{counter}")
-    return _report(pairs, today, pairs.columns, findings, finding("", [])).select(*shown)
+        names = [f"previous_{counter}", f"current_{counter}", f"failed_checks_{counter}"]
+        values += [value.alias(name) for value, name in zip(_values(counter), names)]
+        order += names
+    return _report(pairs, today, [*cohort, *values], findings, finding("", [])).select(order)
 
 
 def verdicts(history: DataFrame, checks: Sequence[Check], today: Column) -> DataFrame:
@@ -211,13 +216,11 @@ def _require_counters(pairs: DataFrame, checks: Sequence[Check]) -> list[str]:
 
 
 def _report(
-    pairs: DataFrame, today: Column, kept: Sequence[str], findings: Sequence[Column], shape: Column
+    pairs: DataFrame, today: Column, kept: Sequence[Column | str], findings: Sequence[Column], shape: Column
 ) -> DataFrame:
     """One row per pair and non-null struct in ``findings``; ``shape`` types an empty list of them."""
+    # The states are left behind before the explode, or Spark would read all their columns.
     candidates = F.array(*(findings or [F.when(F.lit(False), shape)]))
-    return (
-        pairs.withColumn("today", today)
-        .select(*kept, F.explode(candidates).alias("_finding"))
-        .where(F.col("_finding").isNotNull())
-        .select(*kept, "_finding.*")
-    )
+    assessed = pairs.withColumn("today", today).select(*kept, candidates.alias("_finding"))
+    found = assessed.withColumn("_finding", F.explode_outer("_finding")).where(F.col("_finding").isNotNull())
+    return found.select("*", "_finding.*").drop("_finding")

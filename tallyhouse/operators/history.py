@@ -118,11 +118,11 @@ def prune(history: DataFrame, cutoff: date) -> DataFrame:
 def state_pairs(history: DataFrame, key: Sequence[str] = COHORT) -> DataFrame:
     """Each key's latest closed version beside its open one: the input of every drift check.
 
-    The versions are the structs ``previous_state`` and ``current_state``. The latter is null for a
-    vanished key, and a key that was never closed has no pair. A damaged history, with a tie in
-    ``valid_to`` or several open versions, gives a pair for each combination.
+    The versions are the structs ``previous_state`` and ``current_state``. For a vanished key all
+    fields of the latter are null, and a key that was never closed has no pair. A damaged history,
+    with a tie in ``valid_to`` or several open versions, gives a pair for each combination.
     """
-    versions, end = _without_masses_of_copies(history, key), F.col("valid_to")
+    versions, end = _without_hot_copies(history, key), F.col("valid_to")
     return _pair_up(versions.where(end.isNotNull()), versions.where(end.isNull()), key)
 
 
@@ -137,7 +137,7 @@ def pair_identity(pairs: DataFrame) -> list[Column]:
 
 def past_state_pairs(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The ``state_pairs`` of the history as it stood at each of ``moments`` (``checked_at``)."""
-    versions, checked_at = _without_masses_of_copies(history, COHORT), F.col("checked_at")
+    versions, checked_at = _without_hot_copies(history, COHORT), F.col("checked_at")
 
     def closed_by(moment: Column) -> Column:
         return F.col("valid_to").isNotNull() & (F.col("valid_to") <= moment) & (F.col("valid_from") <= moment)
@@ -191,9 +191,10 @@ def version_loaded_rows(rows: DataFrame, key: Sequence[str], values: Sequence[st
     )
 
 
-def _without_masses_of_copies(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Copies are removed ahead of time, at the price of a shuffle, only if they could swamp a task."""
-    return history if hot_keys(history, key) is None else distinct_versions(history, key)
+def _without_hot_copies(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Copies are removed ahead of time, at the price of a shuffle, only where they could swamp a task."""
+    is_hot = hot_keys(history, key)
+    return history if is_hot is None else history.where(~is_hot).union(distinct_versions(history.where(is_hot), key))
 
 
 def _latest_closed(closed: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -203,11 +204,11 @@ def _latest_closed(closed: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _pair_up(closed: DataFrame, still_open: DataFrame, key: Sequence[str]) -> DataFrame:
-    def states(versions: DataFrame, name: str) -> DataFrame:
-        return distinct_versions(versions, key).select(*key, F.struct("*").alias(name))
-
-    previous = states(_latest_closed(closed, key), "previous_state")
-    return previous.join(states(still_open.repartition(*key), "current_state"), list(key), "left")
+    """The structs are made last, which lets Spark read only those of their fields that are used."""
+    previous = distinct_versions(_latest_closed(closed, key), key).alias("previous")
+    current = distinct_versions(still_open.repartition(*key), key).alias("current")
+    states = [F.struct(f"{side}.*").alias(f"{side}_state") for side in ("previous", "current")]
+    return previous.join(current, list(key), "left").select(*key, *states)
 
 
 def _holds_at(moment: Column) -> Column:

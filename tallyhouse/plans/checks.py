@@ -11,7 +11,7 @@ from tallyhouse.jobs.checks import run_checks, run_configured_checks, run_nightl
 from tallyhouse.operators.check_analysis import backtest_limits, change_quantiles, top_contributors
 from tallyhouse.operators.check_settings import find_problems, resolve_rules
 from tallyhouse.operators.checks import Check, failed_rules, verdicts
-from tallyhouse.operators.history import COHORT, pair_identity, state_pairs
+from tallyhouse.operators.history import COHORT, state_pairs
 from tallyhouse.plans.settings import (
     MEMBER_EVENTS_MONITOR,
     MONTH_AND_TOTAL,
@@ -55,7 +55,7 @@ def changed_too_much(spark: SparkSession, data_dir: str) -> DataFrame:
     check = Check(
         ctl_values_list=COUNTERS,
         all_diff_limit=MONTH_LIMIT,
-        filters=["previous_state.all_count >= 50", "current_state IS NULL OR current_state.event_type >= 5"],
+        filters=["previous_state.all_count >= 50", "current_state.valid_from IS NULL OR current_state.event_type >= 5"],
     )
     change = relative_change(F.col("previous_value"), F.col("current_value"))
     return _failures(spark, data_dir, check, *_VALUES, change.alias("change"))
@@ -65,13 +65,13 @@ def decreased(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that fell since the run before, and by how much."""
     check = Check(ctl_values_list=COUNTERS, all_not_decreased=True)
     lost = F.col("previous_value") - F.col("current_value")
-    return _failures(spark, data_dir, check, "previous_state.row_cohort", *_VALUES, lost.alias("lost"))
+    return _failures(spark, data_dir, check, "row_cohort", *_VALUES, lost.alias("lost"))
 
 
 def zero_or_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that are now zero or missing, vanished cohorts included."""
     check = Check(ctl_values_list=MONTH_AND_TOTAL.counters, all_not_zero=True)
-    reason = F.when(F.isnull("current_state"), "vanished").when(F.isnull("current_value"), "null")
+    reason = F.when(F.isnull("current_from"), "vanished").when(F.isnull("current_value"), "null")
     return _failures(spark, data_dir, check, *_VALUES, reason.otherwise("zero").alias("reason"))
 
 
@@ -139,4 +139,4 @@ def failing_month_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _failures(spark: SparkSession, data_dir: str, check: Check, *shown: Column | str) -> DataFrame:
     pairs = state_pairs(read_table(spark, data_dir, "counter_history"))
-    return failed_rules(pairs, [check], F.lit(TODAY)).select(*pair_identity(pairs), "counter", *shown)
+    return failed_rules(pairs, [check], F.lit(TODAY), described_by=["row_cohort"]).select(*_PAIR, "counter", *shown)

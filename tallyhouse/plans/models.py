@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_hex
-from tallyhouse.jobs.seeds import load_seed_lines
-from tallyhouse.jobs.warehouse import Node, Snapshot, Source, Table, TableFunction, View, Warehouse
+from tallyhouse.jobs.node_kinds import Snapshot, Source, Table, TableFunction, View
+from tallyhouse.jobs.seeds import load_seed
+from tallyhouse.jobs.warehouse import Node, Warehouse
 from tallyhouse.operators import owners, query_log
 from tallyhouse.plans.settings import MONTH_AND_TOTAL, NOW, live_events
 from tallyhouse.sources.catalog import create_owner_filter, stage_source
-from tallyhouse.sources.seeds import Seed
+from tallyhouse.sources.seeds import SeedRows
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.workspace import new_folder
 
@@ -62,7 +63,7 @@ def staged_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``seeds.owners``, loaded from the hand-kept owner files."""
-    return _load_owners(spark, data_dir).rows
+    return _load_owners(spark, data_dir).loaded
 
 
 def rejected_owner_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +153,9 @@ def _built(spark: SparkSession, *nodes: Node) -> Warehouse:
     return warehouse
 
 
-def _load_owners(spark: SparkSession, data_dir: str) -> Seed:
+def _load_owners(spark: SparkSession, data_dir: str) -> SeedRows:
     lines = read_table(spark, data_dir, "owner_csv_lines")
-    return load_seed_lines(lines, "owners", OWNER_COLUMNS, new_folder(spark, "seeds"))
+    return load_seed(lines, "owners", OWNER_COLUMNS, new_folder(spark, "seeds"))
 
 
 def _calls_of(spark: SparkSession, data_dir: str, function: str) -> DataFrame:

@@ -27,16 +27,16 @@ VALUE_FORMS = {
 
 
 @dataclass(frozen=True)
-class Seed:
+class SeedRows:
     """What came of some lines. Every row says which ``file_name`` and ``line_no`` it stems from.
 
     Attributes:
-        rows: The good lines as typed columns.
+        loaded: The good lines as typed columns.
         rejected: The others, with their ``line_text``. ``rejected_for`` is ``bad_quotes``,
             ``wrong_field_count`` or ``bad_value: <column>``.
     """
 
-    rows: DataFrame
+    loaded: DataFrame
     rejected: DataFrame
 
 
@@ -60,7 +60,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return numbered.select("file_name", (F.col("_shift") + F.col("_in_block")).alias("line_no"), "line_text")
 
 
-def parse_lines(lines: DataFrame, column_types: Mapping[str, str], delimiter: str = ",") -> Seed:
+def parse_lines(lines: DataFrame, column_types: Mapping[str, str], delimiter: str = ",") -> SeedRows:
     """Turn every line but headers and empty lines into a typed row or a rejected line.
 
     ``column_types`` names all fields in order. A field may be wrapped in double quotes, with two
@@ -88,7 +88,7 @@ def parse_lines(lines: DataFrame, column_types: Mapping[str, str], delimiter: st
     # Stored before it is split, or Spark would copy the whole parse into both filters, once per use.
     parsed = materialize(records.select("file_name", "line_no", "line_text", *values, reason.alias("rejected_for")))
     is_good = F.col("rejected_for").isNull()
-    return Seed(parsed.where(is_good).drop("line_text", "rejected_for"), parsed.where(~is_good).drop(*column_types))
+    return SeedRows(parsed.where(is_good).drop("line_text", "rejected_for"), parsed.where(~is_good).drop(*column_types))
 
 
 def _unquoted(field: Column) -> Column:

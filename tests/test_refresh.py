@@ -6,8 +6,9 @@ from functools import partial
 
 import pytest
 
+from tallyhouse.jobs.node_kinds import Table
 from tallyhouse.jobs.refresh import RefreshJob
-from tallyhouse.jobs.warehouse import BuildError, Table, Warehouse
+from tallyhouse.jobs.warehouse import BuildError, Warehouse
 from tallyhouse.operators.gate import full_refresh_is_active
 from tallyhouse.operators.throttle import throttle_requests
 from tallyhouse.sources.catalog import list_relations

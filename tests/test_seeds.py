@@ -47,7 +47,7 @@ def test_each_rejected_line_has_its_reason(spark):
     }
     seed = parse_lines(lines_of(spark, "id,quota", "", '"",', *reasons), {"id": "binary", "quota": "bigint"})
     assert_rows(seed.rejected.select("line_text", "rejected_for"), reasons.items())
-    assert_rows(seed.rows, [("file", 3, None, None)])
+    assert_rows(seed.loaded, [("file", 3, None, None)])
 
 
 def test_a_load_replaces_the_one_before_even_with_other_columns(spark, tmp_path):

@@ -6,7 +6,8 @@ from graphlib import CycleError
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.warehouse import BuildError, Snapshot, Source, Table, TableFunction, View, Warehouse
+from tallyhouse.jobs.node_kinds import Snapshot, Source, Table, TableFunction, View, node_from_settings
+from tallyhouse.jobs.warehouse import BuildError, Warehouse
 from tallyhouse.operators.levels import SnapshotSpec
 from tallyhouse.sources.stored import StoredTable
 from tests.building import add_file, april
@@ -81,7 +82,7 @@ def test_a_failure_stops_only_what_is_downstream_and_a_retry_builds_only_the_res
 
     warehouse.build([*nodes, copy_of("staged", "shaky")], april(1))
     assert_rows(announced(warehouse), [(name, april(1)) for name in ("sound", "shaky", "behind")])
-    for finished in ("sound", "counters"):
+    for finished in ("sound", "counters/history"):
         assert StoredTable(warehouse.spark, warehouse.path_of(finished)).unused_folders() == []
     assert_rows(warehouse.read("counters").select("all_count"), [(3,)])
 
@@ -98,6 +99,22 @@ def test_a_rebuild_replaces_a_table_only_if_it_succeeds(warehouse, source):
     assert_rows(announced(warehouse), [("sales", april(1)), ("sales", april(3))])
 
 
+def test_a_failed_check_holds_back_the_nodes_behind_its_snapshot(warehouse, tmp_path):
+    path, check = tmp_path / "tiers.csv", {"ctl_values_list": ["all_count"], "all_not_decreased": True}
+    project = [
+        {"kind": "seed", "name": "tiers", "files": [str(path)], "column_types": {"tier": "string"}},
+        {"kind": "snapshot", "name": "guard", "inputs": ["tiers"], "spec": {"levels": {"all": []}}, "checks": [check]},
+        {"kind": "table", "name": "offers", "inputs": ["guard"], "sql": "SELECT tier FROM tiers"},
+    ]
+    nodes = [node_from_settings(settings) for settings in project]
+    path.write_text("tier\ngold\nbasic\n")
+    warehouse.build(nodes, april(1))
+    path.write_text("tier\ngold\n")
+    with pytest.raises(BuildError, match="guard"):
+        warehouse.build(nodes, april(2))
+    assert_rows(warehouse.read("offers"), [("gold",), ("basic",)])
+
+
 def test_chosen_nodes_are_built_with_or_without_those_upstream(warehouse, source):
     nodes = [source, copy_of("staged", "first"), copy_of("first", "second"), copy_of("staged", "aside")]
     warehouse.build(nodes, april(1), only=["second"])
