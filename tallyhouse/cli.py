@@ -19,10 +19,11 @@ from tallyhouse.jobs.checks import CheckResult, run_checks, run_configured_check
 from tallyhouse.jobs.cleanup import clean_schemas
 from tallyhouse.jobs.comparison import run_comparison
 from tallyhouse.jobs.history_table import HistoryTable
+from tallyhouse.jobs.node_kinds import node_from_settings
 from tallyhouse.jobs.refresh import RefreshJob
 from tallyhouse.jobs.seeds import load_seed_files
 from tallyhouse.jobs.snapshots import Monitor, run_snapshot_and_checks
-from tallyhouse.jobs.warehouse import Node, Warehouse, node_from_settings
+from tallyhouse.jobs.warehouse import Node, Warehouse
 from tallyhouse.operators.gate import full_refresh_is_active
 from tallyhouse.operators.history import RETENTION_MONTHS
 from tallyhouse.operators.lineage import select_build

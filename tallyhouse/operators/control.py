@@ -27,7 +27,7 @@ def count_levels(rows: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """
     keyed = keyed_rows(rows, spec)
     if spec.distinct and not spec.aggregates:
-        return _count_packed(keyed, spec)
+        return sum_counters(with_zero_total(partial_counters(keyed, spec), spec), spec)
     return _count_with_aggregates(keyed, spec)
 
 
@@ -64,6 +64,27 @@ def count_tables(tables: Mapping[str, tuple[DataFrame, SnapshotSpec]]) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counted)
 
 
+def partial_counters(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """Several rows per cohort, which ``sum_counters`` adds up to its counters. Works on a stream too.
+
+    Distinct values are counted exactly, as bits of 64-bit words, and there is one row per word. Each
+    task merges its values into words before the shuffle, which shrinks runs of consecutive ids up
+    to 64 times. The shuffle is by cohort and word, so even the grand total is spread over all tasks.
+    """
+    words, counters = [], {}
+    for name in spec.distinct:
+        value, word, bit = spec.value(name), f"_word_{name}", f"_bit_{name}"
+        keyed = keyed.withColumns(dict(zip((word, bit), _word_and_bit(value, keyed.select(value).schema[0].dataType))))
+        counters[name] = F.when(F.grouping(word) == 0, F.bit_count(F.bit_or(bit))).otherwise(0)
+        words.append(word)
+
+    # Rows can be counted along with the first counter's words. Other aggregates need the whole cohort.
+    splits = words if words and not spec.aggregates else ["_whole", *words]
+    for name, aggregate in {ROW_COUNT: "count(*)", **spec.aggregates}.items():
+        counters[name] = F.when(F.grouping(splits[0]) == 0, F.expr(aggregate))
+    return group_by_levels(keyed.withColumn("_whole", F.lit(True)), spec, counters, splits)
+
+
 def _word_and_bit(value: Column, data_type: DataType) -> tuple[Column, Column]:
     """Place a value in a bit set: 64 neighbouring integers share a word, other values get their own."""
     if not isinstance(data_type, IntegralType):
@@ -73,25 +94,6 @@ def _word_and_bit(value: Column, data_type: DataType) -> tuple[Column, Column]:
     return F.shiftright(number, 6), F.coalesce(bit, F.lit(0))
 
 
-def _count_packed(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """Count distinct values exactly as bits of 64-bit words.
-
-    Each task merges its values into words before the shuffle, which shrinks runs of consecutive
-    ids up to 64 times. The shuffle is by cohort and word, so even the grand total is spread over
-    all tasks. The row count rides along with the first counter instead of taking a pass of its own.
-    """
-    values = {name: spec.value(name) for name in spec.distinct}
-    words, counters = [], {}
-    for (name, value), column in zip(values.items(), keyed.select(*values.values()).schema):
-        word, bit = f"_word_{name}", f"_bit_{name}"
-        keyed = keyed.withColumns(dict(zip((word, bit), _word_and_bit(value, column.dataType))))
-        counters[name] = F.when(F.grouping(word) == 0, F.bit_count(F.bit_or(bit))).otherwise(0)
-        words.append(word)
-    counters[ROW_COUNT] = F.when(F.grouping(words[0]) == 0, F.count("*")).otherwise(0)
-    per_word = group_by_levels(keyed, spec, counters, splits=words)
-    return sum_counters(with_zero_total(per_word, spec), spec)
-
-
 def _count_with_aggregates(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
     """Leave everything to Spark's grouping sets, since a user's aggregate cannot be taken in steps."""
     counters = {

@@ -22,28 +22,25 @@ def reverse(edges: DataFrame) -> DataFrame:
 def reach(starts: DataFrame, edges: DataFrame, dead_ends: DataFrame | None = None) -> DataFrame:
     """Every ``node`` that can be reached from ``starts``, with the fewest steps as ``distance``.
 
-    Further columns of ``starts`` tell independent walks apart, which all advance together. Rows of
-    ``dead_ends``, which has the same columns, can be reached but are not left again.
+    Further, non-null columns of ``starts`` tell independent walks apart, which all advance together.
+    Rows of ``dead_ends``, which has the same columns, can be reached but are not left again.
     """
     place = starts.columns
     onward = materialize(edges.select(F.col("source").alias("node"), "target"))
 
     def step(frontier: DataFrame) -> DataFrame:
         if dead_ends is not None:
-            frontier = lookup(frontier, dead_ends, place, "left_anti")
-        moved = lookup(frontier, onward, "node", "inner")
-        moved = moved.withColumns({"node": F.col("target"), "distance": F.col("distance") + 1})
-        return moved.drop("target").distinct()
+            frontier = frontier.join(dead_ends, place, "left_anti")
+        return lookup(frontier, onward, "node", "inner").withColumn("node", F.col("target")).select(place).distinct()
 
-    reached = frontier = starts.distinct().withColumn("distance", F.lit(0))
-    depth = 0
+    frontier, depth = starts.distinct(), 0
+    reached = frontier.withColumn("distance", F.lit(0))
     while depth == 0 or not frontier.isEmpty():
         for _ in range(STEPS_PER_CHECKPOINT):
-            frontier = step(frontier)
-            reached = reached.unionByName(frontier)
-        depth += STEPS_PER_CHECKPOINT
-        reached = materialize(reached.groupBy(*place).agg(F.min("distance").alias("distance")))
-        frontier = reached.where(F.col("distance") == depth)
+            frontier, depth = step(frontier), depth + 1
+            reached = reached.union(frontier.withColumn("distance", F.lit(depth)))
+        reached = materialize(reached.groupBy(place).agg(F.min("distance").alias("distance")))
+        frontier = reached.where(F.col("distance") == depth).select(place)
     return reached
 
 

@@ -113,9 +113,12 @@ def with_zero_total(partials: DataFrame, spec: SnapshotSpec, **columns: Column)
 
 
 def sum_counters(partials: DataFrame, spec: SnapshotSpec, *per: str) -> DataFrame:
-    """Add up partial counters per cohort, and per further columns if any are given."""
-    sums = [F.sum(counter).alias(counter) for counter in spec.counters]
-    return partials.groupBy(*per, *spec.cohort_columns).agg(*sums)
+    """Add up partial counts per cohort, and per further columns if any are given.
+
+    The user's own aggregates cannot be added, and must be null in all but one of a cohort's rows.
+    """
+    totals = [F.any_value(name, True) if name in spec.aggregates else F.sum(name) for name in spec.counters]
+    return partials.groupBy(*per, *spec.cohort_columns).agg(*totals).toDF(*per, *spec.cohort_columns, *spec.counters)
 
 
 def _level_label(spec: SnapshotSpec) -> Column:

@@ -102,7 +102,7 @@ def cascade_decisions(requests: DataFrame, nodes: DataFrame, task_runs: DataFram
     asked = lookup(requests.select("tick", "table_name").distinct(), requestable_models(nodes), "table_name", "inner")
     throttled = broadcast_if_small(materialize(_throttled_ticks(requests, nodes, task_runs)))
     reached = reach(asked.select("tick", F.col("unique_id").alias("node")), dependency_edges(eligible), throttled)
-    marked = lookup(reached, throttled.withColumn("_throttled", F.lit(True)), ["tick", "node"])
+    marked = reached.join(throttled.withColumn("_throttled", F.lit(True)), ["tick", "node"], "left")
     described = eligible.select("unique_id", F.col("node_name").alias("table_name"), "materialized")
     decision = F.when(F.col("_throttled"), "throttled").otherwise("run")
     return lookup(marked.withColumnRenamed("node", "unique_id"), described, "unique_id").select(

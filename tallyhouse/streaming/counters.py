@@ -4,15 +4,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.levels import ROW_COUNT, SnapshotSpec, group_by_levels, keyed_rows
+from tallyhouse.operators.control import partial_counters
+from tallyhouse.operators.levels import SnapshotSpec, keyed_rows, sum_counters
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.batches import checkpointed
 
-_LAST_BATCH = "last_batch"
-
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,26 +18,17 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def start_counter_stream(rows: DataFrame, spec: SnapshotSpec, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``counters`` in ``folder`` equal to a batch count of all rows streamed so far.
 
-    The state store has an entry for every distinct value of every cohort, which exact counts cannot
-    do without. A batch touches only the entries of its own values.
+    Exact counts have to remember every value. The state store does so in the form of
+    ``partial_counters``, with up to 64 values to an entry. A batch shuffles only its own values;
+    each task then adds up the entries it holds. The table is replaced, so a replay does no harm.
     """
 
-    def apply(updates: DataFrame, batch_id: int) -> None:
-        table = StoredTable(updates.sparkSession, f"{folder}/counters")
-        if batch_id <= int(table.notes.get(_LAST_BATCH, -1)):
-            # The counters have this batch already, but the state store only gets it if it is run.
-            updates.write.format("noop").mode("append").save()
-            return
-        merged = [
-            (F.sum(name) if name in spec.distinct else F.max_by(name, ROW_COUNT)).alias(name)
-            for name in spec.counters
-        ]
-        counters = updates.unionByName(table.read_or_empty(updates)).groupBy(*spec.cohort_columns).agg(*merged)
-        table.overwrite(counters, notes={_LAST_BATCH: str(batch_id)})
+    def publish(partials: DataFrame, _: int) -> None:
+        StoredTable(partials.sparkSession, f"{folder}/counters").overwrite(sum_counters(partials, spec))
 
-    writer = checkpointed(_counter_updates(rows, spec), folder, every)
+    writer = checkpointed(partial_counters(keyed_rows(rows, spec), spec), folder, every)
     with _state_on_disk(rows.sparkSession):
-        return writer.outputMode("update").foreachBatch(apply).start()
+        return writer.outputMode("complete").foreachBatch(publish).start()
 
 
 @contextmanager
@@ -52,25 +41,3 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     finally:
         if chosen is None:
             spark.conf.unset(_STATE_STORE_SETTING)
-
-
-def _counter_updates(rows: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """Per touched cohort its running row count and aggregates, and a 1 for each value new to it.
-
-    A value is new if the first and the last batch that held it are the same. Unlike
-    ``dropDuplicates``, an aggregation combines a frequent value's rows before the shuffle.
-    """
-    values = {name: f"_value_{name}" for name in spec.distinct}
-    keyed = keyed_rows(rows, spec).withColumns(
-        {
-            "_whole": F.lit(True),
-            "_batch_time": F.current_timestamp(),
-            **{value: spec.value(name) for name, value in values.items()},
-        }
-    )
-    running = {ROW_COUNT: F.count("*"), **{name: F.expr(sql) for name, sql in spec.aggregates.items()}}
-    updates = {name: F.when(F.grouping("_whole") == 0, total) for name, total in running.items()}
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    for name, value in values.items():
-        updates[name] = (F.col(value).isNotNull() & is_new).cast("long")
-    return group_by_levels(keyed, spec, updates, splits=["_whole", *values.values()])
