@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import hours_between
-from tallyhouse.operators.history import COHORT, pending_runs, version_timeline
+from tallyhouse.operators.history import COHORT, pending_runs
 from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.workspace import materialize
 
 # The half-width of a band is a multiple of the usual relative error, held within bounds. The usual
@@ -59,10 +60,9 @@ def _with_recent_versions(history: DataFrame, upcoming: DataFrame) -> DataFrame:
     shown = [*COHORT, "label", "event_month", "all_count"]
     versions = history.select(*shown, "valid_from", F.lit(False).alias("_is_next"))
     versions = versions.union(upcoming.select(*shown, "updated_at", F.lit(True)).distinct())
-    timeline = version_timeline(history)
+    timeline = Timeline.of(versions, COHORT, "valid_from", sized_by=history).distinct()
     offsets = {name: -steps for steps, name in enumerate(_RECENT, start=1)}
-    with_recent = timeline.with_neighbours(timeline.distinct(versions), ["all_count"], **offsets)
-    return with_recent.where(F.col(_RECENT[0]).isNotNull())
+    return timeline.with_neighbours(["all_count"], **offsets).rows.where(F.col(_RECENT[0]).isNotNull())
 
 
 def _with_forecast(versions: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ def drift_failures(history: DataFrame, total_limit: float, level_limit: float) -
     A vanished cohort is a loss. The current and the last month still fill up and are not judged,
     and a count that merely returns to where it stood before a failure is no new one.
     """
-    timeline = version_timeline(history)
-    steps = timeline.with_neighbours(timeline.distinct(history), ["all_count"], _previous=-1, _next=1)
+    versions = version_timeline(history, "valid_to", "label", "event_month", "all_count").distinct()
+    steps = versions.with_neighbours(["all_count"], _previous=-1, _next=1).rows
     count, end = F.col("all_count"), F.col("valid_to")
     before, after = F.col("_previous.all_count"), F.when(F.col("_next.valid_from") <= end, F.col("_next.all_count"))
     limit = limit_for_label(F.col("label"), total_limit, level_limit)

@@ -18,8 +18,8 @@ _QUANTILE_ACCURACY = 2000
 
 def version_steps(history: DataFrame, counters: Sequence[str]) -> DataFrame:
     """Every version but a cohort's first, with the ``counters`` of the one before it in ``earlier``."""
-    timeline = version_timeline(history)
-    return timeline.with_neighbours(timeline.distinct(history), counters, earlier=-1).where("earlier IS NOT NULL")
+    versions = version_timeline(history, "label", *counters).distinct()
+    return versions.with_neighbours(counters, earlier=-1).rows.where("earlier IS NOT NULL")
 
 
 def backtest_limits(history: DataFrame, percents: Sequence[int], counter: str = "all_count") -> DataFrame:

@@ -25,9 +25,9 @@ def distinct_versions(history: DataFrame, key: Sequence[str] = COHORT) -> DataFr
     return history.dropDuplicates([*key, "valid_from"])
 
 
-def version_timeline(history: DataFrame) -> Timeline:
-    """The order of each cohort's versions, from oldest to newest."""
-    return Timeline.measure(history, COHORT, "valid_from")
+def version_timeline(history: DataFrame, *columns: str) -> Timeline:
+    """Each cohort's rows from oldest to newest, with their ``valid_from`` and ``columns``."""
+    return Timeline.of(history.select(*COHORT, "valid_from", *columns), COHORT, "valid_from")
 
 
 def as_open_versions(state: DataFrame, updated_at: str = "updated_at") -> DataFrame:
@@ -173,15 +173,13 @@ def version_loaded_rows(rows: DataFrame, key: Sequence[str], values: Sequence[st
     whichever comes first (``closed_by``), but never before it starts.
     """
     deleted_at, replaced_at = F.col("deleted_at"), F.col("_next.loaded_at")
-    timeline = Timeline.measure(rows, key, "loaded_at")
-    loads = timeline.per_instant(
-        rows,
+    loads = Timeline.of(rows, key, "loaded_at").per_instant(
         F.when(F.bool_and(deleted_at.isNotNull()), F.max(deleted_at)).alias("deleted_at"),
         *(F.max(value).alias(value) for value in values),
     )
-    numbered = timeline.with_running(loads, _earlier=(F.sum, F.lit(1)))
+    linked = loads.with_running(_earlier=(F.sum, F.lit(1))).with_neighbours([], _next=1)
     end = F.least(deleted_at, replaced_at)
-    return timeline.with_neighbours(numbered, [], _next=1).select(
+    return linked.rows.select(
         *key,
         F.col("loaded_at").alias("valid_from"),
         F.when(end.isNotNull(), F.greatest(end, "loaded_at")).alias("valid_to"),

@@ -16,11 +16,11 @@ def integrity_audit(history: DataFrame) -> DataFrame:
     Damage is a copied row, more than one open version, a version that does not end after its start
     (``backward``), or one that starts while an earlier one still holds (``overlapping``).
     """
-    timeline = version_timeline(history)
-    versions = timeline.per_instant(history, F.max("valid_to").alias("valid_to"), F.count("*").alias("_copies"))
+    timeline = version_timeline(history, "valid_to")
+    versions = timeline.per_instant(F.max("valid_to").alias("valid_to"), F.count("*").alias("_copies"))
     overlaps = F.col("_earlier_open") | (F.col("_earlier_end") > F.col("valid_from"))
     cohorts = (
-        _with_earlier_ends(versions, timeline)
+        _with_earlier_ends(versions)
         .groupBy(*COHORT)
         .agg(
             F.count("*").alias("versions"),
@@ -38,12 +38,11 @@ def cohort_lifecycle(history: DataFrame) -> DataFrame:
 
     ``comebacks`` counts the versions that started after a gap in which none held.
     """
-    timeline = version_timeline(history)
     came_back = ~F.col("_earlier_open") & (F.col("_earlier_end") < F.col("valid_from"))
     vanished = F.bool_and(F.col("valid_to").isNotNull())
     status = F.when(vanished, "vanished").when(F.count("valid_to") == 0, "new").otherwise("active")
     return (
-        _with_earlier_ends(timeline.distinct(history), timeline)
+        _with_earlier_ends(version_timeline(history, "valid_to", "all_count").distinct())
         .groupBy(*COHORT)
         .agg(
             status.alias("status"),
@@ -59,15 +58,15 @@ def cohort_lifecycle(history: DataFrame) -> DataFrame:
 
 def compact_unchanged(history: DataFrame, counters: Sequence[str]) -> DataFrame:
     """Join seamlessly consecutive versions with equal counters; ``versions`` says how many."""
-    timeline = version_timeline(history)
-    steps = timeline.with_neighbours(timeline.distinct(history), ["valid_to", *counters], _previous=-1)
+    content = ["valid_to", *counters]
+    steps = version_timeline(history, *content).distinct().with_neighbours(content, _previous=-1)
     continues = F.col("_previous.valid_to").eqNullSafe(F.col("valid_from"))
     for counter in counters:
         continues &= F.col("_previous")[counter].eqNullSafe(F.col(counter))
     own_start = F.when(~continues, F.col("valid_from"))
+    versions = steps.with_running(_earlier_start=(F.max, own_start)).rows
     return (
-        timeline.with_running(steps, _earlier_start=(F.max, own_start))
-        .groupBy(*COHORT, F.coalesce(own_start, "_earlier_start").alias("_start"), *counters)
+        versions.groupBy(*COHORT, F.coalesce(own_start, "_earlier_start").alias("_start"), *counters)
         .agg(F.max_by("valid_to", "valid_from").alias("valid_to"), F.count("*").alias("versions"))
         .select(*COHORT, F.col("_start").alias("valid_from"), "valid_to", "versions", *counters)
     )
@@ -105,7 +104,7 @@ def reconcile_levels(history: DataFrame, distinct_counter: str) -> DataFrame:
     return runs.withColumn("status", status).drop("_possible")
 
 
-def _with_earlier_ends(versions: DataFrame, timeline: Timeline) -> DataFrame:
+def _with_earlier_ends(versions: Timeline) -> DataFrame:
     """Add whether any earlier version of the cohort is open, and the latest end among the others."""
     end = F.col("valid_to")
-    return timeline.with_running(versions, _earlier_open=(F.max, end.isNull()), _earlier_end=(F.max, end))
+    return versions.with_running(_earlier_open=(F.max, end.isNull()), _earlier_end=(F.max, end)).rows

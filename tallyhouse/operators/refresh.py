@@ -85,9 +85,9 @@ def requested_decisions(requests: DataFrame, nodes: DataFrame, task_runs: DataFr
     asked = lookup(per_table, requestable_models(nodes), "table_name", "inner")
     tasks = asked.withColumn("task_id", hourly_task_id(F.col("table_name")))
     builds = successes(task_runs).select("task_id", F.col("start_date").alias("last_success"))
-    timeline = Timeline.measure(builds.toDF("task_id", "tick"), ["task_id"], "tick")
+    timeline = Timeline.of(tasks, ["task_id"], "tick", sized_by=builds)
     decision = F.when(is_too_soon(F.col("last_success"), F.col("tick")), "throttled").otherwise("run")
-    return timeline.with_last_before(tasks, builds, "last_success").select(
+    return timeline.with_last_before(builds, "last_success").rows.select(
         "tick", "unique_id", "table_name", "requests", "last_success", *_verdict(decision)
     )
 

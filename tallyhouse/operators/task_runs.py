@@ -96,17 +96,14 @@ def throttle_breaches(task_runs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The refreshes that followed the one before, in any schedule, sooner than the model allows."""
     policies = nodes.where(is_model() & has_minimum_period()).select("unique_id", "node_name", "min_period_hours")
     starts = lookup(successes(task_runs), policies, "node_name", "inner")
-    timeline = Timeline.measure(starts, ["unique_id"], "start_date")
+    timeline = Timeline.of(starts.select("unique_id", "min_period_hours", "start_date"), ["unique_id"], "start_date")
+    steps = timeline.distinct().with_neighbours([], _previous=-1).rows
     previous, started = F.col("_previous.start_date"), F.col("start_date")
-    return (
-        timeline.with_neighbours(timeline.distinct(starts), [], _previous=-1)
-        .where(is_too_soon(previous, started))
-        .select(
-            "unique_id",
-            started.alias("started_at"),
-            previous.alias("previous_start"),
-            hours_between(previous, started).alias("gap_hours"),
-        )
+    return steps.where(is_too_soon(previous, started)).select(
+        "unique_id",
+        started.alias("started_at"),
+        previous.alias("previous_start"),
+        hours_between(previous, started).alias("gap_hours"),
     )
 
 
@@ -114,17 +111,17 @@ def request_waits(messages: DataFrame, task_runs: DataFrame) -> DataFrame:
     """Per requested table, how long its requests waited for the next successful build."""
     deliveries = read_deliveries(messages)
     builds = successes(task_runs).withColumnsRenamed({"node_name": "table_name", "start_date": "served_at"})
-    mentions = deliveries.select("table_name", "publish_time").union(builds.select("table_name", "served_at")).dropna()
-    timeline = Timeline.measure(mentions, ["table_name"], "publish_time")
-    asked = timeline.per_instant(deliveries.where(is_request()), F.count_distinct("message_id").alias("requests"))
+    mentions = deliveries.select("table_name").union(builds.select("table_name")).dropna()
+    timeline = Timeline.of(deliveries.where(is_request()), ["table_name"], "publish_time", sized_by=mentions)
+    asked = timeline.per_instant(F.count_distinct("message_id").alias("requests"))
 
     published, is_served = F.col("publish_time"), F.col("served_at").isNotNull()
     wait = micros_between(published, F.col("served_at"))
     served = F.sum(F.when(is_served, F.col("requests")).otherwise(0))
     total_wait = F.sum(wait.cast("decimal(19,0)") * F.col("requests")).cast("double")
     return (
-        timeline.with_first_from(asked, builds, "served_at")
-        .groupBy("table_name")
+        asked.with_first_from(builds, "served_at")
+        .rows.groupBy("table_name")
         .agg(
             F.sum("requests").alias("requests"),
             served.alias("served"),

@@ -27,24 +27,24 @@ def throttle_requests(requests: DataFrame) -> DataFrame:
     has the ``decision`` and ``last_run_at``, the time of the last request that ran before.
     """
     requests, published = materialize(requests), F.col("publish_time")
-    timeline = Timeline.measure(requests, ["unique_id"], "publish_time")
     times = requests.where(has_minimum_period()).select(*_INSTANT, "min_period_hours")
-    marked = lookup(requests, _run_times(times, timeline).withColumn("_runs", F.lit(True)), _INSTANT)
+    marked = lookup(requests, _run_times(times).withColumn("_runs", F.lit(True)), _INSTANT)
+    timeline = Timeline.of(marked, ["unique_id"], "publish_time", sized_by=requests)
 
     ran_at = F.when(F.col("_runs") | ~has_minimum_period(), published)
     decision = F.when(is_too_soon(F.col("last_run_at"), published), "throttled").otherwise("run")
-    return timeline.with_running(marked, then_by=["message_id"], last_run_at=(F.max, ran_at)).select(
+    return timeline.with_running(then_by=["message_id"], last_run_at=(F.max, ran_at)).rows.select(
         "unique_id", "message_id", published, decision.alias("decision"), "last_run_at"
     )
 
 
-def _run_times(times: DataFrame, timeline: Timeline) -> DataFrame:
+def _run_times(times: DataFrame) -> DataFrame:
     """The request times at which each model runs."""
     busy = times.groupBy("unique_id").count().where(F.col("count") > max_rows_per_key(times.sparkSession))
     if busy.isEmpty():
         return _follow_in_one_pass(times)
     ordinary_runs = _follow_in_one_pass(lookup(times, busy, "unique_id", "left_anti"))
-    return ordinary_runs.union(_follow_by_doubling(lookup(times, busy, "unique_id", "left_semi"), timeline))
+    return ordinary_runs.union(_follow_by_doubling(lookup(times, busy, "unique_id", "left_semi")))
 
 
 def _follow_in_one_pass(times: DataFrame) -> DataFrame:
@@ -59,16 +59,13 @@ def _follow_in_one_pass(times: DataFrame) -> DataFrame:
     return gathered.select("unique_id", F.explode(chain).alias("publish_time"))
 
 
-def _follow_by_doubling(times: DataFrame, timeline: Timeline) -> DataFrame:
+def _follow_by_doubling(times: DataFrame) -> DataFrame:
     """Point every time at the one that would run next, then double the pointers' reach each pass."""
     times = materialize(times.distinct())
-    due = times.select(
-        "unique_id",
-        F.col("publish_time").alias("_from"),
-        plus_micros(F.col("publish_time"), _period_micros()).alias("publish_time"),
-    )
-    linked = timeline.with_first_from(due, times.withColumnRenamed("publish_time", "_next"), "_next")
-    pointers = linked.select("unique_id", F.col("_from").alias("publish_time"), "_next").dropna()
+    due = times.withColumn("_due", plus_micros(F.col("publish_time"), _period_micros()))
+    candidates = times.withColumnRenamed("publish_time", "_next")
+    linked = Timeline.of(due, ["unique_id"], "_due").with_first_from(candidates, "_next")
+    pointers = linked.rows.select(*_INSTANT, "_next").dropna()
     runs = times.groupBy("unique_id").agg(F.min("publish_time").alias("publish_time"))
     while not (pointers := materialize(pointers)).isEmpty():
         runs = materialize(runs.union(lookup(pointers, runs, _INSTANT, "left_semi").select("unique_id", "_next")))

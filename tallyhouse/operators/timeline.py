@@ -1,19 +1,20 @@
 """Windows over each key's rows in time order, safe against hot keys.
 
-A plain window sorts all rows of a key in one task. Here the rows of hot keys are cut, at quantiles
-of their times, into slices that are worked on side by side and connected through a few rows each.
-Where no key is hot, which is the usual case, every operation is a plain window and consecutive ones
-share a single shuffle.
+A plain window sorts all rows of a key in one task. A ``Timeline`` leaves that to the ordinary keys,
+whose consecutive windows share a single shuffle. The rows of hot keys, if there are any, take a
+costlier way of their own: they are cut at quantiles of their times into slices, which are worked on
+side by side and connected through a few rows each.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import EPOCH, instant, micros_between
+from tallyhouse.functions.times import EPOCH, instant, seconds_between
 from tallyhouse.operators.skew import hot_keys
 from tallyhouse.sources.workspace import materialize
 
@@ -22,115 +23,126 @@ _SLICES_PER_TASK = 8
 # An aggregate that can be taken in steps (F.max, F.min or F.sum), and the value to take it of.
 Fold = tuple[Callable[[str], Column], Column]
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """The order of the rows of each ``key`` by the non-null timestamp ``time``."""
+    """Rows that are ordered, within each ``key``, by the non-null timestamp ``time``."""
 
     key: Sequence[str]
     time: str
+    ordinary: DataFrame
+    hot: DataFrame | None = None
     is_hot: Column | None = None
-    slicer: Bucketizer | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[str], time: str) -> "Timeline":
-        """Find the hot keys of ``rows``. The result also serves for whatever is distilled from them."""
-        is_hot = hot_keys(rows, key)
+    def of(cls, rows: DataFrame, key: Sequence[str], time: str, sized_by: DataFrame | None = None) -> "Timeline":
+        """Set the rows of hot keys apart. Keys are measured in ``sized_by`` if given, else in ``rows``."""
+        is_hot = hot_keys(rows if sized_by is None else sized_by, key)
         if is_hot is None:
-            return cls(key, time)
-        slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cuts = QuantileDiscretizer(numBuckets=slices, relativeError=0.5 / slices, inputCol="_at", outputCol="_slice")
-        return cls(key, time, is_hot, cuts.fit(rows.where(is_hot).select(_as_number(time).alias("_at"))))
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """One of the rows of each key and time."""
-        if self.is_hot is not None:
-            return rows.dropDuplicates([*self.key, self.time])
+            return cls(key, time, rows)
+        return cls(key, time, rows.where(~is_hot), rows.where(is_hot), is_hot)
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, with whatever has been added to them."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def distinct(self) -> "Timeline":
+        """Keep one of the rows of each key and time."""
         earlier = F.lag(self.time).over(Window.partitionBy(*self.key).orderBy(self.time))
-        return rows.withColumn("_is_new", ~earlier.eqNullSafe(F.col(self.time))).where("_is_new").drop("_is_new")
+        is_new = ~earlier.eqNullSafe(F.col(self.time))
+        return self._advance(
+            ordinary=lambda rows: rows.withColumn("_is_new", is_new).where("_is_new").drop("_is_new"),
+            hot=lambda rows: rows.dropDuplicates([*self.key, self.time]),
+        )
 
-    def per_instant(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """The ``aggregates`` of the rows of each key and time."""
-        if self.is_hot is None:
-            rows = rows.repartition(*self.key)
-        return rows.groupBy(*self.key, self.time).agg(*aggregates)
+    def per_instant(self, *aggregates: Column) -> "Timeline":
+        """Replace the rows of each key and time by their ``aggregates``."""
+        return self._advance(
+            ordinary=lambda rows: rows.repartition(*self.key).groupBy(*self.key, self.time).agg(*aggregates),
+            hot=lambda rows: rows.groupBy(*self.key, self.time).agg(*aggregates),
+        )
 
-    def with_neighbours(self, rows: DataFrame, columns: Sequence[str], **offsets: int) -> DataFrame:
+    def with_neighbours(self, columns: Sequence[str], **offsets: int) -> "Timeline":
         """Add, under each name, the row that many places later (or earlier, if negative).
 
-        It is a struct of the time and ``columns``, and null if the key has no such row. ``rows``
-        must have one row per key and time.
+        It is a struct of the time and ``columns``, and null if the key has no such row. There must
+        be only one row per key and time.
         """
         content = F.struct(self.time, *columns)
         whole_key = Window.partitionBy(*self.key).orderBy(self.time)
-        if self.is_hot is None:
+        in_slice = Window.partitionBy(*self.key, "_slice").orderBy(self.time)
+
+        def plain(rows: DataFrame) -> DataFrame:
             return rows.withColumns({name: F.lead(content, n).over(whole_key) for name, n in offsets.items()})
 
-        # Only the rows at either end of a slice can have, or be, a neighbour in another slice.
-        in_slice = Window.partitionBy(*self.key, "_slice").orderBy(self.time)
-        reach = max(map(abs, offsets.values()))
-        at_end = F.lag(self.time, reach).over(in_slice).isNull() | F.lead(self.time, reach).over(in_slice).isNull()
-        found = self._sliced(rows).withColumns(
-            {
-                "_at_border": F.col("_slice").isNotNull() & at_end,
-                **{name: F.lead(content, n).over(in_slice) for name, n in offsets.items()},
-            }
-        )
-        completed = found.where("_at_border").withColumns(
-            {name: F.coalesce(name, F.lead(content, n).over(whole_key)) for name, n in offsets.items()}
-        )
-        return found.where(~F.col("_at_border")).union(completed).drop("_slice", "_at_border")
+        def by_slices(rows: DataFrame) -> DataFrame:
+            """Only the rows at either end of a slice can have, or be, a neighbour in another slice."""
+            reach = max(map(abs, offsets.values()))
+            at_end = F.lag(self.time, reach).over(in_slice).isNull() | F.lead(self.time, reach).over(in_slice).isNull()
+            inside = {name: F.lead(content, n).over(in_slice) for name, n in offsets.items()}
+            across = {name: F.coalesce(name, F.lead(content, n).over(whole_key)) for name, n in offsets.items()}
+            found = _sliced(rows, self.time).withColumns({"_at_end": at_end, **inside})
+            completed = found.where("_at_end").withColumns(across)
+            return found.where("NOT _at_end").union(completed).drop("_slice", "_at_end")
+
+        return self._advance(plain, by_slices)
 
-    def with_running(self, rows: DataFrame, then_by: Sequence[str] = (), **folds: Fold) -> DataFrame:
+    def with_running(self, then_by: Sequence[str] = (), **folds: Fold) -> "Timeline":
         """Add, under each name, a fold over all earlier rows of the key; null for its first row.
 
         The columns ``then_by`` put rows of equal time in order.
         """
-        return self._sweep(rows, folds, F.asc, then_by)
+        return self._sweep(folds, F.asc, then_by)
 
-    def with_last_before(self, rows: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
+    def with_last_before(self, marks: DataFrame, mark: str) -> "Timeline":
         """Add to each row the greatest timestamp ``mark`` of its key that lies strictly before it."""
-        return self._with_nearest(rows, marks, mark, F.max, F.asc)
+        return self._with_nearest(marks, mark, F.max, F.asc)
 
-    def with_first_from(self, rows: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
+    def with_first_from(self, marks: DataFrame, mark: str) -> "Timeline":
         """Add to each row the least timestamp ``mark`` of its key that lies at or after it."""
-        return self._with_nearest(rows, marks, mark, F.min, F.desc)
+        return self._with_nearest(marks, mark, F.min, F.desc)
 
-    def _with_nearest(
-        self, rows: DataFrame, marks: DataFrame, mark: str, nearest: Callable, direction: Callable
-    ) -> DataFrame:
+    def _with_nearest(self, marks: DataFrame, mark: str, nearest: Callable, direction: Callable) -> "Timeline":
         """Interleave rows and marks, a mark just after the rows of its own time, and sweep over both."""
         marks = marks.select(*self.key, F.col(mark).alias(self.time), F.lit(True).alias("_is_mark"))
-        if self.is_hot is not None:
-            marks = marks.distinct()
-        both = rows.withColumn("_is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
-        fold = (nearest, F.when(F.col("_is_mark"), F.col(self.time)))
-        swept = self._sweep(both, {mark: fold}, direction, ["_is_mark"])
-        return swept.where(~F.col("_is_mark")).drop("_is_mark")
 
-    def _sweep(
-        self, rows: DataFrame, folds: Mapping[str, Fold], direction: Callable, then_by: Sequence[str]
-    ) -> DataFrame:
-        def fold_earlier(frame: DataFrame, group: Sequence[str], *order: Column) -> DataFrame:
-            earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-            return frame.withColumns({name: combine(name).over(earlier) for name, (combine, _) in folds.items()})
+        def interleaved(rows: DataFrame, own_marks: DataFrame) -> DataFrame:
+            return rows.withColumn("_is_mark", F.lit(False)).unionByName(own_marks, allowMissingColumns=True)
 
-        values = rows.withColumns({name: value for name, (_, value) in folds.items()})
+        def without_marks(rows: DataFrame) -> DataFrame:
+            return rows.where("NOT _is_mark").drop("_is_mark")
+
+        both = self._advance(
+            ordinary=lambda rows: interleaved(rows, marks if self.hot is None else marks.where(~self.is_hot)),
+            hot=lambda rows: interleaved(rows, marks.where(self.is_hot).distinct()),
+        )
+        fold = (nearest, F.when(F.col("_is_mark"), F.col(self.time)))
+        return both._sweep({mark: fold}, direction, ["_is_mark"])._advance(without_marks, without_marks)
+
+    def _sweep(self, folds: Mapping[str, Fold], direction: Callable, then_by: Sequence[str]) -> "Timeline":
+        values = {name: value for name, (_, value) in folds.items()}
+        totals = {name: combine(name) for name, (combine, _) in folds.items()}
         order = [direction(column) for column in (self.time, *then_by)]
-        if self.is_hot is None:
-            return fold_earlier(values, self.key, *order)
 
-        # Each slice is headed by an extra row, without a time, that stands for all slices before it.
-        sliced, per_slice = self._sliced(values), [*self.key, "_slice"]
-        totals = [combine(name).alias(name) for name, (combine, _) in folds.items()]
-        heads = fold_earlier(sliced.where(self.is_hot).groupBy(per_slice).agg(*totals), self.key, direction("_slice"))
-        is_row = F.col(self.time).isNotNull()
-        headed = sliced.unionByName(heads, allowMissingColumns=True)
-        return fold_earlier(headed, per_slice, is_row, *order).where(is_row).drop("_slice")
+        def fold_earlier(rows: DataFrame, group: Sequence[str], *by: Column) -> DataFrame:
+            earlier = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+            return rows.withColumns({name: total.over(earlier) for name, total in totals.items()})
+
+        def by_slices(rows: DataFrame) -> DataFrame:
+            """Each slice is headed by an extra row, without a time, that stands for all slices before it."""
+            sliced, per_slice = _sliced(rows.withColumns(values), self.time), [*self.key, "_slice"]
+            summaries = sliced.groupBy(per_slice).agg(*(total.alias(name) for name, total in totals.items()))
+            heads = fold_earlier(summaries, self.key, direction("_slice"))
+            headed, is_row = sliced.unionByName(heads, allowMissingColumns=True), F.col(self.time).isNotNull()
+            return fold_earlier(headed, per_slice, is_row, *order).where(is_row).drop("_slice")
+
+        return self._advance(lambda rows: fold_earlier(rows.withColumns(values), self.key, *order), by_slices)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the ``_slice`` of each row of a hot key. Other rows get null, which is one slice."""
-        return self.slicer.transform(rows.withColumn("_at", F.when(self.is_hot, _as_number(self.time)))).drop("_at")
+    def _advance(self, ordinary: Step, hot: Step) -> "Timeline":
+        return replace(self, ordinary=ordinary(self.ordinary), hot=None if self.hot is None else hot(self.hot))
 
 
 def with_global_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -155,5 +167,11 @@ def with_global_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.join(F.broadcast(shifts), "_range").select(*rows.columns, position.alias("position"))
 
 
-def _as_number(time: str) -> Column:
-    return micros_between(instant(EPOCH), F.col(time)).cast("double")
+def _sliced(rows: DataFrame, time: str) -> DataFrame:
+    """Store ``rows`` and add the number of their ``_slice``. Slices are about equally full."""
+    stored = materialize(rows.withColumn("_at", seconds_between(instant(EPOCH), F.col(time))))
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = stored.approxQuantile("_at", [number / slices for number in range(1, slices)], 0.5 / slices)
+    # Bucketizer needs one finite cut even when there are no rows.
+    borders = sorted({-math.inf, 0.0, *cuts, math.inf})
+    return Bucketizer(splits=borders, inputCol="_at", outputCol="_slice").transform(stored).drop("_at")

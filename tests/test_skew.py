@@ -51,8 +51,7 @@ def test_neighbours_equal_those_in_a_sorted_list(either_spark):
         return other[1:] if other and other[0] == rows[place][0] else (None, None)
 
     table = frame(either_spark, READINGS, rows + rows[:50])
-    timeline = Timeline.measure(table, ["key"], "at")
-    found = timeline.with_neighbours(timeline.distinct(table), ["value"], before=-2, after=1)
+    found = Timeline.of(table, ["key"], "at").distinct().with_neighbours(["value"], before=-2, after=1).rows
     expected = [(*row, *neighbour(place, -2), *neighbour(place, 1)) for place, row in enumerate(rows)]
     assert_rows(found.select(*table.columns, "before.*", "after.*"), expected)
 
@@ -65,8 +64,8 @@ def test_running_folds_cover_exactly_the_earlier_rows(either_spark):
         expected.append((key, at, value, sum(earlier) if earlier else None, max(earlier, default=None)))
 
     table, value = frame(either_spark, READINGS, rows), F.col("value")
-    timeline = Timeline.measure(table, ["key"], "at")
-    assert_rows(timeline.with_running(table, total=(F.sum, value), peak=(F.max, value)), expected)
+    timeline = Timeline.of(table, ["key"], "at")
+    assert_rows(timeline.with_running(total=(F.sum, value), peak=(F.max, value)).rows, expected)
 
 
 def test_nearest_marks_equal_a_search_of_all_marks(either_spark):
@@ -79,9 +78,9 @@ def test_nearest_marks_equal_a_search_of_all_marks(either_spark):
 
     table = frame(either_spark, READINGS, rows)
     marked = frame(either_spark, READINGS, marks).withColumnRenamed("at", "mark")
-    timeline = Timeline.measure(table, ["key"], "at")
-    assert_rows(timeline.with_last_before(table, marked, "mark"), before)
-    assert_rows(timeline.with_first_from(table, marked, "mark"), onward)
+    timeline = Timeline.of(table, ["key"], "at")
+    assert_rows(timeline.with_last_before(marked, "mark").rows, before)
+    assert_rows(timeline.with_first_from(marked, "mark").rows, onward)
 
 
 def test_hot_keys_are_found_and_nothing_is_hot_without_them(lopsided):
@@ -92,13 +91,18 @@ def test_hot_keys_are_found_and_nothing_is_hot_without_them(lopsided):
 
 
 def test_no_task_gets_all_rows_of_a_hot_key(lopsided):
-    timeline = Timeline.measure(lopsided, ["key"], "at")
+    timeline = Timeline.of(lopsided, ["key"], "at")
     assert largest_share(lopsided.repartition("key")) > 1 / 3
-    assert largest_share(timeline.with_neighbours(lopsided, ["id"], before=-1)) < 0.2
-    assert largest_share(timeline.with_running(lopsided, total=(F.sum, F.col("id")))) < 0.2
+    assert largest_share(timeline.with_neighbours(["id"], before=-1).rows) < 0.2
+    assert largest_share(timeline.with_running(total=(F.sum, F.col("id"))).rows) < 0.2
     assert largest_share(gather(lopsided, ["key"]).distinct()) < 0.2
 
 
+def test_a_key_that_is_hot_elsewhere_need_not_occur(lopsided):
+    timeline = Timeline.of(lopsided.where("id = 1"), ["key"], "at", sized_by=lopsided)
+    assert_rows(timeline.with_running(total=(F.sum, F.col("id"))).rows.select("id", "total"), [(1, None)])
+
+
 def test_clustering_splits_even_exact_copies_and_keeps_other_values_together(lopsided):
     arranged = clustered(lopsided.select(F.floor(F.col("key") / 10).alias("key")), ["key"])
     assert largest_share(arranged) < 0.2
