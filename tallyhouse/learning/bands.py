@@ -29,6 +29,7 @@ _SETTLED_MONTHS = 2
 # The versions that a forecast looks back at, newest first.
 _RECENT = ("_back_1", "_back_2", "_back_3", "_back_4")
 
+_KEPT = [*COHORT, "label", "event_month", "all_count"]
 _PEERS = ["label", "_months_old", "_record"]
 
 
@@ -50,16 +51,15 @@ def flag_next_runs(history: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _next_runs(history: DataFrame, batches: DataFrame) -> DataFrame:
-    """The rows of each snapshot's first waiting run."""
+    """The distinct rows of each snapshot's first waiting run."""
     first = pending_runs(history, batches).groupBy("snapshot_name").agg(F.min("updated_at").alias("updated_at"))
-    return lookup(batches, first, ["snapshot_name", "updated_at"], "left_semi")
+    return lookup(batches.select(*_KEPT, "updated_at").distinct(), first, ["snapshot_name", "updated_at"], "left_semi")
 
 
 def _with_recent_versions(history: DataFrame, upcoming: DataFrame) -> DataFrame:
     """The stored and the upcoming (``_is_next``) versions that have earlier ones, together with those."""
-    shown = [*COHORT, "label", "event_month", "all_count"]
-    versions = history.select(*shown, "valid_from", F.lit(False).alias("_is_next"))
-    versions = versions.union(upcoming.select(*shown, "updated_at", F.lit(True)).distinct())
+    versions = history.select(*_KEPT, "valid_from", F.lit(False).alias("_is_next"))
+    versions = versions.union(upcoming.select(*_KEPT, "updated_at", F.lit(True)))
     timeline = Timeline.of(versions, COHORT, "valid_from", sized_by=history).distinct()
     offsets = {name: -steps for steps, name in enumerate(_RECENT, start=1)}
     return timeline.with_neighbours(["all_count"], **offsets).rows.where(F.col(_RECENT[0]).isNotNull())

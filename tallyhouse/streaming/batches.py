@@ -42,8 +42,9 @@ def days_in(rows: DataFrame, time: Column) -> list[str]:
 
 
 def add_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str], time: Column, days: Collection[str]) -> None:
-    """Add the rows, all from ``days``, whose key is not stored yet. Copies share their time."""
-    unseen = rows.dropDuplicates(list(key))
-    if table.exists:
-        unseen = unseen.join(table.read(days), list(key), "left_anti").select(*rows.columns)
+    """Add those of the distinct ``rows``, all from ``days``, whose key is not stored yet.
+
+    Copies share their ``time``, so only those days are searched.
+    """
+    unseen = rows.join(table.read(days), list(key), "left_anti").select(rows.columns) if table.exists else rows
     table.write(unseen, day_text(time))

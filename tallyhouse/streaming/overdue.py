@@ -69,11 +69,12 @@ def start_overdue_stream(
         request_days = {_shifted(day, -offset) for day in batch_days for offset in reach}
         build_days = {_shifted(day, offset) for day in request_days for offset in reach}
 
-        new_builds = batch.where(started.isNotNull()).select(*results.columns)
+        new_builds = batch.where(started.isNotNull()).select(*results.columns).distinct()
         add_unseen(builds, new_builds, results.columns, started, batch_days)
-        arrived = of_requestable_models(batch.where(started.isNull()).select(*requests.columns), nodes)
-        waiting = arrived.union(overdue.read_or_empty(arrived, request_days).select(*requests.columns))
-        unserved = unserved_requests(waiting.distinct(), builds.read(build_days), patience)
+        arrived = batch.where(started.isNull()).select(*requests.columns)
+        listed = overdue.read_or_empty(arrived, request_days).select(*requests.columns)
+        waiting = of_requestable_models(arrived.union(listed).distinct(), nodes)
+        unserved = unserved_requests(waiting, builds.read(build_days), patience)
         overdue.write(unserved, day_text(published), replacing=request_days)
 
     both = requests.unionByName(results, allowMissingColumns=True)

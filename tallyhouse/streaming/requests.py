@@ -25,8 +25,8 @@ def start_request_stream(
             StoredTable(batch.sparkSession, f"{folder}/{name}") for name in ("quarantine", "accepted", "requests")
         )
         days = days_in(batch, due_at)
-        add_unseen(quarantine, unreadable_messages(batch), ["message_id"], due_at, days)
-        asked = batch.where(is_request()).select("message_id", "publish_time", "table_name")
+        add_unseen(quarantine, unreadable_messages(batch).dropDuplicates(["message_id"]), ["message_id"], due_at, days)
+        asked = batch.where(is_request()).select("message_id", "publish_time", "table_name").distinct()
         add_unseen(accepted, of_requestable_models(asked, nodes), ["message_id"], due_at, days)
         per_tick = accepted.read(days).groupBy(due_at.alias("due_at"), "table_name")
         counted = per_tick.agg(

@@ -13,7 +13,7 @@ from tallyhouse.operators.throttle import throttle_requests
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.batches import checkpointed, days_in, for_each_batch
 
-_REQUEST = ["unique_id", "message_id", "publish_time"]
+_REQUEST = ["unique_id", "publish_time", "message_id"]
 
 
 def start_throttle_stream(
@@ -25,36 +25,32 @@ def start_throttle_stream(
     anew from its earliest day on. The table ``clocks`` holds every model's last run of each day,
     from which that replay starts.
     """
+    day = day_text(F.col("publish_time"))
 
     def apply(batch: DataFrame, _: int) -> None:
-        _decide(lookup(batch, requestable_models(nodes), "table_name", "inner"), folder)
+        decisions = StoredTable(batch.sparkSession, f"{folder}/decisions")
+        clocks = StoredTable(batch.sparkSession, f"{folder}/clocks")
+        batch_days = days_in(batch, F.col("publish_time"))
+        first_day = min(batch_days, default=date.max.isoformat())
+        days = {*batch_days, *(part for part in decisions.parts if part >= first_day)}
+
+        models = lookup(batch.select("table_name").distinct(), requestable_models(nodes), "table_name", "inner")
+        arrived = lookup(batch.distinct(), requestable_models(nodes), "table_name", "inner")
+        decided_before = decisions.read_or_empty(arrived.select(*_REQUEST), days)
+        last_runs = _last_requests(clocks.read_or_empty(arrived, set(clocks.parts) - days))
+
+        earlier = lookup(decided_before.select(*_REQUEST).union(last_runs), models, "unique_id", "inner")
+        replayed = arrived.unionByName(earlier).select(*_REQUEST, "min_period_hours").distinct()
+        decided = throttle_requests(replayed).where(day >= first_day)
+        unaffected = lookup(decided_before, models, "unique_id", "left_anti")
+        decisions.write(decided.unionByName(unaffected, allowMissingColumns=True), day, replacing=days)
+
+        runs = decisions.read(days).where(F.col("decision") == "run").withColumn("_day", day)
+        clocks.write(_last_requests(runs, "_day"), day, replacing=days)
 
     return for_each_batch(checkpointed(delivered_requests(messages), folder, every), apply)
 
 
-def _decide(arrived: DataFrame, folder: str) -> None:
-    decisions = StoredTable(arrived.sparkSession, f"{folder}/decisions")
-    clocks = StoredTable(arrived.sparkSession, f"{folder}/clocks")
-    day = day_text(F.col("publish_time"))
-    new_days = days_in(arrived, F.col("publish_time"))
-    first_day = min(new_days, default=date.max.isoformat())
-    days = {*new_days, *(part for part in decisions.parts if part >= first_day)}
-
-    models = arrived.select("unique_id", "min_period_hours").distinct()
-    new = arrived.select(*_REQUEST)
-    settled_clocks = clocks.read_or_empty(new, set(clocks.parts) - days)
-    known = decisions.read_or_empty(new, days)
-    replayed = new.union(known.select(*_REQUEST)).union(_last_requests(settled_clocks)).distinct()
-    decided = throttle_requests(lookup(replayed, models, "unique_id", "inner"))
-    unaffected = lookup(known, models, "unique_id", "left_anti")
-    decisions.write(
-        decided.where(day >= first_day).unionByName(unaffected, allowMissingColumns=True), day, replacing=days
-    )
-
-    runs = decisions.read(days).where(F.col("decision") == "run").withColumn("_day", day)
-    clocks.write(_last_requests(runs, "_day"), day, replacing=days)
-
-
 def _last_requests(requests: DataFrame, *per: str) -> DataFrame:
     last = F.max(F.struct("publish_time", "message_id")).alias("last")
-    return requests.groupBy("unique_id", *per).agg(last).select("unique_id", "last.*").select(*_REQUEST)
+    return requests.groupBy("unique_id", *per).agg(last).select("unique_id", "last.*")
