@@ -7,7 +7,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 from pathlib import Path
 
@@ -155,6 +155,12 @@ def show(spark: SparkSession, options: Options) -> None:
         _deliver(table.read(), options)
 
 
+def expire(spark: SparkSession, options: Options) -> None:
+    """Let stored logs forget the days and runs before a date."""
+    for table in options.tables:
+        StoredTable(spark, table).expire(options.before)
+
+
 def parse_options(argv: Sequence[str] | None) -> Options:
     """The parsed arguments. ``run`` is the function of the chosen command."""
     switch = argparse.BooleanOptionalAction
@@ -227,6 +233,10 @@ def parse_options(argv: Sequence[str] | None) -> Options:
     add("table", help="the folder of the table")
     add("--unused", action="store_true", help="list the folders of replaced and unfinished writes")
 
+    add = command(expire)
+    add("tables", nargs="+", help="the folders of the tables")
+    add("--before", type=date.fromisoformat, required=True, help="the first day to keep")
+
     return parser.parse_args(argv)
 
 

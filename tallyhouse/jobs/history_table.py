@@ -6,11 +6,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_start, run_key
+from tallyhouse.functions.times import day_text, month_start, run_key
 from tallyhouse.operators import history
 from tallyhouse.sources.stored import StoredTable
 
 _OPEN = "open"
+_CLOSED = "closed-"
 _LAST_RUN = "last_run"
 
 
@@ -66,12 +67,12 @@ class HistoryTable:
     def prune(self, today: date, months: int = history.RETENTION_MONTHS) -> None:
         """Remove the versions that were closed more than ``months`` calendar months before ``today``."""
         cutoff = history.retention_cutoff(today, months)
-        cutoff_month = cutoff.replace(day=1).isoformat()
-        affected = [part for part in self._table.parts if part != _OPEN and part < cutoff.isoformat()]
+        cutoff_month = f"{_CLOSED}{cutoff.replace(day=1)}"
+        affected = [part for part in self._table.parts if part != _OPEN and part < f"{_CLOSED}{cutoff}"]
         if affected:
             survivors = history.prune(self._table.read({cutoff_month}.intersection(affected)), cutoff)
             self._table.write(survivors, _part(), replacing=affected)
 
 
 def _part() -> Column:
-    return F.coalesce(month_start(F.col("valid_to")).cast("string"), F.lit(_OPEN))
+    return F.coalesce(F.concat(F.lit(_CLOSED), day_text(month_start(F.col("valid_to")))), F.lit(_OPEN))

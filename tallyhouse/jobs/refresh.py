@@ -20,6 +20,8 @@ from tallyhouse.sources.workspace import materialize
 # Gets the decisions to run, each with its ``table_name``, and the time of the run.
 Rebuild = Callable[[DataFrame, datetime], None]
 
+_LAST_RUN = "last_run"
+
 
 class RefreshJob:
     """One refresh schedule, and the tables that it keeps in a folder of its own.
@@ -89,7 +91,7 @@ class RefreshJob:
     @property
     def _pulled_through(self) -> datetime:
         """The last tick for which messages have been pulled."""
-        return datetime.fromisoformat(self.pulled.parts[-1]) if self.pulled.exists else datetime.min
+        return datetime.fromisoformat(self.pulled.notes[_LAST_RUN]) if self.pulled.exists else datetime.min
 
     def _unseen(self, messages: DataFrame) -> DataFrame:
         """The messages that no earlier run has taken. Runs from before the oldest of them are not read."""
@@ -101,13 +103,14 @@ class RefreshJob:
 
     def _pull(self, routed: DataFrame, ticks: DataFrame) -> None:
         """Record routed messages as the work of one run, which is named after the last of ``ticks``."""
-        last_tick = ticks.agg(F.max("tick")).first()[0] or self._pulled_through
-        self.pulled.append_once(routed, run_key(last_tick))
+        run = run_key(ticks.agg(F.max("tick")).first()[0] or self._pulled_through)
+        if run != self.pulled.notes.get(_LAST_RUN):
+            self.pulled.write(routed, run, notes={_LAST_RUN: run})
 
     def _work_off(self, decide: Callable[[DataFrame], DataFrame]) -> None:
         """Take every pull that is not yet announced through the remaining steps."""
-        outcome = F.col("outcome")
-        for run in sorted(set(self.pulled.parts) - set(self.events.parts)):
+        outcome, announced_through = F.col("outcome"), self.events.notes.get(_LAST_RUN, "")
+        for run in (part for part in self.pulled.parts if part > announced_through):
             messages = self.pulled.read([run])
             self.quarantine.append_once(unreadable_messages(messages), run)
             refused = messages.where(outcome.isin("unknown_table", "excluded"))
@@ -122,4 +125,4 @@ class RefreshJob:
         if self._rebuild is not None:
             self._rebuild(decisions.where(F.col("decision") == "run"), datetime.fromisoformat(run))
         events = self._publisher.events(decisions.where("announced"), F.col("table_name"), F.col("tick"), ["unique_id"])
-        self.events.write(events, run)
+        self.events.write(events, run, notes={_LAST_RUN: run})

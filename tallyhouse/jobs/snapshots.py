@@ -62,10 +62,14 @@ def check_snapshot(history: HistoryTable, monitor: Monitor, run_at: datetime, st
 
 
 def run_snapshot_and_checks(rows: DataFrame, monitor: Monitor, run_at: datetime, folder: str) -> CheckResult:
-    """Snapshot, merge, prune and check in one go, with the tables ``history`` and ``failures`` in ``folder``."""
-    history = HistoryTable(rows.sparkSession, f"{folder}/history")
+    """Snapshot, merge, prune and check in one go.
+
+    The tables ``history`` and ``failures`` lie under the monitor's name, so monitors can share ``folder``.
+    """
+    spark, own_folder = rows.sparkSession, f"{folder}/{monitor.name}"
+    history = HistoryTable(spark, f"{own_folder}/history")
     run_snapshot(rows, monitor, run_at, history)
-    return check_snapshot(history, monitor, run_at, StoredTable(rows.sparkSession, f"{folder}/failures"))
+    return check_snapshot(history, monitor, run_at, StoredTable(spark, f"{own_folder}/failures"))
 
 
 def run_incremental_count(rows: DataFrame, spec: SnapshotSpec, run_at: datetime, folder: str) -> None:

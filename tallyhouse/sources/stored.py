@@ -9,7 +9,8 @@ was. Nothing is ever deleted here: ``unused_folders`` tells housekeeping what ma
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,8 +77,10 @@ class StoredTable:
         """The rows of the table, or of some of its parts. Later writes do not change them."""
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been stored in {self._folder.path}.")
-        schema = StructType.fromJson(self._commit.schema)
-        return self._spark.read.schema(schema).parquet(*self.folders(parts))
+        schema, folders = StructType.fromJson(self._commit.schema), self.folders(parts)
+        if not folders:
+            return self._spark.createDataFrame([], schema).where("false")
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def read_or_empty(self, like: DataFrame, parts: Collection[str] | None = None) -> DataFrame:
         """As ``read``, but a table that does not exist yet has the columns of ``like`` and no rows."""
@@ -96,14 +99,11 @@ class StoredTable:
         if kept:
             earlier = StructType.fromJson(self._commit.schema)
             fields += [column for column in earlier if column.name not in rows.columns]
-        commit = _Commit(
-            number=self._commit.number + 1,
+        self._publish(
             schema=StructType(fields).jsonValue(),
             part_of_folder=kept | self._write_folders(rows, part),
             notes={**self.notes, **(notes or {})},
         )
-        self._folder.create_text(f"commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
-        self._commit = commit
 
     def overwrite(
         self, rows: DataFrame, part: Column | str = _ONLY_PART, notes: Mapping[str, str] | None = None
@@ -118,6 +118,18 @@ class StoredTable:
             self.write(rows, part)
         return self.read([part])
 
+    def expire(self, before: date) -> None:
+        """Drop the parts whose names start with an earlier day or run time. Notes are kept."""
+        listed = self._commit.part_of_folder
+        kept = {name: part for name, part in listed.items() if _day_of(part) >= before}
+        if kept != listed:
+            self._publish(part_of_folder=kept)
+
+    def _publish(self, **changes: dict) -> None:
+        commit = replace(self._commit, number=self._commit.number + 1, **changes)
+        self._folder.create_text(f"commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+        self._commit = commit
+
     def _write_folders(self, rows: DataFrame, part: Column | str) -> dict[str, str]:
         name = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{name}"
@@ -127,3 +139,11 @@ class StoredTable:
         rows.withColumn(_PART_COLUMN, part).write.partitionBy(_PART_COLUMN).parquet(path)
         children = self._folder.names_in(name)
         return {f"{name}/{child}": unquote(child.partition("=")[2]) for child in children}
+
+
+def _day_of(part: str) -> date:
+    """The day that a part is named after. A part with another kind of name never gets old."""
+    try:
+        return datetime.fromisoformat(part.partition(" ")[0]).date()
+    except ValueError:
+        return date.max

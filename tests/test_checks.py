@@ -1,5 +1,6 @@
 """Drift rules, their defaults, and the jobs that store what fails."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -104,9 +105,10 @@ def test_a_monitor_passes_its_first_run_and_survives_stops_in_the_second(spark,
     check = Check("total", {"all_count": (50, None)}, ["all_count"], all_not_decreased=True)
     monitor = Monitor("sales", SnapshotSpec({"total": []}), [check])
     assert run_snapshot_and_checks(spark.range(9), monitor, april(1), tmp_path).passed
+    assert run_snapshot_and_checks(spark.range(1), replace(monitor, name="other"), april(2), tmp_path).passed
 
     result = retried_through_stops(lambda: run_snapshot_and_checks(spark.range(4), monitor, april(2), tmp_path))
     failures = result.failures.select("rule", "previous_value", "current_value")
     assert_rows(failures, [("limit_range", 9, 4), ("not decreased", 9, 4)])
-    versions = HistoryTable(spark, tmp_path / "history").read().select("all_count", "valid_from", "valid_to")
+    versions = HistoryTable(spark, tmp_path / "sales/history").read().select("all_count", "valid_from", "valid_to")
     assert_rows(versions, [(9, april(1), april(2)), (4, april(2), None)])

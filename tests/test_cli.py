@@ -34,7 +34,7 @@ def test_snapshot_fails_once_the_table_has_shrunk(run, stored, awkward_dir):
     settings = "--monitor {examples}/monitor.json --store {store}"
     assert run(f"snapshot {{data}}/member_events.parquet {settings} --at 2025-04-29") == 0
     assert run(f"snapshot {awkward_dir}/member_events.parquet {settings} --at 2025-04-30T02:00+02:00") == 1
-    compared = stored("failures").select("previous_from", "current_from").dropna().distinct()
+    compared = stored("member_events_ctl_snapshot/failures").select("previous_from", "current_from").dropna().distinct()
     assert_rows(compared, [(april(29), april(30))])
 
 
@@ -61,6 +61,14 @@ def test_refresh_announces_nothing_later_than_its_run_time(run, stored, schedule
     assert max(event.publish_time for event in events) <= april(15)
 
 
+def test_expired_events_are_not_announced_again(run, stored):
+    refresh = "refresh hourly --data {data} --store {store} --at 2025-04-15"
+    run(refresh)
+    assert run("expire {store}/hourly/events {store}/hourly/decisions --before 2025-04-16") == 0
+    run(refresh)
+    assert stored("hourly/events").isEmpty()
+
+
 def test_build_and_cleanup_share_the_catalog(run, spark, sample_dir, tmp_path):
     (tmp_path / "project.json").write_text((EXAMPLES / "project.json").read_text().replace("data/", f"{sample_dir}/"))
     assert run("build {store}/project.json --store {store}") == 0

@@ -97,7 +97,7 @@ def test_pruning_is_all_or_nothing_and_spares_open_versions_and_the_cutoff(spark
     long_ago, cutoff = datetime(2020, 1, 1), datetime(2025, 2, 28)
     ends = [None, cutoff, april(1), datetime(2025, 2, 27, 23, 59, 59, 999_999), datetime(2025, 1, 31)]
     history.replace(frame(spark, "counter_history", [version(n, long_ago, end, 1) for n, end in enumerate(ends)]))
-    later_month = StoredTable(spark, tmp_path).folders(["2025-04-01"])
+    (later_month,) = StoredTable(spark, tmp_path).folders(["closed-2025-04-01"])
 
     with stopped_before_commit():
         history.prune(date(2025, 4, 30))
@@ -106,7 +106,7 @@ def test_pruning_is_all_or_nothing_and_spares_open_versions_and_the_cutoff(spark
     for _ in range(2):
         history.prune(date(2025, 4, 30))
         assert_rows(history.read().select("valid_to"), [(None,), (cutoff,), (april(1),)])
-    assert StoredTable(spark, tmp_path).folders(["2025-04-01"]) == later_month
+    assert StoredTable(spark, tmp_path).folders(["closed-2025-04-01"]) == [later_month]
 
 
 @pytest.mark.parametrize(

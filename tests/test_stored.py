@@ -1,14 +1,16 @@
 """Stored tables and the shared working folder."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import run_key
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import materialize, new_folder, shared_root
-from tests.building import frame
+from tests.building import april, frame
 from tests.comparing import assert_rows
 
 
@@ -50,6 +52,16 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert StoredTable(spark, tmp_path).parts == ["first"]
 
 
+def test_only_parts_named_after_earlier_days_expire(spark, tmp_path):
+    old = ["2025-04-01", run_key(april(1, 23)), f"{run_key(april(1))} sales"]
+    kept = ["2025-04-02", run_key(april(2)), "closed-2020-01-01", "open"]
+    table = StoredTable(spark, tmp_path)
+    table.write(frame(spark, "name string", zip(old + kept)), F.col("name"), notes={"run": "1"})
+    table.expire(before=date(2025, 4, 2))
+    assert_rows(StoredTable(spark, tmp_path).read(), zip(kept))
+    assert table.notes == {"run": "1"}
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()
