@@ -1,4 +1,4 @@
-"""How likely a task run is to fail, judged only by what was known on the day before it.
+"""How likely a task run is to fail, assessed only by what was known on the day before it.
 
 The base is the task's failure rate so far, shrunk towards that of its kind. Failures also come in
 streaks, so the odds are multiplied by a learned factor for how its last two days with runs went.

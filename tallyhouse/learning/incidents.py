@@ -62,7 +62,7 @@ def drift_incidents(history: DataFrame, nodes: DataFrame, total_limit: float, le
 def drift_failures(history: DataFrame, total_limit: float, level_limit: float) -> DataFrame:
     """Per snapshot and day, the cohorts whose row count drifted, by ``shape``: ``loss`` or ``surge``.
 
-    A vanished cohort is a loss. The current and the last month still fill up and are not judged,
+    A vanished cohort is a loss. The current and the last month still fill up and are not assessed,
     and a count that merely returns to where it stood before a failure is no new one.
     """
     versions = version_timeline(history, "valid_to", "label", "event_month", "all_count").distinct()

@@ -97,7 +97,7 @@ def apply_rules(pairs: DataFrame, in_force: DataFrame, counters: Sequence[str],
 
 
 def find_problems(settings: DataFrame, history: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """Faulty settings, judged as written, and snapshots that nothing checks.
+    """Faulty settings, assessed as written, and snapshots that nothing checks.
 
     ``problem`` is ``unknown_counter``, ``empty_range``, ``swapped_range``, ``unknown_label`` or
     ``no_checks``; ``subject`` is the counter or label concerned.

@@ -1,7 +1,7 @@
 """Drift checks that are given in code or in a settings file.
 
 They run on the output of ``history.state_pairs``. However many checks there are, the pairs are read
-once: every pair is judged by all of them in one projection.
+once: every pair is assessed by all of them in one projection.
 """
 
 import math
@@ -178,14 +178,14 @@ def verdicts(history: DataFrame, checks: Sequence[Check], today: Column) -> Data
         F.when(check.covers(), outcome(number, _any_failed(check.rules()).eqNullSafe(True)))
         for number, check in enumerate(checks)
     ]
-    judged = _report(pairs, today, ["snapshot_name"], outcomes, outcome(0, F.lit(False)))
+    assessed = _report(pairs, today, ["snapshot_name"], outcomes, outcome(0, F.lit(False)))
     titles = F.lit([check.title for check in checks]).cast("array<string>")
     every_check = F.posexplode(titles).alias("_check", "_title")
     return (
         history.select("snapshot_name")
         .distinct()
         .select("snapshot_name", every_check)
-        .unionByName(judged, allowMissingColumns=True)
+        .unionByName(assessed, allowMissingColumns=True)
         .groupBy("snapshot_name", "_check")
         .agg(F.count("_failed").alias("checked"), F.count_if("_failed").alias("failures"))
         .select(

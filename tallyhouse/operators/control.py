@@ -71,18 +71,17 @@ def partial_counters(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
     task merges its values into words before the shuffle, which shrinks runs of consecutive ids up
     to 64 times. The shuffle is by cohort and word, so even the grand total is spread over all tasks.
     """
-    words, counters = [], {}
+    words, bits, counters = {}, {}, {}
     for name in spec.distinct:
         value, word, bit = spec.value(name), f"_word_{name}", f"_bit_{name}"
-        keyed = keyed.withColumns(dict(zip((word, bit), _word_and_bit(value, keyed.select(value).schema[0].dataType))))
+        words[word], bits[bit] = _word_and_bit(value, keyed.select(value).schema[0].dataType)
         counters[name] = F.when(F.grouping(word) == 0, F.bit_count(F.bit_or(bit))).otherwise(0)
-        words.append(word)
 
     # Rows can be counted along with the first counter's words. Other aggregates need the whole cohort.
-    splits = words if words and not spec.aggregates else ["_whole", *words]
+    splits = list(words) if words and not spec.aggregates else ["_whole", *words]
     for name, aggregate in {ROW_COUNT: "count(*)", **spec.aggregates}.items():
         counters[name] = F.when(F.grouping(splits[0]) == 0, F.expr(aggregate))
-    return group_by_levels(keyed.withColumn("_whole", F.lit(True)), spec, counters, splits)
+    return group_by_levels(keyed.withColumns({**words, **bits, "_whole": F.lit(True)}), spec, counters, splits)
 
 
 def _word_and_bit(value: Column, data_type: DataType) -> tuple[Column, Column]:

@@ -44,7 +44,7 @@ def merge_state(
     updated_at: str = "updated_at",
     close_deleted: bool = True,
 ) -> DataFrame:
-    """Merge the complete ``state`` of a table, one row per key, into its history.
+    """Merge the complete ``state`` of a table into its history. A key that it holds twice is an error.
 
     A row replaces the open version of its key if its change time is newer, and starts a version if
     none is open. With ``close_deleted``, open versions whose key is gone are closed at ``run_at``.
@@ -53,25 +53,27 @@ def merge_state(
     held = history.where(F.col("valid_to").isNull()).withColumn("_incoming", F.lit(False))
     is_incoming, start = F.col("_incoming"), F.col("valid_from")
     per_key = Window.partitionBy(*key)
-    met = held.unionByName(incoming, allowMissingColumns=True).withColumns(
-        {
-            "_present": F.bool_or(is_incoming).over(per_key),
-            "_incoming_from": F.max(F.when(is_incoming, start)).over(per_key),
-            "_held_from": F.max(F.when(~is_incoming, start)).over(per_key),
-        }
-    )
-    is_newer = F.coalesce(start > F.col("_held_from"), start.isNotNull())
-    end = F.when(F.col("_incoming_from") > start, F.col("_incoming_from"))
+    of_key = {
+        "_arrivals": F.count_if(is_incoming).over(per_key),
+        "_incoming_from": F.max(F.when(is_incoming, start)).over(per_key),
+        "_held_from": F.max(F.when(~is_incoming, start)).over(per_key),
+    }
+    both = held.unionByName(incoming, allowMissingColumns=True).withColumns(of_key)
+
+    repeated = F.raise_error(F.concat(F.lit("The state repeats the key "), F.to_json(F.struct(*key))))
+    end = F.when(F.col("_arrivals") > 1, repeated).when(F.col("_incoming_from") > start, F.col("_incoming_from"))
     if close_deleted:
-        end = end.when(~F.col("_present"), F.greatest(instant(run_at), start))
-    merged = met.where(~is_incoming | is_newer).withColumn("valid_to", end)
-    return history.where(F.col("valid_to").isNotNull()).unionByName(
-        merged.drop("_incoming", "_present", "_incoming_from", "_held_from"), allowMissingColumns=True
-    )
+        end = end.when(F.col("_arrivals") == 0, F.greatest(instant(run_at), start))
+    is_newer = F.coalesce(start > F.col("_held_from"), start.isNotNull())
+    merged = both.where(~is_incoming | is_newer).withColumn("valid_to", end).drop("_incoming", *of_key)
+    return history.where(F.col("valid_to").isNotNull()).unionByName(merged, allowMissingColumns=True)
 
 
 def run_periods(runs: DataFrame) -> DataFrame:
-    """Each distinct run (``snapshot_name``, ``updated_at``), with the time of the next as ``valid_to``."""
+    """Each distinct run (``snapshot_name``, ``updated_at``), with the time of the next as ``valid_to``.
+
+    However many rows a snapshot has, the window sees only as many as it was scheduled to run.
+    """
     next_run = F.lead("updated_at").over(Window.partitionBy("snapshot_name").orderBy("updated_at"))
     return runs.select("snapshot_name", "updated_at").distinct().withColumn("valid_to", next_run)
 

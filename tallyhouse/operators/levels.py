@@ -22,7 +22,7 @@ class SnapshotSpec:
         distinct: Columns whose distinct non-null values are counted, under their own name.
         computed: Expressions that stand in for grouping or counted columns of that name.
         aggregates: Further counters, each an aggregate expression under its name.
-        filters: Conditions that a row must all meet, each judged on its own.
+        filters: Conditions that a row must all meet, each assessed on its own.
     """
 
     levels: Mapping[str, Sequence[str]]

@@ -54,7 +54,7 @@ def full_refresh_decisions(nodes: DataFrame, task_runs: DataFrame, now: datetime
     """
     tasks = nodes.where(is_built()).withColumn("task_id", daily_task_id(F.col("node_name")))
     last_success = F.when(is_model(), F.col("last_success"))
-    judged = materialize(
+    assessed = materialize(
         lookup(tasks, last_successes(task_runs, "task_id"), "task_id").select(
             "unique_id",
             F.col("node_name").alias("table_name"),
@@ -65,7 +65,7 @@ def full_refresh_decisions(nodes: DataFrame, task_runs: DataFrame, now: datetime
             is_too_soon(last_success, instant(now)).alias("_throttled"),
         )
     )
-    scheduled = judged.where(~F.col("_excluded"))
+    scheduled = assessed.where(~F.col("_excluded"))
     with_parents = dependency_edges(scheduled).select(F.col("target").alias("node"))
     roots = scheduled.select(F.col("unique_id").alias("node")).join(with_parents, "node", "left_anti")
     triggered = reach(roots, dependency_edges(scheduled, scheduled.where(~F.col("_throttled"))))
@@ -75,7 +75,7 @@ def full_refresh_decisions(nodes: DataFrame, task_runs: DataFrame, now: datetime
         .when(F.col("_throttled"), "throttled")
         .otherwise("run")
     )
-    placed = judged.join(triggered.withColumnRenamed("node", "unique_id"), "unique_id", "left")
+    placed = assessed.join(triggered.withColumnRenamed("node", "unique_id"), "unique_id", "left")
     return placed.select("unique_id", "table_name", "last_success", *_verdict(decision))
 
 

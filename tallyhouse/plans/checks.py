@@ -51,7 +51,7 @@ def out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_too_much(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters that moved by 15 % or more, in cohorts large and varied enough to judge."""
+    """The counters that moved by 15 % or more, in cohorts large and varied enough to assess."""
     check = Check(
         ctl_values_list=COUNTERS,
         all_diff_limit=MONTH_LIMIT,

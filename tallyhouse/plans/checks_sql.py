@@ -124,7 +124,7 @@ WHERE p.label = rules.label
 
 SNAPSHOT_VERDICTS = f"""
 WITH {PAIRS},
-judged AS (
+assessed AS (
     SELECT snapshot_name, p.label, row_id, if(
         p.label = 'total',
         {change("p.all_count", "c.all_count")} >= 0.1 OR {change("p.event_id", "c.event_id")} >= 0.1,
@@ -136,7 +136,7 @@ judged AS (
 SELECT snapshot_name, label, count(row_id) AS checked, count(*) FILTER (failed) AS failures,
        if(failures > 0, 'fail', 'pass') AS verdict
 FROM (SELECT snapshot_name, unnest(['total', 'month']) AS label FROM versions GROUP BY snapshot_name)
-LEFT JOIN judged USING (snapshot_name, label)
+LEFT JOIN assessed USING (snapshot_name, label)
 GROUP BY snapshot_name, label"""
 
 NIGHTLY_FAILURES = f"""

@@ -14,7 +14,7 @@ records AS (
            ] AS f
     FROM owner_csv_lines WHERE line_no <> 1 AND line_text <> ''
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE
         WHEN NOT well_quoted THEN 'bad_quotes'
         WHEN NOT complete THEN 'wrong_field_count'
@@ -38,11 +38,11 @@ OWNER_SEED = f"""
 WITH {_SEED_LINES}
 SELECT file_name, line_no, from_base64(f[1]) AS data_owner_id, f[2] AS owner_name, f[3] AS tier,
        CAST(f[4] AS BIGINT) AS member_quota, CAST(f[5] AS DATE) AS active_since
-FROM judged WHERE rejected_for IS NULL"""
+FROM assessed WHERE rejected_for IS NULL"""
 
 REJECTED_OWNER_LINES = f"""
 WITH {_SEED_LINES}
-SELECT file_name, line_no, line_text, rejected_for FROM judged WHERE rejected_for IS NOT NULL"""
+SELECT file_name, line_no, line_text, rejected_for FROM assessed WHERE rejected_for IS NOT NULL"""
 
 BUILT_WAREHOUSE = f"""
 WITH {LIVE}

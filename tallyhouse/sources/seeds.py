@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.workspace import materialize
 
+_LINE = ("file_name", "line_no", "line_text")
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The column types of a seed, and the form that a value of each must have. Bytes are in base64.
@@ -66,11 +67,7 @@ def parse_lines(lines: DataFrame, column_types: Mapping[str, str], delimiter: st
     ``column_types`` names all fields in order. A field may be wrapped in double quotes, with two
     standing for one inside, and an empty field is null.
     """
-    if len(delimiter) != 1 or delimiter == '"':
-        raise ValueError("The delimiter must be one character, and not a double quote.")
-    if unknown := sorted(set(column_types.values()) - set(VALUE_FORMS)):
-        raise ValueError(f"Seed columns cannot have the types {unknown}; use one of {list(VALUE_FORMS)}.")
-
+    _require_sound(column_types, delimiter)
     separator = f"\\x{{{ord(delimiter):x}}}"
     field = f'"(?:[^"]++|"")*+"|[^"{separator}]*+'
     terminated = F.concat("line_text", F.lit(delimiter))
@@ -86,11 +83,20 @@ def parse_lines(lines: DataFrame, column_types: Mapping[str, str], delimiter: st
         reason = reason.when(text.isNotNull() & value.isNull(), f"bad_value: {name}")
         values.append(value.alias(name))
     # Stored before it is split, or Spark would copy the whole parse into both filters, once per use.
-    parsed = materialize(records.select("file_name", "line_no", "line_text", *values, reason.alias("rejected_for")))
+    parsed = materialize(records.select(*_LINE, *values, reason.alias("rejected_for")))
     is_good = F.col("rejected_for").isNull()
     return SeedRows(parsed.where(is_good).drop("line_text", "rejected_for"), parsed.where(~is_good).drop(*column_types))
 
 
+def _require_sound(column_types: Mapping[str, str], delimiter: str) -> None:
+    if len(delimiter) != 1 or delimiter == '"':
+        raise ValueError("The delimiter must be one character, and not a double quote.")
+    if unknown := sorted(set(column_types.values()) - set(VALUE_FORMS)):
+        raise ValueError(f"Seed columns cannot have the types {unknown}; use one of {list(VALUE_FORMS)}.")
+    if taken := sorted({*_LINE, "rejected_for"}.intersection(column_types)):
+        raise ValueError(f"Seed columns cannot be named {taken}; the load adds columns of those names.")
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -95,12 +95,9 @@ class StoredTable:
     ) -> None:
         """In one step, drop the parts in ``replacing`` and add ``rows`` to theirs."""
         kept = {name: old for name, old in self._commit.part_of_folder.items() if old not in replacing}
-        fields = list(rows.schema)
-        if kept:
-            earlier = StructType.fromJson(self._commit.schema)
-            fields += [column for column in earlier if column.name not in rows.columns]
+        schema = _united(rows.schema, StructType.fromJson(self._commit.schema)) if kept else rows.schema
         self._publish(
-            schema=StructType(fields).jsonValue(),
+            schema=schema.jsonValue(),
             part_of_folder=kept | self._write_folders(rows, part),
             notes={**self.notes, **(notes or {})},
         )
@@ -141,6 +138,16 @@ class StoredTable:
         return {f"{name}/{child}": unquote(child.partition("=")[2]) for child in children}
 
 
+def _united(new: StructType, earlier: StructType) -> StructType:
+    """Columns may come and go, but earlier files could not be read if one changed its type."""
+    types = {column.name: column.dataType.simpleString() for column in new}
+    for column in earlier:
+        stored_type = column.dataType.simpleString()
+        if types.get(column.name, stored_type) != stored_type:
+            raise ValueError(f"The column {column.name} is stored as {stored_type}, not {types[column.name]}.")
+    return StructType([*new, *(column for column in earlier if column.name not in types)])
+
+
 def _day_of(part: str) -> date:
     """The day that a part is named after. A part with another kind of name never gets old."""
     try:

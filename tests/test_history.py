@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.jobs.history_table import HistoryTable
 from tallyhouse.operators.history import retention_cutoff
@@ -71,6 +72,12 @@ def test_a_repeated_or_outdated_run_changes_nothing(history, merge):
     assert_rows(prices(history), [("tea", 1, april(2), None)])
 
 
+def test_a_state_that_repeats_a_key_is_refused(history, merge):
+    with pytest.raises(SparkRuntimeException, match="tea"):
+        merge(april(1), ("tea", 1, april(1)), ("tea", 2, april(1)))
+    assert not history.exists
+
+
 def test_a_column_added_later_is_null_in_earlier_versions(spark, history, merge):
     merge(april(1), ("tea", 1, april(1)))
     merge(april(2), ("tea", 2, april(2)))

@@ -14,6 +14,7 @@ from tallyhouse.operators.messages import (
     pull_batches,
     read_deliveries,
 )
+from tallyhouse.sources.broker import from_records, to_records
 from tallyhouse.sources.stored import StoredTable
 from tests.building import april, frame, request
 from tests.comparing import assert_rows
@@ -88,3 +89,20 @@ def test_an_event_can_be_read_as_a_request(spark):
     assert event.attributes["app-environment"] == "production"
     assert event.attributes["sent-at"] == "2025-04-01T02:03:00+00:00"
     assert_rows(delivered_requests(events).select("table_name"), [('é "q"',)])
+
+
+def test_messages_come_back_unchanged_from_broker_records(spark):
+    sent = request(7, "é", april(1), b"\xff")
+    records = to_records(frame(spark, "refresh_messages", [sent])).selectExpr(
+        "*", "0 AS partition", "7L AS offset", "TIMESTAMP '2025-04-01 00:00:00Z' AS timestamp"
+    )
+    assert from_records(records).first().asDict() == sent
+
+
+def test_records_without_a_value_or_with_repeated_headers_can_be_read(spark):
+    schema = "partition int, offset bigint, value binary, headers array<struct<key: string, value: binary>>"
+    records = frame(spark, schema, [(0, 1, None, None), (1, 1, b"{}", [("a", b"first"), ("a", b"last")])])
+    empty, repeated = from_records(records.withColumn("timestamp", F.current_timestamp())).collect()
+    assert (empty.attributes, empty.payload) == ({}, b"")
+    assert repeated.attributes == {"a": "last"}
+    assert empty.message_id != repeated.message_id

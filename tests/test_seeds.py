@@ -67,7 +67,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     assert_rows(lines, [(number, str(number)) for number in range(1, 3001)] * 2)
 
 
-@pytest.mark.parametrize("column_types, delimiter", [({"a": "geography"}, ","), ({"a": "string"}, '"')])
+@pytest.mark.parametrize(
+    "column_types, delimiter", [({"a": "geography"}, ","), ({"line_no": "bigint"}, ","), ({"a": "string"}, '"')]
+)
 def test_impossible_settings_are_rejected(spark, column_types, delimiter):
     with pytest.raises(ValueError):
         parse_lines(lines_of(spark), column_types, delimiter)

@@ -44,6 +44,14 @@ def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, tmp_path):
     assert StoredTable(spark, tmp_path).notes == {"run": "1"}
 
 
+def test_a_column_cannot_change_its_type_while_earlier_rows_stay(spark, tmp_path):
+    table, texts = StoredTable(spark, tmp_path), spark.sql("SELECT 'a' AS id")
+    table.write(spark.range(1), "first")
+    with pytest.raises(ValueError, match="stored as bigint"):
+        table.write(texts, "second")
+    assert_rows(table.overwrite(texts), [("a",)])
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
     first.append_once(spark.range(1), "first")
