@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
-from tallyhouse.learning.tasks import with_node_kind
-from tallyhouse.operators.skew import lookup
+from tallyhouse.learning.tasks import task_name, with_node_kind
+from tallyhouse.operators.skew import broadcast_if_small, lookup
 from tallyhouse.sources.workspace import materialize
 
 # The failure rate that is assumed without any evidence.
@@ -26,22 +26,25 @@ def predict_failure_risk(task_runs: DataFrame, nodes: DataFrame, trained_until:
     """Learn from the runs that were over before ``trained_until``; give those since then a ``risk``."""
     start, cutoff = F.col("start_date"), instant(trained_until)
     finished = task_runs.where(F.col("state").isin("success", "failed") & start.isNotNull())
-    runs = with_node_kind(finished, nodes).withColumns(
+    runs = finished.withColumns(
         {
+            "task": task_name(),
             "failed": F.col("state") == "failed",
             "day": start.cast("date"),
             "known_at": F.when(F.col("end_date").isNotNull(), F.greatest(start, "end_date")),
         }
     )
-    runs = materialize(lookup(runs, _track_records(runs), ["task", "day"]))
+    runs = materialize(with_node_kind(lookup(runs, _track_records(runs), ["task", "day"]), nodes))
     is_training = F.col("known_at") < cutoff
 
     usual = _shrunk_rate(F.count_if("failed"), F.count("*"), F.lit(DEFAULT_RATE))
-    kinds = runs.where(is_training).groupBy("kind", "dag_id").agg(usual.alias("kind_rate"))
+    kinds = materialize(runs.where(is_training).groupBy("kind", "dag_id").agg(usual.alias("kind_rate")))
     own = _shrunk_rate(F.col("past_failures"), F.col("past_runs"), F.coalesce("kind_rate", F.lit(DEFAULT_RATE)))
-    rated = lookup(runs, kinds, ["kind", "dag_id"]).withColumn("rate", own)
+    rated = lookup(runs, broadcast_if_small(kinds), ["kind", "dag_id"]).withColumn("rate", own)
 
-    scored = lookup(rated.where(start >= cutoff), _streak_factors(rated.where(is_training)), "streak")
+    # A streak is 0, 1 or 2, so at most three rows are broadcast.
+    factors = F.broadcast(_streak_factors(rated.where(is_training)))
+    scored = lookup(rated.where(start >= cutoff), factors, "streak")
     weight = F.col("rate") * F.coalesce("factor", F.lit(1.0))
     return scored.select("task_id", "dag_id", "run_id", "failed", (weight / (weight + 1 - F.col("rate"))).alias("risk"))
 

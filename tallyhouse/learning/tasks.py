@@ -7,9 +7,14 @@ from tallyhouse.functions.nodes import daily_task_id, is_model
 from tallyhouse.operators.skew import lookup
 
 
+def task_name() -> Column:
+    """The name under which both schedules know a task: its id without the group."""
+    return F.substring_index("task_id", ".", -1)
+
+
 def with_node_kind(task_runs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the ``task`` name that both schedules share, and the ``kind`` of node it builds, if known."""
+    """Add the ``task`` name and, if known, the ``kind`` of node that it builds."""
     other_task = F.concat_ws("_", "node_name", "resource_type")
     task = F.when(is_model(), daily_task_id(F.col("node_name"))).otherwise(other_task)
     kinds = nodes.groupBy(task.alias("task")).agg(F.min(F.coalesce("materialized", "resource_type")).alias("kind"))
-    return lookup(task_runs.withColumn("task", F.substring_index("task_id", ".", -1)), kinds, "task")
+    return lookup(task_runs.withColumn("task", task_name()), kinds, "task")

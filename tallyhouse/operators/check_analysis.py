@@ -10,7 +10,6 @@ from tallyhouse.functions.rules import defined_change, reaches_limit, relative_c
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.history import version_timeline
 from tallyhouse.operators.incremental import present_at
-from tallyhouse.operators.skew import lookup
 
 # A quantile estimate is off by at most 1/2000 of the number of values, in rank.
 _QUANTILE_ACCURACY = 2000
@@ -93,9 +92,7 @@ def top_contributors(
     # Spark keeps only the best rows of each task before it shuffles for a ranking that is cut off.
     ranking = Window.partitionBy(time).orderBy(F.abs("change").desc(), F.asc_nulls_last(contributor))
     changed = shares.withColumn("change", current - previous).where(F.col("change") != 0)
-    return (
-        lookup(changed, failing_months, time, "inner")
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= top)
-        .select(time, "rank", contributor, previous, current, "change", "month_change")
+    leaders = changed.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= top)
+    return leaders.join(failing_months, time).select(
+        time, "rank", contributor, previous, current, "change", "month_change"
     )

@@ -94,10 +94,15 @@ def create_table_function(
 def create_owner_filter(spark: SparkSession, table: str, schema: str | None = None) -> None:
     """Create ``tf_<table>(owner_ids)``, which shows only the rows of those owners.
 
-    Owners are given as lower-case hex. Nulls and other spellings match nothing.
+    Owners are given as lower-case hex. Nulls and other spellings match nothing. The bounds change
+    no result, but unlike the list they reach the scan, which can then skip other owners' row groups.
     """
     relation = quoted(table) if schema is None else quoted(schema, table)
-    query = f"SELECT * FROM {relation} WHERE array_contains(owner_ids, lower(hex(data_owner_id)))"
+    well_formed = "regexp_extract_all(array_join(owner_ids, ' '), '(?<![^ ])(?:[0-9a-f]{2})*+(?![^ ])', 0)"
+    query = f"""
+        SELECT * FROM {relation}
+        WHERE data_owner_id >= unhex(array_min({well_formed})) AND data_owner_id <= unhex(array_max({well_formed}))
+          AND array_contains(owner_ids, lower(hex(data_owner_id)))"""
     create_table_function(spark, OWNER_FILTER_PREFIX + table, "owner_ids ARRAY<STRING>", query, schema)
 
 

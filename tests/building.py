@@ -30,13 +30,14 @@ def frame(spark, schema, rows):
 
 
 def add_file(data_dir, name, rows, schema=None):
-    """Add a file to the table ``name``. Streams take a table's files in the order of these calls."""
+    """Add a file, all at once, to the table ``name``. Streams take a table's files in the order of these calls."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number:03d}.parquet"
-    pq.write_table(arrow_table(schema or name, rows), path)
-    os.utime(path, (april(1).timestamp() + number,) * 2)
+    hidden = folder / f"_{number:03d}.parquet"
+    pq.write_table(arrow_table(schema or name, rows), hidden)
+    os.utime(hidden, (april(1).timestamp() + number,) * 2)
+    hidden.rename(folder / f"{number:03d}.parquet")
 
 
 def node(name, *parents, resource_type="model", materialized="table", **columns):

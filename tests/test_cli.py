@@ -1,5 +1,6 @@
 """The commands, with the example settings."""
 
+import json
 import shlex
 from pathlib import Path
 
@@ -61,6 +62,15 @@ def test_refresh_announces_nothing_later_than_its_run_time(run, stored, schedule
     assert max(event.publish_time for event in events) <= april(15)
 
 
+def test_refresh_rebuilds_the_models_of_a_project(run, spark, tmp_path, schema_name):
+    project = {"schema": schema_name, "nodes": [{"kind": "table", "name": "sales", "sql": "SELECT 7 AS n"}]}
+    (tmp_path / "project.json").write_text(json.dumps(project))
+    add_file(tmp_path, "manifest_nodes", [node("sales")])
+    add_file(tmp_path, "task_runs", [])
+    assert run("refresh daily --data {store} --store {store} --project {store}/project.json") == 0
+    assert_rows(spark.table(f"{schema_name}.sales"), [(7,)])
+
+
 def test_expired_events_are_not_announced_again(run, stored):
     refresh = "refresh hourly --data {data} --store {store} --at 2025-04-15"
     run(refresh)

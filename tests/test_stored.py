@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -83,3 +84,10 @@ def test_working_data_goes_to_the_shared_folder(spark):
     kept = materialize(spark.range(3))
     assert any(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*/part-*"))
     assert kept.count() == 3
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session)

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators.levels import SnapshotSpec
 from tallyhouse.plans import streams, streams_sql
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import stream_table
+from tallyhouse.streaming.counters import start_counter_stream
 from tallyhouse.streaming.requests import start_request_stream
 from tests.building import add_file, april, counter_row, frame, node, request, task_run
 from tests.comparing import assert_matches_sql, assert_rows
@@ -66,6 +68,24 @@ def test_batches_are_bounded_and_a_redelivered_message_counts_once(spark, tmp_pa
     assert_rows(StoredTable(spark, tmp_path / "quarantine").read().select("message_id"), [(2,)])
 
 
+def test_a_stream_with_an_interval_keeps_its_table_current(spark, tmp_path):
+    def counters_after(*event_ids):
+        add_file(tmp_path, "member_events", [{"event_id": event_id} for event_id in event_ids])
+        # The first wait may end with a look at the folder that was taken before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return StoredTable(spark, tmp_path / "counters").read()
+
+    add_file(tmp_path, "member_events", [])
+    rows, spec = stream_table(spark, tmp_path, "member_events"), SnapshotSpec({"total": []}, ["event_id"])
+    query = start_counter_stream(rows, spec, tmp_path, every="100 milliseconds")
+    try:
+        assert_rows(counters_after(1, 2, 2), [("total", 3, 2)])
+        assert_rows(counters_after(2, 3, 900), [("total", 6, 4)])
+    finally:
+        query.stop()
+
+
 def test_clocks_outlast_a_restart_and_a_late_request_corrects_them(spark, tmp_path):
     add_file(tmp_path, "manifest_nodes", [node(name, min_period_hours=72.0) for name in ("sales", "stock")])
 

@@ -58,10 +58,18 @@ def test_a_table_function_reads_the_current_rows_and_filters_in_the_scan(warehou
 def test_the_owner_filter_shows_all_columns_of_the_listed_owners(warehouse, source):
     warehouse.build([source, copy_of("staged", "sales", owner_filter=True)], april(1))
     assert_rows(warehouse.sql("SELECT * FROM tf_sales(array('ab', 'ab', NULL))"), [(1, b"\xab", april(1))])
-    for nobody in ("array('AB')", "array(NULL)", "array()", "NULL"):
+    untidy = warehouse.sql("SELECT sale_id FROM tf_sales(array('zz', 'ab', '0', '', 'FF', 'c0 ff'))")
+    assert_rows(untidy, [(1,), (2,)])
+    for nobody in ("array('AB')", "array('ab ab')", "array(NULL)", "array()", "NULL"):
         assert_rows(warehouse.sql(f"SELECT * FROM tf_sales({nobody})"), [])
 
 
+def test_the_owner_filter_reaches_the_scan(warehouse, source):
+    warehouse.build([source, copy_of("staged", "sales", owner_filter=True)], april(1))
+    plan = executed_plan(warehouse.sql("SELECT * FROM tf_sales(array(?))", "ab"))
+    assert "GreaterThanOrEqual(data_owner_id" in plan
+
+
 def test_the_files_of_a_clustered_table_hold_separate_ranges(warehouse):
     warehouse.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     scattered = "SELECT pmod(hash(id), 500) AS client_id FROM range(20000)"
