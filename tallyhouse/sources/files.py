@@ -25,17 +25,25 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(child)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def read_text(self, child: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._at(child))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, child: str, text: str) -> None:
+        """``create_bytes`` for UTF-8 text."""
+        self.create_bytes(child, text.encode())
+
+    def create_bytes(self, child: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing one is an error."""
         target = self._at(child)
         draft = self._hadoop_path(target.getParent(), f"_{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"Another writer has created {self.path}/{child}.")
 
