@@ -62,8 +62,11 @@ def split_bits(count: int, max_distance: int) -> list[Segment]:
 
 
 def plan_segments(n_fingerprints: int, max_distance: int) -> list[Segment]:
-    """The cheapest split for this many fingerprints. Larger corpora get longer segments; the links are the same."""
-    splits = (split_bits(count, max_distance) for count in range(1, max_distance + 2))
+    """The cheapest split for this many fingerprints. Larger corpora get longer segments; the links are the same.
+
+    There are never more segments than balls of radius 1 need, since short segments crowd their tables.
+    """
+    splits = (split_bits(count, max_distance) for count in range(1, max_distance // 2 + 2))
     return min(splits, key=lambda segments: sum(segment.cost(n_fingerprints) for segment in segments))
 
 
