@@ -6,13 +6,15 @@ a pre-token, but the split pattern never looks back: once two scans agree on a b
 all later ones. The chunks are stitched at such boundaries, and then the pieces are encoded.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ from tallyhouse.llm.byte_bpe import Vocabulary
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A boundary this close to the end of a chunk may be there only because the text was cut.
 _LOOKAHEAD = 3
+_BEYOND_LATIN = regex.compile(r"[^\x00-\xff]")
 
 _CHUNKS = "doc_id bigint, digest string, number int, text string"
 _SLICE_BYTES = 2 * 2**20
@@ -98,7 +101,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def pre_token_lengths(text: str) -> np.ndarray:
     """The characters in each match of the split pattern. Together the matches are the whole text."""
-    pieces = SPLIT_PATTERN.findall(text)
+    pieces = SPLIT_PATTERN.findall(_as_classed(text))
     return np.fromiter(map(len, pieces), np.int32, len(pieces))
 
 
@@ -108,6 +111,7 @@ def stitch(text: str, chunk_lengths: Sequence[np.ndarray], chunking: Chunking) -
     A chunk takes over at the last boundary that is certain so far, if it has that boundary too. If not,
     as when one pre-token spans the whole overlap, the text is scanned on until the two meet.
     """
+    text = _as_classed(text)
     certain = [np.zeros(1, np.int64)]
     position = 0
     for number, lengths in enumerate(chunk_lengths):
@@ -131,6 +135,21 @@ def encode_pieces(texts: pa.Array, lengths: Sequence[np.ndarray], vocabulary: Vo
     return list_array(per_piece.values, per_piece.offsets.to_numpy()[bounds_of([len(each) for each in lengths])])
 
 
+def _as_classed(text: str) -> str:
+    """The text to be scanned: as long as ``text``, with a symbol for each character that tiktoken takes for one."""
+    return text.translate(_recent_characters()) if _BEYOND_LATIN.search(text) else text
+
+
+@cache
+def _recent_characters() -> dict[int, str]:
+    """The letters and numbers of a later Unicode version than tiktoken's, found by letting it match them all."""
+    alphanumeric = r"[\p{L}\p{N}]"
+    ours = "".join(regex.findall(alphanumeric, "".join(map(chr, range(sys.maxunicode + 1)))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("classes", pat_str=alphanumeric, mergeable_ranks=single_bytes, special_tokens={})
+    return dict.fromkeys(map(ord, set(ours) - set(matcher.decode(matcher.encode_ordinary(ours)))), "#")
+
+
 def _encode_unchunked(texts: pa.Array, vocabulary: Broadcast) -> dict:
     return {"token_ids": encode_pieces(texts, list(map(pre_token_lengths, texts.to_pylist())), vocabulary.value)}
 
