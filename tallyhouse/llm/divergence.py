@@ -2,7 +2,7 @@
 
 Prose has much the same mix of character classes and of common words wherever it comes from; tables,
 shouting, symbol noise and word lists do not. The references are counted from a corpus, and a document
-stays if both its Jensen-Shannon distances to one of them are small.
+stays if its two Jensen-Shannon distances to one of them are small together.
 """
 
 from collections.abc import Iterator
@@ -44,14 +44,15 @@ class Reference(NamedTuple):
 class Limits:
     """What a document must meet.
 
-    Distances are in bits and run from 0 to 1. A short text strays from any reference by chance, so each
-    squared limit grows by ``chance_margin`` times the divergence expected of a sample of that size.
+    Distances are in bits and run from 0 to 1. As shares of their limits, the squares of the two may add
+    up to 1. A short text strays from any reference by chance, so each squared limit grows by
+    ``chance_margin`` times the divergence expected of a sample of that size.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     repeat_window: int = 3
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.28
     max_word_distance: float = 0.3
     chance_margin: float = 1.5
 
@@ -95,7 +96,7 @@ def judge_divergence(docs: DataFrame, references: list[Reference], limits: Limit
     - ``base_failed``: the text is too short for its histograms to mean anything, or mostly repeats;
     - ``nearest_lang``, and the ``char_distance`` and ``word_distance`` to it. A document's own language
       label is not trusted. All three are null for a text without words, or without any reference;
-    - ``kept``: the base rules pass, and both distances are within their limits if there is a reference.
+    - ``kept``: the base rules pass, and the distances are within ``limits`` if there is a reference.
 
     A null text is empty, so its counts are 0 and it fails.
     """
@@ -148,27 +149,27 @@ def _judge(texts: pa.Array, references: list[Reference], limits: Limits) -> dict
     base_failed = (words.counts < limits.min_words) | (100 * n_repeat_words > limits.max_repeat_percent * words.counts)
 
     terms = Words(texts, ALPHANUMERIC)
-    # Strain is the larger of the two distances, each as a share of its limit.
-    strain = np.full(len(texts), np.inf if references else 0.0)
+    least_strain = np.full(len(texts), np.inf if references else 0.0)
     nearest = np.full(len(texts), None, object)
     distances = np.zeros((2, len(texts)))
     for reference in references:
-        word_counts = [*reference.common_words.values(), reference.other_words]
-        by_char = _strain(characters, reference.characters, limits.max_char_distance, limits.chance_margin)
-        by_word = _strain(_word_histogram(terms, reference), word_counts, limits.max_word_distance, limits.chance_margin)
-        closer = np.maximum(by_char[1], by_word[1]) < strain
-        strain[closer] = np.maximum(by_char[1], by_word[1])[closer]
-        nearest[closer] = reference.lang
-        distances[:, closer] = by_char[0][closer], by_word[0][closer]
+        common = _word_histogram(terms, reference)
+        by_char = jensen_shannon_distance(characters, np.array(reference.characters))
+        by_word = jensen_shannon_distance(common, np.array([*reference.common_words.values(), reference.other_words]))
+        strain = by_char**2 / _allowance(characters, limits.max_char_distance, limits.chance_margin)
+        strain += by_word**2 / _allowance(common, limits.max_word_distance, limits.chance_margin)
+        closer = strain < least_strain
+        least_strain[closer], nearest[closer] = strain[closer], reference.lang
+        distances[:, closer] = by_char[closer], by_word[closer]
     unmeasured = (words.counts == 0) | (not references)
     return {
         "n_words": words.counts,
         "word_chars": text_stats.word_characters(words),
-        "n_symbols": characters[:, CHARACTER_CLASSES.index("symbol")],
+        "n_symbols": sum(characters[:, CHARACTER_CLASSES.index(name)] for name in ("symbol", "markup")),
         "n_dup_lines": text_stats.line_counts(texts)[1],
         "n_repeat_words": n_repeat_words,
         "base_failed": base_failed,
-        "kept": ~base_failed & (strain <= 1),
+        "kept": ~base_failed & (least_strain <= 1),
         "nearest_lang": np.where(unmeasured, None, nearest),
         "char_distance": np.ma.array(distances[0], mask=unmeasured),
         "word_distance": np.ma.array(distances[1], mask=unmeasured),
@@ -183,8 +184,7 @@ def _word_histogram(terms: Words, reference: Reference) -> np.ndarray:
     return np.bincount(terms.owners * width + bins, minlength=len(terms.counts) * width).reshape(-1, width)
 
 
-def _strain(counts: np.ndarray, reference, limit: float, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distance, and that distance as a share of what a sample of its size is allowed."""
-    distance = jensen_shannon_distance(counts, np.array(reference))
+def _allowance(counts: np.ndarray, limit: float, margin: float) -> np.ndarray:
+    """The squared distance that a sample of each row's size is allowed."""
     by_chance = (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
-    return distance, distance / np.sqrt(limit**2 + margin * by_chance)
+    return limit**2 + margin * by_chance

@@ -8,10 +8,10 @@ from tallyhouse.llm.arrays import bounds_of, covered, group_sums
 from tallyhouse.llm.batches import text_bytes
 from tallyhouse.llm.words import WHITE_SPACE, Words
 
-SYMBOLS = "#*$%&|<>"
-CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "line_break", "stop", "exclamation", "symbol", "other")
+_CLASS_MEMBERS = {"line_break": "\n\r", "stop": ".,;:", "exclamation": "!?", "symbol": "#*$%&", "markup": "|<>"}
+
+CHARACTER_CLASSES = ("letter", "capital", "digit", "space", *_CLASS_MEMBERS, "other")
 
-_CLASS_MEMBERS = {"line_break": "\n\r", "stop": ".,;:", "exclamation": "!?", "symbol": SYMBOLS}
 _CONTINUATION = len(CHARACTER_CLASSES)
 
 
