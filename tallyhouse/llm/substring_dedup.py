@@ -22,7 +22,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,7 +29,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.arrays import bounds_of, covered, group_numbers, group_sums, portions, ranges, run_bounds
 from tallyhouse.llm.batches import list_array, supply_executors
 from tallyhouse.llm.fm_index import FMIndex
-from tallyhouse.llm.words import SPANS, Words
+from tallyhouse.llm.words import SPANS, Words, word_hashes
 
 _ANCHORS = "block int, anchor bigint, n_pieces int, n_docs int"
 _PIECES = "route bigint, phrase binary, owner bigint, asker bigint, block int, places array<int>"
@@ -130,8 +129,7 @@ class _Block:
         return self._doc_ids[self.words.owners[places]]
 
     def word_hashes(self) -> np.ndarray:
-        distinct = self.words.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.words.ids]
+        return word_hashes(self.words.vocabulary)[self.words.ids]
 
     def pieces(self, hashes: np.ndarray, window: int, anchor_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each piece's first word, number of windows and anchor, in the order of the documents."""

@@ -1,39 +1,44 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library."""
 
 import json
+import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.batches import list_array
-from tallyhouse.llm.words import WHITE_SPACE, Words
+from tallyhouse.llm.words import WHITE_SPACE, Words, word_hashes
 
-MAX_REMEMBERED_BYTES = 16 * 2**20
-SLICE_BYTES = 8 * 2**20
+MAX_REMEMBERED_BYTES = 24 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 _WORDS_PER_CALL = 200
+_WORD_END = "^ "
 _LOCAL_NORMALIZERS = {"BertNormalizer", "Lowercase", "NFC", "NFD", "NFKC", "NFKD", "StripAccents"}
 _SPACE_FOLDING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
+_worker_encoder = {}
+
 
 class SharedEncoder:
     """A tokenizer file for use in tasks. Those that a worker process runs share one ``WordEncoder``."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str):
-        # A worker keeps a broadcast value between tasks, and drops it with the job.
-        self._shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
+        self._definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """See ``WordEncoder.encode``."""
-        shared = self._shared.value
-        if "encoder" not in shared:
-            shared["encoder"] = WordEncoder(shared["definition"])
-        return shared["encoder"].encode(texts)
+        if self._definition not in _worker_encoder:
+            _worker_encoder.clear()
+            _worker_encoder[self._definition] = WordEncoder(self._definition.value)
+        return _worker_encoder[self._definition].encode(texts)
 
 
 class WordEncoder:
@@ -44,6 +49,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str, max_bytes: int = MAX_REMEMBERED_BYTES):
+        # A task has one core, so the library's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -54,30 +61,52 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         if not self.by_word:
-            lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+            lists = list(map(self._plain_ids, texts.to_pylist()))
             return np.fromiter(chain.from_iterable(lists), np.int32), bounds_of([len(ids) for ids in lists])
-        if self._words.buffers()[2].size > self._max_bytes:
-            self._forget()
         words = Words(texts)
-        n_known = len(self._words)
-        merged = pa.concat_arrays([self._words, words.vocabulary]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(merged.dictionary[n_known:])])
-        self._words = merged.dictionary
-        per_word = self._ids.take(merged.indices[n_known:]).take(words.ids)
+        per_word = self._ids_of(words.vocabulary).take(words.ids)
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """Find words by their hashes, make sure of them by their bytes, and learn those that are new."""
+        if self._words.nbytes > self._max_bytes:
+            self._forget()
+        hashes = word_hashes(distinct)
+        by_hash = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[by_hash])
+        slots = np.empty(len(distinct), np.int32)
+        slots[by_hash] = self._slots[places]
+        is_new = pc.not_equal(self._words.take(slots), distinct).to_numpy(zero_copy_only=False)[by_hash]
+        new, new_words = by_hash[is_new], distinct.take(by_hash[is_new]).cast(pa.binary())
+        slots[new] = len(self._words) + np.arange(len(new))
+        self._ids, self._words, self._hashes, self._slots = (
+            pa.concat_arrays([self._ids, *self._encode_words(new_words)]),
+            pa.concat_arrays([self._words, new_words]),
+            np.insert(self._hashes, places[is_new], hashes[new]),
+            np.insert(self._slots, places[is_new], slots[new]),
+        )
+        return self._ids.take(slots)
+
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
-
-    def _encode_words(self, spaced_words: pa.Array) -> pa.ListArray:
-        ids, owners = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        for start in range(0, len(spaced_words), _WORDS_PER_CALL):
-            some = [word[:-1].decode() for word in spaced_words[start : start + _WORDS_PER_CALL].to_numpy(False)]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            owners.append(np.array(encoding.word_ids, np.int32) + start)
-        counts = np.bincount(np.concatenate(owners), minlength=len(spaced_words))
-        return list_array(np.concatenate(ids), bounds_of(counts))
+        """Leave only an empty word under the greatest hash, at which every search can end."""
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._slots = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _encode_words(self, spaced_words: pa.Array) -> Iterator[pa.ListArray]:
+        """The library is fastest on plain text, so words go in together, and a mark shows where each ends."""
+        words = spaced_words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        mark = self._plain_ids(_WORD_END)
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids = np.array(self._plain_ids(_WORD_END.join(some) + _WORD_END), np.int32)
+            ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+            if len(ends) == len(some):
+                yield list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+            else:
+                yield pa.array(map(self._plain_ids, some), pa.list_(pa.int32()))
+
+    def _plain_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _drops_white_space(self) -> bool:
         """Whether every kind of ASCII white space ends a pre-token and is then discarded."""

@@ -6,6 +6,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from tallyhouse.llm.arrays import bounds_of, group_numbers, ranges, run_bounds
 from tallyhouse.llm.batches import binary_array, list_array, text_bytes
@@ -29,6 +30,11 @@ LOWER_CASED = word_rule(WHITE_SPACE, lower_case=True)
 ALPHANUMERIC = word_rule(NOT_ALPHANUMERIC, lower_case=True)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+
+
 class Words:
     """The words of ``texts``, numbered through from the first text to the last. A null text has none.
 
