@@ -1,7 +1,4 @@
-"""Strict reading of UTF-8 JSON payloads. No payload can raise an error.
-
-One limit of Spark's parser cannot be lifted: it refuses member names of over 50,000 characters.
-"""
+"""Strict reading of UTF-8 JSON payloads of any size and depth. No payload can raise an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +17,11 @@ _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}: ?(?:{_PLAIN_STRING}|0|-?[1-9][0-9]*+|true|false|null)"
 _PLAIN_OBJECT = rf"\A\{{(?:{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+)?\}}\z"
 
+# One character of a well-formed string, and the next such string with all that comes before it.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_NEXT_STRING = rf'\G([^"]*+)"({_CHARACTER}*+)"'
+_STRING_MARK = "s"
+
 
 def _parses_between(opening: str, text: Column, closing: str) -> Column:
     document = F.concat(F.lit('{"value":' + opening), text, F.lit(closing + ',"complete":true}'))
@@ -31,9 +33,11 @@ def is_json(text: Column) -> Column:
 
     Spark's parsers stop after the first value and ignore what follows, and ``try_parse_json`` also
     refuses repeated keys. So the text is parsed once as a member of an object and once as an
-    element of an array: nothing but blanks can follow a value in both places.
+    element of an array: nothing but blanks can follow a value in both places. Its well-formed
+    strings are emptied first, since the parser refuses very long member names.
     """
-    return text.rlike(_PLAIN_OBJECT) | (_parses_between("", text, "") & _parses_between("[", text, "]"))
+    outline = F.regexp_replace(text, _NEXT_STRING, '$1""')
+    return text.rlike(_PLAIN_OBJECT) | (_parses_between("", outline, "") & _parses_between("[", outline, "]"))
 
 
 def payload_status(payload: Column) -> Column:
@@ -43,10 +47,31 @@ def payload_status(payload: Column) -> Column:
 
 
 def string_member(payload: Column, name: str) -> Column:
-    """The top-level member ``name`` of a valid payload if it is a string; the last, if repeated."""
+    """The top-level member ``name`` of a valid payload if it is a string; the last, if repeated.
+
+    The parser returns any value as text, so every string gets a mark by which it can be told. Parsing
+    into a variant would tell too, but recurses, and a deeply nested payload would end the application.
+    """
     text = payload.cast("string")
     after_name = F.ltrim(F.substring_index(text, f'"{name}":', -1))
     cut_out = F.when(after_name.startswith('"'), F.split_part(after_name, F.lit('"'), F.lit(2)))
-    member = F.from_json(text, f"`{name}` variant", _STRICT_JSON)[name]
-    parsed = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    tamed = _with_nested_values_aside(_without_names_longer_than(text, 2 * len(name)))
+    marked = F.regexp_replace(tamed, _NEXT_STRING, f'$1"{_STRING_MARK}$2"')
+    member = F.from_json(marked, f"`{_STRING_MARK}{name}` string", _STRICT_JSON)[_STRING_MARK + name]
+    parsed = F.when(member.startswith(_STRING_MARK), F.substr(member, F.lit(2)))
     return F.when(text.rlike(_PLAIN_OBJECT), cut_out).otherwise(parsed)
+
+
+def _without_names_longer_than(text: Column, length: int) -> Column:
+    """Valid JSON with its longer member names emptied."""
+    kept = rf'[^"]++|"{_CHARACTER}{{0,{length}}}+"|"{_CHARACTER}*+"(?!\s*+:)'
+    return F.regexp_replace(text, rf'\G((?:{kept})*+)"{_CHARACTER}*+"', '$1""')
+
+
+def _with_nested_values_aside(text: Column) -> Column:
+    """Valid JSON in which a member that held an array or object is null, and a nameless one holds that instead.
+
+    The parser skips a value of any depth, but copies one only up to a limit.
+    """
+    kept = rf'[^":]++|"{_CHARACTER}*+"|:(?!\s*+[\[{{])'
+    return F.regexp_replace(text, rf"\G((?:{kept})*+):", '$1:null,"":')

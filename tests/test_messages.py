@@ -55,10 +55,20 @@ def test_payloads_are_read_as_a_strict_json_parser_reads_them(spark):
     assert_rows(decoded.select("message_id", "status", "payload_table"), expected)
 
 
-@pytest.mark.xfail(reason="Spark has no option for the longest member name that it parses.", strict=True)
-def test_a_member_name_may_have_any_length(spark):
-    message = request(1, "t", april(1), b'{"' + b"k" * 100_000 + b'": [1]}')
-    assert read_deliveries(frame(spark, "refresh_messages", [message])).first().status == "ok"
+@pytest.mark.parametrize(
+    "payload, table",
+    [
+        (b'{"' + b"k" * 100_000 + b'": [1], "table_name": "kept"}', "kept"),
+        (b'{"table_name": "kept", "a": {"' + b"\\n" * 100_000 + b'" : "\\":"}}', "kept"),
+        (b'{"a": [], "table_name": "' + b"v" * 100_000 + b'"}', "v" * 100_000),
+        (b'{"table_name":' + b"[" * 100_000 + b"]" * 100_000 + b"}", None),
+        (b'{"table_name":' * 100_000 + b'"deep"' + b"}" * 99_999 + b', "table_name": "last"}', "last"),
+    ],
+    ids=["long name", "long escaped name", "long value", "deep array", "deep object"],
+)
+def test_a_valid_payload_may_have_any_size_and_depth(spark, tmp_path, payload, table):
+    decoded = run_decode(frame(spark, "refresh_messages", [request(1, "t", april(1), payload)]), tmp_path)
+    assert_rows(decoded.select("status", "payload_table"), [("ok", table)])
 
 
 def test_unreadable_messages_are_quarantined_once_and_as_they_came(spark, tmp_path):
