@@ -7,7 +7,9 @@ was. Nothing is ever deleted here: ``unused_folders`` tells housekeeping what ma
 """
 
 import json
+import re
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
@@ -21,6 +23,9 @@ from tallyhouse.sources.files import Folder
 _PART_COLUMN = "stored_part"
 _ONLY_PART = "all"
 
+# A part that has been added to more often than this is rewritten as one folder.
+MAX_FOLDERS_PER_PART = 16
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -62,22 +67,35 @@ class StoredTable:
         """The latest value of every note that was committed."""
         return self._commit.notes
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of the table."""
+        if not self.exists:
+            raise FileNotFoundError(f"Nothing has been stored in {self._folder.path}.")
+        return StructType.fromJson(self._commit.schema).toNullable()
+
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of the table, or of some of its parts."""
         listed = self._commit.part_of_folder.items()
         return [f"{self._folder.path}/{name}" for name, part in listed if parts is None or part in parts]
 
+    def location(self) -> str:
+        """One path, if need be a glob pattern, that takes in exactly the table's folders."""
+        names = [re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name) for name in self._commit.part_of_folder] or ["data/none"]
+        return f"{self._folder.path}/" + (names[0] if len(names) == 1 else f"{{{','.join(names)}}}")
+
     def unused_folders(self) -> list[str]:
-        """The folders of replaced or unfinished writes; removable while no job uses the table."""
-        used = {name.split("/")[1] for name in self._commit.part_of_folder}
-        names = self._folder.names_in("data")
-        return [f"{self._folder.path}/data/{name}" for name in names if name not in used]
+        """The folders of replaced or unfinished writes, and of replaced parts; removable while no job uses the table."""
+        used = set(self._commit.part_of_folder)
+        partly_used = {name.rpartition("/")[0] for name in used}
+        found = []
+        for write in (f"data/{name}" for name in self._folder.names_in("data")):
+            found += [f"{write}/{child}" for child in self._folder.names_in(write)] if write in partly_used else [write]
+        return [f"{self._folder.path}/{name}" for name in found if name not in used]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its parts. Later writes do not change them."""
-        if not self.exists:
-            raise FileNotFoundError(f"Nothing has been stored in {self._folder.path}.")
-        schema, folders = StructType.fromJson(self._commit.schema), self.folders(parts)
+        schema, folders = self.schema, self.folders(parts)
         if not folders:
             return self._spark.createDataFrame([], schema).where("false")
         return self._spark.read.schema(schema).parquet(*folders)
@@ -101,6 +119,9 @@ class StoredTable:
             part_of_folder=kept | self._write_folders(rows, part),
             notes={**self.notes, **(notes or {})},
         )
+        for name, n_folders in Counter(self._commit.part_of_folder.values()).items():
+            if n_folders > MAX_FOLDERS_PER_PART:
+                self.write(self.read([name]), name, replacing=[name])
 
     def overwrite(
         self, rows: DataFrame, part: Column | str = _ONLY_PART, notes: Mapping[str, str] | None = None

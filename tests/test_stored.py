@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import run_key
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.stored import MAX_FOLDERS_PER_PART, StoredTable
 from tallyhouse.sources.workspace import materialize, new_folder, shared_root
 from tests.building import april, frame
 from tests.comparing import assert_rows
@@ -36,6 +36,14 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, tmp_path):
     assert table.unused_folders() == old_folders
 
 
+def test_a_part_that_is_added_to_again_and_again_is_compacted(spark, tmp_path):
+    table, count = StoredTable(spark, tmp_path), MAX_FOLDERS_PER_PART + 2
+    for number in range(count):
+        table.write(spark.range(number, number + 1, numPartitions=1), "day")
+    assert len(table.folders()) == 2
+    assert_rows(table.read(), zip(range(count)))
+
+
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, tmp_path):
     StoredTable(spark, tmp_path).overwrite(spark.range(1), notes={"run": "1"})
     failing = spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
