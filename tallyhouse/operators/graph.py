@@ -1,15 +1,18 @@
 """Walks over a directed graph, as repeated joins. They end on any graph, cycles included.
 
-Edges have the columns ``source`` and ``target``. Both walks take a few steps, store what they have
-found in the shared folder and go on from there, so plans stay short and a lost executor costs at
+Edges have the columns ``source`` and ``target``. Both walks take a few steps, store just what is
+new in the shared folder and go on from there, so plans stay short and a lost executor costs at
 most those few steps.
 """
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.operators.skew import lookup, materialize_for_join
+from tallyhouse.sources.workspace import materialize, materialize_and_measure
 
 STEPS_PER_CHECKPOINT = 4
 
@@ -26,7 +29,7 @@ def reach(starts: DataFrame, edges: DataFrame, dead_ends: DataFrame | None = Non
     Rows of ``dead_ends``, which has the same columns, can be reached but are not left again.
     """
     place = starts.columns
-    onward = materialize(edges.select(F.col("source").alias("node"), "target"))
+    onward = materialize_for_join(edges.select(F.col("source").alias("node"), "target"))
 
     def step(frontier: DataFrame) -> DataFrame:
         if dead_ends is not None:
@@ -34,14 +37,19 @@ def reach(starts: DataFrame, edges: DataFrame, dead_ends: DataFrame | None = Non
         return lookup(frontier, onward, "node", "inner").withColumn("node", F.col("target")).select(place).distinct()
 
     frontier, depth = starts.distinct(), 0
-    reached = frontier.withColumn("distance", F.lit(0))
-    while depth == 0 or not frontier.isEmpty():
+    found = [frontier.withColumn("distance", F.lit(0))]
+    reached = found[0].where("false")
+    while True:
         for _ in range(STEPS_PER_CHECKPOINT):
             frontier, depth = step(frontier), depth + 1
-            reached = reached.union(frontier.withColumn("distance", F.lit(depth)))
-        reached = materialize(reached.groupBy(place).agg(F.min("distance").alias("distance")))
-        frontier = reached.where(F.col("distance") == depth).select(place)
-    return reached
+            found.append(frontier.withColumn("distance", F.lit(depth)))
+        new = reduce(DataFrame.union, found).groupBy(place).agg(F.min("distance").alias("distance"))
+        at_edge = F.col("distance") == depth
+        new, going_on = materialize_and_measure(new.join(reached, place, "left_anti"), F.count_if(at_edge))
+        reached = reached.union(new)
+        if not going_on:
+            return reached
+        frontier, found = new.where(at_edge).select(place), []
 
 
 def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -51,31 +59,33 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     and ``via`` the predecessor on that costliest way (the least, in a tie). A node on or behind a
     cycle has no longest way, and no row.
     """
-    incoming = materialize(lookup(nodes, edges.withColumnRenamed("target", "node"), "node"))
+    waiting = materialize(lookup(nodes, edges.withColumnRenamed("target", "node"), "node"))
 
     def step(settled: DataFrame) -> DataFrame:
-        """Settle every node whose predecessors are all settled."""
+        """The waiting nodes whose predecessors are all settled."""
         predecessors = settled.select(F.col("node").alias("source"), "depth", "total_cost")
         return (
-            lookup(incoming, predecessors, "source")
+            lookup(waiting.where(F.col("source").isNotNull()), predecessors, "source")
             .groupBy("node", "cost")
             .agg(
                 (F.count("source") == F.count("depth")).alias("_ready"),
-                F.coalesce(F.max("depth") + 1, F.lit(0)).alias("depth"),
-                (F.col("cost") + F.coalesce(F.max("total_cost"), F.lit(0))).alias("total_cost"),
+                (F.max("depth") + 1).alias("depth"),
+                (F.col("cost") + F.max("total_cost")).alias("total_cost"),
                 F.min(F.struct(-F.col("total_cost"), "source"))["source"].alias("via"),
             )
             .where("_ready")
             .drop("cost", "_ready")
         )
 
-    settled = incoming.where(F.col("source").isNull()).select(
+    settled = waiting.where(F.col("source").isNull()).select(
         "node", F.lit(0).alias("depth"), F.col("cost").alias("total_cost"), F.col("source").alias("via")
     )
-    depth = 0
-    while depth == 0 or not settled.where(F.col("depth") == depth).isEmpty():
-        for _ in range(STEPS_PER_CHECKPOINT):
-            settled = step(settled)
-        depth += STEPS_PER_CHECKPOINT
-        settled = materialize(settled)
-    return settled
+    for depth in count(STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT):
+        new = step(settled)
+        for _ in range(STEPS_PER_CHECKPOINT - 1):
+            new = step(settled.union(new))
+        new, going_on = materialize_and_measure(new, F.count_if(F.col("depth") == depth))
+        settled = settled.union(new)
+        if not going_on:
+            return settled
+        waiting = materialize(lookup(waiting, new.select("node"), "node", "left_anti"))

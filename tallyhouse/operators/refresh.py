@@ -21,7 +21,7 @@ from tallyhouse.functions.times import HOUR, hours_between, instant, micros, nex
 from tallyhouse.operators.graph import reach
 from tallyhouse.operators.lineage import dependency_edges
 from tallyhouse.operators.messages import requestable_models
-from tallyhouse.operators.skew import broadcast_if_small, lookup
+from tallyhouse.operators.skew import lookup, materialize_for_join
 from tallyhouse.operators.task_runs import last_successes, successes
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.workspace import materialize
@@ -66,9 +66,10 @@ def full_refresh_decisions(nodes: DataFrame, task_runs: DataFrame, now: datetime
         )
     )
     scheduled = assessed.where(~F.col("_excluded"))
-    with_parents = dependency_edges(scheduled).select(F.col("target").alias("node"))
+    edges = materialize(dependency_edges(scheduled))
+    with_parents = edges.select(F.col("target").alias("node"))
     roots = scheduled.select(F.col("unique_id").alias("node")).join(with_parents, "node", "left_anti")
-    triggered = reach(roots, dependency_edges(scheduled, scheduled.where(~F.col("_throttled"))))
+    triggered = reach(roots, edges, dead_ends=scheduled.where("_throttled").select(F.col("unique_id").alias("node")))
     decision = (
         F.when(F.col("_excluded"), "excluded")
         .when(F.col("distance").isNull(), "upstream_skipped")
@@ -100,7 +101,7 @@ def cascade_decisions(requests: DataFrame, nodes: DataFrame, task_runs: DataFram
     """
     eligible = nodes.where(is_built() & ~has_any_tag(HOURLY_EXCLUDED_TAGS))
     asked = lookup(requests.select("tick", "table_name").distinct(), requestable_models(nodes), "table_name", "inner")
-    throttled = broadcast_if_small(materialize(_throttled_ticks(requests, nodes, task_runs)))
+    throttled = materialize_for_join(_throttled_ticks(requests, nodes, task_runs))
     reached = reach(asked.select("tick", F.col("unique_id").alias("node")), dependency_edges(eligible), throttled)
     marked = reached.join(throttled.withColumn("_throttled", F.lit(True)), ["tick", "node"], "left")
     described = eligible.select("unique_id", F.col("node_name").alias("table_name"), "materialized")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sizes import row_bytes
+from tallyhouse.sources.workspace import materialize_and_measure
 
 # A key with more rows than this is hot, and is not left to a single task.
 KEY_ROWS_SETTING = "spark.tallyhouse.maxRowsPerKey"
@@ -37,10 +38,16 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
 
     Left to itself, Spark learns the size only after it has shuffled the large side of the join.
     """
-    (size,) = stored.agg(F.sum(row_bytes(stored.schema) + _ROW_OVERHEAD_BYTES)).first()
+    (size,) = stored.agg(_size_in_memory(stored)).first()
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
+def materialize_for_join(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``materialize`` and ``broadcast_if_small`` in one pass."""
+    stored, size = materialize_and_measure(rows, _size_in_memory(rows))
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def max_rows_per_key(spark: SparkSession) -> int:
     """The size above which a key counts as hot."""
     return int(spark.conf.get(KEY_ROWS_SETTING, str(DEFAULT_KEY_ROWS)))
@@ -51,7 +58,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
     Runs one job over the key columns. Rows are counted in a fixed number of hash buckets, so neither
     the shuffle nor the answer grows with the data. A bucket is hot if it is over the limit and holds
-    more than twice its share; the ordinary keys that fall into it are treated as hot too.
+    more than twice its share; the ordinary keys that fall into it are treated as hot too. So no task
+    is left more than the limit or 1/8,192 of the rows, whichever is greater.
     """
     bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS))
     sizes = rows.groupBy(bucket).count()
@@ -78,3 +86,7 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not columns:
         return rows
     return rows.repartitionByRange(*columns, F.spark_partition_id()).sortWithinPartitions(*columns)
+
+
+def _size_in_memory(rows: DataFrame) -> Column:
+    return F.sum(row_bytes(rows.schema) + _ROW_OVERHEAD_BYTES)

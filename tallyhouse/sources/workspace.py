@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,3 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and take a count or sum of the rows on the way, which needs no job of its own."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"] or 0
