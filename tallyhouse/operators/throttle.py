@@ -1,7 +1,7 @@
 """Throttling by the requests themselves: each one that runs restarts its model's clock.
 
 The requests that run form a chain, in which every link is the first request a full period after
-the link before. For an ordinary model the chain is followed in one pass over its request times.
+the link before. For an ordinary model the chain is followed by sweeping its request times.
 A model with too many requests for one task has it followed by distributed joins instead.
 """
 
@@ -18,23 +18,28 @@ from tallyhouse.sources.workspace import materialize
 _ENDLESS_HOURS = 1e8
 
 _INSTANT = ["unique_id", "publish_time"]
+_STRETCH = 128
 
 
 def throttle_requests(requests: DataFrame) -> DataFrame:
     """Decide every request in order of ``publish_time``, then ``message_id``.
 
     ``requests`` has one row per model (``unique_id``, ``min_period_hours``) and message. The result
-    has the ``decision`` and ``last_run_at``, the time of the last request that ran before.
+    has the ``decision`` and ``last_run_at``, the time of the last request that ran before. Requests of
+    one model and time are combined before anything is ordered, so a burst costs no more than one.
     """
     requests, published = materialize(requests), F.col("publish_time")
-    times = requests.where(has_minimum_period()).select(*_INSTANT, "min_period_hours")
-    marked = lookup(requests, _run_times(times).withColumn("_runs", F.lit(True)), _INSTANT)
-    timeline = Timeline.of(marked, ["unique_id"], "publish_time", sized_by=requests)
-
-    ran_at = F.when(F.col("_runs") | ~has_minimum_period(), published)
-    decision = F.when(is_too_soon(F.col("last_run_at"), published), "throttled").otherwise("run")
-    return timeline.with_running(then_by=["message_id"], last_run_at=(F.max, ran_at)).rows.select(
-        "unique_id", "message_id", published, decision.alias("decision"), "last_run_at"
+    instants = materialize(requests.groupBy(*_INSTANT, "min_period_hours").agg(F.min("message_id").alias("_first_id")))
+    times = instants.where(has_minimum_period()).drop("_first_id")
+    marked = lookup(instants, _run_times(times).withColumn("_runs", F.lit(True)), _INSTANT)
+    marked = marked.withColumn("_ran_at", F.when(F.col("_runs") | ~has_minimum_period(), published))
+    timeline = Timeline.of(marked.drop("min_period_hours"), ["unique_id"], "publish_time", sized_by=instants)
+    clocks = timeline.with_running(_ran_before=(F.max, F.col("_ran_at"))).rows
+
+    last_run_at = F.coalesce(F.when(F.col("message_id") > F.col("_first_id"), F.col("_ran_at")), "_ran_before")
+    decision = F.when(is_too_soon(last_run_at, published), "throttled").otherwise("run")
+    return lookup(requests, clocks, _INSTANT).select(
+        "unique_id", "message_id", published, decision.alias("decision"), last_run_at.alias("last_run_at")
     )
 
 
@@ -42,26 +47,43 @@ def _run_times(times: DataFrame) -> DataFrame:
     """The request times at which each model runs."""
     busy = times.groupBy("unique_id").count().where(F.col("count") > max_rows_per_key(times.sparkSession))
     if busy.isEmpty():
-        return _follow_in_one_pass(times)
-    ordinary_runs = _follow_in_one_pass(lookup(times, busy, "unique_id", "left_anti"))
+        return _follow_by_sweeping(times)
+    ordinary_runs = _follow_by_sweeping(lookup(times, busy, "unique_id", "left_anti"))
     return ordinary_runs.union(_follow_by_doubling(lookup(times, busy, "unique_id", "left_semi")))
 
 
-def _follow_in_one_pass(times: DataFrame) -> DataFrame:
-    def extend(chain: Column, time: Column) -> Column:
-        too_soon = is_too_soon(F.try_element_at(chain, F.lit(-1)), time)
-        return F.when(too_soon, chain).otherwise(F.array_append(chain, time))
+def _follow_by_sweeping(times: DataFrame) -> DataFrame:
+    """Sweep each model's sorted times, carrying only the time of its last run.
 
-    gathered = times.groupBy("unique_id", "min_period_hours").agg(
-        F.sort_array(F.collect_list("publish_time")).alias("_times")
-    )
-    chain = F.aggregate("_times", F.array().cast("array<timestamp_ntz>"), extend)
-    return gathered.select("unique_id", F.explode(chain).alias("publish_time"))
+    An array is copied whenever it grows. So the first sweep notes just the clock at the start of each
+    stretch of times, and then every stretch, as a row of its own, lists the few runs within it.
+    """
+
+    def advance(clock: Column, time: Column) -> Column:
+        return F.when(is_too_soon(clock, time), clock).otherwise(time)
+
+    def last(clocks: Column) -> Column:
+        return F.element_at(clocks, -1)
+
+    def over_stretch(clocks: Column, stretch: Column) -> Column:
+        return F.array_append(clocks, F.aggregate(stretch, last(clocks), advance))
+
+    def over_time(runs: Column, time: Column) -> Column:
+        return F.when(is_too_soon(last(runs), time), runs).otherwise(F.array_append(runs, time))
+
+    model = ["unique_id", "min_period_hours"]
+    gathered = times.groupBy(model).agg(F.sort_array(F.collect_list("publish_time")).alias("_times"))
+    firsts = F.sequence(F.lit(1), F.size("_times"), F.lit(_STRETCH))
+    cut = gathered.withColumn("_stretch", F.transform(firsts, lambda first: F.slice("_times", first, _STRETCH)))
+    clocked = cut.withColumn("_clock", F.aggregate("_stretch", F.array(F.lit(None).cast("timestamp_ntz")), over_stretch))
+    stretches = clocked.select(*model, F.inline(F.arrays_zip("_stretch", "_clock")))
+    runs = F.slice(F.aggregate("_stretch", F.array("_clock"), over_time), 2, _STRETCH)
+    return stretches.select("unique_id", F.explode(runs).alias("publish_time"))
 
 
 def _follow_by_doubling(times: DataFrame) -> DataFrame:
     """Point every time at the one that would run next, then double the pointers' reach each pass."""
-    times = materialize(times.distinct())
+    times = materialize(times)
     due = times.withColumn("_due", plus_micros(F.col("publish_time"), _period_micros()))
     candidates = times.withColumnRenamed("publish_time", "_next")
     linked = Timeline.of(due, ["unique_id"], "_due").with_first_from(candidates, "_next")

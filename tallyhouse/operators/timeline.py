@@ -90,12 +90,12 @@ class Timeline:
 
         return self._advance(plain, by_slices)
 
-    def with_running(self, then_by: Sequence[str] = (), **folds: Fold) -> "Timeline":
+    def with_running(self, **folds: Fold) -> "Timeline":
         """Add, under each name, a fold over all earlier rows of the key; null for its first row.
 
-        The columns ``then_by`` put rows of equal time in order.
+        There must be only one row per key and time, since slices are cut by time alone.
         """
-        return self._sweep(folds, F.asc, then_by)
+        return self._sweep(folds, F.asc, ())
 
     def with_last_before(self, marks: DataFrame, mark: str) -> "Timeline":
         """Add to each row the greatest timestamp ``mark`` of its key that lies strictly before it."""
