@@ -1,10 +1,12 @@
 """Drift failures grouped into incidents, so that one cause raises one alert.
 
 Failures belong together if they happen on the same day, look alike, and lie downstream of one node
-under which failures are far more common that day than usual. Every failure is assigned to its
-most suspect node; failures are never compared with each other.
+under which failures are far more common that day than usual, and than elsewhere on that day. Every
+failure is assigned to its most suspect node; failures are never compared with each other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,21 @@ from tallyhouse.functions.times import month_start
 from tallyhouse.operators.history import version_timeline
 from tallyhouse.operators.lineage import ancestors
 from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.tables import COUNTERS
 from tallyhouse.sources.workspace import materialize
 
 # A node is suspect once its failures are e**3, or twenty, times likelier with a common cause.
 MIN_EVIDENCE = 3.0
 
+# A common cause spoils most snapshots below it. A hub above a few unrelated failures is therefore not suspect.
+MIN_SPOILT_SHARE = 0.8
+
 _FAILURE = ["snapshot_name", "day", "shape"]
+_SUSPECT = ["day", "shape", "ancestor_id"]
 
 
 def drift_incidents(history: DataFrame, nodes: DataFrame, total_limit: float, level_limit: float) -> DataFrame:
-    """One row per snapshot, ``day`` and ``shape`` of failure, with the incident it belongs to.
+    """One row per snapshot and ``day`` of ``drift_failures``, with the incident it belongs to.
 
     ``suspected_cause`` is the upstream node that the incident's ``snapshots`` share, or null for a
     failure that stands alone. ``raises_alert`` is true on exactly one row of each incident.
@@ -38,13 +45,7 @@ def drift_incidents(history: DataFrame, nodes: DataFrame, total_limit: float, le
     runs = history.select("snapshot_name", F.col("valid_to").cast("date").alias("day")).dropna().distinct()
 
     candidates = lookup(failures.select(*_FAILURE), upstream, "snapshot_name", "inner")
-    suspects = _suspects(candidates, failures, runs, upstream)
-    strongest = F.min(F.struct(-F.col("evidence"), "mean_distance", "ancestor_id"))["ancestor_id"]
-    causes = (
-        lookup(candidates, suspects, ["day", "shape", "ancestor_id"], "inner")
-        .groupBy(*_FAILURE)
-        .agg(strongest.alias("suspected_cause"))
-    )
+    causes = _causes(candidates, _suspects(candidates, failures, runs, upstream))
     incident_id = F.xxhash64("day", "shape", F.coalesce("suspected_cause", "snapshot_name"))
     assigned = materialize(lookup(failures, causes, _FAILURE).withColumn("incident_id", incident_id))
     incidents = assigned.groupBy("incident_id").agg(
@@ -59,47 +60,82 @@ def drift_incidents(history: DataFrame, nodes: DataFrame, total_limit: float, le
     )
 
 
-def drift_failures(history: DataFrame, total_limit: float, level_limit: float) -> DataFrame:
-    """Per snapshot and day, the cohorts whose row count drifted, by ``shape``: ``loss`` or ``surge``.
+def drift_failures(
+    history: DataFrame, total_limit: float, level_limit: float, counters: Sequence[str] = COUNTERS
+) -> DataFrame:
+    """Per snapshot and day on which any counter drifted: the ``shape``, the ``cohorts`` and the ``largest_change``.
 
-    A vanished cohort is a loss. The current and the last month still fill up and are not assessed,
-    and a count that merely returns to where it stood before a failure is no new one.
+    The shape names the first of ``counters`` that drifted and its way, like ``all_count loss`` or
+    ``client_id surge``: when rows are lost the distinct counts follow, and are no failure of their own.
+    A vanished cohort is a loss, but a counter that was not taken is not. The current and the last
+    month still fill up and are not assessed, and a count that merely returns to where it stood before
+    a failure is no new one.
     """
-    versions = version_timeline(history, "valid_to", "label", "event_month", "all_count").distinct()
-    steps = versions.with_neighbours(["all_count"], _previous=-1, _next=1).rows
-    count, end = F.col("all_count"), F.col("valid_to")
-    before, after = F.col("_previous.all_count"), F.when(F.col("_next.valid_from") <= end, F.col("_next.all_count"))
-    limit = limit_for_label(F.col("label"), total_limit, level_limit)
-    still_filling = F.col("event_month") >= F.add_months(month_start(end), -1)
-    drifted = reaches_limit(count, after, limit) & reaches_limit(before, after, limit)
+    versions = version_timeline(history, "valid_to", "label", "event_month", *counters).distinct()
+    steps = versions.with_neighbours(counters, _previous=-1, _next=1).rows
+    end, limit = F.col("valid_to"), limit_for_label(F.col("label"), total_limit, level_limit)
+    goes_on = (F.col("_next.valid_from") <= end).eqNullSafe(True)
+
+    def drift(rank: int, counter: str) -> Column:
+        before, count, after = F.col("_previous")[counter], F.col(counter), F.when(goes_on, F.col("_next")[counter])
+        taken = count.isNotNull() & (after.isNotNull() | ~goes_on)
+        shape = F.when(after > count, f"{counter} surge").otherwise(f"{counter} loss").alias("shape")
+        drifted = ~count.eqNullSafe(after) & reaches_limit(count, after, limit) & reaches_limit(before, after, limit)
+        return F.when(taken & drifted, F.struct(F.lit(rank).alias("rank"), shape, relative_change(count, after).alias("by")))
+
+    still_filling = (F.col("event_month") >= F.add_months(month_start(end), -1)).eqNullSafe(True)
+    first_drift = F.coalesce(*(drift(rank, counter) for rank, counter in enumerate(counters)))
     return (
-        steps.where((end > F.col("valid_from")) & ~still_filling.eqNullSafe(True) & drifted)
-        .groupBy(
-            "snapshot_name",
-            end.cast("date").alias("day"),
-            F.when(after > count, "surge").otherwise("loss").alias("shape"),
+        steps.where((end > F.col("valid_from")) & ~still_filling)
+        .select("snapshot_name", end.cast("date").alias("day"), first_drift.alias("drift"))
+        .dropna()
+        .groupBy("snapshot_name", "day")
+        .agg(
+            F.min(F.struct("drift.rank", -F.col("drift.by"), "drift.shape"))["shape"].alias("shape"),
+            F.count("*").alias("cohorts"),
+            F.max("drift.by").alias("largest_change"),
         )
-        .agg(F.count("*").alias("cohorts"), F.max(relative_change(count, after)).alias("largest_change"))
     )
 
 
 def _suspects(candidates: DataFrame, failures: DataFrame, runs: DataFrame, upstream: DataFrame) -> DataFrame:
     """The nodes under which several snapshots failed alike on a day, beyond what chance explains."""
-    failed_below = candidates.groupBy("day", "shape", "ancestor_id").agg(
+    failed_below = candidates.groupBy(*_SUSPECT).agg(
         F.count("*").alias("failed"), F.avg("distance").alias("mean_distance")
     )
-    ran_below = (
-        lookup(runs, upstream, "snapshot_name", "inner").groupBy("day", "ancestor_id").agg(F.count("*").alias("ran"))
-    )
-    usual = failures.groupBy("shape").agg(F.count("*").alias("failed_anywhere"))
-    tallied = lookup(lookup(failed_below.where(F.col("failed") > 1), ran_below, ["day", "ancestor_id"]), usual, "shape")
-    usual_rate = F.col("failed_anywhere") / (runs.agg(F.count("*")).scalar() + 1)
-    evidence = _log_likelihood_ratio(F.col("failed"), F.col("ran"), usual_rate)
-    return tallied.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+    failed_below = materialize(failed_below.where(F.col("failed") > 1))
+    below = lookup(upstream, failed_below.select("day", "ancestor_id").distinct(), "ancestor_id", "inner")
+    ran_below = lookup(below, runs, ["snapshot_name", "day"], "left_semi")
+    tallied = failed_below
+    for rows, key, name in [
+        (ran_below, ["day", "ancestor_id"], "ran"),
+        (runs, ["day"], "ran_that_day"),
+        (failures, ["day", "shape"], "failed_that_day"),
+        (failures, ["shape"], "failed_ever"),
+    ]:
+        tallied = lookup(tallied, rows.groupBy(key).agg(F.count("*").alias(name)), key)
+    elsewhere = (F.col("failed_that_day") - F.col("failed")) / (F.col("ran_that_day") - F.col("ran") + 1)
+    usual_rate = F.greatest(elsewhere, F.col("failed_ever") / (runs.agg(F.count("*")).scalar() + 1))
+    evidence = _log_likelihood_ratio(F.col("failed"), F.col("ran"), F.col("usual_rate"))
+    return tallied.withColumn("usual_rate", usual_rate).withColumn("evidence", evidence).where(evidence >= MIN_EVIDENCE)
+
+
+def _causes(candidates: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each failure's strongest suspect, but none that stands out only through failures which stronger ones explain."""
+    accused = materialize(lookup(candidates, suspects, _SUSPECT, "inner"))
+
+    def strongest(among: DataFrame) -> DataFrame:
+        first = F.min(F.struct(-F.col("evidence"), "mean_distance", "ancestor_id"))
+        return among.groupBy(*_FAILURE).agg(first["ancestor_id"].alias("ancestor_id"))
+
+    own = F.zeroifnull("count")
+    own_evidence = _log_likelihood_ratio(own, F.col("ran") - F.col("failed") + own, F.col("usual_rate"))
+    weighed = lookup(accused, strongest(accused).groupBy(*_SUSPECT).count(), _SUSPECT)
+    return strongest(weighed.where((own == 0) | (own_evidence > 0))).withColumnRenamed("ancestor_id", "suspected_cause")
 
 
 def _log_likelihood_ratio(failed: Column, ran: Column, usual_rate: Column) -> Column:
-    """How much better their own rate explains the failures than the usual one; 0 if it is not higher."""
-    rate = failed / ran
+    """How much better a common cause explains the failures than the usual rate; 0 if that is as high."""
+    rate = F.greatest(F.try_divide(failed, ran), F.lit(MIN_SPOILT_SHARE))
     from_passes = F.when(failed < ran, (ran - failed) * F.log((1 - rate) / (1 - usual_rate))).otherwise(0.0)
     return F.when(rate > usual_rate, failed * F.log(rate / usual_rate) + from_passes).otherwise(0.0)

@@ -1,6 +1,7 @@
 """Learned results: their accuracy on held-out rows, and that they cannot see what they predict."""
 
 import math
+from collections import Counter, defaultdict
 from datetime import date
 from statistics import mean, median
 
@@ -12,6 +13,7 @@ from tallyhouse.learning.bands import flag_next_runs
 from tallyhouse.learning.durations import DEFAULT_SECONDS, predict_durations
 from tallyhouse.learning.failure_risk import DEFAULT_RATE, predict_failure_risk
 from tallyhouse.learning.incidents import drift_incidents
+from tallyhouse.operators.lineage import ancestors
 from tallyhouse.plans import forecasts
 from tallyhouse.sources.tables import read_table
 from tests.building import april, counter_row, frame, node, task_run, version
@@ -103,8 +105,36 @@ def test_failures_below_one_model_become_one_incident_and_others_stay_alone(spar
     assert_rows(
         found.where("raises_alert").select("day", "shape", "suspected_cause", "snapshots"),
         [
-            (date(2025, 4, 5), "loss", "orders", 4),
-            (date(2025, 4, 5), "surge", None, 1),
-            (date(2025, 4, 8), "loss", None, 1),
+            (date(2025, 4, 5), "all_count loss", "orders", 4),
+            (date(2025, 4, 5), "all_count surge", None, 1),
+            (date(2025, 4, 8), "all_count loss", None, 1),
         ],
     )
+
+
+def test_planted_causes_are_found_in_a_real_history_and_little_else_joins_them(spark, large_dir):
+    history, nodes = (read_table(spark, large_dir, name) for name in ("counter_history", "manifest_nodes"))
+    snapshots, below = nodes.where("resource_type = 'snapshot'"), defaultdict(set)
+    for row in ancestors(nodes, of=snapshots).join(snapshots, "unique_id").collect():
+        below[row.ancestor_id].add(row.node_name)
+    runs = set(map(tuple, history.selectExpr("snapshot_name", "date(valid_to)").distinct().collect()))
+
+    # Made-up faults below some models: two alike on one day, a surge, and one in a distinct counter only.
+    faults, spoilt = [], set()
+    planned = [("all_count", 0.4, 11), ("all_count", 0.4, 11), ("all_count", 3, 17), ("client_id", 0.5, 24)]
+    for counter, factor, day in planned:
+        day = april(day).date()
+        ran_below = ({(name, day) for name in family} & runs for _, family in sorted(below.items()))
+        family = next(ran for ran in ran_below if 3 <= len(ran) <= 20 and ran.isdisjoint(spoilt))
+        hit = F.col("snapshot_name").isin([name for name, _ in family]) & (F.col("valid_from").cast("date") >= day)
+        history = history.withColumn(counter, (F.col(counter) * F.when(hit, factor).otherwise(1)).cast("long"))
+        faults.append((counter, family))
+        spoilt |= family
+    found = {(row.snapshot_name, row.day): row for row in drift_incidents(history, nodes, 0.1, 0.15).collect()}
+
+    for counter, family in faults:
+        ((incident_id, together),) = Counter(found[run].incident_id for run in family).most_common(1)
+        incident = [row for row in found.values() if row.incident_id == incident_id]
+        assert together >= 0.75 * len(family) and together >= 0.75 * len(incident)
+        assert incident[0].shape.startswith(counter)
+    assert mean(row.snapshots > 1 for run, row in found.items() if run not in spoilt) < 0.05
