@@ -8,7 +8,6 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +18,12 @@ from tallyhouse.jobs.checks import CheckResult, run_checks, run_configured_check
 from tallyhouse.jobs.cleanup import clean_schemas
 from tallyhouse.jobs.comparison import run_comparison
 from tallyhouse.jobs.history_table import HistoryTable
-from tallyhouse.jobs.node_kinds import node_from_settings
+from tallyhouse.jobs.node_kinds import project_from_settings
+from tallyhouse.jobs.project import Project
 from tallyhouse.jobs.refresh import RefreshJob
 from tallyhouse.jobs.seeds import load_seed_files
 from tallyhouse.jobs.snapshots import Monitor, run_snapshot_and_checks
-from tallyhouse.jobs.warehouse import Node, Warehouse
+from tallyhouse.jobs.warehouse import Warehouse
 from tallyhouse.operators.gate import full_refresh_is_active
 from tallyhouse.operators.history import RETENTION_MONTHS
 from tallyhouse.operators.lineage import select_build
@@ -34,7 +34,7 @@ from tallyhouse.plans.index import all_plans, plans_in
 from tallyhouse.session import get_session
 from tallyhouse.sources.catalog import create_schema, read_source, stage_source
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.tables import COUNTERS, read_table, read_tables
+from tallyhouse.sources.tables import COUNTERS, read_if_present, read_table, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -76,14 +76,14 @@ def merge(spark: SparkSession, options: Options) -> None:
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
-    """Decide which nodes to refresh, log the decisions and announce the refreshed tables."""
-    rebuild = None
-    if options.project is not None:
-        warehouse, project_nodes = _open_project(spark, options)
-        rebuild = partial(warehouse.rebuild, project_nodes)
-    job = RefreshJob(spark, f"{options.store}/{options.schedule}", Publisher(options.environment), rebuild)
-
-    nodes, task_runs = read_tables(spark, options.data, "manifest_nodes", "task_runs")
+    """Decide which nodes to refresh, rebuild those of a project, and announce the refreshed tables."""
+    warehouse = None if options.project is None else _warehouse(spark, options)
+    job = RefreshJob(spark, f"{options.store}/{options.schedule}", Publisher(options.environment), warehouse)
+    if warehouse is None:
+        nodes, task_runs = read_tables(spark, options.data, "manifest_nodes", "task_runs")
+    else:
+        nodes, task_runs = (read_if_present(spark, options.data, name) for name in ("manifest_nodes", "task_runs"))
+        nodes = warehouse.project.registry(spark) if nodes.isEmpty() else nodes
     if options.schedule == "daily":
         job.run_daily(nodes, task_runs, options.at)
         return
@@ -104,8 +104,19 @@ def select(spark: SparkSession, options: Options) -> None:
 
 def build(spark: SparkSession, options: Options) -> None:
     """Build the nodes of a project file in dependency order."""
-    warehouse, nodes = _open_project(spark, options)
-    warehouse.build(nodes, options.at, options.only, options.upstream)
+    _warehouse(spark, options).build(options.at, options.only, options.upstream)
+
+
+def rebuild(spark: SparkSession, options: Options) -> int:
+    """Refresh some nodes of a project and all downstream of them, as far as their tags and periods allow."""
+    runs = _warehouse(spark, options).refresh(options.at, options.nodes)
+    _deliver(runs, options)
+    return 0 if runs.where("state = 'failed'").isEmpty() else 1
+
+
+def registry(spark: SparkSession, options: Options) -> None:
+    """List the nodes of a project file as rows of manifest_nodes."""
+    _deliver(options.project.registry(spark), options)
 
 
 def seed(spark: SparkSession, options: Options) -> None:
@@ -130,9 +141,10 @@ def compare(spark: SparkSession, options: Options) -> int:
 
 def cleanup(spark: SparkSession, options: Options) -> None:
     """List the relations that no node owns and, with --no-dry-run, drop them."""
-    managed = managed_names(read_table(spark, options.data, "manifest_nodes"))
+    project = options.project
+    nodes = read_table(spark, options.data, "manifest_nodes") if project is None else project.registry(spark)
     log = StoredTable(spark, f"{options.store}/commands")
-    listed = clean_schemas(options.schemas, managed, log, options.at, options.dry_run, options.drop_external)
+    listed = clean_schemas(options.schemas, managed_names(nodes), log, options.at, options.dry_run, options.drop_external)
     _deliver(listed.where("command IS NOT NULL").select("command", "dropped"), options)
 
 
@@ -167,6 +179,7 @@ def parse_options(argv: Sequence[str] | None) -> Options:
     now = as_utc(datetime.now(timezone.utc))
     shared = {
         "source": {"help": "a catalog table or, if it holds a slash, a Parquet path"},
+        "project": {"type": _project, "help": "a JSON file with the schema and the nodes"},
         "--data": {"required": True, "help": "the folder with the input tables"},
         "--store": {"required": True, "help": "the folder in which this job keeps its tables"},
         "--at": {"type": _moment, "default": now, "help": "the run time in UTC; a retry repeats it (default: now)"},
@@ -195,16 +208,20 @@ def parse_options(argv: Sequence[str] | None) -> Options:
 
     add = command(refresh, "--data", "--store", "--at", "--environment")
     add("schedule", choices=["daily", "hourly", "cascade"])
-    add("--project", type=_json_file, help="rebuild the chosen nodes of this project, built in the same store")
+    add("--project", type=_project, help="rebuild this project's chosen nodes; it stands in for manifest_nodes too")
     add("--ignore-full-refresh", action="store_true", help="cascade even while a full refresh is under way")
 
     add = command(select, "--data", "--upstream", "--output")
     add("condition", help="a condition on manifest_nodes, like \"array_contains(tags, 'reporting')\"")
 
-    add = command(build, "--store", "--at", "--environment", "--upstream")
-    add("project", type=_json_file, help="a JSON file with the schema and the nodes")
+    add = command(build, "project", "--store", "--at", "--environment", "--upstream")
     add("--only", nargs="+", metavar="NODE", help="the nodes to build (default: all)")
 
+    add = command(rebuild, "project", "--store", "--at", "--environment", "--output")
+    add("nodes", nargs="+", help="the requested nodes")
+
+    command(registry, "project", "--output")
+
     add = command(seed, "--store")
     add("name", help="the name of the table")
     add("files", nargs="+", help="CSV files that start with a header line")
@@ -218,7 +235,10 @@ def parse_options(argv: Sequence[str] | None) -> Options:
     add = command(compare, "source")
     add("rebuilt", **shared["source"])
 
-    add = command(cleanup, "--data", "--store", "--at", "--output")
+    add = command(cleanup, "--store", "--at", "--output")
+    owners = commands.choices["cleanup"].add_mutually_exclusive_group(required=True)
+    owners.add_argument("--data", help="the folder whose manifest_nodes says what to keep")
+    owners.add_argument("--project", type=_project, help="the project file that says what to keep")
     add("schemas", nargs="+", help="the schemas of the session's catalog to clean")
     add("--dry-run", action=switch, default=True)
     add("--drop-external", action="store_true", help="drop external tables too")
@@ -255,9 +275,15 @@ def _monitor(path: str) -> Monitor:
         raise argparse.ArgumentTypeError(f"{path}: {error!r}") from error
 
 
-def _open_project(spark: SparkSession, options: Options) -> tuple[Warehouse, list[Node]]:
-    nodes = [node_from_settings(settings) for settings in options.project["nodes"]]
-    return Warehouse(spark, options.store, options.project["schema"], Publisher(options.environment)), nodes
+def _project(path: str) -> Project:
+    try:
+        return project_from_settings(_json_file(path))
+    except (KeyError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error!r}") from error
+
+
+def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    return Warehouse(spark, options.store, options.project, Publisher(options.environment))
 
 
 def _verdict(result: CheckResult) -> int:

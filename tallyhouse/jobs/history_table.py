@@ -6,8 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_text, month_start, run_key
+from tallyhouse.functions.times import as_utc, day_text, instant, month_start, run_key
 from tallyhouse.operators import history
+from tallyhouse.sources.catalog import publish_table
 from tallyhouse.sources.stored import StoredTable
 
 _OPEN = "open"
@@ -23,6 +24,7 @@ class HistoryTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = StoredTable(spark, path)
 
     @property
@@ -34,6 +36,10 @@ class HistoryTable:
         """All stored versions."""
         return self._table.read()
 
+    def publish(self, schema: str, name: str) -> None:
+        """Make the versions, as they are now, the catalog table ``schema.name``."""
+        publish_table(self._spark, schema, name, self._table)
+
     def replace(self, versions: DataFrame) -> DataFrame:
         """Store ``versions`` in place of whatever was there, and return them as stored."""
         return self._table.overwrite(versions, _part())
@@ -49,13 +55,28 @@ class HistoryTable:
         run_at: datetime,
         updated_at: str = "updated_at",
         close_deleted: bool = True,
+        keep_months: int | None = None,
+        changed_since: datetime = datetime.min,
     ) -> None:
-        """Apply ``history.merge_state``. The first run creates the table; a repeated one does nothing."""
+        """Apply ``history.advance_open_versions``. The first run creates the table; a repeated one does nothing.
+
+        With ``keep_months`` the same commit also prunes. A caller who knows that no change time lies
+        before ``changed_since`` spares the merge a look at the versions that had ended by then.
+        """
         if self.has_run(run_at):
             return
-        held = self._table.read_or_empty(history.as_open_versions(state, updated_at), [_OPEN])
-        merged = history.merge_state(held, state, key, run_at, updated_at, close_deleted)
-        self._table.write(merged, _part(), replacing=[_OPEN], notes={_LAST_RUN: run_key(run_at)})
+        shape, since = history.as_open_versions(state, updated_at), as_utc(changed_since)
+        held = self._table.read_or_empty(shape, [_OPEN])
+        recent = [part for part in self._table.parts if part != _OPEN and part >= _month_part(since.date())]
+        closed = self._table.read_or_empty(shape, recent).where(F.col("valid_to") > instant(since))
+        merged = history.advance_open_versions(held, closed, state, key, run_at, updated_at, close_deleted)
+        replacing = [_OPEN]
+        if keep_months is not None:
+            cutoff = history.retention_cutoff(as_utc(run_at).date(), keep_months)
+            replacing += self._parts_before(cutoff)
+            survivors = self._table.read_or_empty(shape, {_month_part(cutoff)}.intersection(replacing))
+            merged = history.prune(merged.unionByName(survivors, allowMissingColumns=True), cutoff)
+        self._table.write(merged, _part(), replacing, notes={_LAST_RUN: run_key(run_at)})
 
     def merge_runs(self, batches: DataFrame) -> None:
         """Merge the waiting counter runs of many snapshots. Those already merged are ignored."""
@@ -67,12 +88,18 @@ class HistoryTable:
     def prune(self, today: date, months: int = history.RETENTION_MONTHS) -> None:
         """Remove the versions that were closed more than ``months`` calendar months before ``today``."""
         cutoff = history.retention_cutoff(today, months)
-        cutoff_month = f"{_CLOSED}{cutoff.replace(day=1)}"
-        affected = [part for part in self._table.parts if part != _OPEN and part < f"{_CLOSED}{cutoff}"]
-        if affected:
-            survivors = history.prune(self._table.read({cutoff_month}.intersection(affected)), cutoff)
+        if affected := self._parts_before(cutoff):
+            survivors = history.prune(self._table.read({_month_part(cutoff)}.intersection(affected)), cutoff)
             self._table.write(survivors, _part(), replacing=affected)
 
+    def _parts_before(self, cutoff: date) -> list[str]:
+        """The parts that may hold versions which ended before ``cutoff``."""
+        return [part for part in self._table.parts if part != _OPEN and part < f"{_CLOSED}{cutoff}"]
+
+
+def _month_part(day: date) -> str:
+    return f"{_CLOSED}{day.replace(day=1)}"
+
 
 def _part() -> Column:
     return F.coalesce(F.concat(F.lit(_CLOSED), day_text(month_start(F.col("valid_to")))), F.lit(_OPEN))

@@ -2,25 +2,34 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from typing import ClassVar
 
-from tallyhouse.functions.text import quoted
+from pyspark.sql import DataFrame
+
 from tallyhouse.functions.times import run_key
 from tallyhouse.jobs.history_table import HistoryTable
+from tallyhouse.jobs.project import Node, Project, Target
 from tallyhouse.jobs.seeds import load_seed
 from tallyhouse.jobs.snapshots import Monitor, check_snapshot, run_snapshot
-from tallyhouse.jobs.warehouse import Node, Warehouse
 from tallyhouse.operators.checks import Check
+from tallyhouse.operators.history import RETENTION_MONTHS
 from tallyhouse.operators.levels import SnapshotSpec
+from tallyhouse.operators.orphans import OWNER_FILTER_HOOK
 from tallyhouse.operators.skew import clustered
 from tallyhouse.sources import catalog
 from tallyhouse.sources.seeds import read_lines
 from tallyhouse.sources.stored import StoredTable
 
+# The failures of a snapshot are a table of the same name, in a schema with this ending.
+AUDIT_SUFFIX = "_audit"
+
 _BUILT_AT = "built_at"
 
 
+class CheckFailed(ValueError):
+    """A snapshot was taken, and its counters fail their checks."""
+
+
 @dataclass(frozen=True)
 class Source(Node):
     """The staging view of a catalog table or Parquet path that is filled from outside."""
@@ -29,23 +38,24 @@ class Source(Node):
 
     source: str
 
-    def build(self, warehouse: Warehouse, run_at: datetime) -> None:
-        catalog.stage_source(warehouse.spark, self.source, self.name, warehouse.schema)
+    def build(self, target: Target) -> None:
+        catalog.stage_source(target.spark, self.source, target.relation.name, target.relation.schema)
 
 
 @dataclass(frozen=True)
 class Seed(Node):
     """A table that is loaded from CSV files, anew in every build."""
 
+    resource_type: ClassVar[str] = "seed"
     materialized: ClassVar[str] = "seed"
 
     files: Sequence[str]
     column_types: Mapping[str, str]
     delimiter: str = ","
 
-    def build(self, warehouse: Warehouse, run_at: datetime) -> None:
-        lines = read_lines(warehouse.spark, self.files)
-        load_seed(lines, self.name, self.column_types, warehouse.node_folder, self.delimiter, warehouse.schema)
+    def build(self, target: Target) -> None:
+        schema, name = target.relation
+        load_seed(read_lines(target.spark, self.files), name, self.column_types, target.folder, self.delimiter, schema)
 
 
 @dataclass(frozen=True)
@@ -56,15 +66,15 @@ class View(Node):
 
     sql: str
 
-    def build(self, warehouse: Warehouse, run_at: datetime) -> None:
-        catalog.create_view(warehouse.spark, self.name, self.sql, warehouse.schema)
+    def build(self, target: Target) -> None:
+        catalog.create_view(target.spark, target.relation.name, target.bound(self.sql), target.relation.schema)
 
 
 @dataclass(frozen=True)
 class Table(Node):
-    """A query whose rows replace the earlier build as a whole, and whose refresh is announced.
+    """A query whose rows replace the earlier build as a whole. It can read the run time as ``:run_at``.
 
-    With ``owner_filter``, the function ``tf_<name>`` is created after each build.
+    With ``owner_filter``, the function ``tf_<stored name>`` is created beside it after each build.
     """
 
     materialized: ClassVar[str] = "table"
@@ -73,15 +83,18 @@ class Table(Node):
     cluster_by: Sequence[str] = ()
     owner_filter: bool = False
 
-    def build(self, warehouse: Warehouse, run_at: datetime) -> None:
-        spark, run = warehouse.spark, run_key(run_at)
-        stored = StoredTable(spark, warehouse.path_of(self.name))
+    def build(self, target: Target) -> None:
+        spark, run = target.spark, run_key(target.run_at)
+        stored = StoredTable(spark, target.folder)
         if stored.notes.get(_BUILT_AT) != run:
-            stored.overwrite(clustered(spark.sql(self.sql), self.cluster_by), notes={_BUILT_AT: run})
-        catalog.publish_table(spark, warehouse.schema, self.name, stored)
+            rows = catalog.query_at(spark, target.bound(self.sql), target.run_at)
+            stored.overwrite(clustered(rows, self.cluster_by), notes={_BUILT_AT: run})
+        catalog.publish_table(spark, *target.relation, stored)
         if self.owner_filter:
-            catalog.create_owner_filter(spark, self.name, warehouse.schema)
-        warehouse.announce(self.name, run_at)
+            catalog.create_owner_filter(spark, target.relation.name, target.relation.schema)
+
+    def registry_columns(self) -> dict:
+        return {"cluster_by": ", ".join(self.cluster_by) or None, "post_hooks": [OWNER_FILTER_HOOK] * self.owner_filter}
 
 
 @dataclass(frozen=True)
@@ -93,32 +106,64 @@ class TableFunction(Node):
     sql: str
     arguments: str = ""
 
-    def build(self, warehouse: Warehouse, run_at: datetime) -> None:
-        catalog.create_table_function(warehouse.spark, self.name, self.arguments, self.sql, warehouse.schema)
+    def build(self, target: Target) -> None:
+        schema, name = target.relation
+        catalog.create_table_function(target.spark, name, self.arguments, target.bound(self.sql), schema)
+
+    def registry_columns(self) -> dict:
+        return {"function_arguments": self.arguments}
 
 
 @dataclass(frozen=True)
 class Snapshot(Node):
-    """The versioned control counters of one input, as a view that lasts for the session.
+    """The versioned control counters of one input, with what fails its ``checks`` in the audit schema.
 
-    The node fails if one of its ``checks`` does, which holds back the nodes that list it as an input.
+    The node fails if a check does, which holds back the nodes that list it as an input.
     """
 
+    resource_type: ClassVar[str] = "snapshot"
     materialized: ClassVar[str] = "snapshot"
 
     spec: SnapshotSpec
     checks: Sequence[Check] = ()
+    default_check: Check = Check()
+    retention_months: int = RETENTION_MONTHS
+
+    def build(self, target: Target) -> None:
+        spark, (schema, name) = target.spark, target.relation
+        monitor = Monitor(self.name, self.spec, self.checks, self.default_check, self.retention_months)
+        history = HistoryTable(spark, f"{target.folder}/history")
+        run_snapshot(_only_input(target), monitor, target.run_at, history)
+        history.publish(schema, name)
+        if not self.checks:
+            return
+        failures = StoredTable(spark, f"{target.folder}/failures")
+        result = check_snapshot(history, monitor, target.run_at, failures)
+        catalog.create_schema(spark, schema + AUDIT_SUFFIX, target.folder)
+        catalog.publish_table(spark, schema + AUDIT_SUFFIX, name, failures)
+        if not result.passed:
+            raise CheckFailed(f"{result.count} checks fail; see {schema}{AUDIT_SUFFIX}.{name}.")
 
-    def build(self, warehouse: Warehouse, run_at: datetime) -> None:
-        (monitored,) = self.inputs
-        folder, monitor = warehouse.path_of(self.name), Monitor(self.name, self.spec, self.checks)
-        history = HistoryTable(warehouse.spark, f"{folder}/history")
-        run_snapshot(warehouse.read(monitored), monitor, run_at, history)
-        history.read().createOrReplaceTempView(quoted(self.name))
 
-        failures = StoredTable(warehouse.spark, f"{folder}/failures")
-        if self.checks and not check_snapshot(history, monitor, run_at, failures).passed:
-            raise ValueError(f"The counters of {monitored} fail their checks; see {folder}/failures.")
+@dataclass(frozen=True)
+class History(Node):
+    """The versions of one input's rows, by ``key`` and the column that holds each row's change time.
+
+    Keys that vanish are closed unless ``close_deleted`` is off. Without ``retention_months`` nothing is pruned.
+    """
+
+    resource_type: ClassVar[str] = "snapshot"
+    materialized: ClassVar[str] = "snapshot"
+
+    key: Sequence[str]
+    updated_at: str = "updated_at"
+    close_deleted: bool = True
+    retention_months: int | None = None
+
+    def build(self, target: Target) -> None:
+        history, state = HistoryTable(target.spark, f"{target.folder}/history"), _only_input(target)
+        history.merge_state(state, self.key, target.run_at, self.updated_at, self.close_deleted, self.retention_months)
+        history.publish(*target.relation)
 
 
 NODE_KINDS = {
@@ -128,9 +173,15 @@ NODE_KINDS = {
     "table": Table,
     "table_function": TableFunction,
     "snapshot": Snapshot,
+    "history": History,
 }
 
 
+def project_from_settings(settings: Mapping) -> Project:
+    """Build a project from parsed JSON with its ``schema`` and ``nodes``."""
+    return Project(settings["schema"], [node_from_settings(node) for node in settings["nodes"]])
+
+
 def node_from_settings(settings: Mapping) -> Node:
     """Build a node from parsed JSON with a ``kind`` out of ``NODE_KINDS`` and that class's fields."""
     fields = dict(settings)
@@ -139,4 +190,12 @@ def node_from_settings(settings: Mapping) -> Node:
     if kind == "snapshot":
         fields["spec"] = SnapshotSpec(**fields["spec"])
         fields["checks"] = [Check(**check) for check in fields.get("checks", ())]
+        fields["default_check"] = Check(**fields.get("default_check", {}))
     return NODE_KINDS[kind](**fields)
+
+
+def _only_input(target: Target) -> DataFrame:
+    if len(target.inputs) != 1:
+        raise ValueError(f"The snapshot {target.relation.name} needs exactly one input.")
+    (relation,) = target.inputs.values()
+    return target.spark.table(str(relation))

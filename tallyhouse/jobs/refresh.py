@@ -11,37 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant, next_tick, plus_micros, run_key
+from tallyhouse.jobs.warehouse import DAILY, HOURLY, Schedule, Warehouse
 from tallyhouse.operators.gate import open_ticks, with_tick
 from tallyhouse.operators.messages import Publisher, route_messages, unreadable_messages
 from tallyhouse.operators.refresh import cascade_decisions, full_refresh_decisions, requested_decisions
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.workspace import materialize
 
-# Gets the decisions to run, each with its ``table_name``, and the time of the run.
-Rebuild = Callable[[DataFrame, datetime], None]
-
 _LAST_RUN = "last_run"
 
 
 class RefreshJob:
     """One refresh schedule, and the tables that it keeps in a folder of its own.
 
-    ``rebuild`` is called between logging a run and announcing it. If it fails, nothing is announced
-    and a retry calls it again. Without it, builds are left to someone else and taken to succeed.
+    With a ``warehouse``, the chosen nodes of its project are really rebuilt. The warehouse then announces
+    what it has built, a failure holds up no later run, and its run history counts for the throttle.
+    Without one, builds are left to someone else and taken to succeed.
 
     Attributes:
         decisions: The run log.
-        events: One outgoing message per refreshed table.
+        events: One outgoing message per refreshed table, unless a warehouse sends them.
         pulled: Every message taken so far, with its tick and outcome.
         quarantine: The messages with an unreadable payload.
         refused: The requests for unknown or excluded tables.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, publisher: Publisher = Publisher(), rebuild: Rebuild | None = None
+        self, spark: SparkSession, folder: str, publisher: Publisher = Publisher(), warehouse: Warehouse | None = None
     ):
         self._publisher = publisher
-        self._rebuild = rebuild
+        self._warehouse = warehouse
         self.decisions = StoredTable(spark, f"{folder}/decisions")
         self.events = StoredTable(spark, f"{folder}/events")
         self.pulled = StoredTable(spark, f"{folder}/pulled")
@@ -52,10 +51,10 @@ class RefreshJob:
         """Decide about every node at ``run_at`` and return the logged decisions."""
         run = run_key(run_at)
         if run not in self.decisions.parts:
-            decisions = full_refresh_decisions(nodes, task_runs, run_at)
-            self.decisions.write(decisions.withColumn("tick", instant(run_at)), run)
+            decisions = full_refresh_decisions(nodes, self._with_own(task_runs), run_at)
+            self._log(decisions.withColumn("tick", instant(run_at)), run)
         if run not in self.events.parts:
-            self._carry_out(run)
+            self._carry_out(run, DAILY)
         return self.decisions.read([run])
 
     def run_hourly(
@@ -75,7 +74,7 @@ class RefreshJob:
         is_due = (tick > instant(self._pulled_through)) & (tick <= instant(through))
         ticks = materialize(open_ticks(dag_runs).where(is_due))
         self._pull(with_tick(route_messages(self._unseen(messages), nodes), ticks), ticks)
-        self._work_off(lambda requests: requested_decisions(requests, nodes, task_runs))
+        self._work_off(lambda requests: requested_decisions(requests, nodes, self._with_own(task_runs)))
         return self.decisions.read()
 
     def run_cascade(
@@ -85,7 +84,7 @@ class RefreshJob:
         tick = next_tick(F.greatest("publish_time", plus_micros(instant(self._pulled_through), 1)))
         due = self._unseen(messages.where(tick <= instant(through)))
         self._pull(route_messages(due, nodes).withColumn("tick", tick), due.select(tick.alias("tick")))
-        self._work_off(lambda requests: cascade_decisions(requests, nodes, task_runs))
+        self._work_off(lambda requests: cascade_decisions(requests, nodes, self._with_own(task_runs)))
         return self.decisions.read()
 
     @property
@@ -117,12 +116,25 @@ class RefreshJob:
             report = refused.groupBy("tick", "table_name", outcome).agg(F.count("*").alias("requests"))
             self.refused.append_once(report, run)
             if run not in self.decisions.parts:
-                self.decisions.write(decide(messages.where(outcome == "accepted")), run)
-            self._carry_out(run)
+                self._log(decide(messages.where(outcome == "accepted")), run)
+            self._carry_out(run, HOURLY)
+
+    def _with_own(self, task_runs: DataFrame) -> DataFrame:
+        return task_runs if self._warehouse is None else task_runs.unionByName(self._warehouse.task_runs())
+
+    def _log(self, decisions: DataFrame, run: str) -> None:
+        """What a warehouse announces depends on its builds, so the log does not say so beforehand."""
+        self.decisions.write(decisions if self._warehouse is None else decisions.drop("announced"), run)
 
-    def _carry_out(self, run: str) -> None:
+    def _carry_out(self, run: str, schedule: Schedule) -> None:
         decisions = self.decisions.read([run])
-        if self._rebuild is not None:
-            self._rebuild(decisions.where(F.col("decision") == "run"), datetime.fromisoformat(run))
-        events = self._publisher.events(decisions.where("announced"), F.col("table_name"), F.col("tick"), ["unique_id"])
+        if self._warehouse is None:
+            announced = decisions.where("announced")
+        else:
+            in_project = F.col("table_name").isin([node.name for node in self._warehouse.project.nodes])
+            chosen = decisions.where((F.col("decision") == "run") & in_project).select("table_name").distinct()
+            names = [name for (name,) in chosen.collect()]
+            self._warehouse.refresh(datetime.fromisoformat(run), names, schedule, downstream=False)
+            announced = decisions.where("false")
+        events = self._publisher.events(announced, F.col("table_name"), F.col("tick"), ["unique_id"])
         self.events.write(events, run, notes={_LAST_RUN: run})

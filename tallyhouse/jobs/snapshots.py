@@ -13,8 +13,9 @@ from tallyhouse.jobs.history_table import HistoryTable
 from tallyhouse.operators.checks import Check, failed_rules
 from tallyhouse.operators.control import control_snapshot
 from tallyhouse.operators.history import COHORT, RETENTION_MONTHS, state_pairs
-from tallyhouse.operators.incremental import apply_changes, count_present, recount_touched
+from tallyhouse.operators.incremental import apply_changes, count_present, recount, touched_cohorts
 from tallyhouse.operators.levels import SnapshotSpec
+from tallyhouse.sources.buckets import Buckets, parts_in
 from tallyhouse.sources.stored import StoredTable
 
 _COUNTED_AT = "counted_at"
@@ -47,8 +48,7 @@ def run_snapshot(rows: DataFrame, monitor: Monitor, run_at: datetime, history: H
     Repeating a run, or retrying one that stopped, adds no version twice.
     """
     state = control_snapshot(rows, monitor.spec, run_at).select(F.lit(monitor.name).alias("snapshot_name"), "*")
-    history.merge_state(state, COHORT, run_at)
-    history.prune(as_utc(run_at).date(), monitor.retention_months)
+    history.merge_state(state, COHORT, run_at, keep_months=monitor.retention_months, changed_since=run_at)
 
 
 def check_snapshot(history: HistoryTable, monitor: Monitor, run_at: datetime, store: StoredTable) -> CheckResult:
@@ -56,7 +56,7 @@ def check_snapshot(history: HistoryTable, monitor: Monitor, run_at: datetime, st
 
     A first run has nothing to compare with, and passes.
     """
-    pairs, today = state_pairs(history.read()), as_utc(run_at).date()
+    pairs, today = state_pairs(history.read(), may_hold_copies=False), as_utc(run_at).date()
     checks = [check.with_default(monitor.default_check) for check in monitor.checks]
     return store_failures(failed_rules(pairs, checks, F.lit(today), monitor.spec.cohort_columns), store, today)
 
@@ -72,20 +72,25 @@ def run_snapshot_and_checks(rows: DataFrame, monitor: Monitor, run_at: datetime,
     return check_snapshot(history, monitor, run_at, StoredTable(spark, f"{own_folder}/failures"))
 
 
-def run_incremental_count(rows: DataFrame, spec: SnapshotSpec, run_at: datetime, folder: str) -> None:
+def run_incremental_count(
+    rows: DataFrame, spec: SnapshotSpec, run_at: datetime, folder: str, bucket_by: Sequence[str] = ()
+) -> None:
     """Bring the table ``counters`` in ``folder`` up to ``run_at``.
 
-    The first run counts everything. A later one recounts only the touched cohorts and records them
-    in the table ``changes``, in a part named by its ``run_key``. A repeated run does nothing.
+    The first run counts everything. A later one recounts only the touched cohorts, records them in the
+    table ``changes`` under its ``run_key``, and rewrites only their buckets. ``bucket_by`` names the
+    grouping columns in which changes cluster, like a month, and must not change; by default it is all
+    of them. A repeated run does nothing.
     """
-    counters = StoredTable(rows.sparkSession, f"{folder}/counters")
-    progress = {_COUNTED_AT: run_key(run_at)}
+    counters, run = StoredTable(rows.sparkSession, f"{folder}/counters"), run_key(run_at)
+    part = Buckets(rows.sparkSession, folder, bucket_by or spec.grouping_columns).part()
     if not counters.exists:
-        counters.overwrite(count_present(rows, spec, run_at), notes=progress)
+        counters.overwrite(count_present(rows, spec, run_at), part, notes={_COUNTED_AT: run})
         return
     counted_at = datetime.fromisoformat(counters.notes[_COUNTED_AT])
     if as_utc(run_at) <= counted_at:
         return
-    log, part = StoredTable(rows.sparkSession, f"{folder}/changes"), run_key(run_at)
-    log.write(recount_touched(rows, counters.read(), spec, counted_at, run_at), part, replacing=[part])
-    counters.overwrite(apply_changes(counters.read(), log.read([part]), spec), notes=progress)
+    touched, log = touched_cohorts(rows, spec, counted_at, run_at), StoredTable(rows.sparkSession, f"{folder}/changes")
+    parts = parts_in(touched, part)
+    log.write(recount(rows, touched, counters.read(parts), spec, run_at), run, replacing=[run])
+    counters.write(apply_changes(counters.read(parts), log.read([run]), spec), part, parts, notes={_COUNTED_AT: run})

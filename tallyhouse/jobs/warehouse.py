@@ -1,40 +1,59 @@
-"""Build the nodes of a project, each after those it reads, and announce the refreshed tables."""
+"""Build the nodes of a project, each after those it reads, and keep a record of what really happened."""
 
 import json
 import logging
-from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
-from graphlib import TopologicalSorter
-from typing import ClassVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import quoted
-from tallyhouse.functions.times import instant, run_key
+from tallyhouse.functions.nodes import DAILY_EXCLUDED_TAGS, HOURLY_EXCLUDED_TAGS, HOURLY_TASK_PREFIX, TASK_SUFFIX
+from tallyhouse.functions.times import as_utc, instant, run_key
+from tallyhouse.jobs.cleanup import clean_schemas
+from tallyhouse.jobs.node_kinds import CheckFailed
+from tallyhouse.jobs.project import Node, Project
+from tallyhouse.operators.gate import DAILY_DAG, HOURLY_DAG
 from tallyhouse.operators.messages import Publisher
+from tallyhouse.operators.orphans import managed_names
+from tallyhouse.operators.refresh import throttle_decisions
 from tallyhouse.sources import catalog
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.tables import SCHEMAS, literal_table
 
 logger = logging.getLogger(__name__)
 
+_NOTICES = "dag_id string, task_id string, run_id string, notice string"
 
-@dataclass(frozen=True)
-class Node(ABC):
-    """Something the warehouse builds. ``inputs`` name the other nodes that it reads."""
 
-    materialized: ClassVar[str]
+class Schedule(NamedTuple):
+    """An occasion for building: its names in the run history, the tags it leaves alone, and its tries per node."""
 
-    name: str
-    inputs: Sequence[str] = field(default=(), kw_only=True)
+    dag_id: str
+    task_prefix: str = ""
+    excluded_tags: Sequence[str] = ()
+    tries: int = 1
 
-    @abstractmethod
-    def build(self, warehouse: "Warehouse", run_at: datetime) -> None:
-        """Make the node usable under its name. Work already stored for ``run_at`` is not repeated."""
+    def task_id(self, node: Node) -> str:
+        """What the run history calls the building of ``node``."""
+        suffix = TASK_SUFFIX if node.resource_type == "model" else f"_{node.resource_type}"
+        return self.task_prefix + node.name + suffix
+
+
+MANUAL = Schedule("manual_build")
+DAILY = Schedule(DAILY_DAG, excluded_tags=DAILY_EXCLUDED_TAGS, tries=2)
+HOURLY = Schedule(HOURLY_DAG, HOURLY_TASK_PREFIX, HOURLY_EXCLUDED_TAGS, tries=2)
+
+
+class Outcome(NamedTuple):
+    """What became of a node: ``success``, ``failed``, ``upstream_failed``, ``skipped`` or ``excluded``."""
+
+    state: str
+    tries: int = 0
+    error: Exception | None = None
 
 
 class BuildError(RuntimeError):
@@ -47,65 +66,79 @@ class BuildError(RuntimeError):
 
 
 class Warehouse:
-    """A catalog schema for the nodes, and a folder for their rows and the outgoing events."""
+    """A project, and the folder for its nodes' rows and the record of its builds.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, publisher: Publisher = Publisher()):
+    The record is three stored tables: ``task_runs`` with each node's outcome in each run, ``events``
+    with one message per table that was built, and ``notices`` with a text per node that failed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, project: Project, publisher: Publisher = Publisher()):
         self.spark = spark
-        self.schema = schema
-        self.events = StoredTable(spark, f"{folder}/events")
-        self.node_folder = f"{folder}/nodes"
+        self.project = project
+        self._folder = folder
         self._publisher = publisher
-        catalog.create_schema(spark, schema, self.node_folder)
+
+    def log(self, name: str) -> StoredTable:
+        """One table of the record, as it is now."""
+        return StoredTable(self.spark, f"{self._folder}/{name}")
+
+    def task_runs(self) -> DataFrame:
+        """The run history, which is empty before the first build."""
+        return self.log("task_runs").read_or_empty(literal_table(self.spark, SCHEMAS["task_runs"], []))
 
     def path_of(self, name: str) -> str:
-        """Where the node ``name`` keeps its rows."""
-        return f"{self.node_folder}/{name}"
+        """Where the node ``name`` keeps its rows. A new schema or alias does not move them."""
+        return f"{self._folder}/nodes/{name}"
 
     def sql(self, query: str, *arguments: object) -> DataFrame:
-        """Run a query over the built nodes, with one of ``arguments`` for each ``?`` in it."""
-        with catalog.using_schema(self.spark, self.schema):
+        """Run a query in the project's schema, with one of ``arguments`` for each ``?`` in it."""
+        with catalog.using_schema(self.spark, self.project.schema):
             return self.spark.sql(query, list(arguments))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a built node."""
-        return self.sql(f"SELECT * FROM {quoted(name)}")
+        return self.spark.table(str(self.project.relation(name)))
 
-    def announce(self, table: str, run_at: datetime) -> None:
-        """Write the one event that says ``table`` was refreshed at ``run_at``."""
-        event = self._publisher.events(self.spark.range(1, numPartitions=1), F.lit(table), instant(run_at))
-        self.events.append_once(event, f"{run_key(run_at)} {table}")
+    def build(self, run_at: datetime, only: Collection[str] | None = None, upstream: bool = True) -> None:
+        """Build all nodes, or ``only`` the named ones, with or without those ``upstream`` and their checks.
 
-    def build(
-        self, nodes: Sequence[Node], run_at: datetime, only: Collection[str] | None = None, upstream: bool = True
-    ) -> None:
-        """Build all ``nodes``, or ``only`` the named ones, with or without those ``upstream`` of them.
+        Tags and minimum periods do not apply. A failure stops just the nodes downstream of it and ends in
+        a ``BuildError``. Calling again with the same ``run_at`` resumes: finished nodes are neither
+        rebuilt nor announced again.
+        """
+        nodes = self.project.select(only, upstream)
+        outcomes = self._run(nodes, {node.name for node in nodes}, set(), run_at, MANUAL)
+        if failed := {name: outcome.error for name, outcome in outcomes.items() if outcome.error}:
+            held_back = [name for name, outcome in outcomes.items() if outcome.state == "upstream_failed"]
+            raise BuildError(failed, held_back) from next(iter(failed.values()))
+
+    def refresh(
+        self, tick: datetime, requested: Collection[str], schedule: Schedule = HOURLY, downstream: bool = True
+    ) -> DataFrame:
+        """Rebuild the ``requested`` nodes and those ``downstream`` of them, and return this tick's ``task_runs``.
+
+        A node is ``excluded`` by a tag of the schedule, and ``skipped`` if the run history has a success
+        within its minimum period, or if it is only downstream and none of its inputs was rebuilt. One
+        that fails all its tries keeps its earlier build and gets a notice, and the others go on. A tick
+        is finished once it is recorded, failures and all, and repeating it then does nothing.
+        """
+        part = _part(tick, schedule)
+        if run_key(tick) > self.log("task_runs").notes.get(schedule.dag_id, ""):
+            nodes = self.project.select(requested, downstream=downstream)
+            self._run(nodes, requested, self._throttled(nodes, tick), tick, schedule)
+        return self.log("task_runs").read([part])
 
-        A failure stops just the nodes downstream of it and ends in a ``BuildError``. Calling again
-        with the same ``run_at`` resumes: finished nodes are neither rebuilt nor announced again.
+    def clean(self, run_at: datetime, dry_run: bool = True) -> DataFrame:
+        """Drop what the project does not define from its schemas, sparing foreign external tables.
+
+        Returns the listing of ``clean_schemas``, and logs the ``commands``.
         """
-        failed: dict[str, Exception] = {}
-        skipped: list[str] = []
-        for node in _build_order(nodes, only, upstream):
-            if any(name in failed or name in skipped for name in node.inputs):
-                skipped.append(node.name)
-                continue
-            try:
-                with catalog.using_schema(self.spark, self.schema), self._labelled(node):
-                    node.build(self, run_at)
-            except Exception as error:
-                logger.exception("Building %s failed.", node.name)
-                failed[node.name] = error
-        if failed:
-            raise BuildError(failed, skipped) from next(iter(failed.values()))
-
-    def rebuild(self, nodes: Sequence[Node], decisions: DataFrame, run_at: datetime) -> None:
-        """Build just those of ``nodes`` whose name is a ``table_name`` in ``decisions``."""
-        chosen = decisions.select("table_name").where(F.col("table_name").isin([node.name for node in nodes]))
-        self.build(nodes, run_at, only=[name for (name,) in chosen.distinct().collect()], upstream=False)
-
-    def inventory(self, nodes: Sequence[Node]) -> DataFrame:
-        """Per built node that has rows: how many it has now, and whether it was announced."""
-        announced = {part.partition(" ")[2] for part in self.events.parts}
+        managed = managed_names(self.project.registry(self.spark))
+        return clean_schemas(self.project.schemas, managed, self.log("commands"), run_at, dry_run)
+
+    def inventory(self) -> DataFrame:
+        """Per node that has rows: how many it has now, and whether it was announced."""
+        announced = {part.partition(" ")[2] for part in self.log("events").parts}
         counts = [
             self.read(node.name).agg(
                 F.lit(node.name).alias("node_name"),
@@ -113,11 +146,73 @@ class Warehouse:
                 F.count("*").alias("row_count"),
                 F.lit(node.name in announced).alias("announced"),
             )
-            for node in nodes
+            for node in self.project.nodes
             if node.materialized != "table_function"
         ]
         return reduce(DataFrame.union, counts)
 
+    def _throttled(self, nodes: Sequence[Node], tick: datetime) -> set[str]:
+        if not any(node.min_period_hours for node in nodes) or not self.log("task_runs").exists:
+            return set()
+        registry = self.project.registry(self.spark).withColumn("unique_id", F.col("node_name"))
+        too_soon = throttle_decisions(registry, self.task_runs(), tick).where(F.col("decision") == "skip")
+        return {name for (name,) in too_soon.select("unique_id").collect()}
+
+    def _run(
+        self, nodes: Sequence[Node], requested: Collection[str], throttled: set[str], at: datetime, schedule: Schedule
+    ) -> dict[str, Outcome]:
+        outcomes: dict[str, Outcome] = {}
+        for node in nodes:
+            inputs = {outcomes[name].state for name in node.inputs if name in outcomes}
+            if set(node.tags) & set(schedule.excluded_tags):
+                outcomes[node.name] = Outcome("excluded")
+            elif inputs & {"failed", "upstream_failed"}:
+                outcomes[node.name] = Outcome("upstream_failed")
+            elif node.name in throttled or (node.name not in requested and "success" not in inputs):
+                outcomes[node.name] = Outcome("skipped")
+            else:
+                outcomes[node.name] = self._attempt(node, at, schedule.tries)
+            if outcomes[node.name].state == "success" and node.materialized == "table":
+                self._announce(node, at)
+        self._record({schedule.task_id(node): outcomes[node.name] for node in nodes}, at, schedule)
+        return outcomes
+
+    def _attempt(self, node: Node, run_at: datetime, tries: int) -> Outcome:
+        target = self.project.target(node, self.spark, self.path_of(node.name), run_at)
+        catalog.create_schema(self.spark, target.relation.schema, f"{self._folder}/schemas/{target.relation.schema}")
+        for attempt in range(1, tries + 1):
+            try:
+                with catalog.using_schema(self.spark, target.relation.schema), self._labelled(node):
+                    node.build(target)
+                return Outcome("success", attempt)
+            except CheckFailed as error:
+                logger.warning("%s: %s", node.name, error)
+                return Outcome("failed", attempt, error)
+            except Exception as error:
+                logger.warning("Try %d at building %s failed: %s", attempt, node.name, _first_line(error))
+                outcome = Outcome("failed", attempt, error)
+        return outcome
+
+    def _announce(self, node: Node, run_at: datetime) -> None:
+        event = self._publisher.events(self.spark.range(1, numPartitions=1), F.lit(node.name), instant(run_at))
+        self.log("events").append_once(event, f"{run_key(run_at)} {node.name}")
+
+    def _record(self, outcomes: Mapping[str, Outcome], run_at: datetime, schedule: Schedule) -> None:
+        """Store the notices, and then the outcomes by task, which finishes the run."""
+        part, moment = _part(run_at, schedule), as_utc(run_at)
+        runs, notices = [], []
+        for task_id, (state, tries, error) in outcomes.items():
+            task = {"task_id": task_id, "dag_id": schedule.dag_id, "run_id": run_key(run_at)}
+            times = dict.fromkeys(["start_date", "end_date"], moment if tries else None)
+            runs.append({**task, "try_number": tries, "state": state, **times})
+            if error is not None:
+                text = f"Task {task_id} of {schedule.dag_id} failed in the run for {moment}: {_first_line(error)}"
+                notices.append({**task, "notice": f"[{self._publisher.environment}] {text}"})
+        if notices:
+            self.log("notices").write(literal_table(self.spark, _NOTICES, notices).coalesce(1), part, [part])
+        recorded = literal_table(self.spark, SCHEMAS["task_runs"], runs).coalesce(1)
+        self.log("task_runs").write(recorded, part, [part], notes={schedule.dag_id: run_key(run_at)})
+
     @contextmanager
     def _labelled(self, node: Node) -> Iterator[None]:
         """Label the node's Spark jobs, so that their cost can be attributed from the event log."""
@@ -130,15 +225,9 @@ class Warehouse:
             context.setJobDescription(outer)
 
 
-def _build_order(nodes: Sequence[Node], only: Collection[str] | None, upstream: bool) -> list[Node]:
-    by_name = {node.name: node for node in nodes}
-    if len(by_name) < len(nodes):
-        raise ValueError("Two nodes have the same name.")
-    wanted = set(by_name if only is None else only)
-    names = list(TopologicalSorter({node.name: node.inputs for node in nodes}).static_order())
-    if unknown := sorted({*wanted, *names} - set(by_name)):
-        raise ValueError(f"There are no nodes named {unknown}.")
-    for name in reversed(names):
-        if upstream and name in wanted:
-            wanted.update(by_name[name].inputs)
-    return [by_name[name] for name in names if name in wanted]
+def _part(run_at: datetime, schedule: Schedule) -> str:
+    return f"{run_key(run_at)} {schedule.dag_id}"
+
+
+def _first_line(error: Exception) -> str:
+    return str(error).strip().partition("\n")[0] or type(error).__name__

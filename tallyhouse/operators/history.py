@@ -6,6 +6,7 @@ a counter history a cohort is a ``snapshot_name`` and ``row_id``, and gets one v
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,29 +45,58 @@ def merge_state(
     updated_at: str = "updated_at",
     close_deleted: bool = True,
 ) -> DataFrame:
-    """Merge the complete ``state`` of a table into its history. A key that it holds twice is an error.
+    """The whole ``history`` after ``advance_open_versions``."""
+    closed, held = history.where("valid_to IS NOT NULL"), history.where("valid_to IS NULL")
+    advanced = advance_open_versions(held, closed, state, key, run_at, updated_at, close_deleted)
+    return closed.unionByName(advanced, allowMissingColumns=True)
+
+
+def advance_open_versions(
+    held: DataFrame,
+    closed: DataFrame,
+    state: DataFrame,
+    key: Sequence[str],
+    run_at: datetime,
+    updated_at: str = "updated_at",
+    close_deleted: bool = True,
+) -> DataFrame:
+    """What becomes of the open versions ``held``, given a table's complete ``state``. A repeated key is an error.
 
     A row replaces the open version of its key if its change time is newer, and starts a version if
     none is open. With ``close_deleted``, open versions whose key is gone are closed at ``run_at``.
+    A version starts at its change time, unless it would then overlap an earlier one, as when a key
+    with a ``closed`` version comes back unchanged: that one starts at ``run_at``.
     """
-    incoming = as_open_versions(state, updated_at).withColumn("_incoming", F.lit(True))
-    held = history.where(F.col("valid_to").isNull()).withColumn("_incoming", F.lit(False))
-    is_incoming, start = F.col("_incoming"), F.col("valid_from")
+    start, end, changed_at = F.col("valid_from"), F.col("valid_to"), F.col(updated_at)
+    sides = {
+        "held": held,
+        "incoming": as_open_versions(state, updated_at),
+        "past": closed.groupBy(*key).agg(F.max(end).alias("valid_to")),
+    }
+    is_held, is_incoming = F.col("_side") == "held", F.col("_side") == "incoming"
     per_key = Window.partitionBy(*key)
     of_key = {
         "_arrivals": F.count_if(is_incoming).over(per_key),
-        "_incoming_from": F.max(F.when(is_incoming, start)).over(per_key),
-        "_held_from": F.max(F.when(~is_incoming, start)).over(per_key),
+        "_new_change": F.max(F.when(is_incoming, changed_at)).over(per_key),
+        "_held_change": F.max(F.when(is_held, changed_at)).over(per_key),
+        "_held_from": F.max(F.when(is_held, start)).over(per_key),
+        "_last_end": F.max(end).over(per_key),
     }
-    both = held.unionByName(incoming, allowMissingColumns=True).withColumns(of_key)
+    tagged = (rows.withColumn("_side", F.lit(side)) for side, rows in sides.items())
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).withColumns(of_key)
 
+    new_change = F.col("_new_change")
+    is_newer = F.coalesce(new_change > F.col("_held_change"), new_change.isNotNull())
+    overlaps = (new_change < F.col("_last_end")) | (new_change <= F.col("_held_from"))
+    new_start = F.when(overlaps, F.greatest(instant(run_at), "_last_end", "_held_from")).otherwise(new_change)
     repeated = F.raise_error(F.concat(F.lit("The state repeats the key "), F.to_json(F.struct(*key))))
-    end = F.when(F.col("_arrivals") > 1, repeated).when(F.col("_incoming_from") > start, F.col("_incoming_from"))
+    new_end = F.when(F.col("_arrivals") > 1, repeated).when(is_held & is_newer, new_start)
     if close_deleted:
-        end = end.when(F.col("_arrivals") == 0, F.greatest(instant(run_at), start))
-    is_newer = F.coalesce(start > F.col("_held_from"), start.isNotNull())
-    merged = both.where(~is_incoming | is_newer).withColumn("valid_to", end).drop("_incoming", *of_key)
-    return history.where(F.col("valid_to").isNotNull()).unionByName(merged, allowMissingColumns=True)
+        new_end = new_end.when(F.col("_arrivals") == 0, F.greatest(instant(run_at), start))
+    merged = together.where(is_held | (is_incoming & is_newer)).withColumns(
+        {"valid_from": F.when(is_held, start).otherwise(new_start), "valid_to": new_end}
+    )
+    return merged.drop("_side", *of_key)
 
 
 def run_periods(runs: DataFrame) -> DataFrame:
@@ -117,14 +147,15 @@ def prune(history: DataFrame, cutoff: date) -> DataFrame:
     return history.where(F.col("valid_to").isNull() | (F.col("valid_to") >= midnight))
 
 
-def state_pairs(history: DataFrame, key: Sequence[str] = COHORT) -> DataFrame:
+def state_pairs(history: DataFrame, key: Sequence[str] = COHORT, may_hold_copies: bool = True) -> DataFrame:
     """Each key's latest closed version beside its open one: the input of every drift check.
 
     The versions are the structs ``previous_state`` and ``current_state``. For a vanished key all
     fields of the latter are null, and a key that was never closed has no pair. A damaged history,
-    with a tie in ``valid_to`` or several open versions, gives a pair for each combination.
+    with a tie in ``valid_to`` or several open versions, gives a pair for each combination. A history
+    that ``may_hold_copies`` is first scanned for keys with very many; one that merges built has none.
     """
-    versions, end = _without_hot_copies(history, key), F.col("valid_to")
+    versions, end = _without_hot_copies(history, key) if may_hold_copies else history, F.col("valid_to")
     return _pair_up(versions.where(end.isNotNull()), versions.where(end.isNull()), key)
 
 

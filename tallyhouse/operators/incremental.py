@@ -25,25 +25,27 @@ def count_present(rows: DataFrame, spec: SnapshotSpec, run_at: datetime) -> Data
     return count_levels(rows.where(present_at(run_at)), spec).drop("label")
 
 
-def recount_touched(
-    rows: DataFrame, counters: DataFrame, spec: SnapshotSpec, counted_at: datetime, run_at: datetime
-) -> DataFrame:
-    """The changes that bring ``counters``, taken at ``counted_at``, up to ``run_at``.
+def touched_cohorts(rows: DataFrame, spec: SnapshotSpec, counted_at: datetime, run_at: datetime) -> DataFrame:
+    """The cohorts in which a row came or went between the two times, computed and stored."""
+    before, now = present_at(counted_at), present_at(run_at)
+    # Spelled out as two cases so that Parquet can skip the row groups in which nothing happened.
+    changed = keyed_rows(rows, spec).where((before & ~now) | (now & ~before))
+    return materialize(changed.select(*(F.col(key_name(name)).alias(name) for name in spec.grouping_columns)).distinct())
+
 
-    One row per cohort in which a row came or went, with its new counters and an ``action``:
-    ``insert``, ``update``, or ``delete`` (with zeros) if it has no rows left.
+def recount(rows: DataFrame, touched: DataFrame, counters: DataFrame, spec: SnapshotSpec, run_at: datetime) -> DataFrame:
+    """The changes that bring the ``touched_cohorts`` of ``counters`` up to ``run_at``.
+
+    One row per cohort, with its new counters and an ``action``: ``insert``, ``update``, or ``delete``
+    (with zeros) if it has no rows left.
     """
     cohort = spec.grouping_columns
     keys = [key_name(column) for column in cohort]
-    keyed = keyed_rows(rows, spec)
-    before, now = present_at(counted_at), present_at(run_at)
-    # Spelled out as two cases so that Parquet can skip the row groups in which nothing happened.
-    touched = materialize(keyed.where((before & ~now) | (now & ~before)).select(*keys).distinct())
     sieve = broadcast_if_small(touched)
-    recounted = count_present(lookup(keyed, sieve, keys, "left_semi"), spec, run_at)
-    known = lookup(counters.select(*cohort, F.lit(True).alias("_known")), sieve.toDF(*cohort), cohort, "left_semi")
+    recounted = count_present(lookup(keyed_rows(rows, spec), sieve.toDF(*keys), keys, "left_semi"), spec, run_at)
+    known = lookup(counters.select(*cohort, F.lit(True).alias("_known")), sieve, cohort, "left_semi")
 
-    changes = lookup(lookup(touched.toDF(*cohort), recounted, cohort), known, cohort)
+    changes = lookup(lookup(touched, recounted, cohort), known, cohort)
     action = F.when(F.col(ROW_COUNT).isNull(), "delete").when(F.col("_known"), "update").otherwise("insert")
     return changes.select(*cohort, action.alias("action"), *spec.counters).fillna(0, [ROW_COUNT, *spec.distinct])
 

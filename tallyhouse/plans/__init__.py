@@ -2,6 +2,6 @@
 
 Every public function takes a session and the data folder described in ``sources.tables``, and
 returns a DataFrame. Plans that store something do so in a new folder under
-``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain DuckDB SQL, against
-which the plans are tested.
+``spark.checkpoint.dir``. The ``*_sql`` modules and ``.sql`` files state the same results in plain
+DuckDB SQL, against which the plans are tested.
 """

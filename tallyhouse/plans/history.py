@@ -33,13 +33,14 @@ def source_row_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every event after two looks at the table, in January and at the end of April.
 
-    Only an event that was loaded again in between gets a new version, and one that left is closed.
+    An event has the amount of its latest load. Only one that was loaded again in between gets a new
+    version, and one that left is closed.
     """
     rows, table = read_table(spark, data_dir, "member_events"), HistoryTable(spark, new_folder(spark, "history"))
     for run_at in (datetime(2025, 1, 1), datetime(2025, 4, 30)):
         present = rows.where(present_at(run_at)).groupBy("event_id")
-        state = present.agg(F.max("loaded_at").alias("updated_at"), F.max("amount_cents").alias("amount_cents"))
-        table.merge_state(state, ["event_id"], run_at)
+        state = present.agg(F.max(F.struct("loaded_at", "amount_cents")).alias("latest")).select("event_id", "latest.*")
+        table.merge_state(state, ["event_id"], run_at, updated_at="loaded_at")
     return table.read().select("event_id", "valid_from", "valid_to", "amount_cents")
 
 

@@ -34,7 +34,10 @@ SELECT event_id, loaded_at AS valid_from,
             WHEN replaced IS NOT NULL THEN 'update' END AS closed_by
 FROM loads"""
 
-_EVENT_STATE = "SELECT event_id, max(loaded_at) AS valid_from, max(amount_cents) AS amount_cents FROM member_events"
+_EVENT_STATE = """
+SELECT event_id, max(loaded_at) AS valid_from,
+       first(amount_cents ORDER BY loaded_at DESC, amount_cents DESC NULLS LAST) AS amount_cents
+FROM member_events"""
 
 CHANGED_EVENTS = f"""
 WITH january AS ({_EVENT_STATE} WHERE {present("TIMESTAMP '2025-01-01'")} GROUP BY event_id),

@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans import catalog, checks, forecasts, history, lineage, models, refresh, snapshots, streams
+from tallyhouse.plans import catalog, checks, forecasts, history, lineage, models, projects, refresh, snapshots, streams
 
 
 def plans_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -22,6 +22,6 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every plan, under a name like ``history.damaged_cohorts``."""
     return {
         f"{module.__name__.rpartition('.')[2]}.{name}": plan
-        for module in (catalog, checks, forecasts, history, lineage, models, refresh, snapshots, streams)
+        for module in (catalog, checks, forecasts, history, lineage, models, projects, refresh, snapshots, streams)
         for name, plan in plans_in(module).items()
     }

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import lower_hex
 from tallyhouse.jobs.node_kinds import Snapshot, Source, Table, TableFunction, View
+from tallyhouse.jobs.project import Node, Project
 from tallyhouse.jobs.seeds import load_seed
-from tallyhouse.jobs.warehouse import Node, Warehouse
+from tallyhouse.jobs.warehouse import Warehouse
 from tallyhouse.operators import owners, query_log
 from tallyhouse.plans.settings import MONTH_AND_TOTAL, NOW, live_events
 from tallyhouse.sources.catalog import create_owner_filter, stage_source
@@ -73,8 +74,7 @@ def rejected_owner_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def built_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build five nodes from the source to a snapshot, and report each one's rows and announcement."""
-    nodes = [_staged_events(data_dir), *EVENT_NODES]
-    return _built(spark, *nodes).inventory(nodes)
+    return _built(spark, _staged_events(data_dir), *EVENT_NODES).inventory()
 
 
 def clustered_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +148,8 @@ def _staged_events(data_dir: str) -> Source:
 
 
 def _built(spark: SparkSession, *nodes: Node) -> Warehouse:
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), schema="models")
-    warehouse.build(nodes, NOW)
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), Project("models", nodes))
+    warehouse.build(NOW)
     return warehouse
 
 

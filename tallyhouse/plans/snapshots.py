@@ -144,7 +144,7 @@ def incremental_recount(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = SnapshotSpec({"client_month": ["client_id", "event_month"]}, ["event_id", "member_id"], BOOKED_MONTH)
     rows, folder = read_table(spark, data_dir, "member_events"), new_folder(spark, "incremental")
     for run_at in (datetime(2025, 4, 19), datetime(2025, 4, 26)):
-        run_incremental_count(rows, spec, run_at, folder)
+        run_incremental_count(rows, spec, run_at, folder, bucket_by=["event_month"])
     return StoredTable(spark, f"{folder}/changes").read()
 
 

@@ -4,16 +4,23 @@ A view or function that is given a ``schema`` is kept in the catalog. Without on
 session.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.nodes import OWNER_FILTER_PREFIX
 from tallyhouse.functions.text import quoted, string_literal
+from tallyhouse.functions.times import instant
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.tables import literal_table
+
+# The property by which published tables are known. It holds a signature of their columns.
+_OWN_PROPERTY = "tallyhouse.columns"
 
 # Spark's table types under the names that a catalog listing uses.
 _LISTED_TYPES = {"MANAGED": "BASE TABLE", "EXTERNAL": "EXTERNAL", "VIEW": "VIEW"}
@@ -21,9 +28,10 @@ _LISTED_TYPES = {"MANAGED": "BASE TABLE", "EXTERNAL": "EXTERNAL", "VIEW": "VIEW"
 # The word that Spark's DROP statement needs for each kind of relation.
 _DROP_WORDS = {"TABLE": "TABLE", "EXTERNAL TABLE": "TABLE", "VIEW": "VIEW", "TABLE FUNCTION": "FUNCTION"}
 
-# Where SHOW TABLE EXTENDED gives the type, and how DESCRIBE FUNCTION marks a table function before
-# and after the session has loaded it.
+# Where SHOW TABLE EXTENDED gives the type and the properties, and how DESCRIBE FUNCTION marks a table
+# function before and after the session has loaded it.
 _TABLE_TYPE = re.compile(r"^Type: (\w+)", re.MULTILINE)
+_OWN_TABLE = re.compile(rf"^Table Properties: .*{re.escape(_OWN_PROPERTY)}=", re.MULTILINE)
 _TABLE_FUNCTION_MARK = re.compile(r'"sqlFunction\.isTableFunc":"true"|^Type:\s+TABLE')
 
 _LISTING_COLUMNS = ("catalog_name", "schema_name", "relation_name", "listed_in", "relation_type")
@@ -63,22 +71,29 @@ def stage_source(spark: SparkSession, source: str, name: str, schema: str | None
     create_view(spark, name, f"SELECT {columns} FROM {_relation(source)}", schema)
 
 
+def query_at(spark: SparkSession, query: str, run_at: datetime) -> DataFrame:
+    """The rows of a query that may use the parameter ``:run_at``, a timestamp without a zone."""
+    return spark.sql(query, {"run_at": instant(run_at)})
+
+
 def publish_table(spark: SparkSession, schema: str, name: str, stored: StoredTable) -> None:
-    """Point the catalog table ``schema.name`` at a table that was stored in one piece.
+    """Point the catalog table ``schema.name`` at the folders that a stored table has now.
 
-    The catalog table is external, so no step here touches a file. Readers switch to the new rows in
-    one step, unless the columns have changed and the entry has to be made anew.
+    The catalog table is external, so no step here touches a file, and is marked as built by this
+    library. Readers switch to the new rows in one step, unless the columns have changed and the entry
+    has to be made anew. A relation of that name which is someone else's is not replaced.
     """
-    (folder,) = stored.folders()
-    table, location, rows = quoted(schema, name), string_literal(folder), stored.read()
+    table, location, columns = quoted(schema, name), string_literal(stored.location()), stored.schema
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{schema}.{name} exists, and is not an external table that could be replaced.")
-        if spark.table(table).dtypes == rows.dtypes:
+        published = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_OWN_PROPERTY)
+        if published is None:
+            raise ValueError(f"{schema}.{name} exists, and is not a table that was built here and could be replaced.")
+        if published == _signature(columns):
             spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
             return
         spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet LOCATION {location}")
+    mark = f"TBLPROPERTIES ('{_OWN_PROPERTY}' = '{_signature(columns)}')"
+    spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet LOCATION {location} {mark}")
 
 
 def create_table_function(
@@ -94,28 +109,35 @@ def create_table_function(
 def create_owner_filter(spark: SparkSession, table: str, schema: str | None = None) -> None:
     """Create ``tf_<table>(owner_ids)``, which shows only the rows of those owners.
 
-    Owners are given as lower-case hex. Nulls and other spellings match nothing. The bounds change
-    no result, but unlike the list they reach the scan, which can then skip other owners' row groups.
+    Owners are given as lower-case hex. Nulls and other spellings match nothing. Rows are matched by a
+    hash join, so a long list costs no more per row than a short one. The bounds change no result, but
+    unlike the list they reach the scan, which can then skip other owners' row groups.
     """
     relation = quoted(table) if schema is None else quoted(schema, table)
     well_formed = "regexp_extract_all(array_join(owner_ids, ' '), '(?<![^ ])(?:[0-9a-f]{2})*+(?![^ ])', 0)"
     query = f"""
         SELECT * FROM {relation}
-        WHERE data_owner_id >= unhex(array_min({well_formed})) AND data_owner_id <= unhex(array_max({well_formed}))
-          AND array_contains(owner_ids, lower(hex(data_owner_id)))"""
+        LEFT SEMI JOIN (SELECT explode(owner_ids) AS listed_hex) AS listed
+          ON data_owner_id = unhex(listed.listed_hex) AND lower(hex(unhex(listed.listed_hex))) = listed.listed_hex
+        WHERE data_owner_id >= unhex(array_min({well_formed})) AND data_owner_id <= unhex(array_max({well_formed}))"""
     create_table_function(spark, OWNER_FILTER_PREFIX + table, "owner_ids ARRAY<STRING>", query, schema)
 
 
 def list_relations(spark: SparkSession, schemas: Sequence[str]) -> DataFrame:
-    """The tables, views and functions that ``schemas`` hold now, shaped like ``catalog_entries``."""
+    """The tables, views and functions that ``schemas`` hold now, shaped like ``catalog_entries``.
+
+    Tables from ``publish_table`` are listed as ``BASE TABLE``; only other people's are ``EXTERNAL``.
+    Spark answers catalog commands in the application, so this suits the schemas of one project. For a
+    whole warehouse, give the cleanup the metastore's own export, which it reads like any table.
+    """
     catalog = spark.catalog.currentCatalog()
     entries = [
         dict(zip(_LISTING_COLUMNS, (catalog, schema, *entry)))
         for schema in schemas
+        if spark.catalog.databaseExists(quoted(schema))
         for entry in (*_tables_in(spark, schema), *_functions_in(spark, catalog, schema))
     ]
-    arrow_schema = pa.schema((column, pa.string()) for column in _LISTING_COLUMNS)
-    return spark.createDataFrame(pa.Table.from_pylist(entries, arrow_schema))
+    return literal_table(spark, ", ".join(f"{column} string" for column in _LISTING_COLUMNS), entries)
 
 
 def drop_relation(spark: SparkSession, kind: str, catalog: str, schema: str, name: str) -> None:
@@ -127,6 +149,10 @@ def _relation(source: str) -> str:
     return quoted("parquet", source) if "/" in source else source
 
 
+def _signature(columns: StructType) -> str:
+    return hashlib.sha256(columns.simpleString().encode()).hexdigest()
+
+
 def _definition(kind: str, name: str, schema: str | None) -> str:
     return f"TEMPORARY {kind} {quoted(name)}" if schema is None else f"{kind} {quoted(schema, name)}"
 
@@ -134,7 +160,8 @@ def _definition(kind: str, name: str, schema: str | None) -> str:
 def _tables_in(spark: SparkSession, schema: str) -> Iterator[tuple]:
     for table in spark.sql(f"SHOW TABLE EXTENDED IN {quoted(schema)} LIKE '*'").collect():
         if not table.isTemporary:
-            yield table.tableName, "TABLES", _LISTED_TYPES.get(_TABLE_TYPE.search(table.information)[1])
+            spark_type = "MANAGED" if _OWN_TABLE.search(table.information) else _TABLE_TYPE.search(table.information)[1]
+            yield table.tableName, "TABLES", _LISTED_TYPES.get(spark_type)
 
 
 def _functions_in(spark: SparkSession, catalog: str, schema: str) -> Iterator[tuple]:

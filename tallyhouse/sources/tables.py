@@ -1,6 +1,13 @@
 """The input tables: one Parquet file or folder per table, side by side in a data folder."""
 
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyhouse.sources.files import Folder
 
 DEFAULT_FILES_PER_BATCH = 1000
 
@@ -66,6 +73,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As ``read_table``, but a table that the folder lacks has no rows."""
+    if f"{name}.parquet" in Folder(spark, data_dir).names_in("."):
+        return read_table(spark, data_dir, name)
+    return literal_table(spark, SCHEMAS[name], [])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """``read_table`` for each of ``names``."""
     return [read_table(spark, data_dir, name) for name in names]
@@ -79,3 +93,9 @@ def stream_table(
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)
+
+
+def literal_table(spark: SparkSession, schema: str, rows: Sequence[Mapping]) -> DataFrame:
+    """A few rows that the application holds, like settings or outcomes. Columns that a row omits are null."""
+    fields = StructType.fromDDL(schema).toNullable()
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)

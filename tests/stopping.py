@@ -21,12 +21,16 @@ def stopped_before_commit():
         yield
 
 
-def retried_through_stops(job, stops_per_table=1):
-    """Stop ``job`` before each table's first commits, retry it until it ends, and return its result."""
+def retried_through_stops(job, stops_per_table=1, spared=None):
+    """Stop ``job`` before each table's first commits, retry it until it ends, and return its result.
+
+    Tables with ``spared`` in their path commit undisturbed.
+    """
     commit, stops = Folder.create_text, defaultdict(set)
 
     def commit_or_stop(folder, name, text):
-        if name not in stops[folder.path] and len(stops[folder.path]) < stops_per_table:
+        is_spared = spared is not None and spared in folder.path
+        if not is_spared and name not in stops[folder.path] and len(stops[folder.path]) < stops_per_table:
             stops[folder.path].add(name)
             raise Stopped
         commit(folder, name, text)

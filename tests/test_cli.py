@@ -62,13 +62,25 @@ def test_refresh_announces_nothing_later_than_its_run_time(run, stored, schedule
     assert max(event.publish_time for event in events) <= april(15)
 
 
-def test_refresh_rebuilds_the_models_of_a_project(run, spark, tmp_path, schema_name):
-    project = {"schema": schema_name, "nodes": [{"kind": "table", "name": "sales", "sql": "SELECT 7 AS n"}]}
-    (tmp_path / "project.json").write_text(json.dumps(project))
-    add_file(tmp_path, "manifest_nodes", [node("sales")])
-    add_file(tmp_path, "task_runs", [])
-    assert run("refresh daily --data {store} --store {store} --project {store}/project.json") == 0
-    assert_rows(spark.table(f"{schema_name}.sales"), [(7,)])
+def test_one_project_file_drives_refresh_rebuild_and_cleanup(run, spark, stored, tmp_path, schema_name):
+    def deploy(*names):
+        model = {"kind": "table", "sql": "SELECT hour(:run_at) AS n", "min_period_hours": 24}
+        project = {"schema": schema_name, "nodes": [{"name": name, **model} for name in names]}
+        (tmp_path / "project.json").write_text(json.dumps(project))
+
+    deploy("sales", "stock")
+    refresh = "refresh daily --data {store} --store {store} --project {store}/project.json"
+    for hour in ("01", "02"):
+        assert run(f"{refresh} --at 2025-04-01T{hour}:00") == 0
+    assert run("rebuild {store}/project.json stock --store {store} --at 2025-04-02T03:00") == 0
+    assert [spark.table(f"{schema_name}.{name}").first().n for name in ("sales", "stock")] == [1, 3]
+    assert stored("events").count() == 3
+
+    deploy("sales")
+    assert run("registry {store}/project.json --output {store}/registry") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/registry").select("node_name", "min_period_hours"), [("sales", 24.0)])
+    assert run(f"cleanup {schema_name} --project {{store}}/project.json --store {{store}} --no-dry-run") == 0
+    assert [table.name for table in spark.catalog.listTables(schema_name) if not table.isTemporary] == ["sales"]
 
 
 def test_expired_events_are_not_announced_again(run, stored):

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.jobs.history_table import HistoryTable
-from tallyhouse.operators.history import retention_cutoff
+from tallyhouse.operators.history import merge_state, retention_cutoff
+from tallyhouse.plans.history import changed_events
 from tallyhouse.sources.stored import StoredTable
-from tests.building import april, counter_row, frame, version
+from tests.building import add_file, april, counter_row, frame, version
 from tests.comparing import assert_rows
 from tests.stopping import stopped_before_commit
 
@@ -59,6 +60,28 @@ def test_a_vanished_key_is_closed_and_comes_back_after_a_gap(history, merge):
     assert_rows(prices(history), [("tea", 1, april(1), april(2)), ("tea", 1, april(3), None)])
 
 
+def test_a_key_that_returns_unchanged_keeps_its_gap_and_starts_anew(history, merge):
+    merge(april(1), ("tea", 1, april(1)))
+    merge(april(4))
+    merge(april(6), ("tea", 1, april(1)))
+    merge(april(7), ("tea", 1, april(1)))
+    assert_rows(prices(history), [("tea", 1, april(1), april(4)), ("tea", 1, april(6), None)])
+    merge(april(8), ("tea", 2, april(5)))
+    assert_rows(prices(history).where("valid_to IS NULL"), [("tea", 2, april(8), None)])
+
+
+def test_a_history_that_is_not_stored_is_merged_alike(spark):
+    past = frame(spark, f"{PRICES}, valid_from timestamp_ntz, valid_to timestamp_ntz", [("tea", 1, *map(april, (1, 1, 4)))])
+    merged = merge_state(past, frame(spark, PRICES, [("tea", 1, april(1))]), ["item"], april(6))
+    assert_rows(merged.select("valid_from", "valid_to"), [(april(1), april(4)), (april(6), None)])
+
+
+def test_a_corrected_event_has_the_amount_of_its_latest_load(spark, tmp_path):
+    loads = [(datetime(2024, 12, 1), 900), (april(1), 100)]
+    add_file(tmp_path, "member_events", [{"event_id": 1, "loaded_at": at, "amount_cents": cents} for at, cents in loads])
+    assert_rows(changed_events(spark, tmp_path), [(1, loads[0][0], april(1), 900), (1, april(1), None, 100)])
+
+
 def test_a_vanished_key_can_be_left_open(history, merge):
     merge(april(1), ("tea", 1, april(1)))
     merge(april(2), close_deleted=False)
@@ -116,6 +139,16 @@ def test_pruning_is_all_or_nothing_and_spares_open_versions_and_the_cutoff(spark
     assert StoredTable(spark, tmp_path).folders(["closed-2025-04-01"]) == [later_month]
 
 
+def test_pruned_and_superseded_partitions_are_reported_as_unused(spark, history, tmp_path):
+    ends = [None, april(1), datetime(2025, 1, 31)]
+    history.replace(frame(spark, "counter_history", [version(1, datetime(2020, 1, 1), end, 1) for end in ends]))
+    replaced = StoredTable(spark, tmp_path).folders(["closed-2025-01-01", "open"])
+    history.prune(date(2025, 4, 30))
+    history.merge_runs(frame(spark, "counter_batches", [counter_row(1, april(9), 2)]))
+    assert set(replaced) <= set(StoredTable(spark, tmp_path).unused_folders())
+    assert not set(StoredTable(spark, tmp_path).folders()) & set(StoredTable(spark, tmp_path).unused_folders())
+
+
 @pytest.mark.parametrize(
     "today, cutoff",
     [

@@ -1,6 +1,7 @@
 """Every ready-made plan with an exact result against the SQL that states it."""
 
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
 
 import pytest
 
@@ -16,6 +17,7 @@ from tallyhouse.plans import (
     lineage_sql,
     models,
     models_sql,
+    projects,
     refresh,
     refresh_sql,
     snapshots,
@@ -101,6 +103,10 @@ SQL_OF_PLANS = {
         models.listed_owner_rows: models_sql.LISTED_OWNER_ROWS,
         models.cost_by_label: models_sql.COST_BY_LABEL,
     },
+    "projects": {
+        projects.gated_builds: (files("tallyhouse.plans") / "gated_builds.sql").read_text(),
+        projects.versioned_events: (files("tallyhouse.plans") / "versioned_events.sql").read_text(),
+    },
     "catalog": {
         catalog.orphan_commands: catalog_sql.ORPHAN_COMMANDS,
         catalog.cleanup_preview: catalog_sql.CLEANUP_PREVIEW,

@@ -1,14 +1,15 @@
 """The refresh schedules and their throttles."""
 
 import random
+import time
 from datetime import timedelta
-from functools import partial
 
 import pytest
 
 from tallyhouse.jobs.node_kinds import Table
+from tallyhouse.jobs.project import Project
 from tallyhouse.jobs.refresh import RefreshJob
-from tallyhouse.jobs.warehouse import BuildError, Warehouse
+from tallyhouse.jobs.warehouse import Warehouse
 from tallyhouse.operators.gate import full_refresh_is_active
 from tallyhouse.operators.throttle import throttle_requests
 from tallyhouse.sources.catalog import list_relations
@@ -73,20 +74,21 @@ def test_the_daily_refresh_logs_and_announces_once_despite_stops(spark, nodes, t
     assert_rows(announced(spark, tmp_path), [("sales", april(1, 6))])
 
 
-def test_tables_are_announced_only_once_their_rebuild_has_succeeded(spark, nodes, task_runs, tmp_path, schema_name):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), schema_name)
+def test_a_broken_model_holds_up_no_later_tick_and_only_what_was_built_is_announced(spark, tmp_path, schema_name):
+    project = Project(schema_name, [Table("sales", "SELECT * FROM no_such_table"), Table("stock", "SELECT 1 AS n")])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), project)
+    nodes = frame(spark, "manifest_nodes", [node("sales"), node("stock", min_period_hours=24.0), node("elsewhere")])
+    asked = [("sales", 1), ("stock", 2), ("elsewhere", 2), ("stock", 3)]
+    messages = frame(spark, "refresh_messages", [request(n, name, april(1, at)) for n, (name, at) in enumerate(asked)])
+    for hour in (1, 2, 3):
+        job = RefreshJob(spark, tmp_path, warehouse=warehouse)
+        decisions = job.run_cascade(messages, nodes, frame(spark, "task_runs", []), through=april(1, hour, 10))
 
-    def refresh(query):
-        rebuild = partial(warehouse.rebuild, [Table(name, query) for name in ("sales", "stock")])
-        RefreshJob(spark, tmp_path, rebuild=rebuild).run_daily(nodes, task_runs, april(1, 6))
-
-    with pytest.raises(BuildError):
-        refresh("SELECT * FROM no_such_table")
-    assert not RefreshJob(spark, tmp_path).events.exists
-
-    refresh("SELECT 1 AS n")
-    assert_rows(announced(spark, tmp_path), [("sales", april(1, 6))])
-    assert_rows(list_relations(spark, [schema_name]).select("relation_name"), [("sales",)])
+    assert_rows(decisions.where("unique_id = 'stock'").select("decision"), [("run",), ("throttled",)])
+    assert_rows(warehouse.task_runs().select("state", "try_number"), [("failed", 2), ("success", 1)])
+    assert_rows(warehouse.log("events").read().select("publish_time"), [(april(1, 2, 10),)])
+    assert_rows(announced(spark, tmp_path), [])
+    assert_rows(list_relations(spark, [schema_name]).select("relation_name"), [("stock",)])
 
 
 def test_the_hourly_refresh_accounts_for_every_message_despite_stops(spark, nodes, dag_runs, task_runs, tmp_path):
@@ -160,3 +162,11 @@ def test_throttling_equals_going_through_the_requests_one_by_one(either_spark):
 
     schema = "unique_id string, min_period_hours double, message_id bigint, publish_time timestamp_ntz"
     assert_rows(throttle_requests(frame(either_spark, schema, requests)), expected)
+
+
+def test_a_long_chain_of_runs_and_a_burst_at_one_instant_take_only_seconds(spark):
+    hours = "TIMESTAMP_NTZ '2025-04-01' + INTERVAL 1 HOUR * if(id < 99000, id, 0) AS publish_time"
+    requests = spark.range(400_000).selectExpr("'busy' AS unique_id", "1d AS min_period_hours", "id AS message_id", hours)
+    started = time.monotonic()
+    assert_rows(throttle_requests(requests).groupBy("decision").count(), [("run", 99_000), ("throttled", 301_000)])
+    assert time.monotonic() - started < 30

@@ -1,25 +1,46 @@
-"""Building sources, views, tables and table functions."""
+"""Building, refreshing and redeploying projects."""
 
+from dataclasses import replace
 from datetime import date
 from graphlib import CycleError
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.node_kinds import Snapshot, Source, Table, TableFunction, View, node_from_settings
+from tallyhouse.jobs.node_kinds import History, Snapshot, Source, Table, TableFunction, View, node_from_settings
+from tallyhouse.jobs.project import Project
 from tallyhouse.jobs.warehouse import BuildError, Warehouse
 from tallyhouse.operators.levels import SnapshotSpec
+from tallyhouse.operators.orphans import unmet_expectations
+from tallyhouse.sources.catalog import list_relations
 from tallyhouse.sources.stored import StoredTable
-from tests.building import add_file, april
+from tests.building import add_file, april, frame
 from tests.comparing import assert_rows, executed_plan
+from tests.stopping import retried_through_stops
 
 SALES = "Sale_ID bigint, data_owner_id binary, sold_at timestamp_ntz"
 FAILING = "SELECT CAST(raise_error('no luck') AS BIGINT) AS sale_id"
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path, schema_name):
-    return Warehouse(spark.newSession(), str(tmp_path), schema_name)
+def session(spark):
+    return spark.newSession()
+
+
+@pytest.fixture
+def warehouse_of(session, tmp_path, schema_name):
+    """Opens the test's one warehouse for a project of these nodes."""
+    return lambda *nodes: Warehouse(session, str(tmp_path), Project(schema_name, nodes))
+
+
+@pytest.fixture
+def built(warehouse_of):
+    def build(nodes, run_at, **options):
+        warehouse = warehouse_of(*nodes)
+        warehouse.build(run_at, **options)
+        return warehouse
+
+    return build
 
 
 @pytest.fixture
@@ -33,20 +54,20 @@ def copy_of(parent, name, **options):
 
 
 def announced(warehouse):
-    return warehouse.events.read().select(F.col("attributes")["table-name"], "publish_time")
+    return warehouse.log("events").read().select(F.col("attributes")["table-name"], "publish_time")
 
 
-def test_a_staging_view_shows_new_rows_but_no_new_columns(spark, warehouse, tmp_path):
+def test_a_staging_view_shows_new_rows_but_no_new_columns(spark, built, tmp_path):
     path = f"{tmp_path}/raw"
     spark.sql("SELECT 1 AS Sale_ID").write.parquet(path)
-    warehouse.build([Source("staged", path)], april(1))
+    warehouse = built([Source("staged", path)], april(1))
     spark.sql("SELECT 'x' AS note, 2 AS Sale_ID").write.mode("overwrite").parquet(path)
     assert [row.asDict() for row in warehouse.read("staged").collect()] == [{"sale_id": 2}]
 
 
-def test_a_table_function_reads_the_current_rows_and_filters_in_the_scan(warehouse, source, tmp_path):
+def test_a_table_function_reads_the_current_rows_and_filters_in_the_scan(built, source, tmp_path):
     query = "SELECT sale_id FROM staged WHERE date(sold_at) >= since AND date(sold_at) <= until"
-    warehouse.build([TableFunction("sold", query, "since DATE, until DATE", inputs=["staged"]), source], april(1))
+    warehouse = built([TableFunction("sold", query, "since DATE, until DATE", inputs=["staged"]), source], april(1))
     add_file(tmp_path, "sales", [(4, None, april(2))], SALES)
 
     call = warehouse.sql("SELECT * FROM sold(?, ?)", date(2025, 4, 2), date(2025, 4, 2))
@@ -55,8 +76,8 @@ def test_a_table_function_reads_the_current_rows_and_filters_in_the_scan(warehou
     assert_rows(warehouse.sql("SELECT * FROM sold(NULL, DATE '2025-04-30')"), [])
 
 
-def test_the_owner_filter_shows_all_columns_of_the_listed_owners(warehouse, source):
-    warehouse.build([source, copy_of("staged", "sales", owner_filter=True)], april(1))
+def test_the_owner_filter_shows_all_columns_of_the_listed_owners(built, source):
+    warehouse = built([source, copy_of("staged", "sales", owner_filter=True)], april(1))
     assert_rows(warehouse.sql("SELECT * FROM tf_sales(array('ab', 'ab', NULL))"), [(1, b"\xab", april(1))])
     untidy = warehouse.sql("SELECT sale_id FROM tf_sales(array('zz', 'ab', '0', '', 'FF', 'c0 ff'))")
     assert_rows(untidy, [(1,), (2,)])
@@ -64,77 +85,149 @@ def test_the_owner_filter_shows_all_columns_of_the_listed_owners(warehouse, sour
         assert_rows(warehouse.sql(f"SELECT * FROM tf_sales({nobody})"), [])
 
 
-def test_the_owner_filter_reaches_the_scan(warehouse, source):
-    warehouse.build([source, copy_of("staged", "sales", owner_filter=True)], april(1))
+def test_the_owner_filter_reaches_the_scan(built, source):
+    warehouse = built([source, copy_of("staged", "sales", owner_filter=True)], april(1))
     plan = executed_plan(warehouse.sql("SELECT * FROM tf_sales(array(?))", "ab"))
     assert "GreaterThanOrEqual(data_owner_id" in plan
 
 
-def test_the_files_of_a_clustered_table_hold_separate_ranges(warehouse):
-    warehouse.spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_a_long_owner_list_is_hashed_not_searched(built, source):
+    warehouse = built([source, copy_of("staged", "sales", owner_filter=True)], april(1))
+    call = warehouse.sql(f"SELECT sale_id FROM tf_sales(array{(*(f'{n:04x}' for n in range(3000)), 'ab')})")
+    assert "BroadcastHashJoin" in executed_plan(call) and "array_contains" not in executed_plan(call)
+    assert_rows(call, [(1,)])
+
+
+def test_the_files_of_a_clustered_table_hold_separate_ranges(session, built):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     scattered = "SELECT pmod(hash(id), 500) AS client_id FROM range(20000)"
-    warehouse.build([Table("sales", scattered, cluster_by=["client_id"])], april(1))
+    warehouse = built([Table("sales", scattered, cluster_by=["client_id"])], april(1))
     per_file = warehouse.read("sales").groupBy(F.input_file_name())
     ranges = sorted(row[1:] for row in per_file.agg(F.min("client_id"), F.max("client_id")).collect())
     assert len(ranges) == 8
     assert all(earlier[1] <= later[0] for earlier, later in zip(ranges, ranges[1:]))
 
 
-def test_a_failure_stops_only_what_is_downstream_and_a_retry_builds_only_the_rest(warehouse, source):
+def test_a_failure_stops_only_what_is_downstream_and_a_retry_builds_only_the_rest(built, warehouse_of, source):
     counters = Snapshot("counters", SnapshotSpec({"total": []}), inputs=["sound"])
     nodes = [copy_of("shaky", "behind"), counters, copy_of("staged", "sound"), source]
     with pytest.raises(BuildError) as error:
-        warehouse.build([*nodes, Table("shaky", FAILING)], april(1))
+        built([*nodes, Table("shaky", FAILING)], april(1))
     assert (list(error.value.failed), error.value.skipped) == (["shaky"], ["behind"])
-    assert_rows(announced(warehouse), [("sound", april(1))])
+    assert_rows(announced(warehouse_of()), [("sound", april(1))])
 
-    warehouse.build([*nodes, copy_of("staged", "shaky")], april(1))
+    warehouse = built([*nodes, copy_of("staged", "shaky")], april(1))
     assert_rows(announced(warehouse), [(name, april(1)) for name in ("sound", "shaky", "behind")])
     for finished in ("sound", "counters/history"):
         assert StoredTable(warehouse.spark, warehouse.path_of(finished)).unused_folders() == []
     assert_rows(warehouse.read("counters").select("all_count"), [(3,)])
 
 
-def test_a_rebuild_replaces_a_table_only_if_it_succeeds(warehouse, source):
+def test_a_rebuild_replaces_a_table_only_if_it_succeeds(built, source):
     view = View("ids", "SELECT sale_id FROM sales", inputs=["sales"])
-    warehouse.build([source, Table("sales", "SELECT sale_id FROM staged", inputs=["staged"]), view], april(1))
+    warehouse = built([source, Table("sales", "SELECT sale_id FROM staged", inputs=["staged"]), view], april(1))
     with pytest.raises(BuildError):
-        warehouse.build([Table("sales", FAILING)], april(2))
+        built([Table("sales", FAILING)], april(2))
     assert_rows(warehouse.read("ids"), [(1,), (2,), (3,)])
 
-    warehouse.build([Table("sales", "SELECT 9L AS sale_id")], april(3))
+    built([Table("sales", "SELECT 9L AS sale_id")], april(3))
     assert_rows(warehouse.read("ids"), [(9,)])
     assert_rows(announced(warehouse), [("sales", april(1)), ("sales", april(3))])
 
 
-def test_a_failed_check_holds_back_the_nodes_behind_its_snapshot(warehouse, tmp_path):
-    path, check = tmp_path / "tiers.csv", {"ctl_values_list": ["all_count"], "all_not_decreased": True}
+def test_a_failed_check_holds_back_the_nodes_behind_it_and_shows_in_other_sessions(spark, built, tmp_path, schema_name):
+    path = tmp_path / "tiers.csv"
+    guard = {"checks": [{"all_not_decreased": True}], "default_check": {"ctl_values_list": ["all_count"]}}
     project = [
         {"kind": "seed", "name": "tiers", "files": [str(path)], "column_types": {"tier": "string"}},
-        {"kind": "snapshot", "name": "guard", "inputs": ["tiers"], "spec": {"levels": {"all": []}}, "checks": [check]},
+        {"kind": "snapshot", "name": "guard", "inputs": ["tiers"], "spec": {"levels": {"all": []}}, **guard},
+        {"kind": "view", "name": "counts", "inputs": ["guard"], "sql": "SELECT all_count, valid_to FROM guard"},
         {"kind": "table", "name": "offers", "inputs": ["guard"], "sql": "SELECT tier FROM tiers"},
     ]
-    nodes = [node_from_settings(settings) for settings in project]
+    nodes, failures = [node_from_settings(settings) for settings in project], f"{schema_name}_audit.guard"
     path.write_text("tier\ngold\nbasic\n")
-    warehouse.build(nodes, april(1))
+    warehouse = built(nodes, april(1))
+    assert_rows(spark.newSession().table(failures), [])
     path.write_text("tier\ngold\n")
-    with pytest.raises(BuildError, match="guard"):
-        warehouse.build(nodes, april(2))
+    for _ in range(2):
+        with pytest.raises(BuildError, match="guard"):
+            built(nodes, april(2))
     assert_rows(warehouse.read("offers"), [("gold",), ("basic",)])
+    assert_rows(spark.newSession().sql(f"SELECT * FROM {schema_name}.counts"), [(2, april(2)), (1, None)])
+    assert_rows(spark.newSession().sql(f"SELECT previous_value, current_value FROM {failures}"), [(2, 1)])
+
+
+def test_any_model_can_be_versioned_by_key_and_change_time(built):
+    prices = Table("prices", "SELECT 'tea' AS item, day(:run_at) AS price, :run_at AS priced_at WHERE day(:run_at) < 3")
+    for day in (1, 2, 2, 3):
+        warehouse = built([prices, History("past", ["item"], "priced_at", inputs=["prices"])], april(day))
+    versions = warehouse.read("past").select("price", "valid_from", "valid_to")
+    assert_rows(versions, [(1, april(1), april(2)), (2, april(2), april(3))])
+
+
+def test_a_refresh_goes_on_past_a_broken_model_and_records_what_really_happened(warehouse_of, source):
+    warehouse = warehouse_of(
+        source,
+        Table("shaky", "SELECT 1 / (hour(:run_at) - 2) AS n", inputs=["staged"]),
+        copy_of("shaky", "behind"),
+        copy_of("staged", "slow", min_period_hours=2),
+        View("shown", "SELECT * FROM slow", inputs=["slow"]),
+        copy_of("staged", "manual", tags=["updated_only_manually"]),
+    )
+    for hour in (1, 2, 2, 1, 3):
+        retried_through_stops(lambda: warehouse.refresh(april(1, hour), ["staged"]), spared="/nodes/")
+    runs = warehouse.task_runs().orderBy("run_id").collect()
+    states = {node.name: [] for node in warehouse.project.nodes}
+    for run in runs:
+        states[run.task_id.removeprefix("run_models.").removesuffix("_run")].append(f"{run.state} {run.try_number}")
+    assert states == {
+        "staged": ["success 1"] * 3,
+        "shaky": ["success 1", "failed 2", "success 1"],
+        "behind": ["success 1", "upstream_failed 0", "success 1"],
+        "slow": ["success 1", "skipped 0", "success 1"],
+        "shown": ["success 1", "skipped 0", "success 1"],
+        "manual": ["excluded 0"] * 3,
+    }
+    expected = [(name, april(1, hour)) for name in ("shaky", "behind", "slow") for hour in (1, 3)]
+    assert_rows(announced(warehouse), expected)
+    (notice,) = warehouse.log("notices").read().collect()
+    assert "shaky" in notice.notice and "DIVIDE_BY_ZERO" in notice.notice
+
+
+def test_a_redeploy_moves_and_renames_and_the_cleanup_drops_only_what_was_left(spark, built, source, schema_name):
+    gone, kept = (copy_of("staged", name, owner_filter=True) for name in ("gone", "kept"))
+    reader = View("reader", "WITH ids AS (SELECT sale_id FROM kept) SELECT * FROM ids", inputs=["kept"])
+    built([source, gone, kept, reader], april(1))
+    spark.sql(f"CREATE TABLE {schema_name}.foreign USING parquet LOCATION '{source.source}'")
+    warehouse = built([source, replace(kept, schema=f"{schema_name}_new", alias="renamed"), reader], april(2))
+
+    assert_rows(warehouse.clean(april(2)).where("dropped"), [])
+    dropped = warehouse.clean(april(2), dry_run=False).where("dropped").select("relation_name")
+    assert_rows(dropped, [("gone",), ("tf_gone",), ("kept",), ("tf_kept",)])
+    assert_rows(warehouse.clean(april(3), dry_run=False).where("dropped"), [])
+    assert spark.table(f"{schema_name}.foreign").count() == warehouse.read("reader").count() == 3
+
+    registry = warehouse.project.registry(spark)
+    assert registry.dtypes == frame(spark, "manifest_nodes", []).dtypes
+    assert_rows(unmet_expectations(registry, list_relations(spark, warehouse.project.schemas)), [])
+    with pytest.raises(BuildError):
+        built([Table("foreign", "SELECT 1 AS n")], april(4))
 
 
-def test_chosen_nodes_are_built_with_or_without_those_upstream(warehouse, source):
+def test_chosen_nodes_are_built_with_or_without_those_upstream(built, source):
     nodes = [source, copy_of("staged", "first"), copy_of("first", "second"), copy_of("staged", "aside")]
-    warehouse.build(nodes, april(1), only=["second"])
-    warehouse.build(nodes, april(2), only=["second"], upstream=False)
+    built(nodes, april(1), only=["second"])
+    warehouse = built(nodes, april(2), only=["second"], upstream=False)
     assert_rows(announced(warehouse), [("first", april(1)), ("second", april(1)), ("second", april(2))])
 
 
-def test_a_faulty_project_is_rejected_before_anything_is_built(warehouse, source):
+def test_a_faulty_project_is_rejected_before_anything_is_built(spark, built, source, schema_name):
     with pytest.raises(CycleError):
-        warehouse.build([source, copy_of("egg", "hen"), copy_of("hen", "egg")], april(1))
+        built([source, copy_of("egg", "hen"), copy_of("hen", "egg")], april(1))
     with pytest.raises(ValueError, match="nowhere"):
-        warehouse.build([source, copy_of("nowhere", "lost")], april(1))
+        built([source, copy_of("nowhere", "lost")], april(1))
     with pytest.raises(ValueError, match="same name"):
-        warehouse.build([source, source], april(1))
-    assert not warehouse.spark.catalog.tableExists(f"{warehouse.schema}.staged")
+        built([source, source], april(1))
+    with pytest.raises(ValueError, match="stored under the same"):
+        built([source, View("other", "SELECT 1 AS n", alias="Staged")], april(1))
+    assert not spark.catalog.tableExists(f"{schema_name}.staged")
