@@ -65,7 +65,7 @@ def count_tables(tables: Mapping[str, tuple[DataFrame, SnapshotSpec]]) -> DataFr
 
 
 def partial_counters(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """Several rows per cohort, which ``sum_counters`` adds up to its counters. Works on a stream too.
+    """Several rows per cohort, which ``sum_counters`` adds up to its counters.
 
     Distinct values are counted exactly, as bits of 64-bit words, and there is one row per word. Each
     task merges its values into words before the shuffle, which shrinks runs of consecutive ids up

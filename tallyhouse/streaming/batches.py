@@ -1,8 +1,9 @@
 """What the streaming jobs share.
 
 No job here sets a watermark, because a row may be late by any amount and must still count. Most keep
-what they remember in stored tables with one part per day, and a batch reads and rewrites only the
-days it touches. Applying a batch twice gives the same tables, so a restart repeats nothing.
+what they remember in stored tables with one part per day, or per day and bucket of keys, and a batch
+reads and rewrites only the parts it touches. Applying a batch twice gives the same tables, so a
+restart repeats nothing.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.times import day_text
+from tallyhouse.sources.buckets import parts_in
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -38,7 +40,12 @@ def for_each_batch(writer: DataStreamWriter, apply: Callable[[DataFrame, int], N
 
 def days_in(rows: DataFrame, time: Column) -> list[str]:
     """The sorted days on which ``time`` falls, as names of parts."""
-    return sorted(day for (day,) in rows.select(day_text(time).alias("day")).dropna().distinct().collect())
+    return parts_in(rows, day_text(time))
+
+
+def replace_parts(table: StoredTable, rows: DataFrame, part: Column, parts: Collection[str]) -> None:
+    """Replace ``parts`` by ``rows``, in one file per part unless that would be large."""
+    table.write(rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part"), part, parts)
 
 
 def add_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str], time: Column, days: Collection[str]) -> None:

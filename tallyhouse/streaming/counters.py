@@ -4,13 +4,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.control import partial_counters
-from tallyhouse.operators.levels import SnapshotSpec, keyed_rows, sum_counters
+from tallyhouse.operators.levels import ROW_COUNT, SnapshotSpec, group_by_levels, keyed_rows, sum_counters
+from tallyhouse.sources.buckets import Buckets, parts_in
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.batches import checkpointed
 
+_LAST_BATCH = "last_batch"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -18,17 +21,49 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def start_counter_stream(rows: DataFrame, spec: SnapshotSpec, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``counters`` in ``folder`` equal to a batch count of all rows streamed so far.
 
-    Exact counts have to remember every value. The state store does so in the form of
-    ``partial_counters``, with up to 64 values to an entry. A batch shuffles only its own values;
-    each task then adds up the entries it holds. The table is replaced, so a replay does no harm.
+    Exact counts have to remember every value, which the state store does. A batch looks up only its own
+    values there, and adds those that are new to the stored counters. It rewrites just the buckets of
+    the cohorts it touches, and commits its number with them, so a replay adds nothing twice.
     """
 
-    def publish(partials: DataFrame, _: int) -> None:
-        StoredTable(partials.sparkSession, f"{folder}/counters").overwrite(sum_counters(partials, spec))
+    def add_to_counters(updates: DataFrame, batch_id: int) -> None:
+        # Computed even in a replay, or the state store would not commit the batch.
+        changes = materialize(sum_counters(updates, spec))
+        table = StoredTable(updates.sparkSession, f"{folder}/counters")
+        if batch_id > int(table.notes.get(_LAST_BATCH, -1)):
+            part = Buckets(updates.sparkSession, folder, spec.cohort_columns).part()
+            parts = parts_in(changes, part)
+            counters = _advanced(table.read_or_empty(changes, parts), changes, spec)
+            table.write(counters, part, parts, notes={_LAST_BATCH: str(batch_id)})
 
-    writer = checkpointed(partial_counters(keyed_rows(rows, spec), spec), folder, every)
+    writer = checkpointed(_updates(rows, spec), folder, every)
     with _state_on_disk(rows.sparkSession):
-        return writer.outputMode("complete").foreachBatch(publish).start()
+        return writer.outputMode("update").foreachBatch(add_to_counters).start()
+
+
+def _updates(rows: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """An entry per cohort with its row count and aggregates so far, and one per value that is 1 while it is new.
+
+    Within a stream the current time is that of the batch, also in a replay. So a value is new exactly
+    when it was first and last seen at the same time.
+    """
+    values = {f"_value_{name}": spec.value(name) for name in spec.distinct}
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    counters = {
+        name: ((F.grouping(value) == 0) & F.isnotnull(value) & is_new).cast("long")
+        for name, value in zip(spec.distinct, values)
+    }
+    for name, aggregate in {ROW_COUNT: "count(*)", **spec.aggregates}.items():
+        counters[name] = F.when(F.grouping("_whole") == 0, F.expr(aggregate))
+    keyed = keyed_rows(rows, spec).withColumns({**values, "_whole": F.lit(True), "_batch_time": F.current_timestamp()})
+    return group_by_levels(keyed, spec, counters, ["_whole", *values])
+
+
+def _advanced(counters: DataFrame, changes: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """``counters`` with the new values of ``changes`` added, and their other figures taken over."""
+    both = counters.withColumn("_is_newer", F.lit(False)).unionByName(changes.withColumn("_is_newer", F.lit(True)))
+    totals = [F.sum(name) if name in spec.distinct else F.max_by(name, "_is_newer") for name in spec.counters]
+    return both.groupBy(*spec.cohort_columns).agg(*totals).toDF(*spec.cohort_columns, *spec.counters)
 
 
 @contextmanager

@@ -1,23 +1,23 @@
 """A versioned history, and drift alerts, from counter runs that arrive late, twice or in pieces."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.rules import limit_for_label, reaches_limit
-from tallyhouse.functions.times import day_text
-from tallyhouse.operators.history import COHORT, run_periods, versions_of_runs
+from tallyhouse.operators.history import COHORT, as_open_versions, run_periods, versions_of_runs
+from tallyhouse.operators.skew import lookup, materialize_for_join
+from tallyhouse.sources.buckets import Buckets, parts_in
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.batches import checkpointed, days_in, for_each_batch
+from tallyhouse.sources.workspace import materialize
+from tallyhouse.streaming.batches import checkpointed, for_each_batch, replace_parts
 
 _RUN = ["snapshot_name", "updated_at"]
 
 
 def start_history_stream(counter_rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``history`` in ``folder`` as if all runs had been merged in time order."""
-    return for_each_batch(checkpointed(counter_rows, folder, every), partial(_merge, folder))
+    return for_each_batch(checkpointed(counter_rows, folder, every), lambda batch, _: _merge(folder, batch))
 
 
 def start_alert_stream(
@@ -25,20 +25,20 @@ def start_alert_stream(
 ) -> StreamingQuery:
     """Keep in the table ``failures`` every row count that drifted or vanished from one run to the next.
 
-    Alerts are derived from the stored history anew for the days that a batch changes. Those raised
+    Alerts are derived from the stored history anew for the parts that a batch changes. Those raised
     because a run was incomplete or missing are thereby withdrawn when the rest arrives.
     """
     previous, current = F.col("previous_count"), F.col("current_count")
     limit = limit_for_label(F.col("label"), total_limit, level_limit)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        days = _merge(folder, batch, batch_id)
+    def apply(batch: DataFrame, _: int) -> None:
+        buckets, parts = _merge(folder, batch)
         history = StoredTable(batch.sparkSession, f"{folder}/history")
-        closed = history.read(days).where(F.col("valid_to").isNotNull())
+        closed = history.read(parts).where(F.col("valid_to").isNotNull())
         before = closed.withColumnsRenamed(
             {"valid_from": "previous_at", "valid_to": "run_at", "all_count": "previous_count"}
         )
-        after = history.read(days_in(closed, F.col("valid_to"))).select(
+        after = history.read(parts_in(closed, buckets.part(F.col("valid_to")))).select(
             *COHORT, F.col("valid_from").alias("run_at"), F.col("all_count").alias("current_count")
         )
         alerts = (
@@ -47,29 +47,36 @@ def start_alert_stream(
             .select(*COHORT, "run_at", "previous_at", "label", previous, current)
         )
         failures = StoredTable(batch.sparkSession, f"{folder}/failures")
-        failures.write(alerts, day_text(F.col("previous_at")), replacing=days)
+        replace_parts(failures, alerts, buckets.part(F.col("previous_at")), parts)
 
     needed = counter_rows.select(*COHORT, "updated_at", "label", "all_count")
     return for_each_batch(checkpointed(needed, folder, every), apply)
 
 
-def _merge(folder: str, batch: DataFrame, batch_id: int) -> list[str]:
-    """Merge a batch into the history and return the days that were rewritten.
+def _merge(folder: str, batch: DataFrame) -> tuple[Buckets, list[str]]:
+    """Merge a batch into the history, which is parted by day and bucket of snapshots, and return the parts rewritten.
 
-    Those are the days of the batch's runs and of the runs just before them, whose end may move. The
-    table ``runs``, which logs the runs of every batch, finds them without a look at the versions.
+    Those hold the batch's runs and the runs just before them, whose end may move. The table ``runs``
+    finds them without a look at the versions. Other snapshots in these parts are only copied.
     """
     runs = StoredTable(batch.sparkSession, f"{folder}/runs")
     history = StoredTable(batch.sparkSession, f"{folder}/history")
-    arrived = runs.append_once(batch.select(*_RUN).distinct(), f"batch {batch_id}")
-    periods = run_periods(runs.read())
+    buckets = Buckets(batch.sparkSession, folder, ["snapshot_name"])
+    arrived = materialize(batch.select(*_RUN).distinct())
+    snapshots = materialize_for_join(arrived.select("snapshot_name").distinct())
+    known = lookup(runs.read_or_empty(arrived, parts_in(arrived, buckets.part())), snapshots, "snapshot_name", "left_semi")
+    runs.write(arrived.join(known, _RUN, "left_anti"), buckets.part())
+    periods = materialize(run_periods(known.union(arrived)))
 
     borders = periods.select(
         "snapshot_name",
         F.col("updated_at").alias("valid_from"),
         F.explode(F.array("updated_at", "valid_to")).alias("updated_at"),
     )
-    days = days_in(borders.join(arrived, _RUN, "left_semi"), F.col("valid_from"))
-    rows = batch.union(history.read_or_empty(batch, days).select(*batch.columns))
-    history.write(versions_of_runs(rows, periods), day_text(F.col("valid_from")), replacing=days)
-    return days
+    part = buckets.part(F.col("valid_from"))
+    parts = parts_in(borders.join(arrived, _RUN, "left_semi"), part)
+    stored = history.read_or_empty(as_open_versions(batch), parts)
+    own, others = (lookup(stored, snapshots, "snapshot_name", how) for how in ("left_semi", "left_anti"))
+    merged = versions_of_runs(batch.union(own.select(*batch.columns)), periods)
+    replace_parts(history, merged.unionByName(others), part, parts)
+    return buckets, parts

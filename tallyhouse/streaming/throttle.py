@@ -1,17 +1,15 @@
 """Throttling of the request stream by each model's minimum period."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import day_text
 from tallyhouse.operators.messages import delivered_requests, requestable_models
 from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.throttle import throttle_requests
+from tallyhouse.sources.buckets import Buckets, parts_in
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.batches import checkpointed, days_in, for_each_batch
+from tallyhouse.streaming.batches import checkpointed, for_each_batch, replace_parts
 
 _REQUEST = ["unique_id", "publish_time", "message_id"]
 
@@ -22,35 +20,40 @@ def start_throttle_stream(
     """Keep the table ``decisions`` in ``folder`` current: ``run`` or ``throttled`` per model and request.
 
     A late request can change all later decisions of its model, so each batch decides its models
-    anew from its earliest day on. The table ``clocks`` holds every model's last run of each day,
-    from which that replay starts.
+    anew from its earliest day on, and rewrites those days of just their buckets. The table ``clocks``
+    holds every model's last run of each day, from which that replay starts.
     """
-    day = day_text(F.col("publish_time"))
 
     def apply(batch: DataFrame, _: int) -> None:
         decisions = StoredTable(batch.sparkSession, f"{folder}/decisions")
         clocks = StoredTable(batch.sparkSession, f"{folder}/clocks")
-        batch_days = days_in(batch, F.col("publish_time"))
-        first_day = min(batch_days, default=date.max.isoformat())
-        days = {*batch_days, *(part for part in decisions.parts if part >= first_day)}
-
+        part = Buckets(batch.sparkSession, folder, ["unique_id"]).part(F.col("publish_time"))
         models = lookup(batch.select("table_name").distinct(), requestable_models(nodes), "table_name", "inner")
         arrived = lookup(batch.distinct(), requestable_models(nodes), "table_name", "inner")
-        decided_before = decisions.read_or_empty(arrived.select(*_REQUEST), days)
-        last_runs = _last_requests(clocks.read_or_empty(arrived, set(clocks.parts) - days))
+
+        arrived_in = parts_in(arrived, part)
+        first_of = {_bucket(name): name for name in reversed(arrived_in)}
+        replaced = {*arrived_in, *(name for name in decisions.parts if name >= first_of.get(_bucket(name), "never"))}
+        settled = [name for name in clocks.parts if name < first_of.get(_bucket(name), "")]
+        decided_before = decisions.read_or_empty(arrived.select(*_REQUEST), replaced)
+        last_runs = _last_requests(clocks.read_or_empty(arrived, settled))
 
         earlier = lookup(decided_before.select(*_REQUEST).union(last_runs), models, "unique_id", "inner")
         replayed = arrived.unionByName(earlier).select(*_REQUEST, "min_period_hours").distinct()
-        decided = throttle_requests(replayed).where(day >= first_day)
+        decided = throttle_requests(replayed).where(part.isin(replaced))
         unaffected = lookup(decided_before, models, "unique_id", "left_anti")
-        decisions.write(decided.unionByName(unaffected, allowMissingColumns=True), day, replacing=days)
+        replace_parts(decisions, decided.unionByName(unaffected, allowMissingColumns=True), part, replaced)
 
-        runs = decisions.read(days).where(F.col("decision") == "run").withColumn("_day", day)
-        clocks.write(_last_requests(runs, "_day"), day, replacing=days)
+        runs = decisions.read(replaced).where(F.col("decision") == "run").withColumn("_part", part)
+        replace_parts(clocks, _last_requests(runs, "_part"), part, replaced)
 
     return for_each_batch(checkpointed(delivered_requests(messages), folder, every), apply)
 
 
+def _bucket(part: str) -> str:
+    return part.partition(" ")[2]
+
+
 def _last_requests(requests: DataFrame, *per: str) -> DataFrame:
     last = F.max(F.struct("publish_time", "message_id")).alias("last")
     return requests.groupBy("unique_id", *per).agg(last).select("unique_id", "last.*")

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.jobs.snapshots import run_incremental_count
 from tallyhouse.operators.levels import SnapshotSpec
 from tallyhouse.plans import streams, streams_sql
 from tallyhouse.sources.stored import StoredTable
@@ -121,3 +122,55 @@ def test_a_result_serves_requests_across_midnight_whichever_arrives_first(spark,
     assert_rows(overdue_after([request(1, "sales", april(1, 22))], []), [(1,)])
     assert_rows(overdue_after([], [task_run("sales_run", april(2, 1))]), [])
     assert_rows(overdue_after([request(2, "sales", april(1, 23)), request(3, "sales", april(1, 21))], []), [(3,)])
+
+
+def rewritten_by(spark, path, step):
+    """How many of a stored table's folders ``step`` replaces, and how many there were."""
+    before = set(StoredTable(spark, path).folders())
+    step()
+    return len(before - set(StoredTable(spark, path).folders())), len(before)
+
+
+def test_a_small_batch_touches_only_its_own_state_and_counters(spark, tmp_path):
+    def stream():
+        spec = SnapshotSpec({"client": ["client_id"]}, ["event_id"])
+        query = start_counter_stream(stream_table(spark, tmp_path, "member_events"), spec, tmp_path)
+        query.awaitTermination()
+        progress.append(query.recentProgress[0].stateOperators[0])
+
+    progress = []
+    add_file(tmp_path, "member_events", [{"event_id": number, "client_id": number % 100} for number in range(5000)])
+    stream()
+    add_file(tmp_path, "member_events", [{"event_id": number, "client_id": 7} for number in (7, 9999)])
+    assert rewritten_by(spark, tmp_path / "counters", stream) == (1, 8)
+    assert (progress[1].numRowsUpdated, progress[1].numRowsTotal) == (3, 5101)
+    assert_rows(StoredTable(spark, tmp_path / "counters").read().where("all_count > 50"), [("client", 7, 52, 51)])
+
+
+def test_a_late_run_rewrites_only_its_snapshots_bucket_on_the_days_around_it(spark, tmp_path):
+    runs = [counter_row(1, april(day), 100, snapshot_name=f"s{number}") for number in range(60) for day in (1, 2, 3)]
+    add_file(tmp_path, "counter_batches", runs)
+    streams.drift_alerts(spark, tmp_path, tmp_path)
+    add_file(tmp_path, "counter_batches", [counter_row(1, april(2, 12), 1, snapshot_name="s0")])
+    assert rewritten_by(spark, tmp_path / "history", lambda: streams.drift_alerts(spark, tmp_path, tmp_path)) == (1, 24)
+    assert StoredTable(spark, tmp_path / "history").read().count() == 181
+
+
+def test_a_late_request_rewrites_only_its_models_bucket(spark, tmp_path):
+    def stream():
+        streams.throttled_requests(spark, tmp_path, tmp_path)
+
+    add_file(tmp_path, "manifest_nodes", [node(f"m{number}") for number in range(60)])
+    add_file(tmp_path, "refresh_messages", [request(n, f"m{n % 60}", april(1 + n // 60)) for n in range(180)])
+    stream()
+    add_file(tmp_path, "refresh_messages", [request(999, "m0", april(2, 12))])
+    assert rewritten_by(spark, tmp_path / "decisions", stream) == (2, 24)
+
+
+def test_an_incremental_count_rewrites_only_the_buckets_of_touched_cohorts(spark, tmp_path):
+    events = [{"client_id": number, "loaded_at": april(1)} for number in range(100)]
+    rows = frame(spark, "member_events", [*events, {"client_id": 7, "loaded_at": april(2)}])
+    spec, path = SnapshotSpec({"client": ["client_id"]}), tmp_path / "counters"
+    run_incremental_count(rows, spec, april(1), tmp_path)
+    assert rewritten_by(spark, path, lambda: run_incremental_count(rows, spec, april(2), tmp_path)) == (1, 8)
+    assert_rows(StoredTable(spark, path).read(), [(number, 1 + (number == 7)) for number in range(100)])
