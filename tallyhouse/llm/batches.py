@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import portions
+from tallyhouse.llm.columns import with_fields
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.workspace import new_folder
 
@@ -42,11 +43,6 @@ def supply_executors(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def whole_text(column: str = "text") -> Column:
-    """A text column as every operator reads it: null is empty, and invalid UTF-8 becomes U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, without a copy, and their bounds."""
     if len(texts) == 0:
@@ -105,18 +101,3 @@ def with_computed(
     # Marked as nondeterministic, or a later filter on its result would be pushed down and run it a second time.
     function = F.arrow_udf(compute_slices, fields).asNondeterministic()
     return with_fields(rows, function(source), fields.names)
-
-
-def with_fields(rows: DataFrame, record: Column, names: Iterable[str]) -> DataFrame:
-    """Compute the struct ``record`` once, and add these fields of it as columns."""
-    holder = unused_name(rows, "computed")
-    return rows.withColumn(holder, record).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
-
-
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a helper column that no column of ``rows`` has, in any case of letters."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name

@@ -85,4 +85,5 @@ class Vocabulary:
         distinct = pairs.dictionary.to_numpy()
         places = np.searchsorted(self._pairs, distinct)
         merged = np.where(self._pairs[places] == distinct, self._merged[places], _NO_MERGE).astype(np.int32)
-        return np.where((rights > lefts) & (owners[lefts] == owners[rights]), merged[pairs.indices.to_numpy()], _NO_MERGE)
+        in_one_piece = (rights > lefts) & (owners[lefts] == owners[rights])
+        return np.where(in_one_piece, merged[pairs.indices.to_numpy()], _NO_MERGE)

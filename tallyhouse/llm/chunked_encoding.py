@@ -20,16 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of
-from tallyhouse.llm.batches import (
-    binary_array,
-    bounded_slices,
-    list_array,
-    supply_executors,
-    text_bytes,
-    whole_text,
-    with_computed,
-)
+from tallyhouse.llm.batches import binary_array, bounded_slices, list_array, supply_executors, text_bytes, with_computed
 from tallyhouse.llm.byte_bpe import Vocabulary
+from tallyhouse.llm.columns import whole_text
 
 # The split pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -119,8 +112,10 @@ def stitch(text: str, chunk_lengths: Sequence[np.ndarray], chunking: Chunking) -
         if boundaries[-1] < len(text):
             boundaries = boundaries[boundaries <= boundaries[-1] - _LOOKAHEAD]
         while (place := np.searchsorted(boundaries, position)) < len(boundaries) and boundaries[-1] > position:
-            in_step = boundaries[place] == position
-            certain.append(boundaries[place + 1 :] if in_step else np.array([SPLIT_PATTERN.match(text, position).end()]))
+            if boundaries[place] == position:
+                certain.append(boundaries[place + 1 :])
+            else:
+                certain.append(np.array([SPLIT_PATTERN.match(text, position).end()]))
             position = int(certain[-1][-1])
     return np.diff(np.concatenate(certain))
 

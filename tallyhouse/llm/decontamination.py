@@ -1,8 +1,9 @@
 """Finding benchmark text in training documents, by suffix arrays over the training side.
 
 Each task cuts its documents into shards of bounded size, sorts a shard's word suffixes, and bisects
-them for every suffix of every benchmark item. The corpus is never shuffled. The benchmark reaches the
-tasks in blocks of measured size; one that needs several blocks takes as many passes over the corpus.
+them for the longest match of every suffix of every benchmark item. Where that is long enough, all
+occurrences of its first window are hits. The corpus is not shuffled. The benchmark reaches the tasks in
+blocks of measured size; one that needs several blocks takes as many passes, whose hits are then joined.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Null has none.
 """
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import covered, ranges, run_bounds
-from tallyhouse.llm.batches import bounded_slices, supply_executors, unused_name, whole_text, with_computed
-from tallyhouse.llm.suffix_array import Matches, SuffixArray
+from tallyhouse.llm.batches import bounded_slices, supply_executors, with_computed
+from tallyhouse.llm.columns import whole_text
+from tallyhouse.llm.suffix_array import PatternSearch, SuffixArray
 from tallyhouse.llm.words import ALPHANUMERIC, SPANS, Words
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.workspace import materialize
@@ -27,8 +29,8 @@ from tallyhouse.sources.workspace import materialize
 SHARD_BYTES = 4 * 2**20
 BLOCK_BYTES = 8 * 2**20
 
-_FINDINGS = ("n_words", "n_hit", "hit_spans", "item_ids", "longest_match", "contaminated")
-_SEARCHED = f"n_words bigint, hit_spans {SPANS}, item_ids array<string>, longest_match bigint"
+_FINDINGS = ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
+_SEARCHED = f"n_words bigint, hit_spans {SPANS}, item_ids array<string>"
 _LONGEST = "item_id string, length bigint, doc_id bigint, doc_start bigint, item_start bigint"
 _ITEM_OVERHEAD_BYTES = 32
 
@@ -43,8 +45,7 @@ def mark_contamination(
 
     - ``n_words``, ``n_hit`` and ``contaminated`` (any word is hit);
     - ``hit_spans``: the runs of hit words, as word intervals whose end is excluded;
-    - ``item_ids``: the distinct non-null ids of the items found, as sorted strings;
-    - ``longest_match``: the words in the longest verbatim match that is a hit, or 0.
+    - ``item_ids``: the distinct non-null ids of the items found, as sorted strings.
 
     Items without words match nothing, and neither does an empty benchmark.
     """
@@ -105,24 +106,22 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
 
     blocks = _benchmark_blocks(benchmark, block_bytes)
     found = searched(next(blocks))
-    further = [materialize(searched(block).where("longest_match > 0").drop("row", "text")) for block in blocks]
+    further = [materialize(searched(block).where("size(hit_spans) > 0").drop("row", "text")) for block in blocks]
     if further:
         found = _add_hits(found, reduce(DataFrame.unionByName, further))
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
-    return found.withColumns({"n_hit": n_hit, "contaminated": F.col("longest_match") > 0})
+    return found.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
 
 def _add_hits(found: DataFrame, further: DataFrame) -> DataFrame:
     """Merge the hits of further passes, of which a text has at most one each, into those of the first."""
-    more = unused_name(found, "more")
     merged = F.struct(
         F.flatten(F.collect_set("hit_spans")).alias("hit_spans"),
         F.flatten(F.collect_set("item_ids")).alias("item_ids"),
-        F.max("longest_match").alias("longest_match"),
     )
 
     def both(name: str) -> Column:
-        return F.array_sort(F.coalesce(F.array_union(name, F.col(more)[name]), name))
+        return F.array_sort(F.coalesce(F.array_union(name, F.col("more")[name]), name))
 
     def extend(spans: Column, span: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
@@ -130,13 +129,9 @@ def _add_hits(found: DataFrame, further: DataFrame) -> DataFrame:
         joined = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
         return F.when(span.start <= last.end, joined).otherwise(F.array_append(spans, span))
 
-    return lookup(found, further.groupBy("digest").agg(merged.alias(more)), "digest").withColumns(
-        {
-            "hit_spans": F.aggregate(both("hit_spans"), F.array().cast(SPANS), extend),
-            "item_ids": both("item_ids"),
-            "longest_match": F.greatest("longest_match", F.col(more).longest_match),
-        }
-    )
+    joined = lookup(found, further.groupBy("digest").agg(merged.alias("more")), "digest")
+    spans = F.aggregate(both("hit_spans"), F.array().cast(SPANS), extend)
+    return joined.withColumns({"hit_spans": spans, "item_ids": both("item_ids")})
 
 
 class _Shard:
@@ -147,10 +142,8 @@ class _Shard:
         self.index = SuffixArray(self.words.ids, self.words.bounds)
         self.item_ids = items["item_id"].combine_chunks()
         self.item_words = Words(items["text"].combine_chunks(), ALPHANUMERIC)
-
-    def search(self) -> Iterator[Matches]:
         symbols = pc.index_in(self.item_words.array, self.words.vocabulary).fill_null(-1).to_numpy()
-        return self.index.search(symbols, self.item_words.bounds)
+        self.search = PatternSearch(self.index, symbols, self.item_words.bounds)
 
     def occurrences(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Tell equal phrases by their equal rows: each match's phrase, and each occurrence's phrase and first word."""
@@ -161,26 +154,22 @@ class _Shard:
 
 def _hits(texts: pa.Array, block: Broadcast, window: int) -> dict:
     shard = _Shard(texts, block.value)
-    words = shard.words
-    window_sizes = np.minimum(shard.item_words.counts, window)
+    words, items = shard.words, shard.item_words.owners
+    sizes = np.minimum(shard.item_words.counts, window)[items]
+    windows = shard.search.longest(limits=np.where(shard.search.longest().lengths >= sizes, sizes, 0))
     hit = np.zeros(len(words), bool)
-    longest = np.zeros(len(texts), np.int64)
     items_found = [set() for _ in range(len(texts))]
-    for length, starts, low, high in shard.search():
-        items = shard.item_words.owners[starts]
-        long = window_sizes[items] <= length
-        _, _, places = shard.occurrences(low[long], high[long])
-        longest[words.owners[places]] = length
-        if (windows := window_sizes[items] == length).any():
-            item_phrases, place_phrases, places = shard.occurrences(low[windows], high[windows])
-            hit |= covered(len(words), places, places + length)
-            items_with = [set() for _ in range(item_phrases.max() + 1)]
-            for phrase, item_id in zip(item_phrases.tolist(), shard.item_ids.take(items[windows]).to_pylist()):
-                items_with[phrase].add(item_id)
-            for phrase, owner in set(zip(place_phrases.tolist(), words.owners[places].tolist())):
-                items_found[owner] |= items_with[phrase]
+    for size in np.unique(windows.lengths[windows.lengths > 0]):
+        starts = np.flatnonzero(windows.lengths == size)
+        item_phrases, place_phrases, places = shard.occurrences(windows.low[starts], windows.high[starts])
+        hit |= covered(len(words), places, places + size)
+        items_with = [set() for _ in range(item_phrases.max() + 1)]
+        for phrase, item_id in zip(item_phrases.tolist(), shard.item_ids.take(items[starts]).to_pylist()):
+            items_with[phrase].add(item_id)
+        for phrase, owner in set(zip(place_phrases.tolist(), words.owners[places].tolist())):
+            items_found[owner] |= items_with[phrase]
     item_ids = [sorted(found - {None}) for found in items_found]
-    return {"n_words": words.counts, "hit_spans": words.spans(hit), "item_ids": item_ids, "longest_match": longest}
+    return {"n_words": words.counts, "hit_spans": words.spans(hit), "item_ids": item_ids}
 
 
 def _longest_in_shards(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -192,11 +181,9 @@ def _longest_in_shard(docs: pa.RecordBatch, items: pa.Table) -> pa.RecordBatch:
     """The first occurrence of each match that is as long as its item's longest in this shard."""
     shard = _Shard(docs["text"], items)
     words, item_words = shard.words, shard.item_words
-    lengths, low, high = np.zeros((3, len(item_words)), np.int64)
+    lengths, low, high = shard.search.longest()
     longest = np.zeros(len(items), np.int64)
-    for matches in shard.search():
-        lengths[matches.starts], low[matches.starts], high[matches.starts] = matches.length, matches.low, matches.high
-        longest[item_words.owners[matches.starts]] = matches.length
+    np.maximum.at(longest, item_words.owners, lengths)
     best = np.flatnonzero((lengths > 0) & (lengths == longest[item_words.owners]))
     item_phrases, place_phrases, places = shard.occurrences(low[best], high[best])
     doc_ids = docs["doc_id"].to_numpy()[words.owners[places]]

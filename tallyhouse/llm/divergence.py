@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import text_stats
 from tallyhouse.llm.arrays import group_sums
-from tallyhouse.llm.batches import bounded_slices, supply_executors, whole_text, with_computed
+from tallyhouse.llm.batches import bounded_slices, supply_executors, with_computed
+from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.text_stats import CHARACTER_CLASSES
 from tallyhouse.llm.words import ALPHANUMERIC, Words
 
@@ -57,17 +58,22 @@ class Limits:
     chance_margin: float = 1.5
 
 
-def fit_references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
-    """Count a reference for each ``lang``, null included, over every whole ``text``.
+def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 1000) -> list[Reference]:
+    """Count a reference for each ``lang`` over every whole ``text``.
 
     Give it curated text if there is any; a raw corpus serves as long as most of it is prose. Words are
     the lower-cased alphanumeric runs, and ties among the ``common_words`` go to the first in order.
-    Tasks add up their counts before the shuffle, and only the references are collected. A language
-    without words gets none. More than ``MAX_LANGUAGES`` are an error, as the column is then something else.
+    Tasks add up their counts before the shuffle, and only the references are collected.
+
+    A language with under ``min_words`` words gets none, or a few junk texts could vouch for themselves.
+    For the same reason, texts without a language make a reference only if no language has one. More
+    than ``MAX_LANGUAGES`` are an error, as the column is then something else.
     """
     supply_executors(docs.sparkSession)
-    texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    totals = texts.mapInArrow(_count_partition, _COUNTS).groupBy("lang", "is_word", "name").agg(F.sum("count").alias("n"))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    texts = docs.select(lang.cast("string").alias("lang"), whole_text().alias("text"))
+    counted = texts.mapInArrow(_count_partition, _COUNTS)
+    totals = counted.groupBy("lang", "is_word", "name").agg(F.sum("count").alias("n"))
     # The count of all words goes by the empty name, and so comes first.
     rank = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "name"))
     leading = totals.withColumn("rank", rank).where(F.col("rank") <= max(common_words + 1, len(CHARACTER_CLASSES)))
@@ -82,10 +88,10 @@ def fit_references(docs: DataFrame, common_words: int = 24) -> list[Reference]:
         counts = {False: {}, True: {}}
         for row in group:
             counts[row.is_word][row.name] = row.n
-        if all_words := counts[True].pop(""):
+        if (all_words := counts[True].pop("")) >= max(min_words, 1):
             characters = tuple(counts[False][name] for name in CHARACTER_CLASSES)
             references.append(Reference(lang, characters, counts[True], all_words - sum(counts[True].values())))
-    return references
+    return [reference for reference in references if reference.lang is not None] or references
 
 
 def judge_divergence(docs: DataFrame, references: list[Reference], limits: Limits = Limits()) -> DataFrame:
@@ -131,7 +137,8 @@ def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _count_slice(texts: pa.Array, lang: pa.Scalar) -> pa.RecordBatch:
     words = Words(texts, ALPHANUMERIC)
-    names = pa.concat_arrays([pa.array([*CHARACTER_CLASSES, ""]), pc.utf8_rtrim(words.vocabulary.cast(pa.string()), " ")])
+    spelt = pc.utf8_rtrim(words.vocabulary.cast(pa.string()), " ")
+    names = pa.concat_arrays([pa.array([*CHARACTER_CLASSES, ""]), spelt])
     counts = np.concatenate([text_stats.character_histogram(texts).sum(axis=0), [len(words)], np.bincount(words.ids)])
     is_word = np.arange(len(names)) >= len(CHARACTER_CLASSES)
     return pa.record_batch({"lang": pa.repeat(lang, len(names)), "is_word": is_word, "name": names, "count": counts})

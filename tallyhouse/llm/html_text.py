@@ -12,8 +12,12 @@ from itertools import accumulate, groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import whole_text, with_computed
-from tallyhouse.llm.markup import CONTENT, SUSPECT, Line, text_lines
+from tallyhouse.llm.batches import with_computed
+from tallyhouse.llm.columns import whole_text
+from tallyhouse.llm.markup import ARTICLE, CONTENT, MAIN, PAGE, SUSPECT, Line, text_lines
+
+# An article's title stands at most this many lines above its text.
+_TITLE_REACH = 3
 
 
 @dataclass(frozen=True)
@@ -43,49 +47,70 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
 def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
     """The lines of one page from its first surge to its last dive.
 
-    Class names are only hints: if they leave nothing of a page, it is read again without heeding them.
+    Class names are only hints. If they leave no sign of an article, the page is read again without heeding them.
     """
-    for tolerated in (CONTENT, SUSPECT):
-        lines = text_lines(page, tolerated)
-        if stretches := surging_stretches(lines, settings):
-            return "\n".join(line.text for line in _article(lines, stretches, settings))
-    return ""
-
-
-def surging_stretches(lines: list[Line], settings: LineBlocks) -> list[list[int]]:
+    lines = text_lines(page, CONTENT)
+    prose = [line for line in lines if line.linked <= settings.max_linked]
+    if _weight(prose) < settings.surge and not any(line.region > PAGE or line.heading for line in prose):
+        lines = text_lines(page, SUSPECT)
+        prose = [line for line in lines if line.linked <= settings.max_linked]
+    region = _declared_region(prose, settings)
+    lengths = [len(line.text) * (line.region >= region and line.linked <= settings.max_linked) for line in lines]
+    if not (stretches := surging_stretches(lines, lengths, settings)):
+        return ""
+    first, last = _article_ends(lines, lengths, stretches, settings)
+    between = zip(lines[first : last + 1], lengths[first:])
+    return "\n".join(line.text for line, length in between if length or line.heading == "h1")
+
+
+def surging_stretches(lines: list[Line], lengths: list[int], settings: LineBlocks) -> list[list[int]]:
     """The numbers of the lines in each stretch that rises to a surge between two dives.
 
-    Each container boundary leaves a blank line. Where a page marks its article or main area, the lines
-    outside it are blank as well, and the containers inside it do not part its text.
+    Each layout boundary leaves a blank line, except within what the page declares to be one article.
     """
-    region = max((line.region for line in lines if line.linked <= settings.max_linked), default=0)
-    lengths, numbers = [], {}
-    for number, line in enumerate(lines):
-        within_article = line.region == 2 and number > 0 and lines[number - 1].region == 2
-        lengths += [0] * (0 if within_article else min(line.gap, settings.window))
-        if line.region == region and line.linked <= settings.max_linked:
-            numbers[len(lengths)] = number
-            lengths.append(len(line.text))
-        elif not within_article:
-            lengths.append(0)
-    totals = list(accumulate(lengths + [0] * settings.window, initial=0))
-    blocks = [totals[row + settings.window] - totals[row] for row in range(len(lengths))]
+    distribution, numbers = [], {}
+    for number, (line, length) in enumerate(zip(lines, lengths)):
+        if number == 0 or min(line.region, lines[number - 1].region) < ARTICLE:
+            distribution += [0] * min(line.gap + (length == 0), settings.window)
+        if length:
+            numbers[len(distribution)] = number
+            distribution.append(length)
+    totals = list(accumulate(distribution + [0] * settings.window, initial=0))
+    blocks = [totals[row + settings.window] - totals[row] for row in range(len(distribution))]
     surge = max(min(settings.surge, max(blocks, default=0)), 1)
     hills = (list(rows) for _, rows in groupby(range(len(blocks)), key=lambda row: blocks[row] > 0))
     return [[numbers[row] for row in hill if row in numbers] for hill in hills if any(blocks[r] >= surge for r in hill)]
 
 
-def _article(lines: list[Line], stretches: list[list[int]], settings: LineBlocks) -> list[Line]:
-    """What lies between the outermost major stretches, with the headings right above it."""
-    weights = [sum(len(lines[number].text) for number in stretch) for stretch in stretches]
+def _declared_region(prose: list[Line], settings: LineBlocks) -> int:
+    """The innermost region that holds the title or a fair part of the text. Teasers may be articles too."""
+    least = settings.minor_share * _weight(prose)
+    titled = [line.region for line in prose if line.heading == "h1"]
+    for region in (ARTICLE, MAIN):
+        inside = [line for line in prose if line.region >= region]
+        if inside and (max(titled, default=region) >= region or _weight(inside) >= least):
+            return region
+    return PAGE
+
+
+def _article_ends(
+    lines: list[Line], lengths: list[int], stretches: list[list[int]], settings: LineBlocks
+) -> tuple[int, int]:
+    """The outermost lines of the major stretches, of their main container, and of the title above them."""
+    weights = [sum(lengths[number] for number in stretch) for stretch in stretches]
     least = settings.minor_share * max(weights)
-    major = [stretch for stretch, weight in zip(stretches, weights) if weight >= least]
-    first, last = major[0][0], major[-1][-1]
-    region = lines[first].region
-    while first > 0 and lines[first - 1].heading and lines[first - 1].region == region and not lines[first].heading:
-        first -= 1
-    between = (line for line in lines[first : last + 1] if line.region == region)
-    return [line for line in between if line.heading or line.linked <= settings.max_linked]
+    major = [number for stretch, weight in zip(stretches, weights) if weight >= least for number in stretch]
+    home = lines[max(major, key=lengths.__getitem__)].home
+    major += [number for number, line in enumerate(lines) if line.home == home and lengths[number]]
+    first = min(major)
+    above = range(first - 1, max(first - _TITLE_REACH, 0) - 1, -1)
+    if not any(lines[number].heading == "h1" for number in major):
+        first = next((number for number in above if lines[number].heading == "h1"), first)
+    return first, max(major)
+
+
+def _weight(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)
 
 
 def _extract(pages: pa.Array, settings: LineBlocks) -> dict:

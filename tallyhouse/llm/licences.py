@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import whole_text, with_fields
+from tallyhouse.llm.columns import whole_text, with_fields
 from tallyhouse.llm.licence_templates import Template, standard_templates
 
 THRESHOLD = 0.8

@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by their part in a page.
@@ -11,9 +12,12 @@ RAW_TEXT = frozenset("script style title textarea noscript iframe noembed nofram
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 TEXT_BLOCKS = frozenset(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
+    "summary table tbody tfoot thead tr ul".split()
 )
-CONTAINERS = frozenset("article aside body center dialog div fieldset footer form header main menu nav section".split())
+CONTAINERS = frozenset(
+    "article aside body center dialog div fieldset footer form header main menu nav section td th".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg template video".split()
 )
@@ -38,11 +42,15 @@ FURNITURE_NAMES = frozenset(
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 HEADER_NAMES = frozenset({"head", "header"})
+ARTICLE_NAMES = frozenset({"article", "entry", "post", "story"})
 MODIFIER_NAMES = frozenset({"category", "has", "no", "tag", "with", "without"})
 
 # How sure the markup is that an element is furniture.
 CONTENT, SUSPECT, EXCLUDED = range(3)
 
+# The regions that markup can declare, from the outside in.
+PAGE, MAIN, ARTICLE = range(3)
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
@@ -50,6 +58,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_DIGITS = re.compile(r"[0-9]+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -59,25 +68,40 @@ _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for
 class Line(NamedTuple):
     """The text of one block.
 
-    ``gap`` counts the containers that were left or entered since the line before. ``linked`` is the
-    share of the text in links. ``region`` is 2 within an article, 1 elsewhere in the main area, else 0.
+    ``gap`` counts the layout boundaries since the line before, and ``home`` numbers the container that
+    the block is a paragraph of. ``linked`` is the share of the text in links. ``heading`` is the name of
+    the heading element that it is in, if any.
     """
 
     text: str
     gap: int
+    home: int
     linked: float
     region: int
-    heading: bool
+    heading: str
+
+
+class _Container(NamedTuple):
+    """A layout element. ``look`` is its start tag without digits, so that numbered siblings look alike."""
+
+    number: int = 0
+    depth: int = 0
+    look: str = ""
+    parent: int = -1
+
+    def is_like(self, other: "_Container") -> bool:
+        return (self.parent, self.look) == (other.parent, other.look)
 
 
 class _Element(NamedTuple):
-    """An open element, with what it passes on to its children."""
+    """An open element, with what it passes on to its children. ``bare`` text is in no block but a container."""
 
     name: str
     verdict: int = CONTENT
-    region: int = 0
-    depth: int = 0
-    heading: bool = False
+    region: int = PAGE
+    container: _Container = _Container()
+    bare: bool = True
+    heading: str = ""
 
 
 def text_lines(page: str, tolerated: int = CONTENT) -> list[Line]:
@@ -113,7 +137,9 @@ class _Reader:
         self._open = Counter()
         self._parts: list[str] = []
         self._linked = 0
-        self._last_depth = self._least_depth = 0
+        self._numbers = count(1)
+        self._last = self._stack[0]
+        self._least_depth = 0
 
     def add_text(self, source: str) -> None:
         if source and self._stack[-1].verdict <= self._tolerated:
@@ -125,12 +151,10 @@ class _Reader:
     def end_line(self) -> None:
         if words := "".join(self._parts).split():
             text, element = " ".join(words), self._stack[-1]
-            # A container that holds text directly serves as its paragraph.
-            depth = element.depth - (element.name in CONTAINERS)
-            gap = self._last_depth + depth - 2 * min(self._least_depth, depth)
+            home = element.container.parent if self._is_paragraph_like(element) else element.container.number
             linked = self._linked / (len(text) - len(words) + 1)
-            self.lines.append(Line(text, gap, linked, element.region, element.heading))
-            self._last_depth = self._least_depth = depth
+            self.lines.append(Line(text, self._gap(element), home, linked, element.region, element.heading))
+            self._last, self._least_depth = element, element.container.depth
         self._parts.clear()
         self._linked = 0
 
@@ -146,10 +170,17 @@ class _Reader:
         if name in VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
         parent = self._stack[-1]
-        verdict, region = _judge(name, attributes if name != "a" else "", parent.region > 0)
-        heading = parent.heading or name in ("h1", "h2", "h3", "h4", "h5", "h6")
-        depth = parent.depth + (name in CONTAINERS)
-        self._stack.append(_Element(name, max(verdict, parent.verdict), max(region, parent.region), depth, heading))
+        verdict, region = _judge(name, attributes if name != "a" else "", parent.region > PAGE)
+        container = parent.container
+        if name in CONTAINERS:
+            look = name + _DIGITS.sub("", attributes).rstrip()
+            container = _Container(next(self._numbers), container.depth + 1, look, container.number)
+        # Whatever its name, a wrapper around the main area is no furniture.
+        inherited = CONTENT if region == MAIN and parent.verdict == SUSPECT else parent.verdict
+        bare = name in CONTAINERS or (parent.bare and name not in TEXT_BLOCKS)
+        heading = name if name in HEADINGS else parent.heading
+        verdict, region = max(verdict, inherited), max(region, parent.region)
+        self._stack.append(_Element(name, verdict, region, container, bare, heading))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -165,24 +196,41 @@ class _Reader:
             self._open[closed] -= 1
             if closed == name:
                 break
-        self._least_depth = min(self._least_depth, self._stack[-1].depth)
+        self._least_depth = min(self._least_depth, self._stack[-1].container.depth)
+
+    def _is_paragraph_like(self, element: _Element) -> bool:
+        """Whether a container serves as a paragraph: it holds bare text, and is plain or like the one before."""
+        own, last = element.container, self._last.container
+        return element.bare and (own.look in CONTAINERS or (own != last and self._last.bare and own.is_like(last)))
+
+    def _gap(self, element: _Element) -> int:
+        """The containers left and entered since the last line. A styled box of bare text counts twice."""
+        own, last = element.container, self._last.container
+        if own == last or (element.bare and self._last.bare and own.is_like(last)):
+            return 0
+        inner = max(element, self._last, key=lambda each: each.container.depth)
+        is_box = inner.bare and inner.container.look not in CONTAINERS
+        return last.depth + own.depth - 2 * self._least_depth + is_box
 
 
 @lru_cache(maxsize=256)
 def _judge(name: str, attributes: str, in_region: bool) -> tuple[int, int]:
     """What a start tag says of its element: the verdict and the region. An article's own header is content."""
-    values = {key.lower(): "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes)}
-    role = values.get("role", "").lower()
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", ""))
     if name in ("html", "body"):
-        return CONTENT, 0
-    if name in FURNITURE or role in FURNITURE_ROLES or hidden or name == "header" and not in_region:
-        return EXCLUDED, 0
+        return CONTENT, PAGE
+    values = {key.lower(): "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes)}
+    role, style = values.get("role", "").lower(), values.get("style", "")
+    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(style)
+    if name in FURNITURE or role in FURNITURE_ROLES or hidden:
+        return EXCLUDED, PAGE
     names = set()
     for label in f"{values.get('class', '')} {values.get('id', '')}".split():
         parts = {part.lower() for part in _NAME_PART.findall(label)}
         if parts.isdisjoint(MODIFIER_NAMES):
             names |= parts
-    suspect = name == "form" or names & FURNITURE_NAMES or names & HEADER_NAMES and not in_region
-    article = "article" in (name, role) or values.get("itemprop") == "articleBody"
-    return SUSPECT if suspect else CONTENT, 2 if article else int("main" in (name, role))
+    page_header = (name == "header" or names & HEADER_NAMES) and not (in_region or names & ARTICLE_NAMES)
+    suspect = name == "form" or names & FURNITURE_NAMES or page_header
+    if "main" in (name, role):
+        return CONTENT, MAIN
+    is_article = "article" in (name, role) or values.get("itemprop") == "articleBody"
+    return SUSPECT if suspect else CONTENT, ARTICLE if is_article else PAGE

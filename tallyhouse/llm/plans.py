@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of
-from tallyhouse.llm.batches import whole_text, with_computed
+from tallyhouse.llm.batches import with_computed
 from tallyhouse.llm.byte_bpe import Vocabulary
 from tallyhouse.llm.chunked_encoding import decode_documents, encode_documents
+from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.corpus import BYTE_RANKS, WORD_TOKENIZER, is_held_out, read_texts, tokenizer_file, training_labels
 from tallyhouse.llm.decontamination import mark_contamination
 from tallyhouse.llm.divergence import fit_references, judge_divergence

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import text_stats
 from tallyhouse.llm.arrays import group_sums
-from tallyhouse.llm.batches import list_array, whole_text, with_computed
+from tallyhouse.llm.batches import list_array, with_computed
 from tallyhouse.llm.boosting import Boosting, Forest, grow_forest
+from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.words import Words
-from tallyhouse.operators.skew import broadcast_if_small
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.operators.skew import materialize_for_join
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 50_000
@@ -46,7 +46,7 @@ def fit_quality(
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     order = [F.xxhash64("doc_id"), "doc_id", "quality"]
-    sample = broadcast_if_small(materialize(usable.orderBy(*order).limit(max_rows)))
+    sample = materialize_for_join(usable.orderBy(*order).limit(max_rows))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     measured = with_computed(labelled, whole_text(), "features array<double>", _feature_lists).drop("text")
     examples = measured.orderBy(*order, "features").limit(max_rows).toArrow()

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, group_numbers, ranges
-from tallyhouse.llm.batches import whole_text, with_computed
+from tallyhouse.llm.batches import with_computed
+from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.words import LOWER_CASED, Words
-from tallyhouse.operators.skew import broadcast_if_small, lookup
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.operators.skew import lookup, materialize_for_join
+from tallyhouse.sources.workspace import materialize, materialize_and_measure
 
 BITS = 64
 SEED = 42
@@ -100,13 +101,14 @@ def close_fingerprints(
     table = table.agg(F.collect_list(fingerprint).alias("members"))
 
     own_value = fingerprint.bitwiseAND(F.col("mask"))
+    is_foreign = F.col("value") != own_value
     # Of two different values only the higher looks for the other, and nothing looks for itself alone.
     probes = _lookups(fingerprints, segments).where(F.col("value") <= own_value)
-    probes = lookup(probes, tiling, ["mask", "value"], "inner").where((F.col("value") < own_value) | (F.col("size") > 1))
+    probes = lookup(probes, tiling, ["mask", "value"], "inner").where(is_foreign | (F.col("size") > 1))
     probes = probes.select(fingerprint, "mask", "value", F.expr("explode(sequence(0L, n_tiles - 1)) AS tile"))
 
     def is_close(member: Column) -> Column:
-        once = (F.col("value") < own_value) | (member < fingerprint)
+        once = is_foreign | (member < fingerprint)
         return (F.bit_count(member.bitwiseXOR(fingerprint)) <= max_distance) & once
 
     fetched = lookup(probes, table, ["mask", "value", "tile"], "inner")
@@ -139,7 +141,7 @@ def drop_near_duplicates(
     prints = materialize(with_fingerprint(keyed, shingle).select(precedence.alias("precedence"), "fingerprint"))
     groups = _with_component(prints, "precedence", max_distance, tile_size)
     copies = groups.where("precedence != component_id").select("precedence.doc_id", "precedence.text_hash")
-    copies = broadcast_if_small(materialize(copies), max_bytes=2**20)
+    copies = materialize_for_join(copies, max_bytes=2**20)
     return lookup(keyed.drop("text"), copies, ["doc_id", "text_hash"], "left_anti").select("row.*")
 
 
@@ -147,8 +149,9 @@ def _with_component(prints: DataFrame, name: str, max_distance: int, tile_size:
     """Add the least value of the column ``name`` in each row's component, as ``component_id``."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(name).alias("least")))
-    segments = plan_segments(distinct.count(), max_distance)
+    combined = prints.groupBy("fingerprint").agg(F.min(name).alias("least"))
+    distinct, n_distinct = materialize_and_measure(combined, F.count("*"))
+    segments = plan_segments(n_distinct, max_distance)
     links = close_fingerprints(distinct.select("fingerprint"), max_distance, segments, tile_size)
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = materialize(lookup(distinct, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint")))

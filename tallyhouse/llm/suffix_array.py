@@ -1,6 +1,5 @@
 """The suffix array of one shard, and binary search in it for many patterns at once."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,10 +8,9 @@ from tallyhouse.llm.arrays import group_numbers, run_heads
 
 
 class Matches(NamedTuple):
-    """The pattern suffixes at ``starts`` share their first ``length`` symbols with the rows ``[low, high)``."""
+    """Some pattern suffixes share their first ``lengths`` symbols with the suffixes in the rows ``[low, high)``."""
 
-    length: int
-    starts: np.ndarray
+    lengths: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
@@ -21,55 +19,84 @@ class SuffixArray:
     """The sorted suffixes of several sequences of non-negative symbols.
 
     ``text`` holds the sequences end to end, each closed by a negative number of its own, so that no
-    match runs from one into the next. ``suffixes`` holds the positions in ``text`` in sorted order.
+    match runs from one into the next. ``suffixes`` holds the positions in ``text`` in sorted order,
+    and ``rows`` the place of each position in that order.
     """
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray):
         count = len(bounds) - 1
         self.text = np.insert(symbols.astype(np.int32), bounds[1:], np.arange(-count, 0))
         self.sequences = group_numbers(bounds + np.arange(count + 1))
-        self.suffixes = sort_suffixes(self.text.astype(np.int64) + count)
+        self.suffixes, self.rows = sort_suffixes(self.text.astype(np.int64) + count)
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Where the suffixes of these rows start among the symbols that were indexed."""
         positions = self.suffixes[rows]
         return positions - self.sequences[positions]
 
-    def search(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[Matches]:
-        """Find every suffix of every pattern: yield the matches of length 1, 2, 3 and so on until none is left.
+    def followed_by(self, first: Matches, second: Matches) -> Matches:
+        """The rows of each ``first`` phrase in which the ``second`` comes next.
 
-        A negative symbol matches nothing. The last length at which a suffix shows is its longest match.
+        Rows with the same beginning are in the order of what follows it, so two bisections find them,
+        however long the phrases are.
         """
-        ends = bounds[1:][group_numbers(bounds)]
-        starts = np.flatnonzero(symbols >= 0)
-        first_symbols = self.text[self.suffixes]
-        low, high = (np.searchsorted(first_symbols, symbols[starts], side) for side in ("left", "right"))
-        length = 1
-        while (found := low < high).any():
-            starts, low, high = starts[found], low[found], high[found]
-            yield Matches(length, starts, low, high)
-            going = (starts + length < ends[starts]) & (symbols.take(starts + length, mode="clip") >= 0)
-            starts, low, high = starts[going], low[going], high[going]
-            wanted = symbols[starts + length]
-            low = self._first_row_from(wanted, length, low, high)
-            high = self._first_row_from(wanted + 1, length, low, high)
-            length += 1
-
-    def _first_row_from(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Bisect each range for the first row whose symbol at ``depth`` is not below ``wanted``."""
+        low = self._first_row_from(second.low, first.lengths, first.low, first.high)
+        high = self._first_row_from(second.high, first.lengths, low, first.high)
+        return Matches(first.lengths + second.lengths, low, high)
+
+    def _first_row_from(self, wanted: np.ndarray, depths: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Bisect each range for the first suffix that goes on, after ``depths``, as row ``wanted`` or later."""
         low, high = low.copy(), high.copy()
         pending = np.flatnonzero(low < high)
         while len(pending):
             middle = (low[pending] + high[pending]) // 2
-            below = self.text[self.suffixes[middle] + depth] < wanted[pending]
+            below = self.rows[self.suffixes[middle] + depths[pending]] < wanted[pending]
             low[pending[below]] = middle[below] + 1
             high[pending[~below]] = middle[~below]
             pending = pending[low[pending] < high[pending]]
         return low
 
 
-def sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """Order the suffixes of non-negative integers whose last one is unique, by prefix doubling.
+class PatternSearch:
+    """Every suffix of several patterns, looked up in a suffix array. A negative symbol matches nothing.
+
+    The phrases of 1, 2, 4, ... symbols are found first, and any match is put together from those. The
+    work therefore grows only with the logarithm of a match's length, even in very repetitive text.
+    """
+
+    def __init__(self, index: SuffixArray, symbols: np.ndarray, bounds: np.ndarray):
+        self._index = index
+        self._room = bounds[1:][group_numbers(bounds)] - np.arange(len(symbols))
+        self._levels: list[np.ndarray] = []
+        first_symbols = index.text[index.suffixes]
+        rows = np.array([np.searchsorted(first_symbols, symbols, side) * (symbols >= 0) for side in ("left", "right")])
+        while (found := rows[0] < rows[1]).any():
+            power = len(self._levels)
+            self._levels.append(rows)
+            starts = np.flatnonzero(found & (self._room >= 2 << power))
+            starts = starts[found[starts + (1 << power)]]
+            rows = np.zeros(rows.shape, np.int32)
+            rows[:, starts] = index.followed_by(self._at(power, starts), self._at(power, starts + (1 << power)))[1:]
+
+    def longest(self, limits: np.ndarray | None = None) -> Matches:
+        """The longest match of each suffix, if need be cut to ``limits``. One of no symbols has no rows."""
+        limits = self._room if limits is None else np.minimum(limits, self._room)
+        best = np.zeros((3, len(limits)), np.int64)
+        for power, (low, high) in reversed(list(enumerate(self._levels))):
+            starts = np.flatnonzero(best[0] + (1 << power) <= limits)
+            starts = starts[(low < high)[starts + best[0, starts]]]
+            fresh, going = starts[best[0, starts] == 0], starts[best[0, starts] > 0]
+            longer = self._index.followed_by(Matches(*best[:, going]), self._at(power, going + best[0, going]))
+            best[:, going] = np.where(longer.low < longer.high, longer, best[:, going])
+            best[:, fresh] = self._at(power, fresh)
+        return Matches(*best)
+
+    def _at(self, power: int, starts: np.ndarray) -> Matches:
+        return Matches(np.full(len(starts), 1 << power), *self._levels[power][:, starts])
+
+
+def sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes of non-negative integers whose last is unique, and its inverse, by prefix doubling.
 
     The first round sorts by as many symbols as fit in one integer. Later rounds touch only the ties.
     """
@@ -93,4 +120,4 @@ def sort_suffixes(text: np.ndarray) -> np.ndarray:
         order = np.argsort(keys)
         suffixes[rows], keys = tied[order], keys[order]
         depth *= 2
-    return suffixes
+    return suffixes, ranks

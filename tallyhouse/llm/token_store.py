@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of
-from tallyhouse.llm.batches import bounded_slices, list_array, supply_executors, whole_text
-from tallyhouse.llm.word_encoder import SLICE_BYTES, SharedEncoder
+from tallyhouse.llm.batches import bounded_slices, list_array, supply_executors
+from tallyhouse.llm.columns import whole_text
+from tallyhouse.llm.word_encoder import SharedEncoder
 from tallyhouse.operators.skew import broadcast_if_small
 
 TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
@@ -68,14 +69,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, l
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in batches:
-            for rows in bounded_slices([batch], SLICE_BYTES, "text"):
-                ids, bounds = encoder.encode(rows["text"])
-                counts = np.diff(bounds).astype(np.int64) + 1
-                closed = list_array(np.insert(ids, bounds[1:], end_id), bounds_of(counts))
-                columns = {"offset": written + bounds_of(counts)[:-1], "n_tokens": counts, "token_ids": closed}
-                yield pa.record_batch({"doc_id": rows["doc_id"], "shard": rows["shard"], **columns})
-                written += int(counts.sum())
+        for rows in bounded_slices(batches, column="text"):
+            ids, bounds = encoder.encode(rows["text"])
+            counts = np.diff(bounds).astype(np.int64) + 1
+            closed = list_array(np.insert(ids, bounds[1:], end_id), bounds_of(counts))
+            columns = {"offset": written + bounds_of(counts)[:-1], "n_tokens": counts, "token_ids": closed}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "shard": rows["shard"], **columns})
+            written += int(counts.sum())
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), F.xxhash64("text").alias("tie"))
     counts = [layout.n_shards] if layout.n_shards else []
@@ -124,7 +124,8 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     begin = F.greatest("start", F.lit(start))
     count = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
     cut = F.slice("token_ids", (begin - F.col("start") + 1).cast("int"), count.cast("int"))
-    return _with_start(tokens, shards).where(overlaps).withColumns({"start": begin, "n_tokens": count, "token_ids": cut})
+    needed = _with_start(tokens, shards).where(overlaps)
+    return needed.withColumns({"start": begin, "n_tokens": count, "token_ids": cut})
 
 
 def _with_start(tokens: DataFrame, shards: DataFrame) -> DataFrame:

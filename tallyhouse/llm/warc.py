@@ -61,7 +61,8 @@ def hash_records(stream: BinaryIO) -> Iterator[Record]:
     offset = 0
     while True:
         end, fields = _record_at(data, offset) or (_next_record(data, offset + 1), {})
-        yield Record(offset, end - offset, data.digest(offset, end), *map(fields.get, ("warc-record-id", "warc-target-uri")))
+        record_id, target_uri = fields.get("warc-record-id"), fields.get("warc-target-uri")
+        yield Record(offset, end - offset, data.digest(offset, end), record_id, target_uri)
         if (offset := end) >= data.size:
             return
 

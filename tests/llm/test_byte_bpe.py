@@ -23,7 +23,8 @@ from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, prose, with_clashes
 
-TRICKY = st.lists(st.sampled_from(["'", "s", "re", "ll", " ", "  ", "\n", " ", "é", "7", "!", "😀", "aaaa"])).map("".join)
+FRAGMENTS = ["'", "s", "re", "ll", " ", "  ", "\n", " ", "é", "7", "!", "😀", "aaaa"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -49,10 +50,10 @@ def test_pieces_are_merged_as_the_library_merges_them(vocabulary, library_encodi
 
 
 def test_every_character_is_classed_as_the_library_classes_it(vocabulary, library_encoding):
-    points = [point for point in range(sys.maxunicode // 4) if not 0xD800 <= point < 0xE000]
-    texts = ["".join(f"{chr(point)}'s  {chr(point)}" for point in points[n : n + 64]) for n in range(0, len(points), 64)]
-    wrong = [text for text, ids in zip(texts, encoded(texts, vocabulary)) if ids != library_encoding.encode_ordinary(text)]
-    assert [hex(ord(text[0])) for text in wrong] == []
+    characters = [chr(point) for point in range(sys.maxunicode // 4) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{each}'s  {each}" for each in characters[n : n + 64]) for n in range(0, len(characters), 64)]
+    for text, ids in zip(texts, encoded(texts, vocabulary)):
+        assert ids == library_encoding.encode_ordinary(text), hex(ord(text[0]))
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(50, 8)])
@@ -60,7 +61,8 @@ def test_documents_get_the_librarys_ids_and_come_back_whole(spark, vocabulary, l
     letters = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz", k=3000))
     rows = list(enumerate([*ODD_TEXTS, prose(1, 15_000), " " * 700 + "end", letters]))
     rows += [rows[-3], rows[4], (rows[-3][0], prose(2, 7000)), (None, prose(3, 7000)), (None, None)]
-    ids = encode_documents(with_clashes(frame(spark, DOCS, rows), "token_ids", "digest", "number"), vocabulary, chunking)
+    docs = with_clashes(frame(spark, DOCS, rows), "token_ids", "digest", "number")
+    ids = encode_documents(docs, vocabulary, chunking)
     expected = [(doc_id, library_encoding.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert_rows(decode_documents(ids, vocabulary), expected)
 

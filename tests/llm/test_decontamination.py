@@ -30,7 +30,8 @@ def common_runs(doc, item):
 def case():
     chance = random.Random(2)
     items = [(number, prose(number, chance.choice([3, 9, 10, 25]), vocabulary=40)) for number in range(14)]
-    items += [(100, "HA, ha"), (101, "漢字"), (102, "..."), (103, None), (None, "One; two"), items[2], (9, items[3][1])]
+    items += [(100, "HA, ha"), (101, "漢字"), (102, "..."), (103, None), (None, "One; two")]
+    items += [items[2], (9, items[3][1])]
     texts = [
         " ".join([prose(f"d{number}", 8, 40), *chance.choice(items[:14])[1].upper().split()[number % 3 :], "end."])
         for number in range(40)
@@ -44,16 +45,16 @@ def test_hits_equal_brute_force_in_one_block_or_many(spark, case, block_bytes):
     rows, items = case
     expected = []
     for doc_id, text in rows:
-        hit, ids, longest = set(), set(), 0
+        hit, ids = set(), set()
         for item_id, item in items:
             for (start, _), length in common_runs(terms(text), terms(item)).items():
                 if length >= min(10, len(terms(item))):
                     hit |= set(range(start, start + length))
-                    ids, longest = ids | {str(item_id)}, max(longest, length)
+                    ids.add(str(item_id))
         n_runs = sum(place - 1 not in hit for place in hit)
-        expected.append((doc_id, len(terms(text)), len(hit), n_runs, sorted(ids - {"None"}), longest, bool(hit)))
+        expected.append((doc_id, len(terms(text)), len(hit), n_runs, sorted(ids - {"None"}), bool(hit)))
     marked = mark_contamination(frame(spark, DOCS, rows), frame(spark, ITEMS, items), block_bytes=block_bytes)
-    columns = ["doc_id", "n_words", "n_hit", "size(hit_spans)", "item_ids", "longest_match", "contaminated"]
+    columns = ["doc_id", "n_words", "n_hit", "size(hit_spans)", "item_ids", "contaminated"]
     assert_same_rows(marked.selectExpr(*columns).collect(), expected)
 
 

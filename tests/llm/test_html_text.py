@@ -44,6 +44,28 @@ def test_the_distribution_alone_finds_an_article_that_nothing_marks():
     assert main_text(page) == f"Title\n{FIRST}\nShort.\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a>{aside}</div><div class=b>{article}</div><div class=c>{aside}</div>",
+        "<div class=a>{aside}</div>{article}<div class=c>{aside}</div>",
+        "<table><tr><td><p>{aside}<td>{article}<td>{aside}</table>",
+        "<div>{article}</div><div><div><b>ann</b><p>{aside}</div><div><b>bo</b><p>{aside}</div></div>",
+        "<div>{article}</div><div><article><p>{aside}</article><article><p>{aside}</article></div>",
+        "<div>Site</div><div class=sidebar-left><main>{article}</main><div>{aside}</div></div>",
+    ],
+)
+def test_unnamed_boxes_cells_comments_and_teasers_stay_out(layout):
+    article = f"<h1>Title</h1><p>{FIRST}<p>{SECOND}<table><tr><td>1<td>2</table><p>{THIRD}<ul>{LINKS}</ul><p>End.</p>"
+    text = main_text(layout.format(article=article, aside=prose(9, 20)))
+    assert text == f"Title\n{FIRST}\n{SECOND}\n1\n2\n{THIRD}\nEnd."
+
+
+def test_text_between_line_breaks_is_an_article_too():
+    page = f"<div class=a>{prose(9, 20)}</div><div class=b>{FIRST}<br><br>{SECOND}</div><div class=c>Imprint</div>"
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
 def test_blocks_are_decoded_squeezed_and_kept_in_order():
     page = """<article><header><h1> A &amp; B </h1></header><p title="a > b">one\n  <b>t</b>wo &lt;p&gt; &amp;amp;
         &#233;&#x1F600;&nbsp;1 < 2<br>see <a href=x>this</a> too<ul><li>x<li>y</ul><table><tr><td>c<td>d</table>"""
@@ -63,7 +85,7 @@ def test_broken_markup_is_read_in_linear_time(junk):
 def test_every_row_gets_a_result(spark):
     long = [prose(seed, 50) for seed in range(3000)]
     pages = [None, "", "<nav>menu</nav>", "plain 😀", "plain 😀", "".join(f"<p>{text}" for text in long)]
-    extracted = extract_main_text(with_clashes(frame(spark, "html string", [(page,) for page in pages]), "text", "_computed"))
+    extracted = extract_main_text(with_clashes(frame(spark, "html string", zip(pages)), "text", "_computed"))
     texts = ["", "", "", "plain 😀", "plain 😀", "\n".join(long)]
     assert_rows(extracted.drop("html"), [(text, "mine", len(text)) for text in texts])
     assert_rows(extract_main_text(frame(spark, "html string", [])), [])

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.fm_index import FMIndex, WaveletTree
-from tallyhouse.llm.suffix_array import SuffixArray
+from tallyhouse.llm.suffix_array import PatternSearch, SuffixArray
 from tallyhouse.llm.words import Words
 from tests.llm.corpora import words_of
 
@@ -36,21 +36,20 @@ def test_words_are_split_and_cut_as_a_regular_expression_would(texts, chance):
 
 
 @settings(deadline=None)
-@given(SEQUENCES, SEQUENCES)
-def test_the_suffix_array_counts_every_part_of_every_pattern(sequences, patterns):
-    symbols, bounds = flat(patterns)
-    found = {
-        (int(start), matches.length): int(high - low)
-        for matches in SuffixArray(*flat(sequences)).search(symbols, bounds)
-        for start, low, high in zip(matches.starts, matches.low, matches.high)
-    }
-    expected = {
-        (first + start, end - start): occurrences(pattern[start:end], sequences)
-        for first, pattern in zip(bounds, patterns)
-        for end in range(len(pattern) + 1)
-        for start in range(end)
-    }
-    assert found == {part: count for part, count in expected.items() if count}
+@given(SEQUENCES, SEQUENCES, st.integers(0, 50))
+def test_every_pattern_suffix_gets_its_longest_match_and_all_its_occurrences(sequences, patterns, limit):
+    expected = []
+    for pattern in patterns:
+        for part in (pattern[start : start + limit] for start in range(len(pattern))):
+            found = [(size, occurrences(part[:size], sequences)) for size in range(1, len(part) + 1)]
+            expected.append(max((match for match in found if match[1]), default=(0, 0)))
+    matches = PatternSearch(SuffixArray(*flat(sequences)), *flat(patterns)).longest(np.full(len(expected), limit))
+    assert list(zip(matches.lengths, matches.high - matches.low)) == expected
+
+
+def test_a_very_long_and_repetitive_match_is_found_quickly():
+    matches = PatternSearch(SuffixArray(*flat([[1] * 100_000])), *flat([[1] * 60_000])).longest()
+    assert (matches.lengths[0], matches.high[0] - matches.low[0]) == (60_000, 40_001)
 
 
 @settings(deadline=None)

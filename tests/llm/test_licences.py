@@ -28,19 +28,21 @@ def test_the_bounds_prune_nothing_that_brute_force_finds(spark, threshold):
     for doc_id, text in enumerate(texts):
         misfit, licence = min((-dice(text, template.text), template.licence) for template in templates)
         expected.append((doc_id, licence, -misfit) if -misfit >= threshold else (doc_id, None, None))
-    assert_rows(scan_licences(documents(spark, texts), templates, threshold).select("doc_id", "licence", "dice"), expected)
+    scanned = scan_licences(documents(spark, texts), templates, threshold)
+    assert_rows(scanned.select("doc_id", "licence", "dice"), expected)
 
 
 def test_licences_are_found_as_whole_texts_paragraphs_and_lines(spark):
     # The holders and the text around the notices are made up.
     body = prose(1, 3000)
+    three_clauses = f"{wording.BSD_GRANT}\n{wording.BSD_THIRD_CLAUSE}\n{wording.BSD_TERMS}"
     cases = {
         f"Copyright (c) 2020 Some One\n\n{wording.MIT_GRANT}\n\n{wording.MIT_TERMS}": ["MIT"],
-        f"{wording.BSD_GRANT}\n{wording.BSD_THIRD_CLAUSE}\n{wording.BSD_TERMS}".replace("\n", "\n * "): ["BSD-3-Clause"],
+        three_clauses.replace("\n", "\n * "): ["BSD-3-Clause"],
         f"{body}\r\n#\r\n{wording.GNU_HEADER.format('General Public License', 2)}\n\n{body}": ["GPL-2.0-or-later"],
         f"{body}\nRELEASED under the MIT licence!\n{body}\nLicensed under CC BY-SA 3.0": ["CC-BY-SA-3.0", "MIT"],
         f"{body}\n© 2021 Example Things Ltd. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
-        "The driver was licensed under the laws of the state.\nThis work is licensed under the Foo License": [],
+        "The pilot was licensed under the laws of the state.\nThis work is licensed under the Foo License": [],
     }
     assert_rows(scan_licences(documents(spark, cases)).select("text", "licences"), cases.items())
 

@@ -54,7 +54,8 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, sampl
     rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()[:400]
     rows += [(PLANTED + 1 + number, text, None, None, None) for number, text in enumerate(ODD_TEXTS)]
     rows += [rows[0], (None, fresh_prose[1], None, None, None), (PLANTED, fresh_prose[0], None, None, None)]
-    docs = with_clashes(frame(spark, DOCUMENTS, rows), "score", "quality", "fingerprint", "n_words", "block", "token_ids")
+    clashes = ["score", "quality", "fingerprint", "n_words", "block", "token_ids"]
+    docs = with_clashes(frame(spark, DOCUMENTS, rows), *clashes)
     (clean,) = stage(spark, docs, sample_dir).where(f"doc_id = {PLANTED}").collect()
     if stage is not corpus_pipeline.encode:
         assert (clean.text, clean[5:]) == (fresh_prose[0], ("mine",) * 6)

@@ -30,11 +30,11 @@ def test_the_distance_runs_from_equal_to_disjoint():
 
 
 def test_references_count_every_text_of_their_language(spark):
-    rows = [("x", "b a. B É!"), ("x", "c a\n1"), (None, "z"), ("blank", " "), ("x", None)]
-    assert fit_references(frame(spark, "lang string, text string", rows), common_words=2) == [
-        Reference(None, (1, 0, 0, 0, 0, 0, 0, 0, 0, 0), {"z": 1}, 0),
-        Reference("x", (4, 2, 1, 4, 1, 1, 1, 0, 0, 0), {"a": 2, "b": 2}, 3),
-    ]
+    rows = [("x", "b a. B É!"), ("x", "c a\n1"), (None, "z z z"), ("blank", " "), ("x", None)]
+    docs = frame(spark, "lang string, text string", [*rows, ("rare", "one")])
+    named = Reference("x", (4, 2, 1, 4, 1, 1, 1, 0, 0, 0), {"a": 2, "b": 2}, 3)
+    assert fit_references(docs, common_words=2, min_words=2) == [named]
+    assert [each.common_words for each in fit_references(docs.drop("lang"), 1, min_words=2)] == [{"z": 3}]
 
 
 def test_the_rules_keep_prose_and_drop_junk_that_the_base_rules_pass(spark, large_dir):
@@ -76,7 +76,8 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
 
 def test_held_out_labels_have_no_effect_on_any_score(spark, sample_dir, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_as_stored(spark, sample_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_as_stored(spark, sample_dir, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     read_as_stored(spark, sample_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(plans.quality_scores(spark, str(tmp_path)), plans.quality_scores(spark, sample_dir).collect())
 
@@ -85,7 +86,8 @@ def test_odd_labels_are_skipped_and_odd_texts_are_scored(spark):
     texts = [prose(seed, 80) if seed % 2 else "buy " * 80 for seed in range(60)]
     labels = [*((n, n % 2) for n in range(60)), (1, 1), (None, 0), (3, None), (5, 7), (999, 0)]
     forest = fit_quality(documents(spark, texts), frame(spark, LABELS, labels), max_rows=50)
-    docs = with_clashes(frame(spark, DOCS, [(None, texts[1]), (1, texts[1]), (1, texts[1]), (2, texts[2])]), "score", "row")
+    rows = [(None, texts[1]), (1, texts[1]), (1, texts[1]), (2, texts[2])]
+    docs = with_clashes(frame(spark, DOCS, rows), "score", "row")
     assert_rows(keep_good(docs, forest).drop("text"), [(None, "mine", "mine"), *[(1, "mine", "mine")] * 2])
     scores = [row.score for row in score_quality(documents(spark, [*ODD_TEXTS, prose(1, 50_000)]), forest).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]

@@ -6,7 +6,13 @@ import xxhash
 
 from tallyhouse.llm import plans
 from tallyhouse.llm.components import component_roots
-from tallyhouse.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups, plan_segments, split_bits
+from tallyhouse.llm.simhash import (
+    close_fingerprints,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    plan_segments,
+    split_bits,
+)
 from tests.building import add_file, frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, lower_ascii, prose, with_clashes, words_of
