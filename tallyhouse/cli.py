@@ -143,8 +143,8 @@ def cleanup(spark: SparkSession, options: Options) -> None:
     """List the relations that no node owns and, with --no-dry-run, drop them."""
     project = options.project
     nodes = read_table(spark, options.data, "manifest_nodes") if project is None else project.registry(spark)
-    log = StoredTable(spark, f"{options.store}/commands")
-    listed = clean_schemas(options.schemas, managed_names(nodes), log, options.at, options.dry_run, options.drop_external)
+    managed, log = managed_names(nodes), StoredTable(spark, f"{options.store}/commands")
+    listed = clean_schemas(options.schemas, managed, log, options.at, options.dry_run, options.drop_external)
     _deliver(listed.where("command IS NOT NULL").select("command", "dropped"), options)
 
 

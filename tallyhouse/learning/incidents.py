@@ -81,7 +81,8 @@ def drift_failures(
         taken = count.isNotNull() & (after.isNotNull() | ~goes_on)
         shape = F.when(after > count, f"{counter} surge").otherwise(f"{counter} loss").alias("shape")
         drifted = ~count.eqNullSafe(after) & reaches_limit(count, after, limit) & reaches_limit(before, after, limit)
-        return F.when(taken & drifted, F.struct(F.lit(rank).alias("rank"), shape, relative_change(count, after).alias("by")))
+        change = relative_change(count, after).alias("by")
+        return F.when(taken & drifted, F.struct(F.lit(rank).alias("rank"), shape, change))
 
     still_filling = (F.col("event_month") >= F.add_months(month_start(end), -1)).eqNullSafe(True)
     first_drift = F.coalesce(*(drift(rank, counter) for rank, counter in enumerate(counters)))

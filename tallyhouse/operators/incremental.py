@@ -30,10 +30,13 @@ def touched_cohorts(rows: DataFrame, spec: SnapshotSpec, counted_at: datetime, r
     before, now = present_at(counted_at), present_at(run_at)
     # Spelled out as two cases so that Parquet can skip the row groups in which nothing happened.
     changed = keyed_rows(rows, spec).where((before & ~now) | (now & ~before))
-    return materialize(changed.select(*(F.col(key_name(name)).alias(name) for name in spec.grouping_columns)).distinct())
+    cohort = [F.col(key_name(name)).alias(name) for name in spec.grouping_columns]
+    return materialize(changed.select(cohort).distinct())
 
 
-def recount(rows: DataFrame, touched: DataFrame, counters: DataFrame, spec: SnapshotSpec, run_at: datetime) -> DataFrame:
+def recount(
+    rows: DataFrame, touched: DataFrame, counters: DataFrame, spec: SnapshotSpec, run_at: datetime
+) -> DataFrame:
     """The changes that bring the ``touched_cohorts`` of ``counters`` up to ``run_at``.
 
     One row per cohort, with its new counters and an ``action``: ``insert``, ``update``, or ``delete``

@@ -75,7 +75,8 @@ def _follow_by_sweeping(times: DataFrame) -> DataFrame:
     gathered = times.groupBy(model).agg(F.sort_array(F.collect_list("publish_time")).alias("_times"))
     firsts = F.sequence(F.lit(1), F.size("_times"), F.lit(_STRETCH))
     cut = gathered.withColumn("_stretch", F.transform(firsts, lambda first: F.slice("_times", first, _STRETCH)))
-    clocked = cut.withColumn("_clock", F.aggregate("_stretch", F.array(F.lit(None).cast("timestamp_ntz")), over_stretch))
+    never_ran = F.array(F.lit(None).cast("timestamp_ntz"))
+    clocked = cut.withColumn("_clock", F.aggregate("_stretch", never_ran, over_stretch))
     stretches = clocked.select(*model, F.inline(F.arrays_zip("_stretch", "_clock")))
     runs = F.slice(F.aggregate("_stretch", F.array("_clock"), over_time), 2, _STRETCH)
     return stretches.select("unique_id", F.explode(runs).alias("publish_time"))

@@ -85,7 +85,7 @@ class StoredTable:
         return f"{self._folder.path}/" + (names[0] if len(names) == 1 else f"{{{','.join(names)}}}")
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced or unfinished writes, and of replaced parts; removable while no job uses the table."""
+        """The folders of unfinished writes and of replaced parts; removable while no job uses the table."""
         used = set(self._commit.part_of_folder)
         partly_used = {name.rpartition("/")[0] for name in used}
         found = []

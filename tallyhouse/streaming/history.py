@@ -64,7 +64,8 @@ def _merge(folder: str, batch: DataFrame) -> tuple[Buckets, list[str]]:
     buckets = Buckets(batch.sparkSession, folder, ["snapshot_name"])
     arrived = materialize(batch.select(*_RUN).distinct())
     snapshots = materialize_for_join(arrived.select("snapshot_name").distinct())
-    known = lookup(runs.read_or_empty(arrived, parts_in(arrived, buckets.part())), snapshots, "snapshot_name", "left_semi")
+    logged = runs.read_or_empty(arrived, parts_in(arrived, buckets.part()))
+    known = lookup(logged, snapshots, "snapshot_name", "left_semi")
     runs.write(arrived.join(known, _RUN, "left_anti"), buckets.part())
     periods = materialize(run_periods(known.union(arrived)))
 

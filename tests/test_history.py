@@ -71,14 +71,15 @@ def test_a_key_that_returns_unchanged_keeps_its_gap_and_starts_anew(history, mer
 
 
 def test_a_history_that_is_not_stored_is_merged_alike(spark):
-    past = frame(spark, f"{PRICES}, valid_from timestamp_ntz, valid_to timestamp_ntz", [("tea", 1, *map(april, (1, 1, 4)))])
+    versions = f"{PRICES}, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    past = frame(spark, versions, [("tea", 1, april(1), april(1), april(4))])
     merged = merge_state(past, frame(spark, PRICES, [("tea", 1, april(1))]), ["item"], april(6))
     assert_rows(merged.select("valid_from", "valid_to"), [(april(1), april(4)), (april(6), None)])
 
 
 def test_a_corrected_event_has_the_amount_of_its_latest_load(spark, tmp_path):
     loads = [(datetime(2024, 12, 1), 900), (april(1), 100)]
-    add_file(tmp_path, "member_events", [{"event_id": 1, "loaded_at": at, "amount_cents": cents} for at, cents in loads])
+    add_file(tmp_path, "member_events", [{"event_id": 1, "loaded_at": at, "amount_cents": n} for at, n in loads])
     assert_rows(changed_events(spark, tmp_path), [(1, loads[0][0], april(1), 900), (1, april(1), None, 100)])
 
 

@@ -166,7 +166,8 @@ def test_throttling_equals_going_through_the_requests_one_by_one(either_spark):
 
 def test_a_long_chain_of_runs_and_a_burst_at_one_instant_take_only_seconds(spark):
     hours = "TIMESTAMP_NTZ '2025-04-01' + INTERVAL 1 HOUR * if(id < 99000, id, 0) AS publish_time"
-    requests = spark.range(400_000).selectExpr("'busy' AS unique_id", "1d AS min_period_hours", "id AS message_id", hours)
+    model = ["'busy' AS unique_id", "1d AS min_period_hours"]
+    requests = spark.range(400_000).selectExpr(*model, "id AS message_id", hours)
     started = time.monotonic()
     assert_rows(throttle_requests(requests).groupBy("decision").count(), [("run", 99_000), ("throttled", 301_000)])
     assert time.monotonic() - started < 30
