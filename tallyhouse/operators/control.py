@@ -94,20 +94,18 @@ def _word_and_bit(value: Column, data_type: DataType) -> tuple[Column, Column]:
 
 
 def _count_with_aggregates(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """Leave everything to Spark's grouping sets, since a user's aggregate cannot be taken in steps."""
-    counters = {
-        ROW_COUNT: F.count("*"),
-        **{name: F.count_distinct(spec.value(name)) for name in spec.distinct},
-        **{name: F.expr(aggregate) for name, aggregate in spec.aggregates.items()},
-    }
-    counted = group_by_levels(keyed, spec, counters)
+    """Count beside a user's aggregates, whose value over no rows only they themselves can tell."""
+    of_cohort = {ROW_COUNT: F.count("*"), **{name: F.expr(aggregate) for name, aggregate in spec.aggregates.items()}}
+    if spec.distinct:
+        counted = sum_counters(partial_counters(keyed, spec), spec)
+    else:
+        counted = group_by_levels(keyed, spec, of_cohort)
     if spec.total_label is None:
         return counted
-    total_of_nothing = keyed.where("false").agg(
-        F.lit(spec.total_label).alias("label"), *(value.alias(name) for name, value in counters.items())
-    )
+    total = {"label": F.lit(spec.total_label), **dict.fromkeys(spec.distinct, F.lit(0)), **of_cohort}
+    total_of_nothing = keyed.where("false").agg(*(value.alias(name) for name, value in total.items()))
     return (
         counted.unionByName(total_of_nothing, allowMissingColumns=True)
         .groupBy(*spec.cohort_columns)
-        .agg(*(F.max_by(name, ROW_COUNT).alias(name) for name in counters))
+        .agg(*(F.max_by(name, ROW_COUNT).alias(name) for name in spec.counters))
     )
