@@ -34,7 +34,7 @@ from tallyhouse.plans.index import all_plans, plans_in
 from tallyhouse.session import get_session
 from tallyhouse.sources.catalog import create_schema, read_source, stage_source
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.sources.tables import COUNTERS, read_if_present, read_table, read_tables
+from tallyhouse.sources.tables import COUNTERS, read_if_present, read_table, read_tables, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -87,13 +87,15 @@ def refresh(spark: SparkSession, options: Options) -> None:
     if options.schedule == "daily":
         job.run_daily(nodes, task_runs, options.at)
         return
-    messages, dag_runs = read_tables(spark, options.data, "refresh_messages", "dag_runs")
-    if options.schedule == "hourly":
-        job.run_hourly(messages, nodes, dag_runs, task_runs, options.at)
-    elif options.ignore_full_refresh or not full_refresh_is_active(dag_runs):
-        job.run_cascade(messages, nodes, task_runs, options.at)
-    else:
+    dag_runs = read_table(spark, options.data, "dag_runs")
+    if options.schedule == "cascade" and not options.ignore_full_refresh and full_refresh_is_active(dag_runs):
         logger.info("A full refresh is under way, so the messages stay where they are.")
+        return
+    with job.new_messages(table_path(options.data, "refresh_messages")) as messages:
+        if options.schedule == "hourly":
+            job.run_hourly(messages, nodes, dag_runs, task_runs, options.at)
+        else:
+            job.run_cascade(messages, nodes, task_runs, options.at)
 
 
 def select(spark: SparkSession, options: Options) -> None:

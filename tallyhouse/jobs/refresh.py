@@ -4,7 +4,8 @@ Every step commits one part, named after the run, to its own table, and reads wh
 it has stored. A retry skips the parts that exist, so nothing is lost, logged or announced twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tallyhouse.operators.gate import open_ticks, with_tick
 from tallyhouse.operators.messages import Publisher, route_messages, unreadable_messages
 from tallyhouse.operators.refresh import cascade_decisions, full_refresh_decisions, requested_decisions
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.workspace import materialize
 
 _LAST_RUN = "last_run"
@@ -34,11 +36,13 @@ class RefreshJob:
         pulled: Every message taken so far, with its tick and outcome.
         quarantine: The messages with an unreadable payload.
         refused: The requests for unknown or excluded tables.
+        drained: The files of ``new_messages`` that need not be read again.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, publisher: Publisher = Publisher(), warehouse: Warehouse | None = None
     ):
+        self._spark = spark
         self._publisher = publisher
         self._warehouse = warehouse
         self.decisions = StoredTable(spark, f"{folder}/decisions")
@@ -46,6 +50,23 @@ class RefreshJob:
         self.pulled = StoredTable(spark, f"{folder}/pulled")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.refused = StoredTable(spark, f"{folder}/refused")
+        self.drained = StoredTable(spark, f"{folder}/drained")
+
+    @contextmanager
+    def new_messages(self, path: str) -> Iterator[DataFrame]:
+        """The messages in those Parquet files at ``path`` that may hold any which no run has taken.
+
+        Afterwards, the files whose messages are now all taken are noted. A tick's work thus follows
+        what has arrived, not the whole archive. A file that is replaced counts as new.
+        """
+        files = self._spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
+        files = materialize(files.withColumn("file", F.col("_metadata.file_path")))
+        waiting = files.join(self.drained.read_or_empty(files), files.columns, "left_anti")
+        reader = self._spark.read.schema(SCHEMAS["refresh_messages"])
+        messages = reader.parquet(*(row.path for row in waiting.collect()))
+        yield messages
+        left = self._unseen(messages.withColumn("file", F.col("_metadata.file_path"))).select("file").distinct()
+        self.drained.write(waiting.join(left, "file", "left_anti"), "files")
 
     def run_daily(self, nodes: DataFrame, task_runs: DataFrame, run_at: datetime) -> DataFrame:
         """Decide about every node at ``run_at`` and return the logged decisions."""

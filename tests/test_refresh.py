@@ -13,7 +13,7 @@ from tallyhouse.jobs.warehouse import Warehouse
 from tallyhouse.operators.gate import full_refresh_is_active
 from tallyhouse.operators.throttle import throttle_requests
 from tallyhouse.sources.catalog import list_relations
-from tests.building import april, frame, node, request, task_run
+from tests.building import add_file, april, frame, node, request, task_run
 from tests.comparing import assert_rows
 from tests.stopping import retried_through_stops
 
@@ -117,6 +117,22 @@ def test_a_message_that_misses_its_tick_goes_to_the_next_open_one(spark, nodes,
     assert RefreshJob(spark, tmp_path).pulled.read().count() == 7
 
 
+def test_a_tick_reads_only_the_files_that_still_hold_new_messages(spark, nodes, dag_runs, task_runs, tmp_path):
+    def read_by_tick(hour, *new_files):
+        for messages in new_files:
+            add_file(tmp_path / "in box", "refresh_messages", messages)
+        job = RefreshJob(spark, tmp_path)
+        with job.new_messages(f"{tmp_path}/in box/refresh_messages.parquet") as messages:
+            job.run_hourly(messages, nodes, dag_runs, task_runs, april(1, hour, 10))
+            return sorted(row.message_id for row in messages.collect())
+
+    assert read_by_tick(1, [request(1, "sales", april(1))], [request(2, "sales", april(1, 3))]) == [1, 2]
+    assert read_by_tick(2, [request(3, "sales", april(1))]) == [2, 3]
+    assert read_by_tick(3) == [2, 3]
+    assert read_by_tick(4) == []
+    assert RefreshJob(spark, tmp_path).pulled.read().count() == 3
+
+
 def test_the_cascade_goes_on_where_it_stopped(spark, nodes, task_runs, tmp_path):
     inputs = frame(spark, "refresh_messages", MESSAGES), nodes, task_runs
     RefreshJob(spark, tmp_path).run_cascade(*inputs, through=april(1, 2))
