@@ -60,7 +60,11 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
 
 
 def create_view(spark: SparkSession, name: str, query: str, schema: str | None = None) -> None:
-    """Create or replace a view. It is kept as SQL text, so each read sees the current rows."""
+    """Create a view in place of any view or published table. Each read of it sees the current rows."""
+    if schema is not None and _published_signature(spark, quoted(schema, name)) is not None:
+        # A faulty query must fail before the table is gone.
+        spark.sql(f"DESCRIBE QUERY {query}")
+        spark.sql(f"DROP TABLE {quoted(schema, name)}")
     spark.sql(f"CREATE OR REPLACE {_definition('VIEW', name, schema)} AS {query}")
 
 
@@ -81,17 +85,18 @@ def publish_table(spark: SparkSession, schema: str, name: str, stored: StoredTab
 
     The catalog table is external, so no step here touches a file, and is marked as built by this
     library. Readers switch to the new rows in one step, unless the columns have changed and the entry
-    has to be made anew. A relation of that name which is someone else's is not replaced.
+    has to be made anew. A view of that name is replaced, but someone else's table is not.
     """
     table, location, columns = quoted(schema, name), string_literal(stored.location()), stored.schema
-    if spark.catalog.tableExists(table):
-        published = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_OWN_PROPERTY)
-        if published is None:
-            raise ValueError(f"{schema}.{name} exists, and is not a table that was built here and could be replaced.")
-        if published == _signature(columns):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-            return
+    if (published := _published_signature(spark, table)) == _signature(columns):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        return
+    if published is not None:
         spark.sql(f"DROP TABLE {table}")
+    elif spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "VIEW":
+            raise ValueError(f"{schema}.{name} exists, and is not a table that was built here and could be replaced.")
+        spark.sql(f"DROP VIEW {table}")
     mark = f"TBLPROPERTIES ('{_OWN_PROPERTY}' = '{_signature(columns)}')"
     spark.sql(f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet LOCATION {location} {mark}")
 
@@ -153,6 +158,13 @@ def _signature(columns: StructType) -> str:
     return hashlib.sha256(columns.simpleString().encode()).hexdigest()
 
 
+def _published_signature(spark: SparkSession, table: str) -> str | None:
+    """The signature of a table from ``publish_table``; ``None`` for anything else, or nothing."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_OWN_PROPERTY)
+
+
 def _definition(kind: str, name: str, schema: str | None) -> str:
     return f"TEMPORARY {kind} {quoted(name)}" if schema is None else f"{kind} {quoted(schema, name)}"
 

@@ -214,6 +214,21 @@ def test_a_redeploy_moves_and_renames_and_the_cleanup_drops_only_what_was_left(s
         built([Table("foreign", "SELECT 1 AS n")], april(4))
 
 
+def test_a_model_can_turn_from_a_table_into_a_view_and_back(built):
+    for day, kind in enumerate([Table, View, Table], start=1):
+        warehouse = built([kind("model", f"SELECT {day} AS n")], april(day))
+        assert_rows(warehouse.read("model"), [(day,)])
+    with pytest.raises(BuildError):
+        built([View("model", "SELECT no_such_column")], april(4))
+    assert_rows(warehouse.read("model"), [(3,)])
+
+
+def test_a_function_reads_an_input_in_another_schema_by_its_node_name(built, source, schema_name):
+    function = TableFunction("sale", "SELECT sale_id FROM staged WHERE sale_id = n", "n INT", inputs=["staged"])
+    warehouse = built([replace(source, schema=f"{schema_name}_raw"), function], april(1))
+    assert_rows(warehouse.sql("SELECT * FROM sale(2)"), [(2,)])
+
+
 def test_chosen_nodes_are_built_with_or_without_those_upstream(built, source):
     nodes = [source, copy_of("staged", "first"), copy_of("first", "second"), copy_of("staged", "aside")]
     built(nodes, april(1), only=["second"])
