@@ -21,7 +21,7 @@ from tallyhouse.llm.batches import with_computed
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.words import LOWER_CASED, Words
-from tallyhouse.operators.skew import lookup, materialize_for_join
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.workspace import materialize, materialize_and_measure
 
 BITS = 64
@@ -141,8 +141,7 @@ def drop_near_duplicates(
     prints = materialize(with_fingerprint(keyed, shingle).select(precedence.alias("precedence"), "fingerprint"))
     groups = _with_component(prints, "precedence", max_distance, tile_size)
     copies = groups.where("precedence != component_id").select("precedence.doc_id", "precedence.text_hash")
-    copies = materialize_for_join(copies, max_bytes=2**20)
-    return lookup(keyed.drop("text"), copies, ["doc_id", "text_hash"], "left_anti").select("row.*")
+    return lookup(keyed.drop("text"), materialize(copies), ["doc_id", "text_hash"], "left_anti").select("row.*")
 
 
 def _with_component(prints: DataFrame, name: str, max_distance: int, tile_size: int) -> DataFrame:
