@@ -51,7 +51,7 @@ class Sharding:
     anchor_words: int = 5
     block_bytes: int = 4 * 2**20
     shard_bytes: int = 4 * 2**20
-    crowd: int = 10_000
+    crowd: int = 1500
 
 
 def mark_repeats(docs: DataFrame, window: int = 13, sharding: Sharding = Sharding()) -> DataFrame:
