@@ -24,8 +24,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.functions.sizes import row_bytes
 from tallyhouse.llm.arrays import bounds_of, covered, group_numbers, group_sums, portions, ranges, run_bounds
 from tallyhouse.llm.batches import list_array, supply_executors
 from tallyhouse.llm.fm_index import FMIndex
@@ -36,6 +38,7 @@ _PIECES = "route bigint, phrase binary, owner bigint, asker bigint, block int, p
 _INTERVALS = "block int, start int, end int"
 _FINDINGS = f"n_words bigint, n_removed bigint, removed_spans {SPANS}"
 
+_ROW_OVERHEAD_BYTES = 32
 _WINDOWS_PER_PIECE = 32
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,7 +63,7 @@ def mark_repeats(docs: DataFrame, window: int = 13, sharding: Sharding = Shardin
     Words are separated by ASCII white space and compared as written. Windows are judged on the input.
     A removed word takes the white space after it along; the rest of the text stays as it was. Adds
     ``n_words``, ``n_removed`` and ``removed_spans`` (word intervals, end excluded), in place of any
-    columns so named, and keeps all rows and other columns.
+    columns so named, and keeps all rows and other columns, whose types Arrow must know.
 
     A null text has no words and stays null. Repeats within a document, or among rows with the same
     ``doc_id``, are kept. A row with a null ``doc_id`` neither loses words nor causes a loss.
@@ -81,39 +84,44 @@ def _cut_documents(docs: DataFrame, window: int, sharding: Sharding) -> DataFram
     if window < 1:
         raise ValueError("A window needs at least one word.")
     supply_executors(docs.sparkSession)
-    (size,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
+    undivided = _blocks(docs, 1)
+    (size,) = undivided.agg(F.sum(row_bytes(undivided.schema) + _ROW_OVERHEAD_BYTES)).first()
     n_blocks = max(math.ceil((size or 0) / sharding.block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    # Built anew for each use, so that their columns are distinct. Spark still shuffles the texts once.
+    counted, routed, cut = (_blocks(docs, n_blocks).groupBy("block") for _ in range(3))
 
-    def blocks():
-        # Built anew for each use, so that its columns are distinct. Spark still shuffles the texts once.
-        return docs.select(
-            F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
-            F.col("doc_id").cast("bigint").alias("doc_id"),
-            F.col("text").cast("binary").alias("text"),
-            F.struct("*").withField("text", F.lit("")).alias("row"),
-        )
+    anchors = counted.applyInArrow(lambda block: _count_anchors(block, window, sharding), _ANCHORS)
+    pieces = routed.cogroup(_shared(anchors, sharding.crowd).groupBy("block")).applyInArrow(
+        lambda block, shared: _route_pieces(block, shared, window, sharding), _PIECES
+    )
+    in_shards = pieces.repartition("route").sortWithinPartitions("route", "owner")
+    intervals = in_shards.mapInArrow(partial(_match_shards, window=window, size=sharding.shard_bytes), _INTERVALS)
 
-    anchors = blocks().groupBy("block").applyInArrow(lambda block: _count_anchors(block, window, sharding), _ANCHORS)
-    across_blocks = Window.partitionBy("anchor")
-    shared = anchors.select(
-        "block",
-        "anchor",
-        (F.sum("n_pieces").over(across_blocks) > sharding.crowd).alias("crowded"),
-        F.sum("n_docs").over(across_blocks).alias("n_docs"),
+    schema = StructType([*undivided.select("row", "text").schema, *StructType.fromDDL(_FINDINGS)])
+    arrow_schema = to_arrow_schema(schema)
+    results = cut.cogroup(intervals.groupBy("block")).applyInArrow(
+        lambda block, repeated: _cut_block(block, repeated).cast(arrow_schema), schema
     )
-    shared = shared.where("n_docs > 1").drop("n_docs")
-    pieces = _by_block(blocks(), shared).applyInArrow(
-        lambda block, wanted: _route_pieces(block, wanted, window, sharding), _PIECES
+    restored = F.col("row").cast(docs.schema.toNullable()).withField("text", F.col("text").cast("string"))
+    return results.withColumn("row", restored).drop("text")
+
+
+def _blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
+    """Each document's ``block``. Its other columns are numbered, as Arrow allows no two fields of one name."""
+    numbered = StructType([StructField(f"_{number}", field.dataType) for number, field in enumerate(docs.schema)])
+    return docs.select(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
+        F.col("doc_id").cast("bigint").alias("doc_id"),
+        F.col("text").cast("binary").alias("text"),
+        F.struct("*").withField("text", F.lit(None)).cast(numbered.toNullable()).alias("row"),
     )
-    routed = pieces.repartition("route").sortWithinPartitions("route", "owner")
-    intervals = routed.mapInArrow(partial(_match_shards, window=window, shard_bytes=sharding.shard_bytes), _INTERVALS)
-    schema = StructType([*blocks().select("row", "text").schema, *StructType.fromDDL(_FINDINGS)])
-    cut = _by_block(blocks(), intervals).applyInArrow(_cut_block, schema)
-    return cut.withColumn("row", F.col("row").withField("text", F.col("text").cast("string"))).drop("text")
 
 
-def _by_block(documents: DataFrame, replies: DataFrame):
-    return documents.groupBy("block").cogroup(replies.groupBy("block"))
+def _shared(anchors: DataFrame, crowd: int) -> DataFrame:
+    """Each block's anchors that several documents have. However frequent an anchor is, it has one row per block."""
+    across_blocks = Window.partitionBy("anchor")
+    totals = anchors.withColumns({name: F.sum(name).over(across_blocks) for name in ("n_pieces", "n_docs")})
+    return totals.where("n_docs > 1").select("block", "anchor", (F.col("n_pieces") > crowd).alias("crowded"))
 
 
 class _Block:
@@ -209,14 +217,14 @@ def _route_pieces(table: pa.Table, shared: pa.Table, window: int, sharding: Shar
     )
 
 
-def _match_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _match_shards(batches: Iterator[pa.RecordBatch], window: int, size: int) -> Iterator[pa.RecordBatch]:
     """Index each shard's distinct pieces, and stream its pieces past the index.
 
     Pieces come in the order of route and owner. A route that goes on in the next shard takes its
     distinct pieces along, so each piece meets all earlier ones of its route.
     """
     carried = []
-    for shard in _shards(batches, shard_bytes):
+    for shard in _shards(batches, size):
         known = pa.concat_tables([*carried, shard]).combine_chunks()
         distinct = known.group_by("phrase", use_threads=False).aggregate([("owner", "min")])
         words = Words(distinct["phrase"].combine_chunks())

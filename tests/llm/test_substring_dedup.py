@@ -67,6 +67,13 @@ def test_emptied_documents_go_and_other_columns_survive(spark):
     assert_rows(cut, [(0, "a b", *["mine"] * 4), (2, "", *["mine"] * 4), (3, "c ", *["mine"] * 4)])
 
 
+def test_columns_of_other_types_or_with_one_name_pass_through(spark):
+    extras = ["TIMESTAMP '2025-04-01 12:00:00' AS x", "map('a', array(1.5BD)) AS x", "NULL AS `a.b`"]
+    docs = documents(spark, ["a"]).selectExpr("*", *extras)
+    assert remove_repeats(docs).dtypes == docs.dtypes
+    assert_rows(remove_repeats(docs), docs.collect())
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert_rows(mark_repeats(documents(spark, [])), [])
 
