@@ -14,6 +14,7 @@ from tallyhouse.llm.boosting import Boosting, Forest, grow_forest
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.skew import materialize_for_join
+from tallyhouse.sources.workspace import materialize_and_measure
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 50_000
@@ -44,9 +45,11 @@ def fit_quality(
     any label scores every text 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
-    usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
-    order = [F.xxhash64("doc_id"), "doc_id", "quality"]
-    sample = materialize_for_join(usable.orderBy(*order).limit(max_rows))
+    usable, n_usable = materialize_and_measure(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), F.count("*"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    order = [draw, "doc_id", "quality"]
+    # Thinned out first, or every partition would send its own best rows to the one task that picks.
+    sample = materialize_for_join(usable.where(draw * n_usable <= 2 * max_rows).orderBy(*order).limit(max_rows))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id")
     measured = with_computed(labelled, whole_text(), "features array<double>", _feature_lists).drop("text")
     examples = measured.orderBy(*order, "features").limit(max_rows).toArrow()
