@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
     """``materialize``, and take a count or sum of the rows on the way, which needs no job of its own."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"] or 0
+    observed = rows.observe("measured", aggregate)
+    stored = materialize(observed)
+    # Read from the plan: an ``Observation`` waits for an event, which a busy listener bus may drop.
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("measured").get(0) or 0
