@@ -10,14 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from tallyhouse.llm.arrays import bounds_of
-from tallyhouse.llm.batches import list_array
+from tallyhouse.llm.batches import binary_array, list_array, text_bytes
 from tallyhouse.llm.words import WHITE_SPACE, Words, word_hashes
 
 MAX_REMEMBERED_BYTES = 24 * 2**20
-SLICE_BYTES = 4 * 2**20
 
 _WORDS_PER_CALL = 200
 _WORD_END = "^ "
@@ -41,11 +40,62 @@ class SharedEncoder:
         return _worker_encoder[self._definition].encode(texts)
 
 
+class _Ragged:
+    """Rows of different lengths, added to buffers that are allocated once."""
+
+    def __init__(self, dtype: type, capacity: int):
+        self._values, self._bounds = np.empty(capacity, dtype), np.zeros(capacity + 1, np.int32)
+        self.count = 0
+
+    def has_room(self, bounds: np.ndarray) -> bool:
+        return max(self._bounds[self.count] + bounds[-1], self.count + len(bounds)) <= len(self._values)
+
+    def extend(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        start = self._bounds[self.count]
+        self._values[start : start + len(values)] = values
+        self._bounds[self.count : self.count + len(bounds)] = start + bounds
+        self.count += len(bounds) - 1
+
+    def take(self, rows: np.ndarray) -> pa.ListArray:
+        return list_array(self._values, self._bounds[: self.count + 1]).take(rows)
+
+
+class WordMemory:
+    """The ids of up to ``max_bytes`` of words. A word is found by its hash and made sure of by its bytes."""
+
+    def __init__(self, max_bytes: int):
+        self._words, self._ids = _Ragged(np.uint8, max_bytes), _Ragged(np.int32, max_bytes // 2)
+        self._hashes, self._rows = np.zeros(0, np.uint32), np.zeros(0, np.int32)
+
+    def recall(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of the words are known, and the ids of those."""
+        places = np.searchsorted(self._hashes, hashes)
+        known = places < len(self._hashes)
+        rows = self._rows[places[known]]
+        found = self._words.take(rows)
+        same = pc.equal(binary_array(found.values.to_numpy(), found.offsets.to_numpy()), words.filter(known))
+        known[known] = same = same.to_numpy(zero_copy_only=False)
+        return known, self._ids.take(rows[same])
+
+    def learn(self, words: pa.Array, hashes: np.ndarray, ids: pa.ListArray) -> None:
+        """Add words, given in the order of their hashes. A full memory starts afresh instead."""
+        data, bounds = text_bytes(words)
+        if not (self._words.has_room(bounds) and self._ids.has_room(ids.offsets.to_numpy())):
+            self._words.count = self._ids.count = 0
+            self._hashes, self._rows = self._hashes[:0], self._rows[:0]
+            return
+        places = np.searchsorted(self._hashes, hashes)
+        self._words.extend(data, bounds)
+        self._ids.extend(ids.values.to_numpy(), ids.offsets.to_numpy())
+        self._rows = np.insert(self._rows, places, np.arange(self._ids.count - len(ids), self._ids.count))
+        self._hashes = np.insert(self._hashes, places, hashes)
+
+
 class WordEncoder:
     """A tokenizer that is asked about each distinct word only once, where that gives the same ids.
 
-    Most of a corpus is words seen before, and looking them up is far cheaper than encoding them. The
-    memory of words starts afresh when it is full. Tokenizers that encode white space get whole texts.
+    Most of a corpus is words seen before, and looking them up is far cheaper than encoding them.
+    Tokenizers that encode white space get whole texts.
     """
 
     def __init__(self, definition: str, max_bytes: int = MAX_REMEMBERED_BYTES):
@@ -54,9 +104,8 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = _is_local(json.loads(definition).get("normalizer")) and self._drops_white_space()
-        self._max_bytes = max_bytes
-        self._forget()
+        self._memory = WordMemory(max_bytes)
+        self.by_word = _is_local(self._normalizer_settings()) and self._drops_white_space()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
@@ -68,29 +117,14 @@ class WordEncoder:
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.bounds]
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        """Find words by their hashes, make sure of them by their bytes, and learn those that are new."""
-        if self._words.nbytes > self._max_bytes:
-            self._forget()
-        hashes = word_hashes(distinct)
-        by_hash = np.argsort(hashes)
-        places = np.searchsorted(self._hashes, hashes[by_hash])
-        slots = np.empty(len(distinct), np.int32)
-        slots[by_hash] = self._slots[places]
-        is_new = pc.not_equal(self._words.take(slots), distinct).to_numpy(zero_copy_only=False)[by_hash]
-        new, new_words = by_hash[is_new], distinct.take(by_hash[is_new]).cast(pa.binary())
-        slots[new] = len(self._words) + np.arange(len(new))
-        self._ids, self._words, self._hashes, self._slots = (
-            pa.concat_arrays([self._ids, *self._encode_words(new_words)]),
-            pa.concat_arrays([self._words, new_words]),
-            np.insert(self._hashes, places[is_new], hashes[new]),
-            np.insert(self._slots, places[is_new], slots[new]),
-        )
-        return self._ids.take(slots)
-
-    def _forget(self) -> None:
-        """Leave only an empty word under the greatest hash, at which every search can end."""
-        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
-        self._hashes, self._slots = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        hashes = word_hashes(distinct).astype(np.uint32)
+        order = np.argsort(hashes)
+        words, hashes = distinct.take(order), hashes[order]
+        known, recalled = self._memory.recall(words, hashes)
+        new_words = words.filter(~known)
+        new_ids = pa.concat_arrays([recalled[:0], *self._encode_words(new_words)])
+        self._memory.learn(new_words, hashes[~known], new_ids)
+        return pa.concat_arrays([recalled, new_ids]).take(np.argsort(np.append(order[known], order[~known])))
 
     def _encode_words(self, spaced_words: pa.Array) -> Iterator[pa.ListArray]:
         """The library is fastest on plain text, so words go in together, and a mark shows where each ends."""
@@ -108,6 +142,11 @@ class WordEncoder:
     def _plain_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _normalizer_settings(self) -> dict | None:
+        bare = Tokenizer(models.BPE())
+        bare.normalizer = self._tokenizer.normalizer
+        return json.loads(bare.to_str())["normalizer"]
+
     def _drops_white_space(self) -> bool:
         """Whether every kind of ASCII white space ends a pre-token and is then discarded."""
         splitter = self._tokenizer.pre_tokenizer
@@ -115,8 +154,8 @@ class WordEncoder:
         if splitter is None or set(added) & set(WHITE_SPACE):
             return False
         parts = ["a", "b", "1", "2", "!", "?", "a"]
-        gaps = [*WHITE_SPACE, WHITE_SPACE]
-        return all([piece for piece, _ in splitter.pre_tokenize_str(gap.join(["", *parts, ""]))] == parts for gap in gaps)
+        probes = (gap.join(["", *parts, ""]) for gap in [*WHITE_SPACE, WHITE_SPACE])
+        return all([piece for piece, _ in splitter.pre_tokenize_str(probe)] == parts for probe in probes)
 
 
 def _is_local(normalizer: dict | None) -> bool:
