@@ -18,6 +18,8 @@ from tallyhouse.llm.markup import ARTICLE, CONTENT, MAIN, PAGE, SUSPECT, Line, t
 
 # An article's title stands at most this many lines above its text.
 _TITLE_REACH = 3
+# No notice or advert is as long as this many surges.
+_LONG_TEXT_SURGES = 4
 
 
 @dataclass(frozen=True)
@@ -47,20 +49,34 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
 def main_text(page: str, settings: LineBlocks = LineBlocks()) -> str:
     """The lines of one page from its first surge to its last dive.
 
-    Class names are only hints. If they leave no sign of an article, the page is read again without heeding them.
+    Class names and forms are only hints. If they leave no sign of an article, but hide a long text, that
+    text is taken to be the article in a misleading wrapper.
     """
-    lines = text_lines(page, CONTENT)
-    prose = [line for line in lines if line.linked <= settings.max_linked]
-    if _weight(prose) < settings.surge and not any(line.region > PAGE or line.heading for line in prose):
-        lines = text_lines(page, SUSPECT)
-        prose = [line for line in lines if line.linked <= settings.max_linked]
-    region = _declared_region(prose, settings)
-    lengths = [len(line.text) * (line.region >= region and line.linked <= settings.max_linked) for line in lines]
+    lines = _article(text_lines(page, CONTENT), settings)
+    if _weight(lines) < settings.surge and not any(line.region > PAGE or line.heading for line in lines):
+        unwrapped = _article(text_lines(page, SUSPECT), settings)
+        if _weight(unwrapped) >= _LONG_TEXT_SURGES * settings.surge:
+            lines = unwrapped
+    return "\n".join(line.text for line in lines)
+
+
+def _article(lines: list[Line], settings: LineBlocks) -> list[Line]:
+    """The lines between the article's ends. A lone link or a linked heading among them is no menu, and stays."""
+    is_link = [line.linked > settings.max_linked for line in lines]
+    region = _declared_region([line for line, link in zip(lines, is_link) if not link], settings)
+    lengths = [len(line.text) * (line.region >= region and not link) for line, link in zip(lines, is_link)]
     if not (stretches := surging_stretches(lines, lengths, settings)):
-        return ""
+        return []
     first, last = _article_ends(lines, lengths, stretches, settings)
-    between = zip(lines[first : last + 1], lengths[first:])
-    return "\n".join(line.text for line, length in between if length or line.heading == "h1")
+
+    def stays(number: int) -> bool:
+        line = lines[number]
+        if lengths[number] or number == first:
+            return True
+        is_lone = line.links == 1 and line.gap == 0 and not (is_link[number - 1] or is_link[number + 1])
+        return line.region >= region and (is_lone or bool(line.heading))
+
+    return [lines[number] for number in range(first, last + 1) if stays(number)]
 
 
 def surging_stretches(lines: list[Line], lengths: list[int], settings: LineBlocks) -> list[list[int]]:

@@ -45,8 +45,8 @@ HEADER_NAMES = frozenset({"head", "header"})
 ARTICLE_NAMES = frozenset({"article", "entry", "post", "story"})
 MODIFIER_NAMES = frozenset({"category", "has", "no", "tag", "with", "without"})
 
-# How sure the markup is that an element is furniture.
-CONTENT, SUSPECT, EXCLUDED = range(3)
+# How much doubt an element casts on its text. The doubts of nested elements add up.
+CONTENT, SUSPECT, EXCLUDED = 0, 1, 2
 
 # The regions that markup can declare, from the outside in.
 PAGE, MAIN, ARTICLE = range(3)
@@ -69,13 +69,14 @@ class Line(NamedTuple):
     """The text of one block.
 
     ``gap`` counts the layout boundaries since the line before, and ``home`` numbers the container that
-    the block is a paragraph of. ``linked`` is the share of the text in links. ``heading`` is the name of
-    the heading element that it is in, if any.
+    the block is a paragraph of. ``linked`` is the share of the text in its ``links``. ``heading`` is the
+    name of the heading element that it is in, if any.
     """
 
     text: str
     gap: int
     home: int
+    links: int
     linked: float
     region: int
     heading: str
@@ -97,7 +98,7 @@ class _Element(NamedTuple):
     """An open element, with what it passes on to its children. ``bare`` text is in no block but a container."""
 
     name: str
-    verdict: int = CONTENT
+    doubt: int = CONTENT
     region: int = PAGE
     container: _Container = _Container()
     bare: bool = True
@@ -105,7 +106,7 @@ class _Element(NamedTuple):
 
 
 def text_lines(page: str, tolerated: int = CONTENT) -> list[Line]:
-    """The blocks of a page in order, without those whose markup marks them as worse than ``tolerated``.
+    """The blocks of a page in order, without those on which the markup casts more doubt than is ``tolerated``.
 
     Character references are decoded, and white space becomes single spaces. Broken markup is read as
     far as it goes, in time proportional to its length.
@@ -136,13 +137,13 @@ class _Reader:
         self._stack = [_Element("")]
         self._open = Counter()
         self._parts: list[str] = []
-        self._linked = 0
+        self._links = self._linked = 0
         self._numbers = count(1)
         self._last = self._stack[0]
         self._least_depth = 0
 
     def add_text(self, source: str) -> None:
-        if source and self._stack[-1].verdict <= self._tolerated:
+        if source and self._stack[-1].doubt <= self._tolerated:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
             self._parts.append(text)
             if self._open["a"]:
@@ -153,10 +154,10 @@ class _Reader:
             text, element = " ".join(words), self._stack[-1]
             home = element.container.parent if self._is_paragraph_like(element) else element.container.number
             linked = self._linked / (len(text) - len(words) + 1)
-            self.lines.append(Line(text, self._gap(element), home, linked, element.region, element.heading))
+            self.lines.append(Line(text, self._gap(element), home, self._links, linked, element.region, element.heading))
             self._last, self._least_depth = element, element.container.depth
         self._parts.clear()
-        self._linked = 0
+        self._links = self._linked = 0
 
     def open(self, name: str, attributes: str) -> None:
         if name in TEXT_BLOCKS or name in CONTAINERS:
@@ -165,22 +166,25 @@ class _Reader:
                 self.close("p")
         elif name == "a":
             self.close("a")
+            if "href" not in attributes.lower():
+                return
+            self._links += 1
         while self._stack[-1].name in IMPLIED_ENDS.get(name, ()):
             self.close(self._stack[-1].name)
         if name in VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
         parent = self._stack[-1]
-        verdict, region = _judge(name, attributes if name != "a" else "", parent.region > PAGE)
+        doubt, region = _judge(name, attributes if name != "a" else "", parent.region > PAGE)
         container = parent.container
         if name in CONTAINERS:
             look = name + _DIGITS.sub("", attributes).rstrip()
             container = _Container(next(self._numbers), container.depth + 1, look, container.number)
         # Whatever its name, a wrapper around the main area is no furniture.
-        inherited = CONTENT if region == MAIN and parent.verdict == SUSPECT else parent.verdict
+        inherited = CONTENT if region == MAIN and parent.doubt == SUSPECT else parent.doubt
         bare = name in CONTAINERS or (parent.bare and name not in TEXT_BLOCKS)
         heading = name if name in HEADINGS else parent.heading
-        verdict, region = max(verdict, inherited), max(region, parent.region)
-        self._stack.append(_Element(name, verdict, region, container, bare, heading))
+        doubt, region = doubt + inherited, max(region, parent.region)
+        self._stack.append(_Element(name, doubt, region, container, bare, heading))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -215,7 +219,7 @@ class _Reader:
 
 @lru_cache(maxsize=256)
 def _judge(name: str, attributes: str, in_region: bool) -> tuple[int, int]:
-    """What a start tag says of its element: the verdict and the region. An article's own header is content."""
+    """What a start tag says of its element: the doubt and the region. An article's own header is content."""
     if name in ("html", "body"):
         return CONTENT, PAGE
     values = {key.lower(): "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes)}

@@ -74,7 +74,16 @@ def test_blocks_are_decoded_squeezed_and_kept_in_order():
 
 @pytest.mark.parametrize("wrapper", ["<form>", '<div class="sidebar-layout">', '<div class="has-comments">'])
 def test_a_misleading_wrapper_does_not_cost_the_article(wrapper):
-    assert main_text(f"{wrapper}<nav>{NOISE}</nav><p>{FIRST}</p>") == FIRST
+    assert main_text(f"{wrapper}<nav>{NOISE}</nav><p>{FIRST}</p><div class=comments>{NOISE}</div>") == FIRST
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    assert main_text(f"<header><h1>Site</h1></header><ul>{LINKS}</ul><div class=cookies>{prose(9, 30)}</div>") == ""
+
+
+def test_a_lone_link_and_a_named_anchor_belong_to_the_article():
+    page = f"<h1><a href=/>Title</a></h1><p><a name=top>{FIRST}<p><a href=x>The source</a><p>{SECOND}"
+    assert main_text(page) == f"Title\n{FIRST}\nThe source\n{SECOND}"
 
 
 @pytest.mark.parametrize("junk", ["<div>" * 50_000, "</b>" * 50_000, '<a b="' * 50_000, "<!--" * 50_000, "<script>"])
