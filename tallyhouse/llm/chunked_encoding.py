@@ -38,7 +38,7 @@ _SLICE_BYTES = 2 * 2**20
 class Chunking:
     """A chunk starts every ``size`` characters and runs ``overlap`` into the next. Neither changes the ids."""
 
-    size: int = 32_768
+    size: int = 16_384
     overlap: int = 256
 
     def __post_init__(self):
