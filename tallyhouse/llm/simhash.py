@@ -6,6 +6,8 @@ ball around its own, and the complete distance to what it fetches decides. No li
 """
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, repeat
 from typing import NamedTuple
@@ -21,13 +23,14 @@ from tallyhouse.llm.batches import with_computed
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.words import LOWER_CASED, Words
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, materialize_for_join
 from tallyhouse.sources.workspace import materialize, materialize_and_measure
 
 BITS = 64
 SEED = 42
-TILE_SIZE = 512
+TILE_SIZE = 128
 
+_ENTRY = ["mask", "value"]
 _SLICE_BYTES = 2**20
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -83,36 +86,71 @@ def with_fingerprint(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return with_computed(docs, whole_text(), "fingerprint bigint", partial(_simhash, shingle=shingle), _SLICE_BYTES)
 
 
-def close_fingerprints(
-    fingerprints: DataFrame, max_distance: int, segments: list[Segment], tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """Link distinct values of ``fingerprint``: rows of a ``node`` and ``neighbours`` within ``max_distance`` bits.
+@dataclass(frozen=True)
+class MultiIndex:
+    """The search for fingerprints within ``max_distance`` bits of each other.
 
-    Every close pair shows at least once, one way round. A table entry is cut into tiles of about
-    ``tile_size`` fingerprints, each fetched in a task of its own, so a crowded value is searched whole
-    without gathering anywhere.
+    A table entry is cut into tiles of about ``tile_size`` fingerprints, which are fetched in separate tasks.
     """
-    fingerprint = F.col("fingerprint")
-    entries = _lookups(fingerprints, [segment._replace(radius=0) for segment in segments])
-    tiling = entries.groupBy("mask", "value").agg(F.count("*").alias("size"))
-    tiling = materialize(tiling.withColumn("n_tiles", F.ceil(F.col("size") / tile_size)))
-    tiled = lookup(entries, tiling, ["mask", "value"], "inner")
-    table = tiled.groupBy("mask", "value", F.pmod(F.xxhash64(fingerprint), "n_tiles").alias("tile"))
-    table = table.agg(F.collect_list(fingerprint).alias("members"))
-
-    own_value = fingerprint.bitwiseAND(F.col("mask"))
-    is_foreign = F.col("value") != own_value
-    # Of two different values only the higher looks for the other, and nothing looks for itself alone.
-    probes = _lookups(fingerprints, segments).where(F.col("value") <= own_value)
-    probes = lookup(probes, tiling, ["mask", "value"], "inner").where(is_foreign | (F.col("size") > 1))
-    probes = probes.select(fingerprint, "mask", "value", F.expr("explode(sequence(0L, n_tiles - 1)) AS tile"))
-
-    def is_close(member: Column) -> Column:
-        once = is_foreign | (member < fingerprint)
-        return (F.bit_count(member.bitwiseXOR(fingerprint)) <= max_distance) & once
 
-    fetched = lookup(probes, table, ["mask", "value", "tile"], "inner")
-    return fetched.select(fingerprint.alias("node"), F.filter("members", is_close).alias("neighbours"))
+    segments: Sequence[Segment]
+    max_distance: int
+    tile_size: int = TILE_SIZE
+
+    def roots(self, fingerprints: DataFrame) -> DataFrame:
+        """The ``component_roots`` of the distinct values of ``fingerprint``.
+
+        Near copies crowd a few entries, and comparing them all would take the square of their number.
+        So a lookup first fetches one tile only, which already ties most of a crowd into one cluster. A
+        second search then fetches all tiles of the crowded entries, except those of the cluster that the
+        fingerprint is in already.
+        """
+        loose = fingerprints.select("fingerprint", F.lit(None).cast("bigint").alias("cluster"))
+        is_crowded = F.col("n_tiles") > 1
+        tiling, n_crowded = materialize_and_measure(self._tiling(self._entries(loose)), F.count_if(is_crowded))
+        one_tile = F.array(F.pmod(F.xxhash64("fingerprint", "value"), "n_tiles"))
+        roots = component_roots(self._links(self._entries(loose), self._probes(loose), tiling, one_tile))
+        if not n_crowded:
+            return roots
+
+        large = roots.groupBy("root").count().where(F.col("count") >= self.tile_size)
+        clusters = lookup(roots, large, "root", "left_semi").toDF("fingerprint", "cluster")
+        clustered = materialize(lookup(fingerprints.select("fingerprint"), clusters, "fingerprint"))
+        crowded = materialize_for_join(tiling.where(is_crowded).select(_ENTRY))
+        entries, probes = (lookup(of(clustered), crowded, _ENTRY, "left_semi") for of in (self._entries, self._probes))
+        rest = self._links(entries, probes, materialize(self._tiling(entries)), F.expr("sequence(0L, n_tiles - 1)"))
+        return component_roots(rest.union(roots.select("node", F.array("root"))))
+
+    def _entries(self, fingerprints: DataFrame) -> DataFrame:
+        return _lookups(fingerprints, [segment._replace(radius=0) for segment in self.segments])
+
+    def _probes(self, fingerprints: DataFrame) -> DataFrame:
+        """Of two different values only the higher looks for the other."""
+        probes = _lookups(fingerprints, self.segments).withColumnRenamed("cluster", "own_cluster")
+        return probes.where("value <= (fingerprint & mask)")
+
+    def _tiling(self, entries: DataFrame) -> DataFrame:
+        sizes = entries.groupBy(*_ENTRY, "cluster").agg(F.count("*").alias("size"))
+        return sizes.withColumn("n_tiles", F.ceil(F.col("size") / self.tile_size))
+
+    def _links(self, entries: DataFrame, probes: DataFrame, tiling: DataFrame, tiles: Column) -> DataFrame:
+        """Each probe as a ``node``, with the ``neighbours`` that it finds in these ``tiles`` of its entry."""
+        fingerprint, place = F.col("fingerprint"), [*_ENTRY, "cluster", "tile"]
+        tiled = lookup(entries, tiling, [*_ENTRY, "cluster"], "inner")
+        tiled = tiled.withColumn("tile", F.pmod(F.xxhash64(fingerprint), "n_tiles"))
+        table = tiled.groupBy(place).agg(F.collect_list(fingerprint).alias("members"))
+
+        at_home = F.expr("value = (fingerprint & mask)")
+        only_itself = at_home & (F.col("size") == 1)
+        nothing_new = F.col("cluster").eqNullSafe(F.col("own_cluster")) & (F.isnotnull("cluster") | only_itself)
+        visits = lookup(probes, tiling, _ENTRY, "inner").where(~nothing_new).withColumn("tile", F.explode(tiles))
+
+        def is_close(member: Column) -> Column:
+            distance = F.bit_count(member.bitwiseXOR(fingerprint))
+            return (distance <= self.max_distance) & (~at_home | (member < fingerprint))
+
+        fetched = lookup(visits.select(fingerprint, *place), table, place, "inner")
+        return fetched.select(fingerprint.alias("node"), F.filter("members", is_close).alias("neighbours"))
 
 
 def near_duplicate_groups(
@@ -150,19 +188,18 @@ def _with_component(prints: DataFrame, name: str, max_distance: int, tile_size:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
     combined = prints.groupBy("fingerprint").agg(F.min(name).alias("least"))
     distinct, n_distinct = materialize_and_measure(combined, F.count("*"))
-    segments = plan_segments(n_distinct, max_distance)
-    links = close_fingerprints(distinct.select("fingerprint"), max_distance, segments, tile_size)
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    index = MultiIndex(plan_segments(n_distinct, max_distance), max_distance, tile_size)
+    roots = index.roots(distinct).withColumnRenamed("node", "fingerprint")
     rooted = materialize(lookup(distinct, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint")))
     names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     return lookup(prints, lookup(rooted, names, "root").select("fingerprint", "component_id"), "fingerprint")
 
 
-def _lookups(fingerprints: DataFrame, segments: list[Segment]) -> DataFrame:
+def _lookups(fingerprints: DataFrame, segments: Sequence[Segment]) -> DataFrame:
     """Each fingerprint with every ``value`` in the ball of each segment, which goes by its ``mask``."""
     pairs = ", ".join(f"struct({segment.mask}L, {flip}L)" for segment in segments for flip in segment.ball())
-    flipped = fingerprints.selectExpr("fingerprint", f"inline(array({pairs})) AS (mask, flip)")
-    return flipped.selectExpr("fingerprint", "mask", "(fingerprint & mask) ^ flip AS value")
+    flipped = fingerprints.selectExpr("*", f"inline(array({pairs})) AS (mask, flip)")
+    return flipped.selectExpr("fingerprint", "cluster", "mask", "(fingerprint & mask) ^ flip AS value")
 
 
 def _as_bigint(bits: int) -> int:

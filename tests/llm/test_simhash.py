@@ -6,13 +6,7 @@ import xxhash
 
 from tallyhouse.llm import plans
 from tallyhouse.llm.components import component_roots
-from tallyhouse.llm.simhash import (
-    close_fingerprints,
-    drop_near_duplicates,
-    near_duplicate_groups,
-    plan_segments,
-    split_bits,
-)
+from tallyhouse.llm.simhash import MultiIndex, drop_near_duplicates, near_duplicate_groups, plan_segments, split_bits
 from tests.building import add_file, frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import DOCS, ODD_TEXTS, documents, lower_ascii, prose, with_clashes, words_of
@@ -46,16 +40,20 @@ def test_the_plan_equals_a_comparison_of_all_pairs(spark, tmp_path):
     assert_rows(plans.simhash_groups(spark, str(tmp_path)), [(n, f"{prints[n]:016x}", least[n]) for n in least])
 
 
-@pytest.mark.parametrize(("n_segments", "tile_size"), [(2, 512), (3, 512), (3, 4), (5, 7)])
+@pytest.mark.parametrize(("n_segments", "tile_size"), [(2, 512), (3, 2), (5, 7)])
 def test_no_link_is_missed_whatever_the_segments_and_however_crowded(spark, n_segments, tile_size):
     chance = random.Random(3)
-    centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(3))]
-    flips = [sum(1 << bit for bit in chance.sample([*range(0, 64, 3), 62], chance.randrange(5))) for _ in range(400)]
-    prints = {(chance.choice(centres) ^ flip) - 2**63 for flip in flips}
-    table = frame(spark, "fingerprint bigint", [(value,) for value in prints])
-    links = close_fingerprints(table, 4, split_bits(n_segments, 4), tile_size).collect()
-    expected = {frozenset(pair) for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= 4}
-    assert {frozenset([row.node, other]) for row in links for other in row.neighbours} == expected
+
+    def flips(bits, count):
+        return sum(1 << bit for bit in chance.sample(bits, count))
+
+    # Crowds with thinly tied fringes, and lone pairs at the limit and just beyond it.
+    centres, lone = [0, 2**64 - 1, chance.getrandbits(64)], [chance.getrandbits(64) for _ in range(300)]
+    prints = {chance.choice(centres) ^ flips([*range(0, 64, 3), 62], chance.randrange(8)) for _ in range(900)}
+    prints = {value - 2**63 for value in (*prints, *lone, *(value ^ flips(range(64), 4 + value % 2) for value in lone))}
+    links = [pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= 4]
+    roots = MultiIndex(split_bits(n_segments, 4), 4, tile_size).roots(frame(spark, "fingerprint bigint", zip(prints)))
+    assert_rows(roots, [(node, root) for node, root in least_reachable(prints, links).items() if node != root])
 
 
 def test_segments_get_longer_as_the_corpus_grows():
