@@ -39,39 +39,43 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     indexed = _index_templates(docs.sparkSession, standard_templates() if templates is None else templates)
-    vocabulary = sorted({bigram for template in indexed for bigram in template["bigrams"]})
-    candidates = F.from_json(F.lit(json.dumps(indexed)), _INDEXED_TEMPLATES)
-    smallest = min((template["size"] for template in indexed), default=1)
-    largest = max((template["size"] for template in indexed), default=1)
-
-    def best_match(bigrams: Column) -> Column:
-        size = F.size(bigrams)
-
-        def dice(shared: Column, template_size: Column) -> Column:
-            return 2 * shared / (size + template_size)
-
-        def against_templates(known: Column) -> Column:
-            most = F.size(known)
-            in_reach = F.filter(candidates, lambda each: dice(F.least(most, each["size"]), each["size"]) >= threshold)
-            matches = F.transform(
-                in_reach, lambda each: _match(dice(F.size(F.array_intersect(known, each.bigrams)), each["size"]), each)
-            )
-            return F.when(dice(most, F.greatest(most, F.lit(smallest))) >= threshold, F.array_min(matches))
-
-        known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
-        return F.when(dice(F.lit(largest), F.lit(largest)) >= threshold, _let(known, against_templates))
-
-    def summary(matches: Column) -> Column:
-        best = F.array_min(matches)
-        licences = F.array_sort(F.array_distinct(matches.licence))
-        return F.struct(best.licence.alias("licence"), (-best.misfit).alias("dice"), licences.alias("licences"))
-
-    passages = _let(_normalised(whole_text()), _passages)
-    scored = F.transform(passages, lambda passage: _let(_bigrams(passage), best_match))
-    found = _let(F.filter(scored, lambda match: -match.misfit >= threshold), summary)
+
+    def best_match(passage: Column) -> Column:
+        return _let(_bigrams(passage), lambda bigrams: _best_match(bigrams, indexed, threshold))
+
+    scored = F.transform(_let(_normalised(whole_text()), _passages), best_match)
+    found = _let(F.filter(scored, lambda match: -match.misfit >= threshold), _summary)
     return with_fields(docs, found, ["licence", "dice", "licences"])
 
 
+def _best_match(bigrams: Column, templates: list[dict], threshold: float) -> Column:
+    """A passage's best ``_match`` among the templates that the bounds leave; null if they leave none."""
+    sizes = [template["size"] for template in templates] or [1]
+    vocabulary = sorted({bigram for template in templates for bigram in template["bigrams"]})
+    all_templates = F.from_json(F.lit(json.dumps(templates)), _INDEXED_TEMPLATES)
+
+    def dice(shared: Column | int, template_size: Column | int) -> Column:
+        return 2 * shared / (F.size(bigrams) + template_size)
+
+    def among_templates(known: Column) -> Column:
+        def is_in_reach(template: Column) -> Column:
+            return dice(F.least(F.size(known), template["size"]), template["size"]) >= threshold
+
+        def scored(template: Column) -> Column:
+            return _match(dice(F.size(F.array_intersect(known, template.bigrams)), template["size"]), template)
+
+        knows_enough = dice(F.size(known), F.greatest(F.size(known), F.lit(min(sizes)))) >= threshold
+        return F.when(knows_enough, F.array_min(F.transform(F.filter(all_templates, is_in_reach), scored)))
+
+    is_short_enough = dice(max(sizes), max(sizes)) >= threshold
+    return F.when(is_short_enough, _let(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)), among_templates))
+
+
+def _summary(matches: Column) -> Column:
+    best, licences = F.array_min(matches), F.array_sort(F.array_distinct(matches.licence))
+    return F.struct(best.licence.alias("licence"), (-best.misfit).alias("dice"), licences.alias("licences"))
+
+
 def _match(dice: Column, template: Column) -> Column:
     """A scored template, such that the least is the best."""
     return F.struct((-dice).alias("misfit"), template.licence.alias("licence"))
