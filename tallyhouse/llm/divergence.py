@@ -155,12 +155,12 @@ def _judge(texts: pa.Array, references: list[Reference], limits: Limits) -> dict
     n_repeat_words = group_sums(text_stats.repeated_words(words, limits.repeat_window), words.bounds)
     base_failed = (words.counts < limits.min_words) | (100 * n_repeat_words > limits.max_repeat_percent * words.counts)
 
-    terms = Words(texts, ALPHANUMERIC)
+    word_counts = _WordCounts(texts, references)
     least_strain = np.full(len(texts), np.inf if references else 0.0)
     nearest = np.full(len(texts), None, object)
     distances = np.zeros((2, len(texts)))
     for reference in references:
-        common = _word_histogram(terms, reference)
+        common = word_counts.histogram(reference)
         by_char = jensen_shannon_distance(characters, np.array(reference.characters))
         by_word = jensen_shannon_distance(common, np.array([*reference.common_words.values(), reference.other_words]))
         strain = by_char**2 / _allowance(characters, limits.max_char_distance, limits.chance_margin)
@@ -183,12 +183,26 @@ def _judge(texts: pa.Array, references: list[Reference], limits: Limits) -> dict
     }
 
 
-def _word_histogram(terms: Words, reference: Reference) -> np.ndarray:
-    """How often each text has each of the reference's common words, and last any other word."""
-    common = pa.array([f"{word} " for word in reference.common_words], pa.large_binary())
-    width = len(common) + 1
-    bins = pc.index_in(terms.vocabulary, common).fill_null(len(common)).to_numpy()[terms.ids]
-    return np.bincount(terms.owners * width + bins, minlength=len(terms.counts) * width).reshape(-1, width)
+class _WordCounts:
+    """How often each text has each common word of any language, counted once however many languages there are."""
+
+    def __init__(self, texts: pa.Array, references: list[Reference]):
+        terms = Words(texts, ALPHANUMERIC)
+        common = dict.fromkeys(word for reference in references for word in reference.common_words)
+        self._numbers = {word: number for number, word in enumerate(common)}
+        self._totals = terms.counts
+        spaced = pa.array([f"{word} " for word in common], pa.large_binary())
+        numbers = pc.index_in(terms.vocabulary, spaced).fill_null(-1).to_numpy().astype(np.int64)[terms.ids]
+        self._cells, self._counts = np.unique((numbers * len(texts) + terms.owners)[numbers >= 0], return_counts=True)
+
+    def histogram(self, reference: Reference) -> np.ndarray:
+        """For each text, the counts of the reference's common words, and last that of all other words."""
+        n_texts = len(self._totals)
+        counts = np.zeros((n_texts, len(reference.common_words)), np.int64)
+        for column, word in enumerate(reference.common_words):
+            own = slice(*np.searchsorted(self._cells, (self._numbers[word] + np.arange(2)) * n_texts))
+            counts[self._cells[own] % n_texts, column] = self._counts[own]
+        return np.column_stack([counts, self._totals - counts.sum(axis=1)])
 
 
 def _allowance(counts: np.ndarray, limit: float, margin: float) -> np.ndarray:
