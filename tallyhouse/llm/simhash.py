@@ -43,6 +43,7 @@ class Segment(NamedTuple):
 
     @property
     def mask(self) -> int:
+        """Its bits, set in a bigint."""
         return _as_bigint(sum(1 << bit for bit in self.bits))
 
     def ball(self) -> list[int]:
@@ -172,14 +173,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, the document with the least ``doc_id`` of each group of ``near_duplicate_groups``.
 
-    Should rows share that id, the least fingerprint stays; rows that are equal in both id and text all stay.
+    Should rows share that id, the least fingerprint stays, and of rows that are equal in id and text, one.
+    A null id comes after all others. Only the ids of the rows that go are joined to the documents.
     """
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
     precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "fingerprint", "text_hash")
     prints = materialize(with_fingerprint(keyed, shingle).select(precedence.alias("precedence"), "fingerprint"))
     groups = _with_component(prints, "precedence", max_distance, tile_size)
-    copies = groups.where("precedence != component_id").select("precedence.doc_id", "precedence.text_hash")
-    return lookup(keyed.drop("text"), materialize(copies), ["doc_id", "text_hash"], "left_anti").select("row.*")
+    identity = ["doc_id", "text_hash"]
+    verdicts = groups.groupBy("precedence.doc_id", "precedence.text_hash").agg(
+        F.bool_or(F.col("precedence") != F.col("component_id")).alias("goes"), (F.count("*") > 1).alias("repeats")
+    )
+    verdicts, n_repeated = materialize_and_measure(verdicts.where("goes OR repeats"), F.count_if(~F.col("goes")))
+    judged = lookup(keyed.drop("text"), verdicts, identity)
+    kept = judged.where(F.isnull("goes"))
+    return (kept.union(judged.where("NOT goes").dropDuplicates(identity)) if n_repeated else kept).select("row.*")
 
 
 def _with_component(prints: DataFrame, name: str, max_distance: int, tile_size: int) -> DataFrame:

@@ -76,7 +76,7 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(7, first), (3, f"{first} more"), (None, first), (5, second), (5, second), (9, second), (1, None), (2, "")]
     names = ["fingerprint", "component_id", "row", "text_hash"]
     kept = drop_near_duplicates(with_clashes(frame(spark, DOCS, [*rows, (None, "alone")]), *names))
-    assert_rows(kept, [(*row, *["mine"] * 4) for row in [rows[1], rows[3], rows[4], rows[6], (None, "alone")]])
+    assert_rows(kept, [(*row, *["mine"] * 4) for row in [rows[1], rows[3], rows[6], (None, "alone")]])
 
 
 def test_null_ids_repeated_rows_and_an_empty_table(spark):
