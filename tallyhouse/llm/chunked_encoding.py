@@ -46,6 +46,7 @@ class Chunking:
             raise ValueError("A chunk needs at least one character, and its overlap cannot be negative.")
 
     def chunks(self, text: str) -> list[str]:
+        """The chunks of a text, of which there is at least one."""
         starts = range(0, max(len(text) - self.overlap, 1), self.size)
         return [text[start : start + self.size + self.overlap] for start in starts]
 

@@ -154,7 +154,8 @@ class _Reader:
             text, element = " ".join(words), self._stack[-1]
             home = element.container.parent if self._is_paragraph_like(element) else element.container.number
             linked = self._linked / (len(text) - len(words) + 1)
-            self.lines.append(Line(text, self._gap(element), home, self._links, linked, element.region, element.heading))
+            gap = self._gap(element)
+            self.lines.append(Line(text, gap, home, self._links, linked, element.region, element.heading))
             self._last, self._least_depth = element, element.container.depth
         self._parts.clear()
         self._links = self._linked = 0

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.sizes import row_bytes
-from tallyhouse.llm.arrays import bounds_of, covered, group_numbers, group_sums, portions, ranges, run_bounds
+from tallyhouse.llm.arrays import covered, group_numbers, group_sums, portions, ranges, run_bounds
 from tallyhouse.llm.batches import list_array, supply_executors
 from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.words import SPANS, Words, word_hashes
