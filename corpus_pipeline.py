@@ -1,7 +1,11 @@
 """From raw documents to token ids: filter by quality, drop near copies, cut repeats, decontaminate, encode.
 
 Each stage is a function of the session, the documents that the stage before kept, and the data folder
-with ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+with ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+
+Null and empty texts are scored like any other, count as copies of each other, lose no words, match no
+benchmark and get no tokens. Repeated rows leave one. Other columns pass through, whatever their names,
+and an empty table stays empty.
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -25,9 +29,9 @@ from tallyhouse.sources.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learnt from the labels that are not held out, rejects."""
-    docs = spread(docs)
-    return keep_good(docs, fit_quality(docs, training_labels(spark, sf_dir)), threshold=0.7)
+    """Drop the documents that a classifier rejects. It learns from the folder's labelled documents."""
+    forest = fit_quality(read_as_stored(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return keep_good(spread(docs), forest, threshold=0.7)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
