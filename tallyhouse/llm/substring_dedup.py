@@ -32,11 +32,13 @@ from tallyhouse.llm.arrays import covered, group_numbers, group_sums, portions,
 from tallyhouse.llm.batches import list_array, supply_executors
 from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.words import SPANS, Words, word_hashes
+from tallyhouse.operators.skew import hot_keys, lookup
 
 _ANCHORS = "block int, anchor bigint, n_pieces int, n_docs int"
 _PIECES = "route bigint, phrase binary, owner bigint, asker bigint, block int, places array<int>"
 _INTERVALS = "block int, start int, end int"
 _FINDINGS = f"n_words bigint, n_removed bigint, removed_spans {SPANS}"
+_FINDING_NAMES = ("n_words", "n_removed", "removed_spans")
 
 _ROW_OVERHEAD_BYTES = 32
 _WINDOWS_PER_PIECE = 32
@@ -68,9 +70,7 @@ def mark_repeats(docs: DataFrame, window: int = 13, sharding: Sharding = Shardin
     A null text has no words and stays null. Repeats within a document, or among rows with the same
     ``doc_id``, are kept. A row with a null ``doc_id`` neither loses words nor causes a loss.
     """
-    findings = StructType.fromDDL(_FINDINGS).names
-    cut = _cut_documents(docs.drop(*findings), window, sharding)
-    return cut.select("row.*", *findings)
+    return _cut_documents(docs.drop(*_FINDING_NAMES), window, sharding).select("row.*", *_FINDING_NAMES)
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, sharding: Sharding = Sharding()) -> DataFrame:
@@ -83,6 +83,16 @@ def _cut_documents(docs: DataFrame, window: int, sharding: Sharding) -> DataFram
     """The findings, beside the whole document as the struct ``row``."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
+    if hot_keys(docs, ["doc_id"]) is None:
+        return _cut_in_blocks(docs, window, sharding)
+    # Rows that are equal in id and text cannot be dealt apart, so very many of them are judged as one.
+    keyed = docs.select(F.struct("*").alias("given"), "doc_id", "text", F.sha2("text", 256).alias("digest"))
+    judged = _cut_in_blocks(keyed.drop("given").distinct(), window, sharding).select("row.*", *_FINDING_NAMES)
+    joined = lookup(keyed.drop("text"), judged, ["doc_id", "digest"])
+    return joined.select(F.col("given").withField("text", F.col("text")).alias("row"), *_FINDING_NAMES)
+
+
+def _cut_in_blocks(docs: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     supply_executors(docs.sparkSession)
     undivided = _blocks(docs, 1)
     (size,) = undivided.agg(F.sum(row_bytes(undivided.schema) + _ROW_OVERHEAD_BYTES)).first()

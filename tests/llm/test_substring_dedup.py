@@ -52,6 +52,12 @@ def test_a_route_that_spans_many_shards_still_meets_its_first_piece(spark):
     assert_rows(marked.where("n_removed = 0").select("doc_id"), [(0,)])
 
 
+def test_a_row_that_is_repeated_very_often_gets_the_same_result_each_time(either_spark):
+    rows = [(1, "a b")] + [(2, "a b c"), (2, None), (None, "a b")] * 10
+    cut = remove_repeats(with_clashes(frame(either_spark, DOCS, rows), "digest", "given"), 2)
+    assert_rows(cut, [(doc_id, "c" if text == "a b c" else text, "mine", "mine") for doc_id, text in rows])
+
+
 def test_the_rest_of_a_text_stays_as_written(spark):
     docs = documents(spark, ["a b c d", " x\ta  b c\n\ny  z\n", "a b\nc", None, "B c d"])
     assert_rows(
