@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
 from tallyhouse.learning.tasks import task_name, with_node_kind
-from tallyhouse.operators.skew import broadcast_if_small, lookup
+from tallyhouse.operators.skew import lookup, materialize_for_join
 from tallyhouse.sources.workspace import materialize
 
 # The failure rate that is assumed without any evidence.
@@ -38,9 +38,9 @@ def predict_failure_risk(task_runs: DataFrame, nodes: DataFrame, trained_until:
     is_training = F.col("known_at") < cutoff
 
     usual = _shrunk_rate(F.count_if("failed"), F.count("*"), F.lit(DEFAULT_RATE))
-    kinds = materialize(runs.where(is_training).groupBy("kind", "dag_id").agg(usual.alias("kind_rate")))
+    kinds = materialize_for_join(runs.where(is_training).groupBy("kind", "dag_id").agg(usual.alias("kind_rate")))
     own = _shrunk_rate(F.col("past_failures"), F.col("past_runs"), F.coalesce("kind_rate", F.lit(DEFAULT_RATE)))
-    rated = lookup(runs, broadcast_if_small(kinds), ["kind", "dag_id"]).withColumn("rate", own)
+    rated = lookup(runs, kinds, ["kind", "dag_id"]).withColumn("rate", own)
 
     # A streak is 0, 1 or 2, so at most three rows are broadcast.
     factors = F.broadcast(_streak_factors(rated.where(is_training)))
