@@ -18,6 +18,7 @@ THRESHOLD = 0.8
 
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ \t]*+(?:\(c\)|©)?[ \t]*+\d{4}.*?(?=all rights reserved|(?m:$))"
 _NOT_A_WORD = r"[^a-z0-9\p{L}\p{N}]+"
+_SENTENCE_END = r"[.!?] +|\n"
 _BLANK_LINE = r"\n[^\n\p{L}\p{N}]*+\n"
 _INDEXED_TEMPLATES = "array<struct<licence: string, size: int, bigrams: array<string>>>"
 
@@ -25,12 +26,12 @@ _INDEXED_TEMPLATES = "array<struct<licence: string, size: int, bigrams: array<st
 def scan_licences(
     docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Compare each line, each paragraph and the whole of every ``text`` with the licence templates.
+    """Compare each sentence, line and paragraph, and the whole of every ``text`` with the licence templates.
 
     Case, punctuation, the spelling of "licence" and dated copyright statements are ignored. A passage
     counts for its best template if that scores at least ``threshold``. Adds, in place of columns so named:
 
-    - ``licence`` and ``dice``: the document's best match, or nulls. A tie goes to the first identifier;
+    - ``licence`` and ``dice``: the match that shares the most bigrams, or nulls. Ties go to the first identifier;
     - ``licences``: the sorted identifiers of all its passages' matches, so that conflicts show.
 
     Every row stays, and nothing is shuffled. Null, empty and one-word texts match nothing. The
@@ -49,7 +50,7 @@ def scan_licences(
 
 
 def _best_match(bigrams: Column, templates: list[dict], threshold: float) -> Column:
-    """A passage's best ``_match`` among the templates that the bounds leave; null if they leave none."""
+    """A passage's best match among the templates that the bounds leave, if any. ``misfit`` is minus its score."""
     sizes = [template["size"] for template in templates] or [1]
     vocabulary = sorted({bigram for template in templates for bigram in template["bigrams"]})
     all_templates = F.from_json(F.lit(json.dumps(templates)), _INDEXED_TEMPLATES)
@@ -62,7 +63,9 @@ def _best_match(bigrams: Column, templates: list[dict], threshold: float) -> Col
             return dice(F.least(F.size(known), template["size"]), template["size"]) >= threshold
 
         def scored(template: Column) -> Column:
-            return _match(dice(F.size(F.array_intersect(known, template.bigrams)), template["size"]), template)
+            shared = F.size(F.array_intersect(known, template.bigrams))
+            misfit = -dice(shared, template["size"])
+            return F.struct(misfit.alias("misfit"), template.licence.alias("licence"), shared.alias("shared"))
 
         knows_enough = dice(F.size(known), F.greatest(F.size(known), F.lit(min(sizes)))) >= threshold
         return F.when(knows_enough, F.array_min(F.transform(F.filter(all_templates, is_in_reach), scored)))
@@ -72,15 +75,12 @@ def _best_match(bigrams: Column, templates: list[dict], threshold: float) -> Col
 
 
 def _summary(matches: Column) -> Column:
-    best, licences = F.array_min(matches), F.array_sort(F.array_distinct(matches.licence))
+    most = F.array_max(matches.shared)
+    best = F.array_min(F.filter(matches, lambda match: match.shared == most))
+    licences = F.array_sort(F.array_distinct(matches.licence))
     return F.struct(best.licence.alias("licence"), (-best.misfit).alias("dice"), licences.alias("licences"))
 
 
-def _match(dice: Column, template: Column) -> Column:
-    """A scored template, such that the least is the best."""
-    return F.struct((-dice).alias("misfit"), template.licence.alias("licence"))
-
-
 def _index_templates(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates' bigrams, by the very expressions that the documents go through."""
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
@@ -96,7 +96,8 @@ def _normalised(text: Column) -> Column:
 
 
 def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, _BLANK_LINE), F.array(text)))
+    parts = (F.split(text, boundary) for boundary in (_SENTENCE_END, "\n", _BLANK_LINE))
+    return F.array_distinct(F.concat(*parts, F.array(text)))
 
 
 def _bigrams(passage: Column) -> Column:

@@ -32,7 +32,7 @@ def test_the_bounds_prune_nothing_that_brute_force_finds(spark, threshold):
     assert_rows(scanned.select("doc_id", "licence", "dice"), expected)
 
 
-def test_licences_are_found_as_whole_texts_paragraphs_and_lines(spark):
+def test_licences_are_found_as_whole_texts_paragraphs_lines_and_sentences(spark):
     # The holders and the text around the notices are made up.
     body = prose(1, 3000)
     three_clauses = f"{wording.BSD_GRANT}\n{wording.BSD_THIRD_CLAUSE}\n{wording.BSD_TERMS}"
@@ -42,11 +42,17 @@ def test_licences_are_found_as_whole_texts_paragraphs_and_lines(spark):
         f"{body}\r\n#\r\n{wording.GNU_HEADER.format('General Public License', 2)}\n\n{body}": ["GPL-2.0-or-later"],
         f"{body}\nRELEASED under the MIT licence!\n{body}\nLicensed under CC BY-SA 3.0": ["CC-BY-SA-3.0", "MIT"],
         f"{body}\n© 2021 Example Things Ltd. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        f"{body}. Text is available under CC0 1.0. {body}": ["CC0-1.0"],
         "The pilot was licensed under the laws of the state.\nThis work is licensed under the Foo License": [],
     }
     assert_rows(scan_licences(documents(spark, cases)).select("text", "licences"), cases.items())
 
 
+def test_a_quoted_licence_outweighs_a_short_notice(spark):
+    scanned = scan_licences(documents(spark, [f"All rights reserved.\n\n{wording.BSD_GRANT} Amen."]))
+    assert_rows(scanned.selectExpr("licence", "dice < 1", "size(licences)"), [("BSD-2-Clause", True, 2)])
+
+
 def test_odd_rows_match_nothing_and_keep_their_columns(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "a b"), (None, "a b")]
     scanned = scan_licences(with_clashes(frame(spark, DOCS, rows), "dice", "_computed"))
