@@ -33,7 +33,8 @@ class CheckResult:
 def store_failures(failures: DataFrame, store: StoredTable, today: date) -> CheckResult:
     """Store ``failures`` as those of ``today`` (``checked_on``), keeping other days, and log the verdict."""
     day = today.isoformat()
-    store.write(failures.withColumn("checked_on", F.lit(today)), day, replacing=[day])
+    # Given as a column, a part without rows leaves no folder.
+    store.write(failures.withColumn("checked_on", F.lit(today)), F.lit(day), replacing=[day])
     return _result(store, [day])
 
 

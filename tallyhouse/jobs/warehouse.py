@@ -120,7 +120,7 @@ class Warehouse:
         A node is ``excluded`` by a tag of the schedule, and ``skipped`` if the run history has a success
         within its minimum period, or if it is only downstream and none of its inputs was rebuilt. One
         that fails all its tries keeps its earlier build and gets a notice, and the others go on. A tick
-        is finished once it is recorded, failures and all, and repeating it then does nothing.
+        is finished once it is recorded, failures and all, and it or an earlier one then does nothing.
         """
         part = _part(tick, schedule)
         if run_key(tick) > self.log("task_runs").notes.get(schedule.dag_id, ""):
