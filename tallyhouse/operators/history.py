@@ -78,7 +78,7 @@ def advance_open_versions(
     of_key = {
         "_arrivals": F.count_if(is_incoming).over(per_key),
         "_new_change": F.max(F.when(is_incoming, changed_at)).over(per_key),
-        "_held_change": F.max(F.when(is_held, changed_at)).over(per_key),
+        "_held_change": F.max(F.when(is_held, F.coalesce(changed_at, start))).over(per_key),
         "_held_from": F.max(F.when(is_held, start)).over(per_key),
         "_last_end": F.max(end).over(per_key),
     }
