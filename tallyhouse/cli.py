@@ -83,7 +83,7 @@ def refresh(spark: SparkSession, options: Options) -> None:
         nodes, task_runs = read_tables(spark, options.data, "manifest_nodes", "task_runs")
     else:
         nodes, task_runs = (read_if_present(spark, options.data, name) for name in ("manifest_nodes", "task_runs"))
-        nodes = warehouse.project.registry(spark) if nodes.isEmpty() else nodes
+        nodes = nodes.unionByName(warehouse.project.registry(spark).join(nodes, "node_name", "left_anti"))
     if options.schedule == "daily":
         job.run_daily(nodes, task_runs, options.at)
         return
@@ -210,7 +210,7 @@ def parse_options(argv: Sequence[str] | None) -> Options:
 
     add = command(refresh, "--data", "--store", "--at", "--environment")
     add("schedule", choices=["daily", "hourly", "cascade"])
-    add("--project", type=_project, help="rebuild this project's chosen nodes; it stands in for manifest_nodes too")
+    add("--project", type=_project, help="rebuild this project's chosen nodes; manifest_nodes need not list them")
     add("--ignore-full-refresh", action="store_true", help="cascade even while a full refresh is under way")
 
     add = command(select, "--data", "--upstream", "--output")
