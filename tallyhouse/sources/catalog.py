@@ -9,8 +9,10 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.nodes import OWNER_FILTER_PREFIX
@@ -28,13 +30,12 @@ _LISTED_TYPES = {"MANAGED": "BASE TABLE", "EXTERNAL": "EXTERNAL", "VIEW": "VIEW"
 # The word that Spark's DROP statement needs for each kind of relation.
 _DROP_WORDS = {"TABLE": "TABLE", "EXTERNAL TABLE": "TABLE", "VIEW": "VIEW", "TABLE FUNCTION": "FUNCTION"}
 
-# Where SHOW TABLE EXTENDED gives the type and the properties, and how DESCRIBE FUNCTION marks a table
-# function before and after the session has loaded it.
-_TABLE_TYPE = re.compile(r"^Type: (\w+)", re.MULTILINE)
-_OWN_TABLE = re.compile(rf"^Table Properties: .*{re.escape(_OWN_PROPERTY)}=", re.MULTILINE)
-_TABLE_FUNCTION_MARK = re.compile(r'"sqlFunction\.isTableFunc":"true"|^Type:\s+TABLE')
+# Where SHOW TABLE EXTENDED gives the type and the properties, and how a table function is described.
+_TABLE_TYPE = r"(?m)^Type: (\w+)"
+_OWN_TABLE = rf"(?m)^Table Properties: .*{re.escape(_OWN_PROPERTY)}="
+_TABLE_FUNCTION_MARK = '"sqlFunction.isTableFunc":"true"'
 
-_LISTING_COLUMNS = ("catalog_name", "schema_name", "relation_name", "listed_in", "relation_type")
+_LISTING = "catalog_name string, schema_name string, relation_name string, listed_in string, relation_type string"
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
@@ -132,17 +133,17 @@ def list_relations(spark: SparkSession, schemas: Sequence[str]) -> DataFrame:
     """The tables, views and functions that ``schemas`` hold now, shaped like ``catalog_entries``.
 
     Tables from ``publish_table`` are listed as ``BASE TABLE``; only other people's are ``EXTERNAL``.
-    Spark answers catalog commands in the application, so this suits the schemas of one project. For a
-    whole warehouse, give the cleanup the metastore's own export, which it reads like any table.
+    It takes two catalog calls per schema, whose answers stay DataFrames. A whole warehouse is better
+    cleaned from the metastore's own export, which ``run_cleanup`` reads like any table.
     """
     catalog = spark.catalog.currentCatalog()
-    entries = [
-        dict(zip(_LISTING_COLUMNS, (catalog, schema, *entry)))
+    listings = [
+        listed(spark, schema).select(F.lit(catalog), F.lit(schema), "*")
         for schema in schemas
         if spark.catalog.databaseExists(quoted(schema))
-        for entry in (*_tables_in(spark, schema), *_functions_in(spark, catalog, schema))
+        for listed in (_tables_in, _functions_in)
     ]
-    return literal_table(spark, ", ".join(f"{column} string" for column in _LISTING_COLUMNS), entries)
+    return reduce(DataFrame.union, listings, literal_table(spark, _LISTING, []))
 
 
 def drop_relation(spark: SparkSession, kind: str, catalog: str, schema: str, name: str) -> None:
@@ -169,19 +170,17 @@ def _definition(kind: str, name: str, schema: str | None) -> str:
     return f"TEMPORARY {kind} {quoted(name)}" if schema is None else f"{kind} {quoted(schema, name)}"
 
 
-def _tables_in(spark: SparkSession, schema: str) -> Iterator[tuple]:
-    for table in spark.sql(f"SHOW TABLE EXTENDED IN {quoted(schema)} LIKE '*'").collect():
-        if not table.isTemporary:
-            spark_type = "MANAGED" if _OWN_TABLE.search(table.information) else _TABLE_TYPE.search(table.information)[1]
-            yield table.tableName, "TABLES", _LISTED_TYPES.get(spark_type)
+def _tables_in(spark: SparkSession, schema: str) -> DataFrame:
+    tables = spark.sql(f"SHOW TABLE EXTENDED IN {quoted(schema)} LIKE '*'").where("NOT isTemporary")
+    spark_type = F.regexp_extract("information", _TABLE_TYPE, 1)
+    listed_type = F.when(F.col("information").rlike(_OWN_TABLE), _LISTED_TYPES["MANAGED"])
+    for name, listed_as in _LISTED_TYPES.items():
+        listed_type = listed_type.when(spark_type == name, listed_as)
+    return tables.select("tableName", F.lit("TABLES"), listed_type)
 
 
-def _functions_in(spark: SparkSession, catalog: str, schema: str) -> Iterator[tuple]:
-    """Spark lists temporary functions with every schema; only the schema's own have its prefix."""
-    prefix = f"{catalog}.{schema}.".lower()
-    for (listed,) in spark.sql(f"SHOW USER FUNCTIONS IN {quoted(schema)}").collect():
-        if listed.lower().startswith(prefix):
-            name = listed[len(prefix) :]
-            description = spark.sql(f"DESCRIBE FUNCTION {quoted(schema, name)}").collect()
-            returns_table = any(_TABLE_FUNCTION_MARK.search(line) for (line,) in description)
-            yield name, "ROUTINES", "TABLE FUNCTION" if returns_table else "FUNCTION"
+def _functions_in(spark: SparkSession, schema: str) -> DataFrame:
+    """Python's own ``listFunctions`` would fetch the functions one by one. Built-in ones count as temporary."""
+    functions = DataFrame(spark._jsparkSession.catalog().listFunctions(quoted(schema)).toDF(), spark)
+    listed_type = F.when(F.col("description").contains(_TABLE_FUNCTION_MARK), "TABLE FUNCTION").otherwise("FUNCTION")
+    return functions.where("NOT isTemporary").select("name", F.lit("ROUTINES"), listed_type)
