@@ -31,7 +31,7 @@ _LOOKAHEAD = 3
 _BEYOND_LATIN = regex.compile(r"[^\x00-\xff]")
 
 _CHUNKS = "doc_id bigint, digest string, number int, text string"
-_SLICE_BYTES = 2 * 2**20
+_IDS_PER_SLICE = 2**19
 
 
 @dataclass(frozen=True)
@@ -51,35 +51,24 @@ class Chunking:
         return [text[start : start + self.size + self.overlap] for start in starts]
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunking()) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunking(), round_trip: bool = False
+) -> DataFrame:
     """For each row its ``doc_id`` and the ``token_ids`` of its whole ``text``, without special tokens.
 
-    A null text is empty and has no ids. Rows with a repeated or null ``doc_id`` are encoded like any
-    other, and other columns are ignored. A text that fits one chunk has no seam and is encoded where it
-    is read; only the chunks of longer ones are shuffled.
+    With ``round_trip`` there is also ``decoded``, as from ``decode_documents`` but without sending the
+    ids to Python a second time. A null text is empty and has no ids. Rows with a repeated or null
+    ``doc_id`` are encoded like any other, and other columns are ignored. A text that fits one chunk has
+    no seam and is encoded where it is read; only the chunks of longer ones are shuffled.
     """
     supply_executors(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(vocabulary), chunking, round_trip)
+    columns = "token_ids array<int>" + (", decoded binary" if round_trip else "")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     fits = F.octet_length("text") <= chunking.size + chunking.overlap
-    encode = partial(_encode_unchunked, vocabulary=shared)
-    short = with_computed(texts.where(fits), F.col("text"), "token_ids array<int>", encode, _SLICE_BYTES).drop("text")
-
-    long = texts.where(~fits).withColumn("digest", F.sha2("text", 256))
-    chunks = long.mapInArrow(partial(_cut, chunking=chunking), _CHUNKS)
-    # Spreads a text's chunks over the tasks, and leaves one of each where whole rows repeat.
-    chunks = chunks.groupBy("doc_id", "digest", "number", "text").agg(F.count("*").alias("copies"))
-    scanned = with_computed(chunks, F.col("text"), "lengths array<int>", _scan_chunks)
-    in_order = F.array_sort(F.collect_list(F.struct("number", "text", "lengths")))
-    gathered = scanned.groupBy("doc_id", "digest", "copies").agg(in_order.alias("chunks"))
-    own_parts = F.transform(
-        "chunks", lambda chunk: F.substr(chunk.text, F.when(chunk.number > 0, chunking.overlap + 1).otherwise(1))
-    )
-    gathered = gathered.select("doc_id", "copies", F.array_join(own_parts, "").alias("text"), "chunks.lengths")
-    stitched = gathered.mapInArrow(
-        partial(_encode_stitched, vocabulary=shared, chunking=chunking), "doc_id bigint, token_ids array<int>"
-    )
-    return short.unionByName(stitched)
+    short = with_computed(texts.where(fits), F.col("text"), columns, encoder.unchunked).drop("text")
+    long = _scanned_in_chunks(texts.where(~fits), chunking).mapInArrow(encoder.stitched, f"doc_id bigint, {columns}")
+    return short.unionByName(long)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -90,7 +79,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     decode = partial(_decode, vocabulary=shared)
-    return with_computed(encoded, F.col("token_ids"), "decoded binary", decode, _SLICE_BYTES // 4)
+    return with_computed(encoded, F.col("token_ids"), "decoded binary", decode, _IDS_PER_SLICE)
 
 
 def pre_token_lengths(text: str) -> np.ndarray:
@@ -146,12 +135,22 @@ def _recent_characters() -> dict[int, str]:
     return dict.fromkeys(map(ord, set(ours) - set(matcher.decode(matcher.encode_ordinary(ours)))), "#")
 
 
-def _encode_unchunked(texts: pa.Array, vocabulary: Broadcast) -> dict:
-    return {"token_ids": encode_pieces(texts, list(map(pre_token_lengths, texts.to_pylist())), vocabulary.value)}
+def _scanned_in_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """Each distinct ``doc_id`` and ``text``, with its ``copies`` and the pre-token ``lengths`` of each chunk."""
+    chunks = texts.withColumn("digest", F.sha2("text", 256)).mapInArrow(partial(_cut, chunking=chunking), _CHUNKS)
+    # Spreads a text's chunks over the tasks, and leaves one of each where whole rows repeat.
+    chunks = chunks.groupBy("doc_id", "digest", "number", "text").agg(F.count("*").alias("copies"))
+    scanned = with_computed(chunks, F.col("text"), "lengths array<int>", _scan_chunks)
+    in_order = F.array_sort(F.collect_list(F.struct("number", "text", "lengths")))
+    gathered = scanned.groupBy("doc_id", "digest", "copies").agg(in_order.alias("chunks"))
+    own_parts = F.transform(
+        "chunks", lambda chunk: F.substr(chunk.text, F.when(chunk.number > 0, chunking.overlap + 1).otherwise(1))
+    )
+    return gathered.select("doc_id", "copies", F.array_join(own_parts, "").alias("text"), "chunks.lengths")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
-    for docs in bounded_slices(batches, _SLICE_BYTES, "text"):
+    for docs in bounded_slices(batches, column="text"):
         chunks = list(map(chunking.chunks, docs["text"].to_pylist()))
         keys = docs.select(["doc_id", "digest"]).take(np.repeat(np.arange(len(docs)), list(map(len, chunks))))
         numbers = pa.array([number for each in chunks for number in range(len(each))], pa.int32())
@@ -163,15 +162,28 @@ def _scan_chunks(chunks: pa.Array) -> dict:
     return {"lengths": list(map(pre_token_lengths, chunks.to_pylist()))}
 
 
-def _encode_stitched(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, chunking: Chunking
-) -> Iterator[pa.RecordBatch]:
-    for docs in bounded_slices(batches, _SLICE_BYTES, "text"):
-        per_chunk = docs["lengths"].to_numpy(zero_copy_only=False)
-        lengths = [stitch(text, chunks, chunking) for text, chunks in zip(docs["text"].to_pylist(), per_chunk)]
-        token_ids = encode_pieces(docs["text"], lengths, vocabulary.value)
-        encoded, copies = pa.record_batch({"doc_id": docs["doc_id"], "token_ids": token_ids}), docs["copies"].to_numpy()
-        yield from (encoded.filter(copies > given) for given in range(copies.max()))
+@dataclass(frozen=True)
+class _Encoder:
+    """What tasks do with texts of one chunk, and with those whose chunks have been scanned."""
+
+    vocabulary: Broadcast
+    chunking: Chunking
+    round_trip: bool
+
+    def unchunked(self, texts: pa.Array) -> dict:
+        return self._columns(texts, list(map(pre_token_lengths, texts.to_pylist())))
+
+    def stitched(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in bounded_slices(batches, column="text"):
+            scans = zip(docs["text"].to_pylist(), docs["lengths"].to_numpy(zero_copy_only=False))
+            lengths = [stitch(text, per_chunk, self.chunking) for text, per_chunk in scans]
+            encoded = pa.record_batch({"doc_id": docs["doc_id"], **self._columns(docs["text"], lengths)})
+            copies = docs["copies"].to_numpy()
+            yield from (encoded.filter(copies > given) for given in range(copies.max()))
+
+    def _columns(self, texts: pa.Array, lengths: Sequence[np.ndarray]) -> dict:
+        ids = encode_pieces(texts, lengths, self.vocabulary.value)
+        return {"token_ids": ids} | (_decode(ids, self.vocabulary) if self.round_trip else {})
 
 
 def _decode(ids: pa.Array, vocabulary: Broadcast) -> dict:

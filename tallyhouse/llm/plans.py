@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.batches import with_computed
 from tallyhouse.llm.byte_bpe import Vocabulary
-from tallyhouse.llm.chunked_encoding import decode_documents, encode_documents
+from tallyhouse.llm.chunked_encoding import encode_documents
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.corpus import BYTE_RANKS, WORD_TOKENIZER, is_held_out, read_texts, tokenizer_file, training_labels
 from tallyhouse.llm.decontamination import mark_contamination
@@ -91,7 +91,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the bytes that come back."""
     vocabulary = Vocabulary.from_file(tokenizer_file(BYTE_RANKS))
-    return decode_documents(encode_documents(read_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_documents(read_texts(spark, data_dir), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _digest_of_list(F.col("token_ids").cast("array<string>"), " ").alias("ids_sha256"),
