@@ -80,7 +80,7 @@ def read_trees(spark: SparkSession, *paths: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (spark.read.schema(NODES).parquet(path) for path in paths))
 
 
-def audit_replica(trees: DataFrame, trusted: str, audited: str, height: int = len(RANGE_BYTES)) -> DataFrame:
+def audit_replica(trees: DataFrame, trusted: str, audited: str) -> DataFrame:
     """Compare two replicas' roots, and follow only the branches that differ down to their records.
 
     Returns ``archive``, ``status``, ``offset``, ``length``, ``n_records``, ``record_id`` and
@@ -95,6 +95,7 @@ def audit_replica(trees: DataFrame, trusted: str, audited: str, height: int = le
     Records are described as the trusted replica has them, if it does. Without trees the result is empty.
     """
     nodes = trees.where(F.col("replica").isin(trusted, audited))
+    height = nodes.agg(F.max("level")).first()[0] or 0
     roots = materialize(_side_by_side(nodes.where(F.col("level") == height), trusted, audited))
     in_both = F.col("trusted").isNotNull() & F.col("audited").isNotNull()
     differing = roots.where(in_both & ~F.col("same"))

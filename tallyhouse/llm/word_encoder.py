@@ -73,8 +73,9 @@ class WordMemory:
         known = places < len(self._hashes)
         rows = self._rows[places[known]]
         found = self._words.take(rows)
-        same = pc.equal(binary_array(found.values.to_numpy(), found.offsets.to_numpy()), words.filter(known))
-        known[known] = same = same.to_numpy(zero_copy_only=False)
+        spelt = binary_array(found.values.to_numpy(), found.offsets.to_numpy())
+        same = pc.equal(spelt, words.filter(known)).to_numpy(zero_copy_only=False)
+        known[known] = same
         return known, self._ids.take(rows[same])
 
     def learn(self, words: pa.Array, hashes: np.ndarray, ids: pa.ListArray) -> None:
