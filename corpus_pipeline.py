@@ -51,9 +51,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, byte-level BPE ``token_ids`` and ``n_tokens``."""
-    encoded = encode_documents(spread(docs), Vocabulary.from_file(tokenizer_file(BYTE_RANKS)))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Each document's ``doc_id``, byte-level BPE ``token_ids``, ``n_tokens``, and the digest of what they decode to."""
+    encoded = encode_documents(spread(docs), Vocabulary.from_file(tokenizer_file(BYTE_RANKS)), round_trip=True)
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
