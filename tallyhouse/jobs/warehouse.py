@@ -11,7 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.nodes import DAILY_EXCLUDED_TAGS, HOURLY_EXCLUDED_TAGS, HOURLY_TASK_PREFIX, TASK_SUFFIX
+from tallyhouse.functions.nodes import (
+    DAILY_EXCLUDED_TAGS,
+    HOURLY_EXCLUDED_TAGS,
+    HOURLY_TASK_PREFIX,
+    TASK_SUFFIX,
+    is_too_soon,
+)
 from tallyhouse.functions.times import as_utc, instant, run_key
 from tallyhouse.jobs.cleanup import clean_schemas
 from tallyhouse.jobs.node_kinds import CheckFailed
@@ -19,7 +25,8 @@ from tallyhouse.jobs.project import Node, Project
 from tallyhouse.operators.gate import DAILY_DAG, HOURLY_DAG
 from tallyhouse.operators.messages import Publisher
 from tallyhouse.operators.orphans import managed_names
-from tallyhouse.operators.refresh import throttle_decisions
+from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.task_runs import last_successes
 from tallyhouse.sources import catalog
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import SCHEMAS, literal_table
@@ -152,11 +159,18 @@ class Warehouse:
         return reduce(DataFrame.union, counts)
 
     def _throttled(self, nodes: Sequence[Node], tick: datetime) -> set[str]:
-        if not any(node.min_period_hours for node in nodes) or not self.log("task_runs").exists:
+        """The names of the nodes that succeeded too recently, on any occasion."""
+        tasks = [
+            {"node_name": node.name, "task_id": schedule.task_id(node), "min_period_hours": node.min_period_hours}
+            for node in nodes
+            if node.min_period_hours
+            for schedule in (MANUAL, DAILY, HOURLY)
+        ]
+        if not tasks or not self.log("task_runs").exists:
             return set()
-        registry = self.project.registry(self.spark).withColumn("unique_id", F.col("node_name"))
-        too_soon = throttle_decisions(registry, self.task_runs(), tick).where(F.col("decision") == "skip")
-        return {name for (name,) in too_soon.select("unique_id").collect()}
+        periods = literal_table(self.spark, "node_name string, task_id string, min_period_hours double", tasks)
+        last_built = lookup(periods, last_successes(self.task_runs(), "task_id"), "task_id")
+        return {row.node_name for row in last_built.where(is_too_soon(F.col("last_success"), instant(tick))).collect()}
 
     def _run(
         self, nodes: Sequence[Node], requested: Collection[str], throttled: set[str], at: datetime, schedule: Schedule

@@ -33,8 +33,9 @@ def start_throttle_stream(
 
         arrived_in = parts_in(arrived, part)
         first_of = {_bucket(name): name for name in reversed(arrived_in)}
-        replaced = {*arrived_in, *(name for name in decisions.parts if name >= first_of.get(_bucket(name), "never"))}
-        settled = [name for name in clocks.parts if name < first_of.get(_bucket(name), "")]
+        in_buckets = {name for name in (*arrived_in, *decisions.parts, *clocks.parts) if _bucket(name) in first_of}
+        settled = {name for name in in_buckets if name < first_of[_bucket(name)]}
+        replaced = in_buckets - settled
         decided_before = decisions.read_or_empty(arrived.select(*_REQUEST), replaced)
         last_runs = _last_requests(clocks.read_or_empty(arrived, settled))
 
