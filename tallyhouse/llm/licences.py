@@ -1,8 +1,8 @@
 """Finding licences in documents by the Dice coefficient over word bigrams, with built-in functions only.
 
-Two sets of sizes a and b have a coefficient of at most ``2 min(a, b) / (a + b)``, and no higher than
-the bigrams that occur in any template allow. These bounds leave few passages, and for each of them few
-templates, to be intersected.
+A passage is any run of consecutive pieces of a text, and a piece ends with its sentence or its line. One
+that shares s bigrams with a template of size t scores at most ``2 s / (s + t)``, and none shares more than
+the whole text does. This bound leaves few texts to be searched, and for each of them few templates.
 """
 
 import json
@@ -19,17 +19,21 @@ THRESHOLD = 0.8
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ \t]*+(?:\(c\)|©)?[ \t]*+\d{4}.*?(?=all rights reserved|(?m:$))"
 _NOT_A_WORD = r"[^a-z0-9\p{L}\p{N}]+"
 _SENTENCE_END = r"[.!?] +|\n"
-_BLANK_LINE = r"\n[^\n\p{L}\p{N}]*+\n"
 _INDEXED_TEMPLATES = "array<struct<licence: string, size: int, bigrams: array<string>>>"
+_RUNS = "array<struct<first: int, bigrams: array<string>, known: array<bigint>, known_before: int>>"
+_MATCHES = (
+    "array<struct<misfit: double, licence: string, margin: double, shared: array<bigint>, first: int, last: int>>"
+)
 
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Compare each sentence, line and paragraph, and the whole of every ``text`` with the licence templates.
+    """Compare every run of consecutive sentences or lines of every ``text`` with the licence templates.
 
     Case, punctuation, the spelling of "licence" and dated copyright statements are ignored. A passage
-    counts for its best template if that scores at least ``threshold``. Adds, in place of columns so named:
+    counts for its best template if that scores at least ``threshold``, unless stronger matches that overlap
+    it account for most of what it shares. Adds, in place of columns so named:
 
     - ``licence`` and ``dice``: the match that shares the most bigrams, or nulls. Ties go to the first identifier;
     - ``licences``: the sorted identifiers of all its passages' matches, so that conflicts show.
@@ -40,43 +44,130 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     indexed = _index_templates(docs.sparkSession, standard_templates() if templates is None else templates)
+    matches = _let(_pieces(_normalised(whole_text())), lambda pieces: _matches(pieces, indexed, threshold))
+    return with_fields(docs, _let(_distinct_matches(matches), _summary), ["licence", "dice", "licences"])
 
-    def best_match(passage: Column) -> Column:
-        return _let(_bigrams(passage), lambda bigrams: _best_match(bigrams, indexed, threshold))
 
-    scored = F.transform(_let(_normalised(whole_text()), _passages), best_match)
-    found = _let(F.filter(scored, lambda match: -match.misfit >= threshold), _summary)
-    return with_fields(docs, found, ["licence", "dice", "licences"])
-
-
-def _best_match(bigrams: Column, templates: list[dict], threshold: float) -> Column:
-    """A passage's best match among the templates that the bounds leave, if any. ``misfit`` is minus its score."""
-    sizes = [template["size"] for template in templates] or [1]
+def _matches(pieces: Column, templates: list[dict], threshold: float) -> Column:
+    """The matches of a text's passages, among the templates that its bigrams as a whole leave in reach."""
     vocabulary = sorted({bigram for template in templates for bigram in template["bigrams"]})
+    telltales = sorted({bigram for template in templates for bigram in _telltales(template["bigrams"], threshold)})
     all_templates = F.from_json(F.lit(json.dumps(templates)), _INDEXED_TEMPLATES)
 
-    def dice(shared: Column | int, template_size: Column | int) -> Column:
-        return 2 * shared / (F.size(bigrams) + template_size)
-
     def among_templates(known: Column) -> Column:
         def is_in_reach(template: Column) -> Column:
-            return dice(F.least(F.size(known), template["size"]), template["size"]) >= threshold
-
-        def scored(template: Column) -> Column:
             shared = F.size(F.array_intersect(known, template.bigrams))
-            misfit = -dice(shared, template["size"])
-            return F.struct(misfit.alias("misfit"), template.licence.alias("licence"), shared.alias("shared"))
+            return _let(shared, lambda most: _dice(most, most, template["size"]) >= threshold)
+
+        def search(candidates: Column) -> Column:
+            return F.when(F.size(candidates) > 0, _sweep(pieces, known, candidates, threshold))
+
+        candidates = F.transform(
+            F.filter(all_templates, is_in_reach),
+            lambda template: template.withField("bigrams", _places(template.bigrams, known)),
+        )
+        return F.when(F.exists(known, lambda bigram: bigram.isin(telltales)), _let(candidates, search))
+
+    known = F.array_distinct(F.filter(_pairs(F.flatten(pieces)), lambda bigram: bigram.isin(vocabulary)))
+    return F.coalesce(_let(known, among_templates), _empty(_MATCHES))
+
+
+def _telltales(bigrams: list[str], threshold: float) -> list[str]:
+    """One bigram more than a match of the template can lack. The longest are taken, as the rarest in prose."""
+    size = len(bigrams)
+    fewest = next(shared for shared in range(1, size + 1) if _dice(shared, shared, size) >= threshold)
+    return sorted(bigrams, key=len)[fewest - 1 :]
+
+
+def _sweep(pieces: Column, known: Column, templates: Column, threshold: float) -> Column:
+    """The matches of all runs of pieces, in one pass that extends the open runs by a piece at a time.
+
+    A run is closed once it has too many foreign bigrams for any template, or no more ``known`` ones than
+    the next shorter run. It is scored whenever it has gained a known one, since nothing else raises a score.
+    """
+
+    def run_of(first: Column, bigrams: Column, places: Column, before: Column) -> Column:
+        return F.struct(
+            first.alias("first"), bigrams.alias("bigrams"), places.alias("known"), before.alias("known_before")
+        )
+
+    def advance(state: Column, place: Column) -> Column:
+        def opened(words: Column) -> Column:
+            return _let(_bigrams(words), lambda bigrams: run_of(place, bigrams, _places(bigrams, known), F.lit(0)))
+
+        def extended(run: Column, step: Column) -> Column:
+            bigrams, places = F.array_union(run.bigrams, step.bigrams), F.array_union(run.known, step.known)
+            return run_of(run.first, bigrams, places, F.size(run.known))
+
+        def still_open(runs: Column) -> Column:
+            def can_win(run: Column, number: Column) -> Column:
+                largest, foreign = F.array_max(templates["size"]), F.size(run.bigrams) - F.size(run.known)
+                knows_more = F.size(run.known) > F.coalesce(F.size(F.get(runs, number + 1).known), F.lit(-1))
+                return knows_more & (_dice(largest, largest + foreign, largest) >= threshold)
+
+            return F.filter(runs, can_win)
+
+        words = pieces[place]
+        with_joint = F.array_compact(F.array_prepend(words, F.element_at(F.get(pieces, place - 1), -1)))
+        longer = _let(opened(with_joint), lambda step: F.transform(state.runs, lambda run: extended(run, step)))
+        runs = _let(F.array_append(longer, opened(words)), still_open)
+        return F.struct(runs.alias("runs"), place.alias("last"), with_new_matches(state).alias("matches"))
+
+    def with_new_matches(state: Column) -> Column:
+        gainers = F.filter(state.runs, lambda run: F.size(run.known) > run.known_before)
+        scored = F.transform(gainers, lambda run: _best_match(run, state.last, templates, threshold))
+        return F.concat(state.matches, F.filter(scored, lambda match: -match.misfit >= threshold))
+
+    start = F.struct(_empty(_RUNS).alias("runs"), F.lit(0).alias("last"), _empty(_MATCHES).alias("matches"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(pieces) - 1), start, advance, with_new_matches)
+
 
-        knows_enough = dice(F.size(known), F.greatest(F.size(known), F.lit(min(sizes)))) >= threshold
-        return F.when(knows_enough, F.array_min(F.transform(F.filter(all_templates, is_in_reach), scored)))
+def _best_match(run: Column, last: Column, templates: Column, threshold: float) -> Column:
+    """A run's best match among the templates that the bounds leave, if any.
 
-    is_short_enough = dice(max(sizes), max(sizes)) >= threshold
-    return F.when(is_short_enough, _let(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)), among_templates))
+    ``misfit`` is minus its score, and ``margin`` is by how many bigrams it clears the threshold.
+    """
+    size = F.size(run.bigrams)
+
+    def is_in_reach(template: Column) -> Column:
+        return _dice(F.least(F.size(run.known), F.size(template.bigrams)), size, template["size"]) >= threshold
+
+    def scored(template: Column) -> Column:
+        def match(shared: Column) -> Column:
+            score = _dice(F.size(shared), size, template["size"])
+            return F.struct(
+                (-score).alias("misfit"),
+                template.licence.alias("licence"),
+                ((score - threshold) * (size + template["size"]) / 2).alias("margin"),
+                shared.alias("shared"),
+                run.first.alias("first"),
+                last.alias("last"),
+            )
+
+        return _let(F.array_intersect(run.known, template.bigrams), match)
+
+    return F.array_min(F.transform(F.filter(templates, is_in_reach), scored))
+
+
+def _distinct_matches(matches: Column) -> Column:
+    """The matches from the widest margin down, without those that mostly repeat overlapping ones before them.
+
+    So the first two clauses of a three-clause licence are no second licence, but a notice between them is.
+    """
+
+    def ranked(match: Column) -> Column:
+        return F.struct((-match.margin).alias("rank"), (-F.size(match.shared)).alias("tie"), match.alias("match"))
+
+    def add(kept: Column, match: Column) -> Column:
+        overlapping = F.filter(kept, lambda other: (other.last >= match.first) & (other.first <= match.last))
+        repeated = F.size(F.array_intersect(match.shared, F.flatten(overlapping.shared)))
+        return F.when(2 * repeated > F.size(match.shared), kept).otherwise(F.array_append(kept, match))
+
+    return F.aggregate(F.sort_array(F.transform(matches, ranked)).match, _empty(_MATCHES), add)
 
 
 def _summary(matches: Column) -> Column:
-    most = F.array_max(matches.shared)
-    best = F.array_min(F.filter(matches, lambda match: match.shared == most))
+    best = F.array_min(F.transform(matches, lambda match: F.struct(-F.size(match.shared), match.alias("match")))).match
     licences = F.array_sort(F.array_distinct(matches.licence))
     return F.struct(best.licence.alias("licence"), (-best.misfit).alias("dice"), licences.alias("licences"))
 
@@ -86,7 +177,8 @@ def _index_templates(spark: SparkSession, templates: Sequence[Template]) -> list
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("template"))
     template = F.col("template")
-    indexed = rows.select(template[0].alias("licence"), _bigrams(_normalised(template[1])).alias("bigrams")).collect()
+    bigrams = _bigrams(_words(_normalised(template[1])))
+    indexed = rows.select(template[0].alias("licence"), bigrams.alias("bigrams")).collect()
     return [{**row.asDict(), "size": len(row.bigrams)} for row in indexed if row.bigrams]
 
 
@@ -95,19 +187,40 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(lower, _COPYRIGHT_STATEMENT, " ")
 
 
-def _passages(text: Column) -> Column:
-    parts = (F.split(text, boundary) for boundary in (_SENTENCE_END, "\n", _BLANK_LINE))
-    return F.array_distinct(F.concat(*parts, F.array(text)))
+def _pieces(text: Column) -> Column:
+    """The words of each stretch between two ends of sentences or lines, if it has any."""
+    return F.filter(F.transform(F.split(text, _SENTENCE_END), _words), lambda words: F.size(words) > 0)
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _NOT_A_WORD), "")
 
 
-def _bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
+def _pairs(words: Column) -> Column:
+    """The pairs of neighbouring words."""
 
     def pairs(words: Column) -> Column:
         leading = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
         return F.transform(leading, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
 
-    return F.array_distinct(_let(F.array_remove(F.split(passage, _NOT_A_WORD), ""), pairs))
+    return _let(words, pairs)
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
+
+
+def _places(bigrams: Column, known: Column) -> Column:
+    """The places in ``known`` of the bigrams that it has. Numbers are cheaper to keep and compare than words."""
+    return F.transform(F.array_intersect(bigrams, known), lambda bigram: F.array_position(known, bigram))
+
+
+def _dice(shared: Column | int, size: Column | int, other_size: Column | int) -> Column | float:
+    return 2 * shared / (size + other_size)
+
+
+def _empty(array_type: str) -> Column:
+    return F.array().cast(array_type)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,7 @@
 import random
 import re
-from itertools import pairwise
+import textwrap
+from itertools import combinations, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,8 +50,59 @@ def test_licences_are_found_as_whole_texts_paragraphs_lines_and_sentences(spark)
 
 
 def test_a_quoted_licence_outweighs_a_short_notice(spark):
-    scanned = scan_licences(documents(spark, [f"All rights reserved.\n\n{wording.BSD_GRANT} Amen."]))
-    assert_rows(scanned.selectExpr("licence", "dice < 1", "size(licences)"), [("BSD-2-Clause", True, 2)])
+    # A word added to its last sentence makes the quote inexact. An added sentence is no part of it.
+    quotes = [f"{wording.BSD_GRANT.removesuffix('.')} Amen.", f"{wording.BSD_GRANT} Amen."]
+    scanned = scan_licences(documents(spark, [f"All rights reserved.\n\n{quote}" for quote in quotes]))
+    expected = [(0, "BSD-2-Clause", True, 2), (1, "BSD-2-Clause", False, 2)]
+    assert_rows(scanned.selectExpr("doc_id", "licence", "dice < 1", "size(licences)"), expected)
+
+
+def test_a_licence_that_spans_lines_or_paragraphs_is_found_inside_a_long_text(spark):
+    # The holder and the text around the licences are made up.
+    body = prose(1, 3000)
+    clauses = re.sub(r" (?=[12]\. )", "\n\n", wording.BSD_GRANT)
+    named = wording.BSD_THIRD_CLAUSE.replace("the copyright holder", "Example Things Ltd")
+    cases = [
+        (f"{clauses}\n\n{wording.BSD_TERMS}", ["BSD-2-Clause"], True),
+        (f"{clauses}\n\n{wording.BSD_THIRD_CLAUSE}\n\n{wording.BSD_TERMS}", ["BSD-3-Clause"], True),
+        (f"{clauses}\n\n{named}\n\n{wording.BSD_TERMS}", ["BSD-3-Clause"], False),
+        (textwrap.fill(f"{wording.MIT_GRANT} {wording.MIT_TERMS}", 72), ["MIT"], True),
+        (textwrap.fill(wording.GNU_HEADER.format("General Public License", 3), 60), ["GPL-3.0-or-later"], True),
+        ("This work is licensed under the GNU General Public License,\nversion 3.", ["GPL-3.0"], True),
+        ("Released\nunder\nthe\nMIT\nLicense\n" * 300, ["MIT"], True),
+    ]
+    scanned = scan_licences(documents(spark, [f"{body}\n{text}\n{body}" for text, *_ in cases]))
+    expected = [(doc_id, *case[1:]) for doc_id, case in enumerate(cases)]
+    assert_rows(scanned.selectExpr("doc_id", "licences", "dice = 1"), expected)
+
+
+def test_neighbouring_and_nested_licences_all_show(spark):
+    two_clauses = f"{wording.BSD_GRANT}\n{wording.BSD_TERMS}"
+    three_clauses = f"{wording.BSD_GRANT}\n{wording.BSD_THIRD_CLAUSE}\n{wording.BSD_TERMS}"
+    cases = {
+        f"{two_clauses}\n{three_clauses}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{three_clauses}\n{two_clauses}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{three_clauses}\n{three_clauses}": ["BSD-3-Clause"],
+        f"{wording.MIT_GRANT}\nLicensed under CC BY-NC 4.0.\n{wording.MIT_TERMS}": ["CC-BY-NC-4.0", "MIT"],
+        "This work is licensed under the Unlicense. Licensed under the Apache License 2.0": ["Apache-2.0", "Unlicense"],
+    }
+    assert_rows(scan_licences(documents(spark, cases)).select("text", "licences"), cases.items())
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8, 1.0])
+def test_a_text_matches_exactly_if_brute_force_finds_a_matching_run_of_lines(spark, threshold):
+    chance = random.Random(7)
+    templates = [Template(f"L{number}", prose(number, 4 + 3 * number, vocabulary=12)) for number in range(8)]
+    texts, expected = [], []
+    for doc_id in range(120):
+        quoted = [word if chance.random() < 0.88 else "other" for word in chance.choice(templates).text.split()]
+        words = [*prose(100 + doc_id, 20, vocabulary=14).split(), *quoted, *prose(300 + doc_id, 20, 14).split()]
+        texts.append("".join(word + chance.choice("  \n") for word in words))
+        lines = texts[-1].splitlines()
+        runs = [" ".join(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)]
+        expected.append((doc_id, any(dice(run, each.text) >= threshold for run in runs for each in templates)))
+    scanned = scan_licences(documents(spark, texts), templates, threshold)
+    assert_rows(scanned.selectExpr("doc_id", "licence IS NOT NULL"), expected)
 
 
 def test_odd_rows_match_nothing_and_keep_their_columns(spark):
