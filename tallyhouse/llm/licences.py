@@ -16,9 +16,10 @@ from tallyhouse.llm.licence_templates import Template, standard_templates
 
 THRESHOLD = 0.8
 
-_COPYRIGHT_STATEMENT = r"(?:copyright|©)[ \t]*+(?:\(c\)|©)?[ \t]*+\d{4}.*?(?=all rights reserved|(?m:$))"
+_DATED_COPYRIGHT = r"(?:copyright|©)[ \t]*+(?:\(c\)|©)?[ \t]*+\d{4}(?:[-–, \t]++\d{4})*+"
+_IN_A_WORD = r"[\p{L}\p{N}]"
 _NOT_A_WORD = r"[^a-z0-9\p{L}\p{N}]+"
-_SENTENCE_END = r"[.!?] +|\n"
+_SENTENCE_END = r"[.!?] +"
 _INDEXED_TEMPLATES = "array<struct<licence: string, size: int, bigrams: array<string>>>"
 _RUNS = "array<struct<first: int, bigrams: array<string>, known: array<bigint>, known_before: int>>"
 _MATCHES = (
@@ -31,7 +32,8 @@ def scan_licences(
 ) -> DataFrame:
     """Compare every run of consecutive sentences or lines of every ``text`` with the licence templates.
 
-    Case, punctuation, the spelling of "licence" and dated copyright statements are ignored. A passage
+    Case, punctuation, the spelling of "licence" and dated copyright marks are ignored. Nothing tells where
+    the holder's name ends, so in the rest of such a line a passage may begin at any word. A passage
     counts for its best template if that scores at least ``threshold``, unless stronger matches that overlap
     it account for most of what it shares. Adds, in place of columns so named:
 
@@ -44,13 +46,14 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     indexed = _index_templates(docs.sparkSession, standard_templates() if templates is None else templates)
-    matches = _let(_pieces(_normalised(whole_text())), lambda pieces: _matches(pieces, indexed, threshold))
+    vocabulary = sorted({bigram for template in indexed for bigram in template["bigrams"]})
+    all_pieces = _let(_lines(_normalised(whole_text())), lambda lines: _pieces(lines, vocabulary))
+    matches = _let(all_pieces, lambda pieces: _matches(pieces, indexed, vocabulary, threshold))
     return with_fields(docs, _let(_distinct_matches(matches), _summary), ["licence", "dice", "licences"])
 
 
-def _matches(pieces: Column, templates: list[dict], threshold: float) -> Column:
+def _matches(pieces: Column, templates: list[dict], vocabulary: list[str], threshold: float) -> Column:
     """The matches of a text's passages, among the templates that its bigrams as a whole leave in reach."""
-    vocabulary = sorted({bigram for template in templates for bigram in template["bigrams"]})
     telltales = sorted({bigram for template in templates for bigram in _telltales(template["bigrams"], threshold)})
     all_templates = F.from_json(F.lit(json.dumps(templates)), _INDEXED_TEMPLATES)
 
@@ -68,7 +71,7 @@ def _matches(pieces: Column, templates: list[dict], threshold: float) -> Column:
         )
         return F.when(F.exists(known, lambda bigram: bigram.isin(telltales)), _let(candidates, search))
 
-    known = F.array_distinct(F.filter(_pairs(F.flatten(pieces)), lambda bigram: bigram.isin(vocabulary)))
+    known = F.array_distinct(F.filter(_pairs(F.flatten(pieces.words)), lambda bigram: bigram.isin(vocabulary)))
     return F.coalesce(_let(known, among_templates), _empty(_MATCHES))
 
 
@@ -85,6 +88,7 @@ def _sweep(pieces: Column, known: Column, templates: Column, threshold: float) -
     A run is closed once it has too many foreign bigrams for any template, or no more ``known`` ones than
     the next shorter run. It is scored whenever it has gained a known one, since nothing else raises a score.
     """
+    largest = F.array_max(templates["size"])
 
     def run_of(first: Column, bigrams: Column, places: Column, before: Column) -> Column:
         return F.struct(
@@ -92,8 +96,8 @@ def _sweep(pieces: Column, known: Column, templates: Column, threshold: float) -
         )
 
     def advance(state: Column, place: Column) -> Column:
-        def opened(words: Column) -> Column:
-            return _let(_bigrams(words), lambda bigrams: run_of(place, bigrams, _places(bigrams, known), F.lit(0)))
+        def opened(bigrams: Column) -> Column:
+            return run_of(place, bigrams, _places(bigrams, known), F.lit(0))
 
         def extended(run: Column, step: Column) -> Column:
             bigrams, places = F.array_union(run.bigrams, step.bigrams), F.array_union(run.known, step.known)
@@ -101,16 +105,18 @@ def _sweep(pieces: Column, known: Column, templates: Column, threshold: float) -
 
         def still_open(runs: Column) -> Column:
             def can_win(run: Column, number: Column) -> Column:
-                largest, foreign = F.array_max(templates["size"]), F.size(run.bigrams) - F.size(run.known)
+                foreign = F.size(run.bigrams) - F.size(run.known)
                 knows_more = F.size(run.known) > F.coalesce(F.size(F.get(runs, number + 1).known), F.lit(-1))
                 return knows_more & (_dice(largest, largest + foreign, largest) >= threshold)
 
             return F.filter(runs, can_win)
 
-        words = pieces[place]
-        with_joint = F.array_compact(F.array_prepend(words, F.element_at(F.get(pieces, place - 1), -1)))
-        longer = _let(opened(with_joint), lambda step: F.transform(state.runs, lambda run: extended(run, step)))
-        runs = _let(F.array_append(longer, opened(words)), still_open)
+        words, after_mark = pieces[place].words, pieces[place].after_mark
+        with_joint = F.array_compact(F.array_prepend(words, F.element_at(F.get(pieces, place - 1).words, -1)))
+        added = _let(_bigrams(with_joint), opened)
+        longer = _let(added, lambda step: F.transform(state.runs, lambda run: extended(run, step)))
+        starts = F.when(after_mark, _tails(words, 2 * largest / threshold)).otherwise(F.array(_bigrams(words)))
+        runs = _let(F.concat(longer, F.transform(starts, opened)), still_open)
         return F.struct(runs.alias("runs"), place.alias("last"), with_new_matches(state).alias("matches"))
 
     def with_new_matches(state: Column) -> Column:
@@ -183,13 +189,41 @@ def _index_templates(spark: SparkSession, templates: Sequence[Template]) -> list
 
 
 def _normalised(text: Column) -> Column:
+    """The text in one case and spelling. A copyright mark with its years becomes a © that begins a line."""
     lower = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_replace(lower, _COPYRIGHT_STATEMENT, " ")
+    return F.regexp_replace(lower, _DATED_COPYRIGHT, "\n©")
 
 
-def _pieces(text: Column) -> Column:
-    """The words of each stretch between two ends of sentences or lines, if it has any."""
-    return F.filter(F.transform(F.split(text, _SENTENCE_END), _words), lambda words: F.size(words) > 0)
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(_IN_A_WORD))
+
+
+def _pieces(lines: Column, vocabulary: list[str]) -> Column:
+    """The ``words`` of each line's sentences, and whether they come ``after_mark``, in a copyright line.
+
+    A copyright line is left out only if none of its words is part of a bigram that a template has.
+    """
+    listed = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
+
+    def of_line(line: Column, number: Column) -> Column:
+        after_mark = line.startswith("©")
+        next_word = F.get(_words(F.get(lines, number + 1)), 0)
+        may_quote = F.size(F.array_intersect(listed, _pairs(F.array_append(_words(line), next_word)))) > 0
+        sentences = F.filter(F.transform(F.split(line, _SENTENCE_END), _words), lambda words: F.size(words) > 0)
+        pieces = F.transform(sentences, lambda words: F.struct(words.alias("words"), after_mark.alias("after_mark")))
+        return F.when(~after_mark | may_quote, pieces)
+
+    return F.flatten(F.array_compact(F.transform(lines, of_line)))
+
+
+def _tails(words: Column, most: Column) -> Column:
+    """The different sets of at ``most`` so many bigrams that lie between some word and the last, largest first."""
+
+    def tails(backwards: Column) -> Column:
+        sizes = F.sequence(F.least(F.size(backwards), most).cast("int"), F.lit(0))
+        return F.transform(sizes, lambda size: F.slice(backwards, 1, size))
+
+    return _let(F.array_distinct(F.reverse(_pairs(words))), tails)
 
 
 def _words(text: Column) -> Column:

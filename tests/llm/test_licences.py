@@ -76,6 +76,25 @@ def test_a_licence_that_spans_lines_or_paragraphs_is_found_inside_a_long_text(sp
     assert_rows(scanned.selectExpr("doc_id", "licences", "dice = 1"), expected)
 
 
+def test_a_copyright_statement_hides_nothing_that_follows_on_its_line(spark):
+    # The holders and the text around the notices are made up.
+    body, reserved = prose(1, 3000), "LicenseRef-All-Rights-Reserved"
+    mit = " ".join(f"{wording.MIT_GRANT} {wording.MIT_TERMS}".split())
+    cases = {
+        "Copyright 2020 Acme Inc. Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        f"Intro. Copyright (c) 2020 Acme {mit}": ["MIT"],
+        "Copyright © 2019-2021 Acme Inc. and its many affiliates, released under the MIT License": ["MIT"],
+        "Copyright 2020 Acme Inc. Released\nunder the MIT License": ["MIT"],
+        "© 2020 J. Doe and the Regents of the Example College, all rights reserved": [reserved],
+        f"{body}. Copyright 2020 Acme. {body}. Licensed under CC BY 4.0. All rights reserved.": ["CC-BY-4.0", reserved],
+        f"{wording.MIT_GRANT}\nCopyright 2020 J. Doe\n{wording.MIT_TERMS}": ["MIT"],
+        "Copyright 2020 Acme, this work is licensed under the Foo License": [],
+        "Copyright 2020": [],
+    }
+    expected = [(doc_id, licences, 1.0 if licences else None) for doc_id, licences in enumerate(cases.values())]
+    assert_rows(scan_licences(documents(spark, cases)).select("doc_id", "licences", "dice"), expected)
+
+
 def test_neighbouring_and_nested_licences_all_show(spark):
     two_clauses = f"{wording.BSD_GRANT}\n{wording.BSD_TERMS}"
     three_clauses = f"{wording.BSD_GRANT}\n{wording.BSD_THIRD_CLAUSE}\n{wording.BSD_TERMS}"
