@@ -28,7 +28,8 @@ class LineBlocks:
 
     ``window`` lines make a line block. A block of ``surge`` characters is a surge; on a page with no
     such block, its highest is. A stretch with less than ``minor_share`` of the longest one's text
-    cannot begin or end the article. A line with more than ``max_linked`` of its text in links is blank.
+    cannot begin or end the article, unless it lies in the declared main area or in a container like the
+    article's main one. A line with more than ``max_linked`` of its text in links is blank.
     """
 
     window: int = 2
@@ -112,12 +113,21 @@ def _declared_region(prose: list[Line], settings: LineBlocks) -> int:
 def _article_ends(
     lines: list[Line], lengths: list[int], stretches: list[list[int]], settings: LineBlocks
 ) -> tuple[int, int]:
-    """The outermost lines of the major stretches, of their main container, and of the title above them."""
+    """The outermost lines of the major stretches, of their main container, and of the title above them.
+
+    A stretch of any size is major where the layout makes it a part of the same text. Another declared
+    article is none.
+    """
     weights = [sum(lengths[number] for number in stretch) for stretch in stretches]
     least = settings.minor_share * max(weights)
     major = [number for stretch, weight in zip(stretches, weights) if weight >= least for number in stretch]
-    home = lines[max(major, key=lengths.__getitem__)].home
-    major += [number for number, line in enumerate(lines) if line.home == home and lengths[number]]
+    core = lines[max(major, key=lengths.__getitem__)]
+    alike = (core.section or core.slot).extent() | {core.slot}
+    for stretch in stretches:
+        line = lines[max(stretch, key=lengths.__getitem__)]
+        if line.region == MAIN or (line.region == PAGE and (line.slot in alike or line.section in alike)):
+            major += stretch
+    major += [number for number, line in enumerate(lines) if line.home == core.home and lengths[number]]
     first = min(major)
     above = range(first - 1, max(first - _TITLE_REACH, 0) - 1, -1)
     if not any(lines[number].heading == "h1" for number in major):

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
@@ -65,12 +66,41 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in RAW_TEXT}
 
 
+@dataclass(eq=False, slots=True)
+class Slot:
+    """A place in a page's layout. Like containers share one if their parents do, but table cells never.
+
+    It is ``marked`` if it is a section or has attributes, which say that its contents belong together.
+    """
+
+    marked: bool = False
+    inner: dict[str | int, "Slot"] = field(default_factory=dict, repr=False)
+
+    def enter(self, name: str, look: str, number: int) -> "Slot":
+        """The slot of a container in this one. Sections differ only by class, as their ids are link targets."""
+        is_cell = name in ("td", "th")
+        if name == "section":
+            attributes = _ATTRIBUTE.findall(look.removeprefix(name))
+            look = " ".join([name, *("".join(quoted) for key, *quoted in attributes if key.lower() == "class")])
+        marked = name == "section" or (look != name and name != "body" and not is_cell)
+        return self.inner.setdefault(number if is_cell else look, Slot(marked))
+
+    def extent(self) -> set["Slot"]:
+        """This slot and, if it is marked, all those within it."""
+        slots = [self]
+        if self.marked:
+            for slot in slots:
+                slots.extend(slot.inner.values())
+        return set(slots)
+
+
 class Line(NamedTuple):
     """The text of one block.
 
     ``gap`` counts the layout boundaries since the line before, and ``home`` numbers the container that
     the block is a paragraph of. ``linked`` is the share of the text in its ``links``. ``heading`` is the
-    name of the heading element that it is in, if any.
+    name of the heading element that it is in, if any. ``slot`` is that of its home, and ``section`` that of
+    the outermost section around it, if any.
     """
 
     text: str
@@ -80,11 +110,16 @@ class Line(NamedTuple):
     linked: float
     region: int
     heading: str
+    slot: Slot
+    section: Slot | None
 
 
 class _Container(NamedTuple):
     """A layout element. ``look`` is its start tag without digits, so that numbered siblings look alike."""
 
+    slot: Slot
+    parent_slot: Slot
+    section: Slot | None = None
     number: int = 0
     depth: int = 0
     look: str = ""
@@ -98,9 +133,9 @@ class _Element(NamedTuple):
     """An open element, with what it passes on to its children. ``bare`` text is in no block but a container."""
 
     name: str
+    container: _Container
     doubt: int = CONTENT
     region: int = PAGE
-    container: _Container = _Container()
     bare: bool = True
     heading: str = ""
 
@@ -134,7 +169,8 @@ class _Reader:
     def __init__(self, tolerated: int):
         self.lines: list[Line] = []
         self._tolerated = tolerated
-        self._stack = [_Element("")]
+        whole_page = Slot()
+        self._stack = [_Element("", _Container(whole_page, whole_page))]
         self._open = Counter()
         self._parts: list[str] = []
         self._links = self._linked = 0
@@ -152,10 +188,12 @@ class _Reader:
     def end_line(self) -> None:
         if words := "".join(self._parts).split():
             text, element = " ".join(words), self._stack[-1]
-            home = element.container.parent if self._is_paragraph_like(element) else element.container.number
+            own = element.container
+            home, slot = (own.parent, own.parent_slot) if self._is_paragraph_like(element) else (own.number, own.slot)
             linked = self._linked / (len(text) - len(words) + 1)
             gap = self._gap(element)
-            self.lines.append(Line(text, gap, home, self._links, linked, element.region, element.heading))
+            line = Line(text, gap, home, self._links, linked, element.region, element.heading, slot, own.section)
+            self.lines.append(line)
             self._last, self._least_depth = element, element.container.depth
         self._parts.clear()
         self._links = self._linked = 0
@@ -179,13 +217,16 @@ class _Reader:
         container = parent.container
         if name in CONTAINERS:
             look = name + _DIGITS.sub("", attributes).rstrip()
-            container = _Container(next(self._numbers), container.depth + 1, look, container.number)
+            number = next(self._numbers)
+            slot = container.slot.enter(name, look, number)
+            section = container.section or (slot if name == "section" else None)
+            container = _Container(slot, container.slot, section, number, container.depth + 1, look, container.number)
         # Whatever its name, a wrapper around the main area is no furniture.
         inherited = CONTENT if region == MAIN and parent.doubt == SUSPECT else parent.doubt
         bare = name in CONTAINERS or (parent.bare and name not in TEXT_BLOCKS)
         heading = name if name in HEADINGS else parent.heading
         doubt, region = doubt + inherited, max(region, parent.region)
-        self._stack.append(_Element(name, doubt, region, container, bare, heading))
+        self._stack.append(_Element(name, container, doubt, region, bare, heading))
         self._open[name] += 1
 
     def close(self, name: str) -> None:

@@ -61,6 +61,23 @@ def test_unnamed_boxes_cells_comments_and_teasers_stay_out(layout):
     assert text == f"Title\n{FIRST}\n{SECOND}\n1\n2\n{THIRD}\nEnd."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section>{}</section><section>{}</section><section>{}</section></main>",
+        "<main><div class=a>{}</div><div class=b>{}</div><div class=c><div>{}</div></div></main>",
+        "<section id=intro>{}</section><section id=body><div>{}</div></section><section id=end>{}</section>",
+        "<div class=part1>{}</div><div class=part2>{}</div><div class=part3><div class=inner>{}</div></div>",
+        "<div><div>{}</div><div>{}</div><div>{}</div></div>",
+    ],
+)
+def test_very_uneven_sections_all_stay(layout):
+    long = [prose(seed, 60) for seed in range(10, 40)]
+    article = layout.format(f"<h1>Title</h1><p>{FIRST}", "<p>" + "<p>".join(long), f"<h2>Last</h2><p>{SECOND}<p>End.")
+    box = f"<div class=box><p>{NOISE}</div>"
+    assert main_text(box + article + box) == "\n".join(["Title", FIRST, *long, "Last", SECOND, "End."])
+
+
 def test_text_between_line_breaks_is_an_article_too():
     page = f"<div class=a>{prose(9, 20)}</div><div class=b>{FIRST}<br><br>{SECOND}</div><div class=c>Imprint</div>"
     assert main_text(page) == f"{FIRST}\n{SECOND}"
