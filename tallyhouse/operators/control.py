@@ -1,5 +1,6 @@
 """Control snapshots: exact counters of a table at several grouping levels, from one scan."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
@@ -70,7 +71,12 @@ def partial_counters(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
     Distinct values are counted exactly, as bits of 64-bit words, and there is one row per word. Each
     task merges its values into words before the shuffle, which shrinks runs of consecutive ids up
     to 64 times. The shuffle is by cohort and word, so even the grand total is spread over all tasks.
+
+    A task holds all its words in memory, once per level. Where they could be too many, the values are
+    first dealt out by word to tasks of a bounded size.
     """
+    if _words_may_crowd_a_task(keyed, spec):
+        return _dealt_partial_counters(keyed, spec)
     words, bits, counters = {}, {}, {}
     for name in spec.distinct:
         value, word, bit = spec.value(name), f"_word_{name}", f"_bit_{name}"
@@ -84,6 +90,56 @@ def partial_counters(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
     return group_by_levels(keyed.withColumns({**words, **bits, "_whole": F.lit(True)}), spec, counters, splits)
 
 
+def _words_may_crowd_a_task(keyed: DataFrame, spec: SnapshotSpec) -> bool:
+    """Whether the values are worth a shuffle of their own, judged from the plan without reading a row.
+
+    They are not if all sources together fit one file split. Nor are they for a table that is read as it
+    is stored and counted at one or two levels: its splits already bound the tasks about as well.
+    """
+    plan = keyed._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.children().isEmpty() and len(spec.levels) <= 2:
+        return False
+    sources = plan.collectLeaves()
+    size = sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+    return size > keyed.sparkSession._jconf.filesMaxPartitionBytes()
+
+
+def _dealt_partial_counters(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """Shuffle the values by word before they are repeated per level, so that a task sees few words.
+
+    Adaptive execution keeps these tasks to its advisory size, whatever the number of shuffle partitions.
+    It also splits a frequent word, whose parts meet again in the shuffle by cohort and word.
+    """
+    first = 1 if spec.distinct and not spec.aggregates else 0
+    values, words = _one_row_per_counter(keyed, spec, first)
+    counters = {}
+    for number, name in enumerate(spec.distinct, 1):
+        counters[name] = F.when(F.col("_counter") == number, F.bit_count(F.bit_or("_bit"))).otherwise(0)
+    for name, aggregate in {ROW_COUNT: "count(*)", **spec.aggregates}.items():
+        counters[name] = F.when(F.col("_counter") == first, F.expr(aggregate))
+    by_word = ["_counter", *words]
+    return group_by_levels(values.hint("rebalance", *by_word), spec, counters, per=by_word).drop(*by_word)
+
+
+def _one_row_per_counter(keyed: DataFrame, spec: SnapshotSpec, first: int) -> tuple[DataFrame, list[str]]:
+    """Repeat each row per ``_counter`` from ``first`` on, with the word and ``_bit`` of that counter's value.
+
+    The distinct counters are numbered from 1, and number 0 has no value. Words of one type share a
+    column; the names of these columns are returned too.
+    """
+    words_by_type, bits = defaultdict(list), []
+    for number, name in enumerate(spec.distinct, 1):
+        value, is_counted = spec.value(name), F.col("_counter") == number
+        word, bit = _word_and_bit(value, keyed.select(value).schema[0].dataType)
+        words_by_type[keyed.select(word).schema[0].dataType].append(F.when(is_counted, word))
+        bits.append(F.when(is_counted, bit))
+    words = {f"_word_{number}": F.coalesce(*of_type) for number, of_type in enumerate(words_by_type.values())}
+    repeated = keyed.withColumn("_counter", F.explode(F.lit(list(range(first, len(spec.distinct) + 1)))))
+    return repeated.withColumns({**words, "_bit": F.coalesce(*bits, F.lit(0))}), list(words)
+
+
 def _word_and_bit(value: Column, data_type: DataType) -> tuple[Column, Column]:
     """Place a value in a bit set: 64 neighbouring integers share a word, other values get their own."""
     if not isinstance(data_type, IntegralType):

@@ -17,7 +17,7 @@ from tallyhouse.plans.snapshots import member_cohorts
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import read_table
 from tests.building import april, frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, executed_plan
 from tests.stopping import retried_through_stops
 
 BY_SHOP = {"shop": ["shop"], "total": []}
@@ -35,6 +35,26 @@ def counted_by_hand(rows):
     ]
 
 
+def words_per_task(counted):
+    """Run ``counted`` and return how many words a task held, on average, when it had merged its values."""
+    counted.collect()
+    node = counted._jdf.queryExecution().executedPlan().executedPlan()
+    while not (node.nodeName() == "Exchange" and "spark_grouping_id" in node.simpleString(100)):
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("shuffleRecordsWritten").value() / node.numMappers()
+
+
+@pytest.fixture
+def cramped(spark):
+    """A session in which every table counts as large, and a task is meant to get few rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(
@@ -53,6 +73,45 @@ def test_counters_equal_a_count_by_hand(spark, rows):
     assert_rows(count_levels(table, SnapshotSpec(BY_SHOP, ["big", "tiny", "text", "raw"])), counted_by_hand(rows))
 
 
+def test_a_task_holds_no_more_words_when_a_joined_model_grows(cramped):
+    def held(size):
+        sales = cramped.range(size).selectExpr("id", "xxhash64(id) AS receipt", "xxhash64(id, 1) AS card")
+        shops = cramped.range(size).selectExpr("id", "id % 2 AS shop")
+        counted = count_levels(sales.join(shops, "id", "left"), SnapshotSpec(BY_SHOP, ["receipt", "card"]))
+        half = [size // 2] * 3
+        assert_rows(counted, [("shop", 0, *half), ("shop", 1, *half), ("total", None, size, size, size)])
+        return words_per_task(counted)
+
+    assert held(80_000) < 1.5 * held(16_000)
+
+
+@pytest.mark.parametrize("aggregates", [{}, {"top": "max(big)", "texts": "count(DISTINCT text)"}])
+def test_dealing_values_out_changes_no_counter(spark, cramped, aggregates):
+    def counted(session):
+        rows = session.range(30_000).selectExpr(
+            "nullif(id % 3, 0) AS shop",
+            "id % 5 AS till",
+            "if(id % 2 = 0, 7, nullif(id - 999, 2)) AS big",
+            "tinyint(id % 200 - 100) AS tiny",
+            "string(nullif(id % 70, 1)) AS text",
+            "array(0d, double('-0.0'), double('nan'), NULL)[int(id % 4)] AS ratio",
+            "if(id % 2 = 0, map(1, id % 7, 2, 0), map(2, 0, 1, id % 7)) AS tags",
+        )
+        levels = {**BY_SHOP, "till": ["shop", "till"]}
+        return count_levels(rows, SnapshotSpec(levels, rows.columns[2:], aggregates=aggregates))
+
+    dealt, direct = counted(cramped), counted(spark)
+    assert "REBALANCE" in executed_plan(dealt) and "REBALANCE" not in executed_plan(direct)
+    assert_rows(dealt, direct.collect())
+    assert ("total", None, None, 30_000, 15_000, 200, 69, 2, 7) in [row[:9] for row in dealt.collect()]
+
+
+@pytest.mark.parametrize("levels, is_dealt", [(BY_SHOP, False), ({**BY_SHOP, "till": ["till"]}, True)])
+def test_a_plain_table_is_dealt_out_from_three_levels_on(cramped, levels, is_dealt):
+    rows = cramped.range(100).where("id > 0").selectExpr("id", "id % 2 AS shop", "id % 3 AS till")
+    assert ("REBALANCE" in executed_plan(count_levels(rows, SnapshotSpec(levels, ["id"])))) is is_dealt
+
+
 @pytest.mark.parametrize(
     "spec, total",
     [
